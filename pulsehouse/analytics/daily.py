@@ -49,7 +49,7 @@ def payload_measures(payloads: DataFrame, measures: Sequence[str], all_types: bo
             activity.samples(activity_types),
             lambda samples: struct_of(**activity.measure_values(samples, of_activity), **of_sleep),
         )
-    record_types = RECORD_TYPES if all_types else activity_types + ([SLEEP] if of_sleep else [])
+    record_types = RECORD_TYPES if all_types else activity_types + ((SLEEP,) if of_sleep else ())
     return digest_payloads(parse_bodies(payloads, record_types, in_depth=activity_types), digest)
 
 

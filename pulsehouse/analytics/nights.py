@@ -10,7 +10,7 @@ from pulsehouse.operators import intervals
 from pulsehouse.settings import SLEEPING_LEVELS
 from pulsehouse.sources.payloads import Loads, by_type, digest_payloads, unnest_payloads
 from pulsehouse.staging.activity import current_series, samples_within
-from pulsehouse.staging.sleep import first_log, log_field, main_log, parse_sleep, pieces, short_wakes, stages
+from pulsehouse.staging.sleep import Logs, first_log, log_field, log_intervals, main_log, parse_sleep, pieces, stages
 
 NIGHT_KEY = ("subject_id", "record_date")
 
@@ -34,7 +34,7 @@ def reconcile_levels(payloads: DataFrame) -> DataFrame:
         return F.transform(levels, lambda level: compare(timeline, level))
 
     difference = F.col("timeline_seconds") - F.col("device_minutes").cast("bigint") * MINUTE
-    return _night_rows(payloads, bind(pieces(first_log()), compare_all)).withColumn("agrees", F.abs(difference) < MINUTE)
+    return _night_rows(payloads, bind(pieces(Logs.FIRST), compare_all)).withColumn("agrees", F.abs(difference) < MINUTE)
 
 
 def lost_wakes(payloads: DataFrame) -> DataFrame:
@@ -51,14 +51,12 @@ def lost_wakes(payloads: DataFrame) -> DataFrame:
             overlap_seconds=F.coalesce(total(positive, "bigint"), F.lit(0)),
         )
 
-    def find(all_stages: Column) -> Column:
-        lost = F.filter(
-            short_wakes(first_log()), lambda wake: ~F.exists(all_stages, lambda stage: intervals.contains(stage, wake))
-        )
-        return F.transform(lost, lambda wake: describe(wake, all_stages))
+    def find(log: Column) -> Column:
+        lost = F.filter(log.wakes, lambda wake: ~F.exists(log.stages, lambda stage: intervals.contains(stage, wake)))
+        return F.transform(lost, lambda wake: describe(wake, log.stages))
 
     reason = F.when(F.col("stages_touched") == 0, "outside").otherwise("straddles")
-    return _night_rows(payloads, bind(stages(first_log()), find)).withColumn("reason", reason)
+    return _night_rows(payloads, bind(F.get(log_intervals(Logs.FIRST), 0), find)).withColumn("reason", reason)
 
 
 def sleep_architecture(payloads: DataFrame) -> DataFrame:
@@ -94,7 +92,7 @@ def sleep_architecture(payloads: DataFrame) -> DataFrame:
 def stage_transitions(payloads: DataFrame) -> DataFrame:
     """How often each subject moves from one stage of a main sleep to the next, and after how long."""
     sortable = F.transform(
-        intervals.non_empty(stages(main_log())),
+        intervals.non_empty(stages(Logs.MAIN)),
         lambda s: struct_of(start=s.start_time, position=s.element_pos, level=s.level, seconds=intervals.length(s)),
     )
     moves = F.transform(
@@ -170,7 +168,7 @@ def _main_log_fields(payloads: DataFrame, *names: str) -> DataFrame:
 
 
 def _main_timeline() -> Column:
-    return intervals.non_empty(bind(main_log(), pieces))
+    return intervals.non_empty(pieces(Logs.MAIN))
 
 
 def _total_length(spans: Column) -> Column:

@@ -5,19 +5,13 @@ strict about shape (one stray element voids a whole array). `parse_object` corre
 reads a regular document only once.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from pulsehouse.functions.arrays import bind, struct_of
-
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+_STANDARD_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+)
 
 # Everything up to the next unquoted number with a fraction or exponent, then that number.
 _NEXT_FRACTION = (
@@ -32,60 +26,64 @@ def record(*leaves: str, **members: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-def has_long_number(text: Column) -> Column:
-    """Whether a document may hold a number with more digits than a double keeps."""
-    return text.contains(".") & text.rlike(r"\.[0-9]++(?<=[0-9.]{17})")
+def has_long_number(column: str) -> str:
+    """SQL: whether a document may hold a number with more digits than a double keeps."""
+    return rf"(contains({column}, '.') AND {column} RLIKE r'\.[0-9]++(?<=[0-9.]{{17}})')"
 
 
-def has_bare_fraction(text: Column) -> Column:
-    """Whether a document may hold an unquoted fraction, whose spelling a double does not keep."""
-    return text.rlike(r'"\s*+:\s*+-?[0-9]++[.eE]')
+def has_bare_fraction(column: str) -> str:
+    """SQL: whether a document may hold an unquoted fraction, whose spelling a double does not keep."""
+    return rf"""({column} RLIKE r'"\s*+:\s*+-?[0-9]++[.eE]')"""
 
 
-def parse_object(text: Column, schema: StructType, verbatim_if: Callable[[Column], Column] | None = None) -> Column:
-    """Parse `text`, or give null unless it is exactly one well-formed JSON object.
+def parse_object(column: str, schema: StructType, verbatim_if: str | None = None) -> Column:
+    """Parse a text column, giving null unless it is exactly one well-formed JSON object.
 
     A member or element of an unexpected shape reads as null without affecting its siblings. Spark
-    passes unquoted fractions through a double; documents that meet `verbatim_if` have them quoted
-    first, so that they arrive as written.
+    passes unquoted fractions through a double; in rows that meet the SQL condition `verbatim_if` they
+    are quoted first, so that they arrive as written.
     """
+    text = column
     if verbatim_if is not None:
-        text = F.when(verbatim_if(text), F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')).otherwise(text)
+        text = f"""if({verbatim_if}, regexp_replace({column}, r'{_NEXT_FRACTION}', '$1"$2"'), {column})"""
+    irregular = f"if({_parse_regular(column, record('any'))} IS NULL, NULL, {_parse_by_level(text, schema)})"
+    return F.expr(f"coalesce({_parse_regular(text, schema)}, {irregular})")
 
-    def parse(document: Column) -> Column:
-        well_formed = _parse_regular(document, record("any")).isNotNull()
-        return F.coalesce(_parse_regular(document, schema), F.when(well_formed, _parse_by_level(document, schema)))
 
-    return bind(text, parse)
+def is_object(column: str) -> Column:
+    """Whether a text column is exactly one well-formed JSON object."""
+    return F.expr(f"{_parse_regular(column, record('any'))} IS NOT NULL")
 
 
-def _parse_regular(text: Column, schema: StructType) -> Column:
+def _parse_regular(text: str, schema: StructType) -> str:
     """Parse in one pass, inside an envelope that forces the parser to read `text` to its very end."""
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit(',null],"closed":""}'))
-    envelope_schema = record("closed", "corrupt", values=ArrayType(schema))
-
-    def only_value(envelope: Column) -> Column:
-        values = envelope["values"]
-        intact = envelope.corrupt.isNull() & envelope.closed.isNotNull()
-        return F.when(intact & (F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
-
-    return bind(F.from_json(enveloped, envelope_schema, _STANDARD_JSON), only_value)
+    enveloped = f"""concat('{{"items":[', {text}, ',null],"closed":""}}')"""
+    envelope = _from_json(enveloped, record("closed", "corrupt", items=ArrayType(schema)))
+    intact = "e.corrupt IS NULL AND e.closed IS NOT NULL AND size(e.items) = 2 AND get(e.items, 1) IS NULL"
+    return _bind("e", envelope, f"if({intact}, get(e.items, 0), NULL)")
 
 
-def _parse_by_level(text: Column, schema: DataType) -> Column:
+def _parse_by_level(text: str, schema: DataType) -> str:
     """Parse one nesting level at a time, which confines a wrong shape to the value that has it."""
     if isinstance(schema, ArrayType):
-        elements = F.from_json(text, "array<string>")
-        return F.transform(elements, lambda element: _parse_by_level(element, schema.elementType))
+        elements = _from_json(text, ArrayType(StringType()))
+        return f"transform({elements}, item -> {_parse_by_level('item', schema.elementType)})"
     if isinstance(schema, MapType):
-        entries = F.from_json(text, "map<string,string>")
-        return F.transform_values(entries, lambda _, value: _parse_by_level(value, schema.valueType))
+        entries = _from_json(text, MapType(StringType(), StringType()))
+        return f"transform_values({entries}, (_, item) -> {_parse_by_level('item', schema.valueType)})"
     if not isinstance(schema, StructType):
         return text
-    flat = record(*schema.names)
-    if schema == flat:
-        return F.from_json(text, flat)
-    return bind(
-        F.from_json(text, flat),
-        lambda members: struct_of(**{f.name: _parse_by_level(members[f.name], f.dataType) for f in schema}),
-    )
+    members = _from_json(text, record(*schema.names))
+    if schema == record(*schema.names):
+        return members
+    fields = ", ".join(f"'{f.name}', {_parse_by_level(f'members.`{f.name}`', f.dataType)}" for f in schema)
+    return _bind("members", members, f"named_struct({fields})")
+
+
+def _from_json(text: str, schema: DataType) -> str:
+    return f"from_json({text}, '{schema.json()}', {_STANDARD_JSON})"
+
+
+def _bind(name: str, value: str, body: str) -> str:
+    """The SQL form of `arrays.bind`."""
+    return f"aggregate(array(), {value}, (bound, _) -> bound, {name} -> {body})"

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,12 +84,13 @@ def _assign_clusters(profiles: DataFrame, k: int, restarts: int) -> DataFrame:
     count = profiles.count()
     if count == 0:
         return profiles.withColumn("prediction", F.lit(0))
+    vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # Seeds are drawn per partition, so the same days must always be laid out in the same way.
-    laid_out = profiles.repartition(math.ceil(count / _DAYS_PER_TASK), *_DAY_KEY).sortWithinPartitions(*_DAY_KEY)
+    laid_out = vectors.repartition(math.ceil(count / _DAYS_PER_TASK), *_DAY_KEY).sortWithinPartitions(*_DAY_KEY)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, featuresCol="profile", initSteps=4, maxIter=200, tol=1e-5, seed=seed).fit(laid_out)
+        return KMeans(k=k, initSteps=4, maxIter=200, tol=1e-5, seed=seed).fit(laid_out)
 
     models = run_concurrently(profiles.sparkSession, fit, range(restarts))
     best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), round(model.summary.trainingCost, 6)))
-    return best.transform(profiles)
+    return best.transform(vectors).drop("features")

@@ -20,7 +20,7 @@ ASLEEP_FROM_MINUTES = 30
 def labelled_hours(payloads: DataFrame) -> DataFrame:
     """The hours with a pulse, their steps and `asleep`, which is null unless that date has a staged main sleep."""
     digest = struct_of(
-        staged=F.array_contains(sleep.stages(sleep.main_log()).level, "light"),
+        staged=F.array_contains(sleep.stages(sleep.Logs.MAIN).level, "light"),
         hours=sleep.level_minutes(sleep.level_seconds(sleep.Logs.ALL, sleep.Split.EXACT)),
     )
     nights = materialize(digest_payloads(sleep.parse_sleep(payloads), digest))

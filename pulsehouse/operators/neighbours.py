@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from pulsehouse.operators.joins import union_all
 from pulsehouse.session import materialize
 
 _POINT_KEY = ["owner", "item"]
+_TILE_KEY = ["cell", "tile_row", "tile_column"]
 _PAIRS = "owner bigint, item bigint, neighbour_owner bigint, neighbour_item bigint, distance double"
 
 # Bounds the centres, and the table of cell sizes, that every executor holds.
@@ -60,8 +62,9 @@ def nearest_neighbours(points: DataFrame, k: int, recall: float = 0.95, tile_siz
 def _train_centres(points: DataFrame, count: int) -> np.ndarray:
     """Random starts and few iterations keep the centres dense where the points are, and so the cells even."""
     cells = min(max(math.isqrt(count) // 2, 2), _MAX_CELLS)
-    training = points.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / count), seed=0)
-    return np.array(KMeans(k=cells, featuresCol="vector", initMode="random", maxIter=5, seed=0).fit(training).clusterCenters())
+    sample = points.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / count), seed=0)
+    training = sample.select(array_to_vector(F.col("vector")).alias("features"))
+    return np.array(KMeans(k=cells, initMode="random", maxIter=5, seed=0).fit(training).clusterCenters())
 
 
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
@@ -103,10 +106,12 @@ def _search(searching: DataFrame, filed: DataFrame, centres: Broadcast, probes:
     grid = tiles_per_cell(visits, "tile_row").join(tiles_per_cell(filed, "tile_column"), "cell")
 
     def tiled(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        """Both sides of the cogroup stem from the same points, so each gets its columns under new aliases."""
         return (
             rows.join(F.broadcast(grid), "cell")
             .withColumn(own_axis, F.pmod(F.xxhash64(*_POINT_KEY), own_axis))
             .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
+            .select([F.col(name).alias(name) for name in (*_POINT_KEY, "vector", *_TILE_KEY)])
         )
 
     def search_tile(searchers: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
@@ -115,9 +120,8 @@ def _search(searching: DataFrame, filed: DataFrame, centres: Broadcast, probes:
         other = {f"neighbour_{name}": candidates[name].to_numpy()[neighbour] for name in _POINT_KEY}
         return pd.DataFrame(own | other | {"distance": distance})
 
-    tile = ["cell", "tile_row", "tile_column"]
     searchers, candidates = tiled(visits, "tile_row", "tile_column"), tiled(filed, "tile_column", "tile_row")
-    return searchers.groupBy(*tile).cogroup(candidates.groupBy(*tile)).applyInPandas(search_tile, _PAIRS)
+    return searchers.groupBy(*_TILE_KEY).cogroup(candidates.groupBy(*_TILE_KEY)).applyInPandas(search_tile, _PAIRS)
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Get late and corrected days into the facts, which the high-water mark keeps out.
 
-Both jobs read and rewrite only the day partitions that they touch.
+Both jobs read and rewrite only the partitions that they touch.
 """
 
 from dataclasses import replace
@@ -9,14 +9,17 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsehouse.functions.clock import week_start
 from pulsehouse.operators.joins import union_all
 from pulsehouse.plans.warehouse import Warehouse
 from pulsehouse.plans.wearable import as_stored
 from pulsehouse.session import materialize, run_concurrently
 from pulsehouse.sources.payloads import Loads
-from pulsehouse.sources.tables import distinct_days
+from pulsehouse.sources.tables import distinct_values
 from pulsehouse.staging.facts import ACTIVITY_FACTS, HOURLY_FACTS, Fact
 
+_DAY = ["subject_id", "record_date"]
+
 
 def backfill_days(warehouse: Warehouse, first_day: date, last_day: date, payloads: DataFrame | None = None) -> None:
     """Replace the stored hours of a range of days, both inclusive, by those of their current payloads.
@@ -32,15 +35,14 @@ def backfill_days(warehouse: Warehouse, first_day: date, last_day: date, payload
     def backfill(fact: Fact) -> None:
         table = warehouse.fact_table(fact)
         fresh = materialize(_current_rows(in_range, warehouse, fact))
-        days = distinct_days(fresh, "record_date")
-        replaced = fresh.select("subject_id", F.col("record_date").alias("day")).distinct()
-        kept = table.read_partitions(days).join(replaced, ["subject_id", "day"], "left_anti")
-        supplied = as_stored(fresh.where(F.col(fact.cursor).isNotNull()), fact, backfilled=True)
-        rows = kept.unionByName(supplied)
-        emptied = days - distinct_days(rows, "day")
+        weeks = distinct_values(fresh, week_start(F.col("record_date")))
+        stored = table.read_partitions(weeks).withColumn("record_date", F.expr(fact.day_sql))
+        kept = stored.join(fresh.select(*_DAY).distinct(), _DAY, "left_anti").drop("record_date")
+        rows = kept.unionByName(as_stored(fresh.dropna(subset=fact.cursor), fact, backfilled=True))
+        emptied = weeks - table.partitions_of(rows)
         table.replace_partitions(rows)
-        for day in emptied:
-            table.empty_partition(day)
+        for week in emptied:
+            table.empty_partition(week)
 
     run_concurrently(warehouse.spark, backfill, ACTIVITY_FACTS)
 
@@ -51,13 +53,13 @@ def merge_reloads(payloads: DataFrame, warehouse: Warehouse) -> None:
     A day whose latest load has no hours keeps one row without a time. It remembers that load, so that
     an older one arriving later cannot bring the hours back.
     """
-    days = distinct_days(payloads, "record_date")
-    newest_first = Window.partitionBy("subject_id", "record_date").orderBy(F.desc("load_timestamp"), "incoming")
+    weeks = distinct_values(payloads, week_start(F.col("record_date")))
+    newest_first = Window.partitionBy(*_DAY).orderBy(F.desc("load_timestamp"), "incoming")
 
     def merge(fact: Fact) -> None:
         table = warehouse.current_fact_table(fact)
         incoming = _current_rows(payloads, warehouse, fact).withColumn("incoming", F.lit(True))
-        candidates = union_all([table.read_partitions(days), incoming])
+        candidates = union_all([table.read_partitions(weeks), incoming])
         table.replace_partitions(candidates.withColumn("place", F.rank().over(newest_first)).where("place = 1"))
 
     run_concurrently(warehouse.spark, merge, HOURLY_FACTS)

@@ -18,7 +18,7 @@ from pulsehouse.sources.payloads import (
     parse_bodies,
     refusal_reason,
 )
-from pulsehouse.sources.tables import distinct_days
+from pulsehouse.sources.tables import distinct_values
 
 _STARTED = "landing_started"
 _FINISHED = "landing_finished"
@@ -46,7 +46,7 @@ def land_payloads(
 
     run = (warehouse.journal.last_run(_STARTED) or 0) + 1
     warehouse.journal.record(_STARTED, run)
-    on_these_days = F.col("record_date").isin(*distinct_days(payloads, "record_date"))
+    on_these_days = F.col("record_date").isin(*distinct_values(payloads, "record_date"))
 
     def unseen(rows: DataFrame, *stored: DataFrame) -> DataFrame:
         seen = union_all(table.where(on_these_days).select(*PAYLOAD_KEY) for table in stored)

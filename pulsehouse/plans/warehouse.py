@@ -8,7 +8,7 @@ from pulsehouse.session import run_concurrently
 from pulsehouse.sources import folders
 from pulsehouse.sources.inputs import LISTINGS, PAYLOADS
 from pulsehouse.sources.payloads import Loads
-from pulsehouse.sources.tables import Table
+from pulsehouse.sources.tables import Derived, Table, weekly
 from pulsehouse.staging.facts import DEFAULT_RULES, FACTS, Fact, FactRules, list_together
 from pulsehouse.staging.questionnaire import ANSWERS_DDL
 from pulsehouse.staging.views import register_staging_views
@@ -75,19 +75,19 @@ class Warehouse:
         """One row per response id, with edits applied and deletions flagged."""
         ddl = (
             f"subject_id bigint, response_id string, submitted_at timestamp, recorded_date date, {ANSWERS_DDL}, "
-            "first_seen_at timestamp, last_seen_at timestamp, deleted boolean, response_pos int, subject_bucket int"
+            "first_seen_at timestamp, last_seen_at timestamp, deleted boolean, response_pos int"
         )
-        return self._table("prod", "merged_responses", ddl, "subject_bucket")
+        return self._table("prod", "merged_responses", ddl, Derived("bucket", "int", "pmod(hash(subject_id), 8)"))
 
     def fact_table(self, fact: Fact) -> Table:
         """The append-only table of a fact. `backfilled` marks the rows that a backfill supplied."""
-        table = self._table("prod", fact.name, f"{fact.ddl}, backfilled boolean, day date", "day")
+        table = self._table("prod", fact.name, f"{fact.ddl}, backfilled boolean", weekly(fact.day_sql))
         return replace(table, sort_by=("subject_id", fact.cursor))
 
     def current_fact_table(self, fact: Fact) -> Table:
         """The variant of an hourly fact in which each day shows only its latest usable load."""
         ddl = f"{fact.ddl}, load_timestamp timestamp, record_date date"
-        table = self._table("prod", f"current_{fact.name}", ddl, "record_date")
+        table = self._table("prod", f"current_{fact.name}", ddl, weekly("record_date"))
         return replace(table, sort_by=("subject_id", fact.cursor))
 
     def read_fact(self, fact: Fact) -> DataFrame:
@@ -123,10 +123,10 @@ class Warehouse:
             "prod": [self.responses, *map(self.fact_table, FACTS)],
         }
         for layer in LAYERS:
-            location = folders.qualified(self.spark, f"{self.root}/{layer}").replace("'", r"\'")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` LOCATION '{location}'")
+            location = folders.as_sql_literal(self.spark, f"{self.root}/{layer}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` LOCATION {location}")
             for table in filter(Table.exists, tables[layer]):
                 table.register(f"{prefix}{layer}")
 
-    def _table(self, layer: str, name: str, ddl: str, *partition_by: str) -> Table:
+    def _table(self, layer: str, name: str, ddl: str, *partition_by: str | Derived) -> Table:
         return Table(self.spark, f"{self.root}/{layer}", name, ddl, partition_by)

@@ -87,7 +87,7 @@ def append_to_fact(staged: DataFrame, warehouse: Warehouse, fact: Fact) -> None:
 
 def as_stored(staged: DataFrame, fact: Fact, backfilled: bool = False) -> DataFrame:
     """Staged rows in the shape of the fact's table."""
-    return staged.select(*fact.columns, F.lit(backfilled).alias("backfilled"), fact.day().alias("day"))
+    return staged.select(*fact.columns, F.lit(backfilled).alias("backfilled"))
 
 
 def fact_census(warehouse: Warehouse) -> DataFrame:

@@ -16,34 +16,34 @@ def morning_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return mornings.morning_factors(LISTINGS.load(spark, data_dir), PAYLOADS.load(spark, data_dir))
 
 
-def happy_sad_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+def happy_sad_morning_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which factors differ between happy and sad mornings."""
     return mornings.contrast_moods(morning_factors(spark, data_dir))
 
 
-def correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def mood_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's motivation, happiness and tiredness correlated with their sleep and activity."""
     return mornings.correlate_moods(morning_factors(spark, data_dir))
 
 
-def lagged_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def mood_lagged_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """For how many days sleep and steps stay correlated with happiness."""
     return mornings.lagged_effects(LISTINGS.load(spark, data_dir), PAYLOADS.load(spark, data_dir))
 
 
-def last_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_sleep_before_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response with the sleep that ended most recently before it."""
     return mornings.last_sleep_before_response(
         LISTINGS.load(spark, data_dir), PAYLOADS.load(spark, data_dir), SUBJECTS.load(spark, data_dir)
     )
 
 
-def subject_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def mood_subject_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates that were good for everybody, told apart from subjects who always rate high or low."""
     return subject_and_day_levels(daily_responses(LISTINGS.load(spark, data_dir)))
 
 
-def factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def mood_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much sleep, steps, bedtime and breakfast each move a person's own ratings."""
     wearable = [name for name in REGRESSION_FACTORS if name in mornings.WEARABLE_FACTORS]
     return regress_moods(mornings.morning_factors(LISTINGS.load(spark, data_dir), PAYLOADS.load(spark, data_dir), wearable))

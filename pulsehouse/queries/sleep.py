@@ -10,37 +10,37 @@ from pulsehouse.models.sleep_detection import detect_sleep, labelled_hours
 from pulsehouse.sources.inputs import PAYLOADS
 
 
-def level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_level_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's rebuilt timeline against the device's own minutes and counts per level."""
     return nights.reconcile_levels(PAYLOADS.load(spark, data_dir))
 
 
-def lost_wakes(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_lost_wakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short wakes that the timeline loses because no single stage contains them."""
     return nights.lost_wakes(PAYLOADS.load(spark, data_dir))
 
 
-def architecture(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Onset, time asleep, awakenings, deep share and REM latency of each night."""
     return nights.sleep_architecture(PAYLOADS.load(spark, data_dir))
 
 
-def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each subject moves from one sleep stage to the next."""
     return nights.stage_transitions(PAYLOADS.load(spark, data_dir))
 
 
-def stage_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_stage_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-run share of stage visits that each subject's transitions imply."""
-    return steady_state(stage_transitions(spark, data_dir))
+    return steady_state(sleep_stage_transitions(spark, data_dir))
 
 
-def regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regular each subject's sleep timing is, and how far it shifts at weekends."""
     return nights.sleep_regularity(PAYLOADS.load(spark, data_dir))
 
 
-def heartrate_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def heartrate_by_sleep_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's pulse per sleep level."""
     return nights.heartrate_by_level(PAYLOADS.load(spark, data_dir))
 
@@ -50,6 +50,6 @@ def activity_before_bed(spark: SparkSession, data_dir: str) -> DataFrame:
     return nights.activity_before_bed(PAYLOADS.load(spark, data_dir))
 
 
-def detection_model(spark: SparkSession, data_dir: str, split: date = date(2023, 3, 13)) -> DataFrame:
+def sleep_detection_model(spark: SparkSession, data_dir: str, split: date = date(2023, 3, 13)) -> DataFrame:
     """The chance of sleep in each hour from `split` on, learnt from the steps and pulse before it."""
     return detect_sleep(labelled_hours(PAYLOADS.load(spark, data_dir)), split)

@@ -17,41 +17,41 @@ from pulsehouse.streaming.monitors import CatchUpBursts, LoadMonitor
 _ARRIVED_AT = {PAYLOADS: "load_timestamp", LISTINGS: "exported_at", LOAD_RUNS: "started_at"}
 
 
-def wearable_load(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
+def wearable_stream_load(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
     """The seven facts as kept by the streaming load."""
     warehouse, progress = scratch_warehouse(spark), scratch_folder(spark, "progress")
     _deliver(spark, data_dir, [PAYLOADS], cuts, lambda payloads: stream_wearable(payloads, warehouse, progress))
     return warehouse.read_all_facts()
 
 
-def questionnaire_load(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
+def questionnaire_stream_load(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
     """The questionnaire table as kept by the streaming load."""
     warehouse, progress = scratch_warehouse(spark), scratch_folder(spark, "progress")
     _deliver(spark, data_dir, [LISTINGS], cuts, lambda listings: stream_questionnaire(listings, warehouse, progress))
     return warehouse.responses.read().drop("response_pos")
 
 
-def current_daily_totals(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
+def stream_current_daily_totals(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
     """Live day totals that follow each day's latest usable load."""
     return _run_live_table(spark, data_dir, DailyTotals, cuts)
 
 
-def load_monitor(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
+def stream_load_monitor(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
     """Load volume, failures and late days over sliding 24-hour windows."""
     return _run_live_table(spark, data_dir, LoadMonitor, cuts)
 
 
-def day_completeness(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
+def stream_day_completeness(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
     """When each subject's day had received all six record types, or which it still lacks."""
     return _run_live_table(spark, data_dir, DayCompleteness, cuts)
 
 
-def catchup_bursts(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
+def stream_catchup_bursts(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
     """Scheduler catch-up storms, as sessions of closely spaced runs."""
     return _run_live_table(spark, data_dir, CatchUpBursts, cuts)
 
 
-def sleep_mood_join(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
+def stream_sleep_mood_join(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = CUTS) -> DataFrame:
     """The sleep and questionnaire streams joined into one row per morning."""
     return _run_live_table(spark, data_dir, SleepAndMood, cuts)
 

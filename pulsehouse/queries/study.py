@@ -14,7 +14,7 @@ def cohort_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_rollup(days, SUBJECTS.load(spark, data_dir))
 
 
-def adherence(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many enrolled subjects still wear the device and answer in each week after enrolment."""
     return cohorts.adherence(SUBJECTS.load(spark, data_dir), PAYLOADS.load(spark, data_dir), LISTINGS.load(spark, data_dir))
 

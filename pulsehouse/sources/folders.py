@@ -1,5 +1,6 @@
 """Look into folders on any file system that the session can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -24,12 +25,13 @@ def make(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create {path}")
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its scheme."""
+def as_sql_literal(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, quoted for a LOCATION clause."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toString()
+    escaped = file_system.makeQualified(location).toString().replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 from pulsehouse.functions.arrays import bind, or_empty, struct_of
 from pulsehouse.functions.json_text import has_bare_fraction, parse_object, record
 from pulsehouse.functions.leaves import read_leaf
+from pulsehouse.functions.reuse import built_once
 
 LISTING_KEY = ("subject_id", "exported_at")
 
@@ -22,14 +23,14 @@ _LISTING_OUTLINE = record(responses=ArrayType(record("lastSubmittedTime")))
 def unusable_reason() -> Column:
     """Why a listing is not usable: 'bad_json' or 'no_responses'. Null for a usable one."""
     return bind(
-        parse_object(F.col("listing_json"), _LISTING_OUTLINE),
+        parse_object("listing_json", _LISTING_OUTLINE),
         lambda outline: F.when(outline.isNull(), "bad_json").when(outline.responses.isNull(), "no_responses"),
     )
 
 
 def last_submit_time() -> Column:
     """The latest submit time in a listing, found without decoding any answer."""
-    times = parse_object(F.col("listing_json"), _LISTING_OUTLINE).responses.lastSubmittedTime
+    times = parse_object("listing_json", _LISTING_OUTLINE).responses.lastSubmittedTime
     return F.array_max(F.transform(times, lambda time: read_leaf(time, "timestamp_ltz")))
 
 
@@ -57,16 +58,20 @@ def read_elements(listings: DataFrame) -> DataFrame:
     id of each answered question to its values.
     """
     kept = [name for name in listings.columns if name != "listing_json"]
-    elements = parse_object(F.col("listing_json"), _LISTING, has_bare_fraction).responses
+    elements = parse_object("listing_json", _LISTING, has_bare_fraction("listing_json")).responses
     usable = listings.select(*kept, F.explode(F.array_compact(F.array(elements))).alias("elements"))
+    numbered = usable.select(*kept, F.posexplode_outer("elements").alias("response_pos", "element"))
+    return numbered.withColumns(_element_columns()).drop("element")
+
+
+@built_once
+def _element_columns() -> dict[str, Column]:
     element = F.col("element")
-    return usable.select(*kept, F.posexplode_outer("elements").alias("response_pos", "element")).select(
-        *kept,
-        "response_pos",
-        element.responseId.alias("response_id"),
-        read_leaf(element.lastSubmittedTime, "timestamp_ltz").alias("submitted_at"),
-        _answers_by_question(element.answers).alias("answers"),
-    )
+    return {
+        "response_id": element.responseId,
+        "submitted_at": read_leaf(element.lastSubmittedTime, "timestamp_ltz"),
+        "answers": _answers_by_question(element.answers),
+    }
 
 
 def _answers_by_question(entries: Column) -> Column:

@@ -14,10 +14,11 @@ from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
-from pulsehouse.functions.json_text import has_bare_fraction, has_long_number, parse_object, record
+from pulsehouse.functions.json_text import has_bare_fraction, has_long_number, is_object, parse_object, record
 from pulsehouse.functions.leaves import read_leaf
+from pulsehouse.functions.reuse import built_once
 from pulsehouse.settings import ACTIVITY_RESOURCES, RECORD_TYPES, SLEEP
 
 DAY_KEY = ("subject_id", "record_type", "record_date")
@@ -42,6 +43,9 @@ _INTERVALS = ArrayType(record("dateTime", "level", "seconds"))
 _LEVELS = record(data=_INTERVALS, shortData=_INTERVALS, summary=MapType(StringType(), record("count", "minutes")))
 _SLEEP_TOTALS = record("totalMinutesAsleep", "totalSleepRecords", "totalTimeInBed")
 
+# Sleep bodies have text leaves that must keep their spelling; activity values only need their size.
+_LOSES_DIGITS = f"if(record_type = '{SLEEP}', {has_bare_fraction('load_json')}, {has_long_number('load_json')})"
+
 
 class Loads(Enum):
     """Which payloads give rows."""
@@ -58,8 +62,8 @@ class Loads(Enum):
 
 def refusal_reason() -> Column:
     """Why a payload is not valid: 'unknown_type' or 'bad_json'. Null for a valid one."""
-    malformed = parse_object(F.col("load_json"), record("any")).isNull()
-    return F.when(~F.col("record_type").isin(*RECORD_TYPES), "unknown_type").when(malformed, "bad_json")
+    known = F.col("record_type").isin(*RECORD_TYPES)
+    return F.when(~known, "unknown_type").when(~is_object("load_json"), "bad_json")
 
 
 def of_types(payloads: DataFrame, record_types: Sequence[str]) -> DataFrame:
@@ -86,34 +90,10 @@ def parse_bodies(
     a body is skipped unless its type is among `in_depth`; then activities also get `intraday`, with the
     `sample_leaves` of each element, and logs get their `levels`.
     """
-    if record_types is None:
-        record_types = RECORD_TYPES
-    else:
+    if record_types is not None:
         payloads = of_types(payloads, record_types)
-    headers = {name: f"activities-{ACTIVITY_RESOURCES[name]}" for name in record_types if name != SLEEP}
-    intradays = {name: f"{header}-intraday" for name, header in headers.items() if name in in_depth}
-    intraday = record("datasetInterval", "datasetType", dataset=ArrayType(record(*sample_leaves)))
-    members = dict.fromkeys(headers.values(), _HEADERS) | dict.fromkeys(intradays.values(), intraday)
-
-    body = F.col("body")
-    columns, usable = {}, F.lit(False)
-    if headers:
-        columns["header"] = F.get(by_type({name: body[member] for name, member in headers.items()}), 0)
-        columns["header_date"] = read_leaf(columns["header"].dateTime, "date")
-        usable |= columns["header_date"].eqNullSafe(F.col("record_date"))
-    if intradays:
-        columns["intraday"] = by_type({name: body[member] for name, member in intradays.items()})
-    if SLEEP in record_types:
-        levels = {"levels": _LEVELS} if SLEEP in in_depth else {}
-        members |= {"sleep": ArrayType(record(*_LOG_LEAVES, **levels)), "summary": _SLEEP_TOTALS}
-        columns |= {"logs": by_type({SLEEP: body.sleep}), "sleep_totals": by_type({SLEEP: body.summary})}
-        usable |= columns["logs"].isNotNull()
-
-    parsed = parse_object(F.col("load_json"), record(**members), _loses_digits if in_depth else None)
-    # Filters cannot be pushed through a generator, so later ones reuse this parse instead of repeating it.
-    bodies = payloads.withColumn("body", F.explode(F.array(parsed)))
-    valid = F.col("record_type").isin(*record_types) & body.isNotNull()
-    return bodies.withColumns({"valid": valid, "usable": usable, **columns}).drop("load_json", "body")
+    body, members = _body_columns(tuple(record_types or RECORD_TYPES), tuple(in_depth), tuple(sample_leaves))
+    return payloads.withColumn("body", body).withColumns(members).drop("load_json", "body")
 
 
 def digest_payloads(parsed: DataFrame, digest: Column, loads: Loads = Loads.CURRENT) -> DataFrame:
@@ -139,6 +119,30 @@ def unnest_payloads(parsed: DataFrame, rows: Column, loads: Loads, keep_empty: b
     return digests.select(*PAYLOAD_KEY, F.inline_outer("rows") if keep_empty else F.inline("rows"))
 
 
-def _loses_digits(text: Column) -> Column:
-    """Sleep bodies have text leaves that must keep their spelling; activity values only need their size."""
-    return F.when(F.col("record_type") == SLEEP, has_bare_fraction(text)).otherwise(has_long_number(text))
+@built_once
+def _body_columns(
+    record_types: tuple[str, ...], in_depth: tuple[str, ...], sample_leaves: tuple[str, ...]
+) -> tuple[Column, dict[str, Column]]:
+    """The parsed body of `parse_bodies`, and the columns that it takes from there."""
+    headers = {name: f"activities-{ACTIVITY_RESOURCES[name]}" for name in record_types if name != SLEEP}
+    intradays = {name: f"{header}-intraday" for name, header in headers.items() if name in in_depth}
+    intraday = record("datasetInterval", "datasetType", dataset=ArrayType(record(*sample_leaves)))
+    members = dict.fromkeys(headers.values(), _HEADERS) | dict.fromkeys(intradays.values(), intraday)
+
+    body = F.col("body")
+    columns = {"valid": F.col("record_type").isin(*record_types) & body.isNotNull(), "usable": F.lit(False)}
+    if headers:
+        columns["header"] = F.get(by_type({name: body[member] for name, member in headers.items()}), 0)
+        columns["header_date"] = read_leaf(columns["header"].dateTime, "date")
+        columns["usable"] |= columns["header_date"].eqNullSafe(F.col("record_date"))
+    if intradays:
+        columns["intraday"] = by_type({name: body[member] for name, member in intradays.items()})
+    if SLEEP in record_types:
+        levels = {"levels": _LEVELS} if SLEEP in in_depth else {}
+        members |= {"sleep": ArrayType(record(*_LOG_LEAVES, **levels)), "summary": _SLEEP_TOTALS}
+        columns |= {"logs": by_type({SLEEP: body.sleep}), "sleep_totals": by_type({SLEEP: body.summary})}
+        columns["usable"] |= columns["logs"].isNotNull()
+
+    parsed = parse_object("load_json", record(**members), _LOSES_DIGITS if in_depth else None)
+    # Filters cannot be pushed through a generator, so later ones reuse this parse instead of repeating it.
+    return F.explode(F.array(parsed)), columns

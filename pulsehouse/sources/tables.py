@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,25 @@ from pyspark.sql.types import StructType
 from pulsehouse.session import materialize
 from pulsehouse.sources import folders
 
+Partition = date | int
+
+
+class Derived(NamedTuple):
+    """A partition column that a table computes from its other columns."""
+
+    name: str
+    sql_type: str
+    sql: str
+
+
+def weekly(day_sql: str) -> Derived:
+    """Partitions by the Monday of a date.
+
+    Days arrive up to two weeks late, so a batch touches about as much data in three weekly partitions as
+    it would in fifteen daily ones, and leaves a fifth of the files.
+    """
+    return Derived("week", "date", f"trunc({day_sql}, 'week')")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -21,7 +41,7 @@ class Table:
     parent: str
     name: str
     ddl: str
-    partition_by: tuple[str, ...] = ()
+    partition_by: tuple[str | Derived, ...] = ()
     sort_by: tuple[str, ...] = ("subject_id",)
 
     @property
@@ -42,18 +62,23 @@ class Table:
     def register(self, database: str) -> None:
         """Make the table and all its partitions known to the session's catalog as an external table."""
         name = f"`{database}`.`{self.name}`"
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        location = folders.qualified(self.spark, self.path).replace("'", r"\'")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({self.ddl}) USING parquet {layout} LOCATION '{location}'")
+        layout = f"PARTITIONED BY ({', '.join(self._partition_names)})" if self.partition_by else ""
+        location = folders.as_sql_literal(self.spark, self.path)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({self._stored_ddl}) USING parquet {layout} LOCATION {location}")
         self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if self.partition_by else f"REFRESH TABLE {name}")
 
     def read(self) -> DataFrame:
         """The rows stored now; none if the table does not exist."""
-        return self._scan([self.path] if self.exists() else [])
+        return self._scan([self.path] if folders.children(self.spark, self.path) else [])
 
-    def read_partitions(self, values: Iterable[date | int]) -> DataFrame:
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The values that `rows` have in the first partition column."""
+        first = self.partition_by[0]
+        return distinct_values(rows, F.expr(first.sql) if isinstance(first, Derived) else first)
+
+    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows with these values in the first partition column. Other folders are not even listed."""
-        wanted = {self._folder_name(value) for value in values}
+        wanted = {self._folder_name(partition) for partition in partitions}
         return self._scan([f"{self.path}/{name}" for name in folders.children(self.spark, self.path) if name in wanted])
 
     def append(self, rows: DataFrame) -> None:
@@ -68,26 +93,40 @@ class Table:
         """Replace the partitions in which `rows` fall, once all are written. `rows` may read this table."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def empty_partition(self, value: date | int) -> None:
+    def empty_partition(self, partition: Partition) -> None:
         """Leave no rows in one partition of a table that has a single partition column."""
-        no_rows = self._scan([]).drop(*self.partition_by)
-        no_rows.write.mode("overwrite").parquet(f"{self.path}/{self._folder_name(value)}")
+        no_rows = self._scan([]).drop(*self._partition_names)
+        no_rows.write.mode("overwrite").parquet(f"{self.path}/{self._folder_name(partition)}")
+
+    @property
+    def _derived(self) -> list[Derived]:
+        return [column for column in self.partition_by if isinstance(column, Derived)]
+
+    @property
+    def _partition_names(self) -> list[str]:
+        return [column.name if isinstance(column, Derived) else column for column in self.partition_by]
+
+    @property
+    def _stored_ddl(self) -> str:
+        return ", ".join([self.ddl, *(f"{column.name} {column.sql_type}" for column in self._derived)])
 
-    def _folder_name(self, value: date | int) -> str:
-        return f"{self.partition_by[0]}={value}"
+    def _folder_name(self, partition: Partition) -> str:
+        return f"{self._partition_names[0]}={partition}"
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]).limit(0)
-        reader = self.spark.read.schema(self.ddl).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+            return self.spark.sql(f"SELECT inline(CAST(array() AS array<{self.schema.simpleString()}>)) LIMIT 0")
+        reader = self.spark.read.schema(self._stored_ddl).option("basePath", self.path)
+        return reader.parquet(*paths).selectExpr(*self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives small partitions one file each and splits large ones among many tasks."""
-        balanced = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-        return balanced.sortWithinPartitions(*self.partition_by, *self.sort_by).write.partitionBy(*self.partition_by)
+        partitions = self._partition_names
+        stored = rows.selectExpr(*self.schema.names, *(f"{column.sql} AS {column.name}" for column in self._derived))
+        arranged = stored.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *self.sort_by)
+        return arranged.write.partitionBy(*partitions)
 
 
-def distinct_days(rows: DataFrame, day: Column | str) -> set[date]:
-    """The dates that occur in `rows`, for choosing partitions. The calendar bounds their number."""
-    return set(rows.agg(F.collect_set(day)).first()[0])
+def distinct_values(rows: DataFrame, column: Column | str) -> set[Partition]:
+    """The values of a column with few of them, such as dates, for choosing partitions."""
+    return set(rows.agg(F.collect_set(column)).first()[0])

@@ -14,6 +14,7 @@ from pulsehouse.functions.arrays import bind, group_sorted, or_empty, struct_of,
 from pulsehouse.functions.clock import DAY, HOUR, MINUTE, add_seconds
 from pulsehouse.functions.leaves import read_leaf, read_numbers, read_seconds_of_day
 from pulsehouse.functions.numeric import exact_sum, rounded_mean
+from pulsehouse.functions.reuse import built_once
 from pulsehouse.settings import ACTIVITY_TYPES
 from pulsehouse.sources.payloads import Loads, by_type, digest_payloads, parse_bodies, unnest_payloads
 
@@ -47,9 +48,9 @@ MEASURES = {
 }
 
 
-def types_of(measures: Sequence[str]) -> list[str]:
+def types_of(measures: Sequence[str]) -> tuple[str, ...]:
     """The record types from which some measures come."""
-    return list(dict.fromkeys(MEASURES[name].record_type for name in measures))
+    return tuple(dict.fromkeys(MEASURES[name].record_type for name in measures))
 
 
 def parse_samples(payloads: DataFrame, record_types: Sequence[str]) -> DataFrame:
@@ -58,6 +59,7 @@ def parse_samples(payloads: DataFrame, record_types: Sequence[str]) -> DataFrame
     return parse_bodies(payloads, record_types, in_depth=record_types, sample_leaves=leaves)
 
 
+@built_once
 def dataset() -> Column:
     """The elements of a parsed payload's dataset; none without a readable header date."""
     return or_empty(F.when(F.col("header_date").isNotNull(), F.col("intraday.dataset")))
@@ -65,20 +67,15 @@ def dataset() -> Column:
 
 def sample_seconds() -> Column:
     """The second of the day of each sample, for readers that need no values."""
-    return F.array_compact(read_seconds_of_day(dataset().time))
+    return F.array_compact(_element_seconds())
 
 
 def samples(record_types: Sequence[str], strict: bool = False, with_mets: bool = False) -> Column:
     """The samples of a parsed payload in array order, as (second, value[, mets])."""
-    elements = dataset()
-    value_types = {name: VALUE_TYPES[name] for name in record_types}
-    values = {sql_type: read_numbers(elements.value, sql_type, strict) for sql_type in set(value_types.values())}
-    fields = [
-        read_seconds_of_day(elements.time, strict).alias("second"),
-        by_type({name: values[sql_type] for name, sql_type in value_types.items()}).alias("value"),
-    ]
+    values = by_type({name: _element_numbers("value", VALUE_TYPES[name], strict) for name in record_types})
+    fields = [_element_seconds(strict).alias("second"), values.alias("value")]
     if with_mets:
-        fields.append(or_empty(by_type({"calories": read_numbers(elements.mets, "smallint", strict)})).alias("mets"))
+        fields.append(or_empty(by_type({"calories": _element_numbers("mets", "smallint", strict)})).alias("mets"))
     return F.filter(F.arrays_zip(*fields), lambda sample: sample.second.isNotNull())
 
 
@@ -205,3 +202,13 @@ def samples_within(spans: DataFrame, series: DataFrame, start: str, end: str) ->
     return rows.where(F.col("day").isNull() | inside).select(
         *spans.columns, "record_type", F.get("values", F.col("index")).alias("value")
     )
+
+
+@built_once
+def _element_seconds(strict: bool = False) -> Column:
+    return read_seconds_of_day(dataset().time, strict)
+
+
+@built_once
+def _element_numbers(leaf: str, sql_type: str, strict: bool) -> Column:
+    return read_numbers(dataset()[leaf], sql_type, strict)

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsehouse.functions.clock import HOUR, add_seconds
+from pulsehouse.functions.clock import HOUR
+from pulsehouse.functions.reuse import built_once
 from pulsehouse.operators.joins import union_all
 from pulsehouse.settings import FACT_FLOOR, SLEEP, STAGE_LEVELS
 from pulsehouse.sources.payloads import Loads, unnest_payloads
@@ -57,14 +58,19 @@ class Fact:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in {"subject_id": "bigint", **self.column_types}.items())
 
-    def day(self) -> Column:
-        """The date to which a row belongs: for an hour, the one on which it begins."""
-        cursor = F.col(self.cursor)
-        return cursor if self.column_types[self.cursor] == "date" else add_seconds(cursor, -1).cast("date")
+    @property
+    def day_sql(self) -> str:
+        """SQL for the date to which a row belongs: for an hour, the one on which it begins."""
+        is_daily = self.column_types[self.cursor] == "date"
+        return self.cursor if is_daily else f"CAST({self.cursor} - INTERVAL 1 SECOND AS date)"
 
     def stage(self, payloads: DataFrame, rules: FactRules = DEFAULT_RULES, keep_empty: bool = False) -> DataFrame:
         """The fact's rows, each led by the key of its payload; see `unnest_payloads`."""
-        return unnest_payloads(self.parse(payloads), self.rows(rules), rules.loads, keep_empty)
+        return unnest_payloads(self.parse(payloads), self._built_rows(rules), rules.loads, keep_empty)
+
+    @built_once
+    def _built_rows(self, rules: FactRules) -> Column:
+        return self.rows(rules)
 
 
 def _activity_fact(record_type: str, headline: str) -> Fact:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsehouse.functions.clock import local_date
 from pulsehouse.functions.leaves import read_leaf
+from pulsehouse.functions.reuse import built_once
 from pulsehouse.operators.ordered import keep_last
 from pulsehouse.settings import MEALS_QUESTION, QUESTIONS, RESPONSE_FLOOR, STUDY_ZONE
 from pulsehouse.sources.listings import LISTING_KEY, newest_listings, read_responses
@@ -57,13 +58,9 @@ def decode_answers(responses: DataFrame, rules: FormRules = DEFAULT_FORM_RULES,
         in_listing = Window.partitionBy(*LISTING_KEY).orderBy("response_pos")
         so_far = in_listing.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         values = {name: F.last(texts, ignorenulls=True).over(so_far) for name, texts in values.items()}
-    typed = {name: read_leaf(F.get(name, 0), "smallint", rules.strict) for name in values if name != MEALS_QUESTION}
-    typed |= _meals(F.col(MEALS_QUESTION))
-    return responses.withColumns(values).select(
-        *[name for name in responses.columns if name != "answers"],
-        local_date(F.col("submitted_at"), rules.zone).alias("recorded_date"),
-        *[typed[name].alias(name) for name in ANSWER_COLUMNS],
-    )
+    typed = {"recorded_date": local_date(F.col("submitted_at"), rules.zone), **_typed_answers(rules.strict)}
+    kept = [name for name in responses.columns if name != "answers"]
+    return responses.withColumns(values).withColumns(typed).select(*kept, *typed)
 
 
 def current_responses(listings: DataFrame, rules: FormRules = DEFAULT_FORM_RULES) -> DataFrame:
@@ -77,6 +74,16 @@ def daily_responses(listings: DataFrame) -> DataFrame:
     return keep_last(current_responses(listings), key, ["submitted_at", "response_pos"]).select(*key, *ANSWER_COLUMNS)
 
 
+@built_once
+def _typed_answers(strict: bool) -> dict[str, Column]:
+    """The answer columns, read from one column of values per question."""
+    meals = _meals(F.col(MEALS_QUESTION))
+    return {
+        name: meals[name] if name in meals else read_leaf(F.get(name, 0), sql_type, strict)
+        for name, sql_type in ANSWER_TYPES.items()
+    }
+
+
 def _meals(ticked: Column) -> dict[str, Column]:
     """Two ticks mean both meals. Otherwise the first tick decides, and anything but breakfast is lunch."""
     both = F.size(ticked) == 2

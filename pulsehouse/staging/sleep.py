@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pulsehouse.functions.arrays import bind, group_sorted, or_empty, struct_of, total
 from pulsehouse.functions.clock import HOUR, MINUTE, add_seconds, seconds_between
 from pulsehouse.functions.leaves import read_leaf
+from pulsehouse.functions.reuse import built_once
 from pulsehouse.operators import intervals
 from pulsehouse.settings import SLEEP, STAGE_LEVELS
 from pulsehouse.sources.payloads import Loads, parse_bodies, unnest_payloads
@@ -59,6 +60,7 @@ def parse_sleep(payloads: DataFrame, levels: bool = True) -> DataFrame:
     return parse_bodies(payloads, [SLEEP], in_depth=[SLEEP] if levels else [])
 
 
+@built_once
 def chosen_logs(logs: Logs) -> Column:
     """The array of a parsed payload's logs that `logs` selects."""
     every = or_empty(F.col("logs"))
@@ -90,30 +92,44 @@ def total_field(name: str, strict: bool = False) -> Column:
     return read_leaf(F.col("sleep_totals")[member], sql_type, strict)
 
 
-def stages(log: Column) -> Column:
-    """A log's stages as intervals with their `element_pos`."""
-    return _read_intervals(log.levels.data)
+@built_once
+def log_intervals(logs: Logs, strict: bool = False) -> Column:
+    """The chosen logs as (log_pos, log_id, stages, wakes). Each interval also has its `element_pos`."""
+    return F.transform(
+        chosen_logs(logs),
+        lambda log, position: struct_of(
+            log_pos=position,
+            log_id=log.logId,
+            stages=_read_intervals(log.levels.data, strict),
+            wakes=_read_intervals(log.levels.shortData, strict),
+        ),
+    )
 
 
-def short_wakes(log: Column) -> Column:
-    """A log's short wakes as intervals with their `element_pos`."""
-    return _read_intervals(log.levels.shortData)
+@built_once
+def timelines(logs: Logs, strict: bool = False) -> Column:
+    """The chosen logs as (log_id, pieces), where the pieces are the intervals of the log's timeline."""
+    return F.transform(
+        log_intervals(logs, strict),
+        lambda log: struct_of(log_id=log.log_id, pieces=intervals.overlay(log.stages, log.wakes)),
+    )
+
 
+def pieces(logs: Logs, strict: bool = False) -> Column:
+    """The pieces of all chosen logs in one array."""
+    return F.flatten(timelines(logs, strict).pieces)
 
-def pieces(log: Column) -> Column:
-    """A log's timeline as an array of intervals."""
-    return intervals.overlay(stages(log), short_wakes(log))
 
+def stages(logs: Logs) -> Column:
+    """The stages of all chosen logs in one array."""
+    return F.flatten(F.transform(chosen_logs(logs), lambda log: _read_intervals(log.levels.data)))
 
+
+@built_once
 def level_seconds(logs: Logs, split: Split, width: int = HOUR, strict: bool = False) -> Column:
     """The timelines of a parsed payload shared among buckets, as (bucket_end, level, seconds)."""
     share_out = intervals.split_once if split is Split.ONCE else intervals.split_exactly
-
-    def shares(log: Column) -> Column:
-        spans, wakes = (_read_intervals(log.levels[name], strict) for name in ("data", "shortData"))
-        return F.flatten(F.transform(intervals.overlay(spans, wakes), lambda piece: share_out(piece, width)))
-
-    return F.flatten(F.transform(chosen_logs(logs), shares))
+    return F.flatten(F.transform(pieces(logs, strict), lambda piece: share_out(piece, width)))
 
 
 def level_minutes(shares: Column, levels: Sequence[str] = STAGE_LEVELS) -> Column:
@@ -140,8 +156,7 @@ def summaries(logs: Logs, strict: bool = False) -> Column:
 
 def timeline(payloads: DataFrame, loads: Loads = Loads.EVERY, logs: Logs = Logs.FIRST) -> DataFrame:
     """One row per piece of each night's timeline."""
-    nights = F.transform(chosen_logs(logs), lambda log: struct_of(log_id=log.logId, pieces=pieces(log)))
-    rows = unnest_payloads(parse_sleep(payloads), nights, loads).select("*", F.inline("pieces"))
+    rows = unnest_payloads(parse_sleep(payloads), timelines(logs), loads).select("*", F.inline("pieces"))
     return rows.select("subject_id", "log_id", "level", "start_time", "end_time", "load_timestamp")
 
 
@@ -149,7 +164,7 @@ def typed_intervals(payloads: DataFrame) -> DataFrame:
     """One row per stage and per short wake of every log of every load."""
     kinds = F.create_map(F.lit("stage"), F.col("stages"), F.lit("short_wake"), F.col("wakes"))
     key = ["subject_id", "load_timestamp", "log_pos"]
-    by_kind = _log_intervals(payloads, Logs.ALL).select(*key, "log_id", F.explode(kinds).alias("kind", "spans"))
+    by_kind = _log_rows(payloads, Logs.ALL).select(*key, "log_id", F.explode(kinds).alias("kind", "spans"))
     seconds = seconds_between(F.col("start_time"), F.col("end_time")).cast("int")
     return by_kind.select("*", F.inline("spans")).select(
         *key, "kind", "element_pos", "log_id", "level", "start_time", "end_time", seconds.alias("seconds")
@@ -161,7 +176,7 @@ def stage_wake_pairs(payloads: DataFrame, logs: Logs = Logs.FIRST) -> DataFrame:
     key = ["subject_id", "load_timestamp", "log_id"]
     stage, wake = F.col("stage"), F.col("wake")
     pairs = (
-        _log_intervals(payloads, logs)
+        _log_rows(payloads, logs)
         .select(*key, "wakes", F.explode("stages").alias("stage"))
         .withColumn("wake", F.explode_outer(intervals.contained_in(stage, F.col("wakes"))))
     )
@@ -213,12 +228,8 @@ def current_logs(payloads: DataFrame) -> DataFrame:
     return unnest_payloads(parsed, rows, Loads.CURRENT).drop("record_type", "load_timestamp")
 
 
-def _log_intervals(payloads: DataFrame, logs: Logs) -> DataFrame:
-    rows = F.transform(
-        chosen_logs(logs),
-        lambda log, position: struct_of(log_pos=position, log_id=log.logId, stages=stages(log), wakes=short_wakes(log)),
-    )
-    return unnest_payloads(parse_sleep(payloads), rows, Loads.EVERY)
+def _log_rows(payloads: DataFrame, logs: Logs) -> DataFrame:
+    return unnest_payloads(parse_sleep(payloads), log_intervals(logs), Loads.EVERY)
 
 
 def _read_intervals(elements: Column, strict: bool = False) -> Column:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsehouse.session import run_concurrently
 from pulsehouse.staging import sleep
-from pulsehouse.staging.facts import DEFAULT_RULES, FACTS, FactRules
+from pulsehouse.staging.facts import DEFAULT_RULES, FACTS, Fact, FactRules
 
 TIMELINE_VIEW = "stg_sleep"
 
@@ -20,8 +21,11 @@ _CONTRIBUTIONS = """
 
 def register_staging_views(payloads: DataFrame, rules: FactRules = DEFAULT_RULES) -> None:
     """Register one view per fact and one for the sleep timeline in the session of `payloads`."""
-    for fact in FACTS:
+
+    def register(fact: Fact) -> None:
         fact.stage(payloads, rules).select(*fact.columns, "load_timestamp").createOrReplaceTempView(fact.view_name)
+
+    run_concurrently(payloads.sparkSession, register, FACTS)
     sleep.timeline(payloads, rules.loads, rules.logs).createOrReplaceTempView(TIMELINE_VIEW)
 
 

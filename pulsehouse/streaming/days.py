@@ -16,7 +16,7 @@ from pulsehouse.staging.activity import parse_samples
 from pulsehouse.staging.questionnaire import decode_answers
 from pulsehouse.staging.sleep import log_field, main_log, parse_sleep
 from pulsehouse.streaming.live_table import LiveTable
-from pulsehouse.streaming.sinks import merge_days
+from pulsehouse.streaming.sinks import merge_into
 
 
 class DailyTotals(LiveTable):
@@ -36,7 +36,7 @@ class DailyTotals(LiveTable):
         return digest_payloads(parse_samples(payloads, ADDITIVE_TYPES).where("usable"), sample_totals(), Loads.AS_GIVEN)
 
     def merge(self, batch: DataFrame) -> None:
-        merge_days(self.totals, batch, lambda rows: keep_last(rows, DAY_KEY, ["load_timestamp"]))
+        merge_into(self.totals, batch, lambda rows: keep_last(rows, DAY_KEY, ["load_timestamp"]))
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -67,7 +67,7 @@ class DayCompleteness(LiveTable):
         return parse_bodies(payloads).select("subject_id", "record_date", loaded_at.alias("first_load_at"), *arrivals)
 
     def merge(self, batch: DataFrame) -> None:
-        merge_days(self.days, batch, self._combine)
+        merge_into(self.days, batch, self._combine)
 
     def read(self) -> DataFrame:
         return self.days.read().drop(*self._ARRIVALS.values())
@@ -125,7 +125,7 @@ class SleepAndMood(LiveTable):
         )
 
     def merge(self, batch: DataFrame) -> None:
-        merge_days(self.mornings, batch, self._combine)
+        merge_into(self.mornings, batch, self._combine)
 
     def read(self) -> DataFrame:
         joined = self.mornings.read().where(F.col("joined_at").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsehouse.sources.inputs import Input
-from pulsehouse.sources.tables import Table
+from pulsehouse.sources.tables import Table, weekly
 from pulsehouse.streaming.sinks import start_stream
 
 
@@ -40,6 +40,6 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The stored result."""
 
-    def _table(self, name: str, ddl: str, *partition_by: str) -> Table:
-        first_column = ddl.split()[0]
-        return Table(self.spark, self.folder, name, ddl, partition_by, sort_by=(first_column,))
+    def _table(self, name: str, ddl: str, day: str | None = None, sort_by: str = "subject_id") -> Table:
+        """A table in this job's folder, partitioned by the week of its `day` column."""
+        return Table(self.spark, self.folder, name, ddl, (weekly(day),) if day else (), (sort_by,))

@@ -1,18 +1,18 @@
 """Live tables that watch the loads themselves."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsehouse.functions.clock import MINUTE, local_date
+from pulsehouse.functions.clock import MINUTE, local_date, week_start
 from pulsehouse.operators.ordered import group_touching
 from pulsehouse.settings import RECORD_TYPES
 from pulsehouse.sources.inputs import LOAD_RUNS, PAYLOADS
 from pulsehouse.sources.payloads import PAYLOAD_KEY, parse_bodies
 from pulsehouse.sources.tables import Table
 from pulsehouse.streaming.live_table import LiveTable
-from pulsehouse.streaming.sinks import merge_days
+from pulsehouse.streaming.sinks import merge_into
 
 BURST_GAP_SECONDS = 10 * MINUTE
 
@@ -37,7 +37,7 @@ class LoadMonitor(LiveTable):
     @property
     def windows(self) -> Table:
         ddl = "window_start timestamp, record_type string, payloads bigint, failed bigint, late bigint, start_day date"
-        return self._table("load_windows", ddl, "start_day")
+        return self._table("load_windows", ddl, "start_day", sort_by="window_start")
 
     def digest(self, payloads: DataFrame) -> DataFrame:
         loaded_at = F.col("load_timestamp")
@@ -49,17 +49,19 @@ class LoadMonitor(LiveTable):
         )
 
     def merge(self, batch: DataFrame) -> None:
-        load_days = merge_days(self.ledger, batch, lambda rows: rows.distinct())
-        start_days = _with_neighbour(load_days, -1)
+        loaded = merge_into(self.ledger, batch, lambda rows: rows.distinct())
+        # A window that starts on a Sunday ends in the next week.
+        recounted = loaded | {week - timedelta(weeks=1) for week in loaded}
+        needed = recounted | {week + timedelta(weeks=1) for week in loaded}
         record_type = F.when(F.col("record_type").isin(*RECORD_TYPES), F.col("record_type")).otherwise("other")
         counts = (
-            self.ledger.read_partitions(_with_neighbour(start_days, +1))
+            self.ledger.read_partitions(needed)
             .withColumn("window_start", F.window("load_timestamp", "24 hours", "6 hours").start)
             .groupBy("window_start", record_type.alias("record_type"))
             .agg(F.count("*").alias("payloads"), F.count_if("failed").alias("failed"), F.count_if("late").alias("late"))
             .withColumn("start_day", local_date(F.col("window_start"), "UTC"))
         )
-        self.windows.replace_partitions(counts.where(F.col("start_day").isin(*start_days)))
+        self.windows.replace_partitions(counts.where(week_start(F.col("start_day")).isin(*recounted)))
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("start_day")
@@ -68,7 +70,7 @@ class LoadMonitor(LiveTable):
 class CatchUpBursts(LiveTable):
     """Sessions of two or more runs of one subject, each at most ten minutes after the one before.
 
-    Sessions are kept per UTC day and rebuilt only for the days that a batch touches. The result joins
+    Sessions are kept per UTC day and rebuilt only for the weeks that a batch touches. The result joins
     them across midnight, for which single runs matter only if they lie next to one.
     """
 
@@ -94,8 +96,8 @@ class CatchUpBursts(LiveTable):
         return runs.select("subject_id", "run_id", "started_at", manual, local_date(runs.started_at, "UTC").alias("day"))
 
     def merge(self, batch: DataFrame) -> None:
-        days = merge_days(self.ledger, batch, lambda rows: rows.distinct())
-        self.day_sessions.replace_partitions(self._sessions_per_day(self.ledger.read_partitions(days)))
+        weeks = merge_into(self.ledger, batch, lambda rows: rows.distinct())
+        self.day_sessions.replace_partitions(self._sessions_per_day(self.ledger.read_partitions(weeks)))
         sessions = self._join_sessions(self.day_sessions.read().where("may_burst"), ["subject_id"])
         self.bursts.overwrite(sessions.where(F.col("runs") > 1))
 
@@ -125,7 +127,3 @@ class CatchUpBursts(LiveTable):
             F.sum("runs").alias("runs"),
             F.sum("manual_runs").alias("manual_runs"),
         )
-
-
-def _with_neighbour(days: set[date], offset: int) -> set[date]:
-    return days | {day + timedelta(days=offset) for day in days}

@@ -1,18 +1,17 @@
 """Run a stream into stored tables.
 
 Payloads arrive weeks late and none may be dropped, so no watermark could ever bound a state store. The
-jobs keep their state in day-partitioned tables instead, and a batch rewrites only the days it touches.
+jobs keep their state in partitioned tables instead, and a batch rewrites only the weeks it touches.
 Every merge is idempotent, which turns `foreachBatch`'s at-least-once delivery into exactly-once results.
 """
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsehouse.session import materialize
-from pulsehouse.sources.tables import Table, distinct_days
+from pulsehouse.sources.tables import Partition, Table
 
 
 def start_stream(
@@ -27,12 +26,12 @@ def start_stream(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def merge_days(table: Table, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[date]:
-    """Merge `updates` into a table partitioned by a date, and return the dates touched.
+def merge_into(table: Table, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[Partition]:
+    """Merge `updates` into the partitions of `table` that they touch, and return those partitions.
 
     `combine` reduces rows to one per key. It must accept its own output and be blind to order and repeats.
     """
     reduced = materialize(combine(updates))
-    days = distinct_days(reduced, table.partition_by[0])
-    table.replace_partitions(combine(table.read_partitions(days).unionByName(reduced)))
-    return days
+    touched = table.partitions_of(reduced)
+    table.replace_partitions(combine(table.read_partitions(touched).unionByName(reduced)))
+    return touched
