@@ -40,6 +40,11 @@ def determinant(matrix: Sequence[Sequence[Column]]) -> Column:
     return reduce(add, ((-1) ** j * first[j] * determinant(minor) for j, minor in enumerate(minors)))
 
 
+def weighted_sum(columns: Sequence[str], weights: Sequence[float]) -> Column:
+    """A linear combination of columns, given by name or as SQL, with fitted weights."""
+    return F.expr(" + ".join(f"{column} * {float(weight)!r}D" for column, weight in zip(columns, weights, strict=True)))
+
+
 def euclidean_distance(a: Column, b: Column) -> Column:
     """The distance between two arrays of equal length."""
     return F.sqrt(total(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), "double"))

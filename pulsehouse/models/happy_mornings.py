@@ -1,6 +1,7 @@
 """Predict a happy morning from the night and day before it."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,39 +11,53 @@ from pulsehouse.functions.numeric import clip
 from pulsehouse.models.logistic import fit_chance, with_group_share
 from pulsehouse.session import materialize
 
-# Each feature with the weight, in log odds per interquartile range, that is plausible before seeing data.
-FEATURE_PRIORS = {
-    "minutes_asleep": 2.0,
-    "steps_yday": 0.5,
-    "bedtime_minutes": 0.5,
-    "breakfast_yday": 0.5,
-    "efficiency": 0.15,
-    "sedentary_yday": 0.15,
-    "heartrate_yday": 0.15,
-    "minutes_exercises_yday": 0.15,
-    "snack_amount_yday": 0.15,
+
+class Feature(NamedTuple):
+    """A plausible range, outside which values are clipped, and the change that might move the log odds by one."""
+
+    low: float
+    high: float
+    unit: float
+
+
+FEATURES = {
+    "minutes_asleep": Feature(120, 720, 60),
+    "efficiency": Feature(60, 100, 30),
+    "bedtime_minutes": Feature(-360, 360, 250),
+    "steps_yday": Feature(0, 30_000, 15_000),
+    "sedentary_yday": Feature(300, 1440, 1000),
+    "heartrate_yday": Feature(40, 120, 60),
+    "minutes_exercises_yday": Feature(0, 120, 120),
+    "snack_amount_yday": Feature(0, 5, 15),
+    "breakfast_yday": Feature(0, 1, 3),
 }
 
+# How many rated mornings it takes for a subject's own share of happy ones to count as much as everybody's.
+_SUBJECT_PRIOR = 5
+_SUBJECT_SHARE_UNIT = 1 / 3
+
 
 def predict_happy_mornings(mornings: DataFrame, split: date) -> DataFrame:
-    """Train on the rated `morning_factors` before `split`, and give the chance of each later one being happy."""
+    """Train on the rated `morning_factors` before `split`, and give the chance of each later one being happy.
+
+    The model is a logistic regression on `FEATURES` and on the subject's share of happy training mornings.
+    A missing feature stands at its training mean.
+    """
     happy = F.col("happiness_level") >= HAPPY_FROM
     rated = materialize(
         mornings.dropna(subset="happiness_level").select(
             *MORNING_KEY,
-            *[F.col(name).cast("double") for name in FEATURE_PRIORS],
+            *[clip(F.col(name).cast("double"), low, high).alias(name) for name, (low, high, _) in FEATURES.items()],
             happy.alias("happy"),
             F.when(F.col("recorded_date") < split, happy.cast("double")).alias("label"),
         )
     )
-    training = rated.dropna(subset="label")
-    quartiles = training.approxQuantile(list(FEATURE_PRIORS), [0.25, 0.5, 0.75], 1e-4)
-    share = training.agg(F.avg("label")).first()[0] or 0.5
-    features = [(F.col("subject_share") - share) * 4]
-    for (name, prior), found in zip(FEATURE_PRIORS.items(), quartiles):
-        low, middle, high = found or (0, 0, 0)
-        features.append(F.zeroifnull(clip((F.col(name) - middle) / (high - low or 1), -2.5, 2.5)) * prior)
-    rows = materialize(
-        with_group_share(rated, ["subject_id"], "subject_share", F.lit(share), 5).withColumn("features", F.array(*features))
+    averages = [F.zeroifnull(F.avg(name)).alias(name) for name in ("label", *FEATURES)]
+    means = rated.dropna(subset="label").agg(*averages).first()
+    features = F.array(
+        (F.col("subject_share") - means.label) / _SUBJECT_SHARE_UNIT,
+        *[F.zeroifnull(F.col(name) - means[name]) / feature.unit for name, feature in FEATURES.items()],
     )
-    return rows.where(F.col("label").isNull()).select(*MORNING_KEY, "happy", fit_chance(rows, 1.0).alias("p_happy"))
+    with_share = with_group_share(rated, ["subject_id"], "subject_share", F.lit(means.label), _SUBJECT_PRIOR)
+    rows = materialize(with_share.select(*MORNING_KEY, "happy", "label", features.alias("features")))
+    return rows.where(F.col("label").isNull()).select(*MORNING_KEY, "happy", fit_chance(rows).alias("p_happy"))

@@ -1,14 +1,13 @@
 """Building blocks of the yes-or-no models."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsehouse.functions.numeric import weighted_sum
 from pulsehouse.operators.joins import look_up
 
 # Coefficients are cut here, well above the noise that the order of a distributed sum leaves in them.
@@ -28,16 +27,17 @@ def with_group_share(rows: DataFrame, keys: Sequence[str], name: str, prior: Col
     return look_up(rows, tallies, keys).withColumn(name, share).drop("positives", "labelled")
 
 
-def fit_chance(rows: DataFrame, prior_precision: float) -> Column:
+def fit_chance(rows: DataFrame) -> Column:
     """Fit a logistic regression of `label` on the array `features`, and return its predicted chance.
 
     Rows with a null label are ignored, and without any label the chance is one half. Each weight has a
-    normal prior around 0 on the scale of its feature as given, whose pull fades as rows are added.
+    standard normal prior on the scale of its feature as given, whose pull fades as rows are added.
     """
     training = rows.dropna(subset="label").select("label", array_to_vector(F.col("features")).alias("features"))
     count, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
-    model = LogisticRegression(regParam=prior_precision / count, standardization=False, tol=1e-8).fit(training)
-    terms = (round(float(weight), _PLACES) * F.get("features", i) for i, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-reduce(add, terms, F.lit(round(model.intercept, _PLACES)))))
+    model = LogisticRegression(regParam=1 / count, standardization=False, tol=1e-8).fit(training)
+    features = [f"features[{i}]" for i in range(model.numFeatures)]
+    log_odds = weighted_sum(features, model.coefficients.round(_PLACES)) + round(model.intercept, _PLACES)
+    return 1 / (1 + F.exp(-log_odds))

@@ -50,7 +50,7 @@ def detect_sleep(hours: DataFrame, split: date) -> DataFrame:
     rows = with_group_share(rows, ["clock_hour"], "common_share", F.lit(0.5), prior_weight=1)
     rows = with_group_share(rows, ["subject_id", "clock_hour"], "own_share", F.col("common_share"), prior_weight=3)
     rows = materialize(rows.withColumn("features", F.array_append("signals", logit(F.col("own_share")))))
-    return rows.where(~is_past).select("subject_id", "recorded_time", "asleep", fit_chance(rows, 1.0).alias("p_asleep"))
+    return rows.where(~is_past).select("subject_id", "recorded_time", "asleep", fit_chance(rows).alias("p_asleep"))
 
 
 def _with_signals(hours: DataFrame, is_past: Column) -> DataFrame:

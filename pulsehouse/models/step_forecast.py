@@ -1,17 +1,73 @@
 """Forecast each subject's hourly steps for the coming week."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsehouse.functions.clock import HOUR, add_seconds, hour_start, is_weekend
-from pulsehouse.functions.numeric import clip
 from pulsehouse.session import materialize
 
 WEEK_HOURS = 168
 
+# How many observed hours it takes for a subject's own mean to count as much as the coarser estimate.
+_CLOCK_HOUR_PRIOR = 5
+_DAY_KIND_PRIOR = 25
 
-def forecast_steps(hours: DataFrame, split: date) -> DataFrame:
-    hours = materialize(hours.dropna(subset="num_steps"))
-    return hours
+_SLOT = ["clock_hour", "weekend"]
+
+
+def forecast_steps(hours: DataFrame, split: date, min_hours: int = WEEK_HOURS) -> DataFrame:
+    """The forecast and actual steps of the week that starts on `split`, from the hours that end by then.
+
+    The forecast starts from everybody's pattern by clock hour and kind of day, scaled to the subject's
+    level. It moves towards the subject's own mean for the clock hour, and then for that hour on weekdays
+    or weekends, as far as the history supports. Subjects with fewer than `min_hours` get no forecast.
+    """
+    start = F.lit(split).cast("timestamp_ntz")
+    observed = materialize(hours.dropna(subset="num_steps").select("subject_id", "recorded_time", "num_steps"))
+    history = (
+        _with_slot(observed.where(F.col("recorded_time") <= start))
+        .groupBy("subject_id", *_SLOT)
+        .agg(F.sum(F.greatest("num_steps", F.lit(0))).alias("steps"), F.count("*").alias("hours"))
+    )
+    forty_eight_slots = history.groupBy(*_SLOT).agg((F.sum("steps") / F.sum("hours")).alias("common"))
+    subjects = history.groupBy("subject_id").agg(F.sum("hours").alias("hours")).where(F.col("hours") >= min_hours)
+    all_slots = subjects.select("subject_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("clock_hour"))
+
+    subject = Window.partitionBy("subject_id")
+    level = F.try_divide(F.sum("steps").over(subject), F.sum(F.col("common") * F.col("hours")).over(subject))
+    model = (
+        all_slots.withColumn("weekend", F.explode(F.lit([False, True])))
+        .join(history, ["subject_id", *_SLOT], "left")
+        .join(F.broadcast(forty_eight_slots), _SLOT, "left")
+        .withColumn("estimate", F.zeroifnull(F.col("common") * level))
+        .withColumn("estimate", _refined(["clock_hour"], _CLOCK_HOUR_PRIOR))
+        .withColumn("estimate", _refined(_SLOT, _DAY_KIND_PRIOR))
+    )
+
+    week = F.transform(F.sequence(F.lit(0), F.lit(6)), lambda offset: F.date_add(F.lit(split), offset))
+    return (
+        model.withColumn("day", F.explode(F.filter(week, lambda day: is_weekend(day) == F.col("weekend"))))
+        .withColumn("recorded_time", add_seconds(F.col("day"), (F.col("clock_hour") + 1) * HOUR))
+        .join(observed.where(F.col("recorded_time") > start), ["subject_id", "recorded_time"], "left")
+        .select(
+            "subject_id",
+            "recorded_time",
+            F.col("num_steps").alias("actual_steps"),
+            F.greatest(F.round("estimate", 6), F.lit(0.0)).alias("forecast_steps"),
+        )
+    )
+
+
+def _with_slot(hours: DataFrame) -> DataFrame:
+    begins = hour_start(F.col("recorded_time"))
+    return hours.withColumns({"clock_hour": F.hour(begins), "weekend": is_weekend(begins.cast("date"))})
+
+
+def _refined(keys: Sequence[str], prior_hours: int) -> Column:
+    """Add to `estimate` the shrunken mean of what it misses in the subject's slots with the same keys."""
+    group = Window.partitionBy("subject_id", *keys)
+    missed = F.sum(F.col("steps") - F.col("estimate") * F.col("hours")).over(group)
+    return F.col("estimate") + F.zeroifnull(missed / (F.sum("hours").over(group) + prior_hours))

@@ -41,7 +41,7 @@ def day_to_load(now: datetime | None = None, manual_date: date | None = None, zo
 
 def load_payloads(payloads: DataFrame, warehouse: Warehouse, full_refresh: bool = False) -> None:
     """Land `payloads` and bring all facts up to date. After any failure it is safe to call again."""
-    land_payloads(payloads, warehouse.create())
+    land_payloads(payloads, warehouse.create(), warehouse.rules.strict)
     extend_facts(warehouse, full_refresh=full_refresh)
 
 

@@ -8,6 +8,7 @@ from pulsehouse.analytics import bouts, daily, hourly
 from pulsehouse.models import day_profiles
 from pulsehouse.models.calories import calorie_models
 from pulsehouse.models.change_points import step_segments
+from pulsehouse.models.hidden_states import label_activity_states
 from pulsehouse.models.step_forecast import forecast_steps
 from pulsehouse.session import scratch_folder
 from pulsehouse.sources.inputs import PAYLOADS
@@ -78,3 +79,8 @@ def subject_calorie_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_steps_forecast(spark: SparkSession, data_dir: str, split: date = date(2023, 3, 20)) -> DataFrame:
     """Each subject's forecast and actual steps for every hour of the week that starts on `split`."""
     return forecast_steps(current_hours(PAYLOADS.load(spark, data_dir), ["num_steps"]), split)
+
+
+def activity_hidden_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every steps and heart rate sample labelled as rest, light movement or exercise."""
+    return label_activity_states(PAYLOADS.load(spark, data_dir))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsehouse.analytics import mornings
 from pulsehouse.models.happy_mornings import predict_happy_mornings
-from pulsehouse.models.mood_effects import REGRESSION_FACTORS, regress_moods, subject_and_day_levels
+from pulsehouse.models.levers import rank_levers
+from pulsehouse.models.mood_effects import regress_moods, subject_and_day_levels
 from pulsehouse.sources.inputs import LISTINGS, PAYLOADS, SUBJECTS
 from pulsehouse.staging.questionnaire import daily_responses
 
@@ -45,10 +46,19 @@ def mood_subject_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mood_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much sleep, steps, bedtime and breakfast each move a person's own ratings."""
-    wearable = [name for name in REGRESSION_FACTORS if name in mornings.WEARABLE_FACTORS]
-    return regress_moods(mornings.morning_factors(LISTINGS.load(spark, data_dir), PAYLOADS.load(spark, data_dir), wearable))
+    return regress_moods(_mornings_with_sleep_and_steps(spark, data_dir))
 
 
 def happy_morning_classifier(spark: SparkSession, data_dir: str, split: date = date(2023, 3, 13)) -> DataFrame:
     """The chance of a happy morning from `split` on, learnt from the mornings before it."""
     return predict_happy_mornings(morning_factors(spark, data_dir), split)
+
+
+def happy_morning_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which change of sleep or habits would be expected to bring each subject more happy mornings."""
+    return rank_levers(_mornings_with_sleep_and_steps(spark, data_dir))
+
+
+def _mornings_with_sleep_and_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    factors = ["minutes_asleep", "bedtime_minutes", "steps_yday"]
+    return mornings.morning_factors(LISTINGS.load(spark, data_dir), PAYLOADS.load(spark, data_dir), factors)

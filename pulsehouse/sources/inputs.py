@@ -1,10 +1,14 @@
 """The declared inputs, read from files as batches or as streams. Nothing is inferred."""
 
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+# A file format: one file per reply exactly as received, in folders such as
+# `subject_id=7/record_type=steps/record_date=2023-03-01/`. Its modification time is its fetch time.
+RAW_DOCUMENTS = "documents"
 
 
 @dataclass(frozen=True)
@@ -14,6 +18,7 @@ class Input:
     name: str
     schema: str
     holds_documents: bool = False
+    """Whether the last two columns are a fetch time and a JSON text, which also allows `RAW_DOCUMENTS`."""
 
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
         """All rows saved under `path`.
@@ -21,7 +26,7 @@ class Input:
         Documents compress so well that a small file can hold minutes of parsing. If the splits would leave
         half the cores idle, the rows are dealt out to all of them; larger inputs are not shuffled.
         """
-        rows = spark.read.load(path, format=file_format, schema=self.schema, mode="FAILFAST")
+        rows = self._open(spark.read, path, file_format)
         cores = spark.sparkContext.defaultParallelism
         if self.holds_documents and 2 * rows.rdd.getNumPartitions() <= cores:
             return rows.repartition(cores)
@@ -33,7 +38,7 @@ class Input:
         A micro-batch takes all waiting files. Splitting a backlog could let a later day raise a
         high-water mark and so hide an earlier one.
         """
-        return spark.readStream.load(path, format=file_format, schema=self.schema, mode="FAILFAST")
+        return self._open(spark.readStream, path, file_format)
 
     def path_in(self, data_dir: str) -> str:
         """Where a study's data folder keeps this input."""
@@ -43,6 +48,16 @@ class Input:
         """This input from a study's data folder."""
         return self.read(spark, self.path_in(data_dir))
 
+    def _open(self, reader: DataFrameReader | DataStreamReader, path: str, file_format: str) -> DataFrame:
+        if file_format != RAW_DOCUMENTS:
+            return reader.load(path, format=file_format, schema=self.schema, mode="FAILFAST")
+        if not self.holds_documents:
+            raise ValueError(f"{self.name} cannot be read from raw documents")
+        columns = StructType.fromDDL(self.schema)
+        folders = columns[:-2]
+        files = reader.schema(columns[:-2].add("value", "string")).text(path, wholetext=True)
+        return files.select(*folders.names, "_metadata.file_modification_time", "value").toDF(*columns.names)
+
 
 PAYLOADS = Input(
     "wearable_payloads",
@@ -58,24 +73,3 @@ FORM_QUESTIONS = Input(
     "form_questions", "question_id string, question_name string, kind string, min_value int, max_value int"
 )
 INPUTS = (PAYLOADS, LISTINGS, LOAD_RUNS, SUBJECTS, FORM_QUESTIONS)
-
-
-def read_payload_documents(spark: SparkSession, path: str, fetched_at: datetime | None = None) -> DataFrame:
-    """Payloads saved as one file per reply under `subject_id=…/record_type=…/record_date=…/`.
-
-    Each is stamped with `fetched_at`, or else with the modification time of its file.
-    """
-    folders = {"subject_id": "bigint", "record_type": "string", "record_date": "date"}
-    return _read_documents(spark, path, folders, fetched_at).toDF(*folders, "load_timestamp", "load_json")
-
-
-def read_listing_documents(spark: SparkSession, path: str, fetched_at: datetime | None = None) -> DataFrame:
-    """Listings saved as one file each under `subject_id=…/`, stamped as in `read_payload_documents`."""
-    folders = {"subject_id": "bigint"}
-    return _read_documents(spark, path, folders, fetched_at).toDF(*folders, "exported_at", "listing_json")
-
-
-def _read_documents(spark: SparkSession, path: str, folders: dict[str, str], fetched_at: datetime | None) -> DataFrame:
-    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in {"value": "string", **folders}.items())
-    stamp = F.col("_metadata.file_modification_time") if fetched_at is None else F.lit(fetched_at)
-    return spark.read.schema(schema).text(path, wholetext=True).select(*folders, stamp, "value")

@@ -26,7 +26,7 @@ class FactRules:
     bucket_seconds: int = HOUR
     floor: date = FACT_FLOOR
     strict: bool = False
-    """Fail on an unreadable value instead of reading it as null."""
+    """Fail on a refused payload or an unreadable value, instead of setting it aside or reading it as null."""
 
 
 DEFAULT_RULES = FactRules()
