@@ -81,8 +81,9 @@ def cluster_days(profiles: DataFrame, centres: Table, k: int = 4, restarts: int
 
 def _assign_clusters(profiles: DataFrame, k: int, restarts: int) -> DataFrame:
     """Add `prediction` from the best of several runs, preferring one that leaves no cluster empty."""
-    count = profiles.count()
-    if count == 0:
+    count, distinct = profiles.agg(F.count("*"), F.count_distinct(F.xxhash64("profile"))).first()
+    k = min(k, distinct)
+    if k < 2:
         return profiles.withColumn("prediction", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # Seeds are drawn per partition, so the same days must always be laid out in the same way.

@@ -39,5 +39,5 @@ def fit_chance(rows: DataFrame) -> Column:
         return F.lit((positives + 1) / (count + 2))
     model = LogisticRegression(regParam=1 / count, standardization=False, tol=1e-8).fit(training)
     features = [f"features[{i}]" for i in range(model.numFeatures)]
-    log_odds = weighted_sum(features, model.coefficients.round(_PLACES)) + round(model.intercept, _PLACES)
+    log_odds = weighted_sum(features, model.coefficients.toArray().round(_PLACES)) + round(model.intercept, _PLACES)
     return 1 / (1 + F.exp(-log_odds))

@@ -18,7 +18,9 @@ def export_hourly_activity(payloads: DataFrame, folder: str) -> None:
     The sort is range-partitioned: each file ascends by subject and hour, and so do the files by name.
     """
     hours = current_hours(payloads).orderBy("subject_id", "recorded_time")
-    hours.write.options(**_CSV_OPTIONS).csv(f"{folder}/{EXPORT_NAME}", mode="overwrite")
+    # Left to the CSV writer, a zero with 18 places would come out as 0E-18.
+    plain = hours.withColumns({name: hours[name].cast("string") for name in MEASURES})
+    plain.write.options(**_CSV_OPTIONS).csv(f"{folder}/{EXPORT_NAME}", mode="overwrite")
 
 
 def read_hourly_export(spark: SparkSession, folder: str) -> DataFrame:
