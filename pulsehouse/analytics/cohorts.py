@@ -14,7 +14,8 @@ from pulsehouse.staging.activity import current_series, unpack_series
 from pulsehouse.staging.questionnaire import current_responses
 
 # The columns that each grain of the rollup groups by.
-GRAINS = {"cohort_week": ("cohort", "week_start"), "cohort": ("cohort",), "week": ("week_start",), "all": ()}
+_DIMENSIONS = ("cohort", "week_start")
+GRAINS = {"cohort_week": _DIMENSIONS, "cohort": ("cohort",), "week": ("week_start",), "all": ()}
 HEARTRATE_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
@@ -27,7 +28,7 @@ def cohort_rollup(days: DataFrame, subjects: DataFrame) -> DataFrame:
     """Steps and sleep of `daily_activity` by cohort and week, with subtotals and exact medians."""
     labelled = with_cohort(days, subjects).withColumn("week_start", week_start(F.col("record_date")))
     groups = [
-        struct_of(grain=F.lit(grain), **{name: F.when(F.lit(name in kept), F.col(name)) for name in GRAINS["cohort_week"]})
+        struct_of(grain=F.lit(grain), **{name: F.when(F.lit(name in kept), F.col(name)) for name in _DIMENSIONS})
         for grain, kept in GRAINS.items()
     ]
     members = materialize(labelled).withColumn("group", F.explode(F.array(*groups)))

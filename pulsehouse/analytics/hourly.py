@@ -35,7 +35,8 @@ def heartrate_anomalies(payloads: DataFrame, threshold: int = 5, min_hours: int
     scored = (
         current_hours(payloads, ["avg_heartrate"])
         .dropna(subset="avg_heartrate")
-        .withColumns({"clock_hour": F.hour("recorded_time"), "hundredths": (F.col("avg_heartrate") * 100).cast("bigint")})
+        .withColumn("clock_hour", F.hour("recorded_time"))
+        .withColumn("hundredths", (F.col("avg_heartrate") * 100).cast("bigint"))
         .withColumns({"usual": F.median(hundredths).over(same_hour), "hours": F.count("*").over(same_hour)})
         .withColumn("spread", F.median(F.abs(hundredths - usual)).over(same_hour))
     )

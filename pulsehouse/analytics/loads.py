@@ -19,7 +19,7 @@ from pulsehouse.sources.payloads import (
     by_type,
     digest_payloads,
     parse_bodies,
-    refusal_reason,
+    valid_payloads,
 )
 from pulsehouse.staging import activity, sleep
 from pulsehouse.staging.facts import ACTIVITY_FACTS, DEFAULT_RULES, FACTS, HOURLY_FACTS, SLEEP_SUMMARY
@@ -35,11 +35,12 @@ def plan_runs(runs: DataFrame, subjects: DataFrame, payloads: DataFrame) -> Data
         .otherwise("ready")
     )
     available = (
-        payloads.where(refusal_reason().isNull())
+        valid_payloads(payloads)
         .groupBy("subject_id", "record_date")
         .agg(F.count_distinct("record_type", "load_timestamp").alias("available"))
     )
-    dated = look_up(runs, subjects.select("subject_id", "token_expires_on"), ["subject_id"]).withColumn("record_date", day)
+    expiries = subjects.select("subject_id", "token_expires_on")
+    dated = look_up(runs, expiries, ["subject_id"]).withColumn("record_date", day)
     return look_up(dated, available, ["subject_id", "record_date"]).select(
         "run_id",
         "subject_id",

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsehouse.sources.payloads import PAYLOAD_KEY, refusal_reason
+from pulsehouse.sources.payloads import PAYLOAD_KEY, valid_payloads
 
 _KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
@@ -20,7 +20,7 @@ def schema_census(payloads: DataFrame) -> DataFrame:
     shape = F.pandas_udf(_shapes, "string")("load_json")
     first, last = "first_seen_at", "last_seen_at"
     return (
-        payloads.where(refusal_reason().isNull())
+        valid_payloads(payloads)
         .select(*PAYLOAD_KEY, shape.alias("shape"))
         .distinct()
         .groupBy("record_type", "shape")

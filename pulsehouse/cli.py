@@ -28,6 +28,7 @@ from pulsehouse.streaming.loads import stream_questionnaire, stream_wearable
 from pulsehouse.streaming.monitors import CatchUpBursts, LoadMonitor
 
 Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], None]
 
 _HOURLY_FACTS = {fact.name: fact for fact in HOURLY_FACTS}
 _LIVE_TABLES = {
@@ -53,7 +54,7 @@ def _load_wearable(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land all saved payloads without touching the facts."""
-    land_payloads(_payloads(spark, args), _warehouse(spark, args).create(), args.strict)
+    land_payloads(_payloads(spark, args), Warehouse(spark, args.warehouse).create(), args.strict)
 
 
 def _build_facts(spark: SparkSession, args: Arguments) -> None:
@@ -161,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     facts.add_argument("--loads", default=DEFAULT_RULES.loads.value, choices=[Loads.EVERY.value, Loads.CURRENT.value])
     facts.add_argument("--logs", default=DEFAULT_RULES.logs.value, choices=[logs.value for logs in Logs])
     facts.add_argument("--split", default=DEFAULT_RULES.split.value, choices=[split.value for split in Split])
-    facts.add_argument("--strict", action="store_true", help="fail on a refused payload or unreadable value")
+    facts.add_argument("--strict", action="store_true", help="fail on an unreadable value")
     form.add_argument("--carry-forward", default=True, action=argparse.BooleanOptionalAction)
     form.add_argument("--strict", action="store_true", help="fail on an unreadable answer")
     polling.add_argument("--every", help="keep running and poll at this interval, such as '5 minutes'")
@@ -169,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pulsehouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(run: Callable[[SparkSession, Arguments], None], *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(run: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         command = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
@@ -178,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = add(_load_wearable, source, warehouse, facts)
     daily.add_argument("--date", type=date.fromisoformat, help="the day to load instead of yesterday")
     daily.add_argument("--now", type=datetime.fromisoformat, help="the clock, with its offset")
-    add(_ingest, source, warehouse, facts)
+    add(_ingest, source, warehouse).add_argument("--strict", action="store_true", help="fail on a refused payload")
     add(_build_facts, warehouse, facts).add_argument("--full-refresh", action="store_true")
     backfill = add(_backfill, warehouse, facts)
     backfill.add_argument("first_day", type=date.fromisoformat)

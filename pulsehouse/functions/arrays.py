@@ -19,6 +19,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
+def pinned(value: Column) -> Column:
+    """Select `value` so that it is computed exactly once, at this point of the plan.
+
+    The optimizer would otherwise copy a costly expression into later filters, or move it into an
+    aggregate whose sort then has to carry its whole input. It does neither with a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def struct_of(**fields: Column) -> Column:
     """A struct with the given field names."""
     return F.struct(*[value.alias(name) for name, value in fields.items()])
@@ -38,20 +47,23 @@ def total(values: Column, sql_type: str) -> Column:
     )
 
 
-def group_sorted(items: Column, key: Callable[[Column], Column]) -> Column:
-    """Cut an array that is ordered by `key` into an array of (key, items)."""
+def summarise_groups(
+    items: Column, key: Callable[[Column], Column], summarise: Callable[[Column, Column], Column]
+) -> Column:
+    """GROUP BY within an array: `summarise(key, members)` for each distinct key, in ascending order.
+
+    The items are sorted as they are, so `key` must not be null and must never fall as they ascend.
+    """
+
+    def cut(ordered: Column, keys: Column) -> Column:
+        def group(edge: Column) -> Column:
+            members = F.transform(F.sequence(edge.before, edge.after - 1), lambda i: F.get(ordered, i))
+            return bind(members, lambda bound: summarise(F.get(keys, edge.before), bound))
 
-    def cut(rows: Column, keys: Column) -> Column:
-        positions = F.sequence(F.lit(0), F.size(keys))
-        edges = F.filter(positions, lambda i: ~F.get(keys, i).eqNullSafe(F.get(keys, i - 1)))
-        return F.transform(
-            neighbours(edges),
-            lambda edge: struct_of(
-                key=F.get(keys, edge.before), items=F.slice(rows, edge.before + 1, edge.after - edge.before)
-            ),
-        )
+        edges = F.filter(F.sequence(F.lit(0), F.size(keys)), lambda i: ~F.get(keys, i).eqNullSafe(F.get(keys, i - 1)))
+        return F.transform(neighbours(edges), group)
 
-    return bind(items, lambda rows: bind(F.transform(rows, key), lambda keys: cut(rows, keys)))
+    return bind(F.sort_array(items), lambda ordered: bind(F.transform(ordered, key), lambda keys: cut(ordered, keys)))
 
 
 def neighbours(items: Column) -> Column:

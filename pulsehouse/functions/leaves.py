@@ -36,31 +36,31 @@ def read_numbers(texts: Column, sql_type: str, strict: bool = False) -> Column:
     On plain digits the cast alone decides rightly, so one look at all the text spares most arrays a
     pattern match per element.
     """
-    one_by_one = F.transform(texts, lambda text: read_leaf(text, sql_type, strict))
-    if strict:
-        return one_by_one
-    plain = F.array_join(texts, "").rlike(r"\A[0-9.]*\z")
-    return F.when(plain, texts.try_cast(f"array<{sql_type}>")).otherwise(one_by_one)
 
+    def read(leaves: Column) -> Column:
+        one_by_one = F.transform(leaves, lambda text: read_leaf(text, sql_type, strict))
+        plain = F.concat_ws("", leaves).rlike(r"\A[0-9.]*\z")
+        return one_by_one if strict else F.when(plain, leaves.try_cast(f"array<{sql_type}>")).otherwise(one_by_one)
 
-def read_seconds_of_day(texts: Column, strict: bool = False) -> Column:
-    """Read an array of HH:MM:SS leaves as seconds after midnight, all at once if all are readable."""
+    return bind(texts, read)
 
-    def as_hhmmss(joined: Column) -> Column:
-        all_readable = (F.octet_length(joined) == F.size(texts) * 9 - 1) & joined.rlike(rf"\A{_TIME}(?:,{_TIME})*+\z")
-        at_once = F.split(_without_colons(joined), ",").cast("array<int>")
-        one_by_one = F.transform(texts, lambda t: _guarded(t, _TIME, _without_colons(t).cast("int"), "time", strict))
-        return F.when(all_readable, at_once).otherwise(one_by_one)
 
-    def as_seconds(hhmmss: Column) -> Column:
-        # Read as a number, each minute counts 40 too many and each hour a further 40 minutes.
-        return hhmmss - (hhmmss / 100).cast("int") * 40 - (hhmmss / 10_000).cast("int") * 2400
+def read_seconds_of_day(texts: Column, strict: bool = False) -> Column:
+    """Read an array of HH:MM:SS leaves as seconds after midnight, with a single match if all are readable."""
 
-    return F.transform(bind(F.array_join(texts, ",", ""), as_hhmmss), as_seconds)
+    def checked(leaves: Column) -> Column:
+        all_readable = bind(
+            F.array_join(leaves, ",", ""),
+            lambda text: (F.octet_length(text) == F.size(leaves) * 9 - 1) & text.rlike(rf"\A{_TIME}(?:,{_TIME})*+\z"),
+        )
+        one_by_one = F.transform(leaves, lambda text: _guarded(text, _TIME, text, "time", strict))
+        return F.when(all_readable, leaves).otherwise(one_by_one)
 
+    def as_seconds(text: Column) -> Column:
+        hours, minutes, seconds = (F.substring(text, start, 2).cast("int") for start in (1, 4, 7))
+        return hours * 3600 + minutes * 60 + seconds
 
-def _without_colons(text: Column) -> Column:
-    return F.replace(text, F.lit(":"))
+    return F.transform(bind(texts, checked), as_seconds)
 
 
 def _guarded(text: Column, form: str, converted: Column, label: str, strict: bool) -> Column:

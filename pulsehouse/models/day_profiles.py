@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsehouse.functions.arrays import bind, group_sorted, struct_of, total
+from pulsehouse.functions.arrays import bind, struct_of, summarise_groups, total
 from pulsehouse.functions.clock import DAY, HOUR
 from pulsehouse.functions.numeric import euclidean_distance
 from pulsehouse.operators.neighbours import nearest_neighbours
@@ -25,14 +25,17 @@ _DAYS_PER_TASK = 50_000
 def day_profiles(payloads: DataFrame) -> DataFrame:
     """The `profile` of each current steps payload with a positive total."""
 
-    def shares(hours: Column) -> Column:
-        steps, day_total = F.map_from_entries(hours), total(hours.steps, "bigint")
+    def shares(steps: Column) -> Column:
         by_hour = F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), lambda hour: F.coalesce(steps[hour], F.lit(0)))
+        day_total = total(F.map_values(steps), "bigint")
         return bind(day_total, lambda whole: F.when(whole > 0, F.transform(by_hour, lambda part: part / whole)))
 
-    hourly = F.transform(
-        group_sorted(F.sort_array(valued_samples(["steps"])), lambda sample: F.floor(sample.second / HOUR)),
-        lambda hour: struct_of(hour=hour.key, steps=total(hour["items"].value, "bigint")),
+    hourly = F.map_from_entries(
+        summarise_groups(
+            valued_samples(["steps"]),
+            lambda sample: F.floor(sample.second / HOUR),
+            lambda hour, samples: struct_of(hour=hour, steps=total(samples.value, "bigint")),
+        )
     )
     days = digest_payloads(parse_samples(payloads, ["steps"]), struct_of(profile=bind(hourly, shares)))
     return days.dropna(subset="profile").select(*_DAY_KEY, "profile")
@@ -81,16 +84,17 @@ def cluster_days(profiles: DataFrame, centres: Table, k: int = 4, restarts: int
 
 def _assign_clusters(profiles: DataFrame, k: int, restarts: int) -> DataFrame:
     """Add `prediction` from the best of several runs, preferring one that leaves no cluster empty."""
-    count, distinct = profiles.agg(F.count("*"), F.count_distinct(F.xxhash64("profile"))).first()
-    k = min(k, distinct)
-    if k < 2:
+    count = profiles.count()
+    if count == 0:
         return profiles.withColumn("prediction", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # Seeds are drawn per partition, so the same days must always be laid out in the same way.
-    laid_out = vectors.repartition(math.ceil(count / _DAYS_PER_TASK), *_DAY_KEY).sortWithinPartitions(*_DAY_KEY)
+    tasks = math.ceil(count / _DAYS_PER_TASK)
+    laid_out = materialize(vectors.repartition(tasks, *_DAY_KEY).sortWithinPartitions(*_DAY_KEY).select("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, initSteps=4, maxIter=200, tol=1e-5, seed=seed).fit(laid_out)
+        # The block solver fails if there are fewer than k distinct points.
+        return KMeans(k=k, solver="row", initSteps=4, maxIter=200, tol=1e-5, seed=seed).fit(laid_out)
 
     models = run_concurrently(profiles.sparkSession, fit, range(restarts))
     best = min(models, key=lambda model: (model.summary.clusterSizes.count(0), round(model.summary.trainingCost, 6)))

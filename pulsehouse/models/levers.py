@@ -88,19 +88,20 @@ def _design(mornings: DataFrame) -> DataFrame:
     """Levers in units of their change, and the confounders. A missing value stands at the subject's mean."""
     subject, day = Window.partitionBy("subject_id"), F.unix_date("recorded_date")
     values = {name: F.col(lever.factor).cast("double") for name, lever in LEVERS.items()}
+    changed = {name: values[name] + lever.change for name, lever in LEVERS.items()}
     rated = materialize(
         mornings.dropna(subset="happiness_level").select(
             *MORNING_KEY,
             (F.col("happiness_level") >= HAPPY_FROM).cast("double").alias("label"),
             is_weekend(F.col("recorded_date")).cast("double").alias("weekend"),
             *[(clip(values[name], it.low, it.high) / it.change).alias(name) for name, it in LEVERS.items()],
-            *[(values[name] + it.change).between(it.low, it.high).alias(f"{name}_is_open") for name, it in LEVERS.items()],
+            *[changed[name].between(it.low, it.high).alias(f"{name}_is_open") for name, it in LEVERS.items()],
         )
     )
     return (
         with_group_share(rated, ["recorded_date"], "others_happy", F.lit(0.5), prior_weight=1)
         .withColumn("happy_yday", F.max("label").over(subject.orderBy(day).rangeBetween(-1, -1)))
-        .withColumns({name: F.coalesce(name, F.avg(name).over(subject), F.lit(0.0)) for name in (*LEVERS, "happy_yday")})
+        .withColumns({n: F.coalesce(n, F.avg(n).over(subject), F.lit(0.0)) for n in (*LEVERS, "happy_yday")})
     )
 
 
@@ -122,11 +123,12 @@ def _shrunk(per_subject: DataFrame, noise: float) -> DataFrame:
 
 
 def _ranked(effects: DataFrame) -> DataFrame:
+    estimates = ["study_effect", "effect", "std_error", "gain"]
     best_first = Window.partitionBy("subject_id").orderBy(F.desc("gain"), "lever")
     convincing = (F.col("effect") > _Z_95 * F.col("std_error")) & (F.col("gain") > 0)
     return (
         effects.withColumn("gain", F.col("effect") * F.zeroifnull("open_share"))
         .withColumn("place", F.row_number().over(best_first))
         .withColumn("recommended", (F.col("place") == 1) & convincing)
-        .select("subject_id", "lever", "mornings", "study_effect", "effect", "std_error", "gain", "place", "recommended")
+        .select("subject_id", "lever", "mornings", *estimates, "place", "recommended")
     )

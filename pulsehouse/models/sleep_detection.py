@@ -55,8 +55,7 @@ def detect_sleep(hours: DataFrame, split: date) -> DataFrame:
 
 def _with_signals(hours: DataFrame, is_past: Column) -> DataFrame:
     """Add the pulse against the subject's past median and the steps, of the hour and of those on either side."""
-    subject = Window.partitionBy("subject_id")
-    usual_pulse = F.median(F.when(is_past, F.col("avg_heartrate"))).over(subject)
+    usual_pulse = F.median(F.when(is_past, F.col("avg_heartrate"))).over(Window.partitionBy("subject_id"))
     scaled = hours.withColumns(
         {
             "pulse": clip((F.col("avg_heartrate") - usual_pulse) / 10, -3, 1),
@@ -65,7 +64,8 @@ def _with_signals(hours: DataFrame, is_past: Column) -> DataFrame:
     )
 
     def beside(name: str, offset: int) -> Column:
-        in_order = subject.orderBy("recorded_time")
+        """No hour looks across the split, so nothing that comes after it reaches the training."""
+        in_order = Window.partitionBy("subject_id", is_past).orderBy("recorded_time")
         gap = seconds_between(F.col("recorded_time"), F.lead("recorded_time", offset).over(in_order))
         return F.coalesce(F.when(gap == offset * HOUR, F.lead(name, offset).over(in_order)), F.col(name))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsehouse.analytics.mornings import MORNING_KEY, OUTCOMES, as_rows
+from pulsehouse.functions.arrays import struct_of
 from pulsehouse.functions.clock import DAY, HOUR, MINUTE, add_seconds, home_zone, to_wall_clock
 from pulsehouse.operators import intervals
 from pulsehouse.operators.joins import look_up
@@ -54,7 +55,7 @@ def screen_time(sessions: DataFrame) -> DataFrame:
     spells = group_touching(parts, ["subject_id", "day"], start, end).agg(
         F.struct(F.min(start).alias("start_time"), F.max(end).alias("end_time")).alias("spell")
     )
-    evening = intervals.interval(add_seconds(midnight, LATE_FROM_HOUR * HOUR), add_seconds(midnight, DAY), F.lit("late"))
+    evening = struct_of(start_time=add_seconds(midnight, LATE_FROM_HOUR * HOUR), end_time=add_seconds(midnight, DAY))
     late_seconds = F.greatest(intervals.overlap_seconds(F.col("spell"), evening), F.lit(0))
     return spells.groupBy("subject_id", F.date_add("day", 1).alias("recorded_date")).agg(
         (F.sum(intervals.length(F.col("spell"))) / MINUTE).alias("screen_minutes_yday"),

@@ -6,7 +6,6 @@ to it. How many cells that takes is measured, not assumed: a small sample is sea
 
 import math
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -27,11 +26,11 @@ _PAIRS = "owner bigint, item bigint, neighbour_owner bigint, neighbour_item bigi
 _MAX_CELLS = 16_384
 _TRAINING_POINTS_PER_CELL = 100
 _CALIBRATION_POINTS = 256
-# Rows of a distance matrix that are computed at a time.
-_BLOCK = 512
+# Entries of a distance matrix that are computed at a time.
+_BLOCK = 4_000_000
 
 
-def nearest_neighbours(points: DataFrame, k: int, recall: float = 0.95, tile_size: int = 20_000) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, recall: float = 0.95, tile_size: int = 100_000) -> DataFrame:
     """For each (owner bigint, item bigint, vector), `k` points of other owners, or all if there are fewer.
 
     Gives `neighbour_owner`, `neighbour_item`, the true `distance` and a `place` by ascending distance,
@@ -64,7 +63,7 @@ def _train_centres(points: DataFrame, count: int) -> np.ndarray:
     cells = min(max(math.isqrt(count) // 2, 2), _MAX_CELLS)
     sample = points.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / count), seed=0)
     training = sample.select(array_to_vector(F.col("vector")).alias("features"))
-    return np.array(KMeans(k=cells, initMode="random", maxIter=5, seed=0).fit(training).clusterCenters())
+    return np.array(KMeans(k=cells, solver="row", initMode="random", maxIter=5, seed=0).fit(training).clusterCenters())
 
 
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
@@ -96,9 +95,12 @@ def _probes_needed(points: DataFrame, filed: DataFrame, centres: np.ndarray, k:
     return math.ceil(true_neighbours.agg(F.percentile("cell_rank", recall)).first()[0] or 0) + 1
 
 
-def _search(searching: DataFrame, filed: DataFrame, centres: Broadcast, probes: int, k: int, tile_size: int) -> DataFrame:
+def _search(
+    searching: DataFrame, filed: DataFrame, centres: Broadcast, probes: int, k: int, tile_size: int
+) -> DataFrame:
     """Each searcher's best `k` in every tile of its `probes` nearest cells."""
-    visits = materialize(searching.withColumn("cell", _nearest_cells(centres, probes))).withColumn("cell", F.explode("cell"))
+    routed = materialize(searching.withColumn("cells", _nearest_cells(centres, probes)))
+    visits = routed.withColumn("cell", F.explode("cells"))
 
     def tiles_per_cell(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
@@ -132,7 +134,8 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
 def _nearest_cells(centres: Broadcast, count: int) -> Column:
     @F.pandas_udf("array<int>")
     def nearest_cells(vectors: pd.Series) -> pd.Series:
-        blocks = (_ranking_distances(np.stack(block), centres.value) for block in batched(vectors, _BLOCK))
+        matrix = np.stack(vectors)
+        blocks = (_ranking_distances(matrix[rows], centres.value) for rows in _row_blocks(matrix, centres.value))
         return pd.Series([row for block in blocks for row in _smallest(block, count).astype(np.int32)], dtype=object)
 
     return nearest_cells("vector")
@@ -145,9 +148,9 @@ def _top_pairs(searchers: pd.DataFrame, candidates: pd.DataFrame, k: int) -> tup
     own, others = np.stack(searchers.vector), np.stack(candidates.vector)
     own_owner, other_owner = searchers.owner.to_numpy(), candidates.owner.to_numpy()
     nearest = []
-    for start in range(0, len(own), _BLOCK):
-        block = _ranking_distances(own[start : start + _BLOCK], others)
-        block[own_owner[start : start + _BLOCK, None] == other_owner] = np.inf
+    for rows in _row_blocks(own, others):
+        block = _ranking_distances(own[rows], others)
+        block[own_owner[rows, None] == other_owner] = np.inf
         nearest.append(_smallest(block, k).flatten())
     searcher, neighbour = np.arange(len(own)).repeat(min(k, len(others))), np.concatenate(nearest)
     allowed = own_owner[searcher] != other_owner[neighbour]
@@ -155,6 +158,11 @@ def _top_pairs(searchers: pd.DataFrame, candidates: pd.DataFrame, k: int) -> tup
     return searcher, neighbour, np.linalg.norm(own[searcher] - others[neighbour], axis=1)
 
 
+def _row_blocks(rows: np.ndarray, columns: np.ndarray) -> list[slice]:
+    step = max(_BLOCK // len(columns), 1)
+    return [slice(start, start + step) for start in range(0, len(rows), step)]
+
+
 def _ranking_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Squared distances less each row's own squared length, which does not affect its order."""
     return (columns**2).sum(axis=1) - 2 * rows @ columns.T

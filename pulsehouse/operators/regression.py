@@ -30,7 +30,8 @@ def scatter_matrices(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
         *[F.covar_pop(a, b).alias(_cell(a, b)) for a, b in pairs],
     )
     # A constant column must give exactly zero, which merged floating-point moments don't promise.
-    return moments.withColumns({_cell(a, b): F.expr(f"{_cell(a, b)} * rows * varies_{a} * varies_{b}") for a, b in pairs})
+    sums = {_cell(a, b): F.expr(f"{_cell(a, b)} * rows * varies_{a} * varies_{b}") for a, b in pairs}
+    return moments.withColumns(sums)
 
 
 def pooled_scatter_matrices(rows: DataFrame, keys: Sequence[str], within: str, columns: Sequence[str]) -> DataFrame:
@@ -60,7 +61,8 @@ def solve(matrices: DataFrame, factors: Sequence[str], outcome: str) -> DataFram
         pivot = scatter(factor, factor)
         swept = swept.withColumn("scale", F.when(pivot > F.col(f"noise_{factor}"), 1 / pivot).otherwise(0.0))
         others = [name for name in columns if name != factor]
-        step = {_cell(factor, factor): "-scale"} | {_cell(name, factor): f"{_cell(name, factor)} * scale" for name in others}
+        step = {_cell(name, factor): f"{_cell(name, factor)} * scale" for name in others}
+        step[_cell(factor, factor)] = "-scale"
         for a, b in combinations_with_replacement(others, 2):
             step[_cell(a, b)] = f"{_cell(a, b)} - {_cell(a, factor)} * {_cell(b, factor)} * scale"
         swept = swept.withColumns({name: F.expr(formula) for name, formula in step.items()})

@@ -13,10 +13,10 @@ from pulsehouse.sources.payloads import (
     DAY_KEY,
     PAYLOAD_KEY,
     Loads,
+    check_payloads,
     digest_payloads,
     of_types,
     parse_bodies,
-    refusal_reason,
 )
 from pulsehouse.sources.tables import distinct_values
 
@@ -40,7 +40,7 @@ def land_payloads(
     With `strict`, any refused payload fails the load before anything is written. Landing only some
     `record_types` leaves the load unfinished, and no fact is extended until a later call covers all six.
     """
-    refused = payloads.withColumn("reason", refusal_reason()).where(F.col("reason").isNotNull())
+    refused = check_payloads(payloads).dropna(subset="reason")
     if strict and (example := refused.select(*PAYLOAD_KEY, "reason").first()):
         raise RefusedPayloadError(f"Refused payload: {example.asDict()}")
 
@@ -80,7 +80,8 @@ def landing_manifest(warehouse: Warehouse) -> DataFrame:
 def compact_payloads(payloads: DataFrame, warehouse: Warehouse) -> None:
     """Store the current payload of each subject, type and day, with how often and how variously it came.
 
-    The winners are chosen from keys and body digests alone; the bodies join them afterwards.
+    Only the dates and types that occur in `payloads` are rewritten, so it must hold all their loads. The
+    winners are chosen from keys and body digests alone; the bodies join them afterwards.
     """
     hashed = payloads.select(*PAYLOAD_KEY, "load_json", F.sha2("load_json", 256).alias("body_sha256"))
     usable = parse_bodies(hashed, RECORD_TYPES).where("usable")
@@ -94,7 +95,7 @@ def compact_payloads(payloads: DataFrame, warehouse: Warehouse) -> None:
         )
     )
     bodies = payloads.select(*PAYLOAD_KEY, "load_json").dropDuplicates(list(PAYLOAD_KEY))
-    warehouse.compacted_landing.overwrite(bodies.join(winners.hint("shuffle_hash"), list(PAYLOAD_KEY)))
+    warehouse.compacted_landing.replace_partitions(bodies.join(winners.hint("shuffle_hash"), list(PAYLOAD_KEY)))
 
 
 def _count_copies(payloads: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pulsehouse.sources.inputs import LOAD_RUNS, PAYLOADS, SUBJECTS
 
 def load_run_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which day each run loads, and whether its date and access token allow it."""
-    return loads.plan_runs(LOAD_RUNS.load(spark, data_dir), SUBJECTS.load(spark, data_dir), PAYLOADS.load(spark, data_dir))
+    runs, subjects, payloads = (source.load(spark, data_dir) for source in (LOAD_RUNS, SUBJECTS, PAYLOADS))
+    return loads.plan_runs(runs, subjects, payloads)
 
 
 def fact_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:

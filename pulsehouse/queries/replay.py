@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsehouse.plans.warehouse import Warehouse
 from pulsehouse.session import scratch_folder
+from pulsehouse.staging.facts import DEFAULT_RULES, FactRules
 
 # Where a replay cuts the archive by default: once before the facts' floor and once after it.
 EARLY_CUT = datetime(2023, 2, 17, tzinfo=timezone.utc)
@@ -16,9 +17,9 @@ LATE_CUT = datetime(2023, 3, 10, tzinfo=timezone.utc)
 CUTS = (EARLY_CUT, LATE_CUT)
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
+def scratch_warehouse(spark: SparkSession, rules: FactRules = DEFAULT_RULES) -> Warehouse:
     """A new, empty warehouse in the shared folder."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), rules)
 
 
 def deliveries(rows: DataFrame, arrived_at: str, cuts: Sequence[datetime]) -> list[DataFrame]:
@@ -26,8 +27,3 @@ def deliveries(rows: DataFrame, arrived_at: str, cuts: Sequence[datetime]) -> li
     time = F.col(arrived_at)
     between = [rows.where((time >= start) & (time < end)) for start, end in pairwise(cuts)]
     return [rows.where(time < cuts[0]), *between, rows.where(time >= cuts[-1])]
-
-
-def snapshots(rows: DataFrame, arrived_at: str, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """The archive as it stood at each cut, and as it stands now."""
-    return [*(rows.where(F.col(arrived_at) < cut) for cut in cuts), rows]

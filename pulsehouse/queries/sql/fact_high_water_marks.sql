@@ -4,7 +4,8 @@ WITH grid AS (
         subject_id
     FROM (SELECT subject_id FROM subjects UNION SELECT subject_id FROM wearable_payloads)
 ), marks AS (
-    SELECT fact, subject_id, coalesce(max(recorded_time), '2023-02-21') AS mark, max(recorded_time) IS NULL AS from_floor
+    SELECT fact, subject_id, coalesce(max(recorded_time), '2023-02-21') AS mark,
+        max(recorded_time) IS NULL AS from_floor
     FROM grid LEFT JOIN fact_rows USING (fact, subject_id) GROUP BY ALL
 )
 SELECT *, date_diff('second', mark, max(mark) OVER (PARTITION BY fact)) // 3600 AS hours_behind FROM marks

@@ -9,4 +9,5 @@ SELECT r.*, log_id, end_time AS sleep_end, minutes_asleep,
 FROM localised AS r
 LEFT JOIN sleep_logs_all AS l
     ON l.subject_id = r.subject_id AND end_time BETWEEN local_time - INTERVAL 24 HOUR AND local_time
-QUALIFY row_number() OVER (PARTITION BY r.subject_id, response_pos ORDER BY end_time DESC, record_date DESC, log_pos DESC) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY r.subject_id, response_pos ORDER BY end_time DESC, record_date DESC, log_pos DESC) = 1

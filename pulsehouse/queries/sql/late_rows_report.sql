@@ -6,5 +6,6 @@ WITH offers AS (
     FROM fact_rows WHERE fact <> 'sleep_daily_summary'
     GROUP BY subject_id, record_type, load_timestamp, record_date
 )
-SELECT * EXCLUDE (labels), len([t FOR t IN labels IF t > mark]) AS appended, len([t FOR t IN labels IF t <= mark]) AS dropped
+SELECT * EXCLUDE (labels), len([t FOR t IN labels IF t > mark]) AS appended,
+    len([t FOR t IN labels IF t <= mark]) AS dropped
 FROM offers

@@ -7,7 +7,8 @@ WITH grid AS (
     FROM daily_responses JOIN daily_activity USING (subject_id)
     WHERE recorded_date - record_date BETWEEN 0 AND 7
 ), centred AS (
-    SELECT factor, lag_days, subject_id, happiness_level - avg(happiness_level) OVER own AS x, value - avg(value) OVER own AS y
+    SELECT factor, lag_days, subject_id, happiness_level - avg(happiness_level) OVER own AS x,
+        value - avg(value) OVER own AS y
     FROM paired WHERE happiness_level IS NOT NULL AND value IS NOT NULL
     WINDOW own AS (PARTITION BY factor, lag_days, subject_id)
 )

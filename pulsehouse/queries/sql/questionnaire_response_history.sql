@@ -6,7 +6,8 @@ WITH versions AS (
             minutes_exercises_yday] AS cells
     FROM responses
     WHERE response_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY subject_id, response_id, submitted_at ORDER BY exported_at, response_pos) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY subject_id, response_id, submitted_at ORDER BY exported_at, response_pos) = 1
 ), ordered AS (
     SELECT *, (row_number() OVER by_time)::INTEGER AS version, lead(submitted_at) OVER by_time AS valid_to,
         lag(cells) OVER by_time AS cells_before

@@ -10,7 +10,8 @@ WITH labelled AS (
         count(value)::HUGEINT * 10000000000000000 AS units_per_hundredth,
         max(value) AS highest, min(value) AS lowest, sum(mets) AS mets_total, count(mets) AS mets_count
     FROM labelled
-    GROUP BY payload_id, subject_id, record_type, record_date, load_timestamp, usable, is_current, ROLLUP (recorded_time)
+    GROUP BY payload_id, subject_id, record_type, record_date, load_timestamp, usable, is_current,
+        ROLLUP (recorded_time)
 )
 SELECT payload_id, subject_id, record_type, record_date, load_timestamp, usable, is_current, recorded_time,
     if(record_type = 'steps', total::BIGINT, NULL) AS num_steps,

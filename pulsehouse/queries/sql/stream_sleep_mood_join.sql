@@ -4,7 +4,8 @@ WITH nights AS (
     QUALIFY row_number() OVER (PARTITION BY subject_id, record_date ORDER BY load_timestamp) = 1
 ), earliest AS (
     SELECT * FROM responses
-    QUALIFY row_number() OVER (PARTITION BY subject_id, recorded_date ORDER BY submitted_at, exported_at, response_pos) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY subject_id, recorded_date ORDER BY submitted_at, exported_at, response_pos) = 1
 )
 SELECT e.subject_id, e.recorded_date, minutes_asleep, efficiency, submitted_at, happiness_level, tiredness_level,
     greatest(load_timestamp, exported_at) AS joined_at

@@ -5,7 +5,8 @@ WITH intake AS (
     FROM subjects WHERE enrolled_on IS NOT NULL
 ), active AS (
     SELECT *
-    FROM (SELECT subject_id, record_date AS active_on, true AS wears FROM daily_activity WHERE avg_heartrate IS NOT NULL)
+    FROM (SELECT subject_id, record_date AS active_on, true AS wears
+        FROM daily_activity WHERE avg_heartrate IS NOT NULL)
     FULL JOIN (SELECT subject_id, recorded_date AS active_on, true AS answers FROM questionnaire_responses_wide)
         USING (subject_id, active_on)
 )

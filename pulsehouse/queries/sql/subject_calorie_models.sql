@@ -1,7 +1,8 @@
 -- The normal equations in exact integers: calories and pulse are counted in hundredths.
 -- uses: hourly_dashboard_export
 WITH observed AS (
-    SELECT subject_id, num_steps::HUGEINT AS s, (avg_heartrate * 100)::HUGEINT AS h, (total_calories * 100)::HUGEINT AS c
+    SELECT subject_id, num_steps::HUGEINT AS s, (avg_heartrate * 100)::HUGEINT AS h,
+        (total_calories * 100)::HUGEINT AS c
     FROM hourly_dashboard_export WHERE s + h + c IS NOT NULL
 ), moments AS (
     SELECT subject_id, count(*) AS n, avg(s) AS mean_s, avg(h) AS mean_h, avg(c) AS mean_c,

@@ -12,6 +12,7 @@ WITH after_first AS (
 ), landed AS (
     SELECT subject_id, record_type, count(*) AS landed_payloads FROM payloads WHERE valid GROUP BY ALL
 )
-SELECT fact, subject_id, landed_payloads, count(*) AS row_count, max(recorded_time) AS last_time, sum(value) AS value_sum
+SELECT fact, subject_id, landed_payloads, count(*) AS row_count, max(recorded_time) AS last_time,
+    sum(value) AS value_sum
 FROM after_second JOIN landed USING (subject_id, record_type)
 GROUP BY ALL

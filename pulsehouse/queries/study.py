@@ -16,7 +16,8 @@ def cohort_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def study_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many enrolled subjects still wear the device and answer in each week after enrolment."""
-    return cohorts.adherence(SUBJECTS.load(spark, data_dir), PAYLOADS.load(spark, data_dir), LISTINGS.load(spark, data_dir))
+    subjects, payloads, listings = (source.load(spark, data_dir) for source in (SUBJECTS, PAYLOADS, LISTINGS))
+    return cohorts.adherence(subjects, payloads, listings)
 
 
 def weekly_step_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

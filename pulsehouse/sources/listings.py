@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from pulsehouse.functions.arrays import bind, or_empty, struct_of
+from pulsehouse.functions.arrays import bind, or_empty, pinned, struct_of
 from pulsehouse.functions.json_text import has_bare_fraction, parse_object, record
 from pulsehouse.functions.leaves import read_leaf
 from pulsehouse.functions.reuse import built_once
@@ -20,12 +20,13 @@ _LISTING = record(responses=ArrayType(record("responseId", "lastSubmittedTime",
 _LISTING_OUTLINE = record(responses=ArrayType(record("lastSubmittedTime")))
 
 
-def unusable_reason() -> Column:
-    """Why a listing is not usable: 'bad_json' or 'no_responses'. Null for a usable one."""
-    return bind(
+def check_listings(listings: DataFrame) -> DataFrame:
+    """Add the `reason` why a listing is not usable: 'bad_json' or 'no_responses'. It is null for a usable one."""
+    reason = bind(
         parse_object("listing_json", _LISTING_OUTLINE),
         lambda outline: F.when(outline.isNull(), "bad_json").when(outline.responses.isNull(), "no_responses"),
     )
+    return listings.withColumn("reason", pinned(reason))
 
 
 def last_submit_time() -> Column:
@@ -40,7 +41,8 @@ def newest_listings(listings: DataFrame) -> DataFrame:
     Nearly all listings lose, so they are only checked here; answers are decoded for the winners alone.
     """
     return (
-        listings.where(unusable_reason().isNull())
+        check_listings(listings)
+        .where(F.col("reason").isNull())
         .groupBy("subject_id")
         .agg(F.max("exported_at").alias("exported_at"), F.max_by("listing_json", "exported_at").alias("listing_json"))
     )
@@ -59,7 +61,7 @@ def read_elements(listings: DataFrame) -> DataFrame:
     """
     kept = [name for name in listings.columns if name != "listing_json"]
     elements = parse_object("listing_json", _LISTING, has_bare_fraction("listing_json")).responses
-    usable = listings.select(*kept, F.explode(F.array_compact(F.array(elements))).alias("elements"))
+    usable = listings.select(*kept, pinned(elements).alias("elements")).dropna(subset="elements")
     numbered = usable.select(*kept, F.posexplode_outer("elements").alias("response_pos", "element"))
     return numbered.withColumns(_element_columns()).drop("element")
 

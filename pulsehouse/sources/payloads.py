@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from pulsehouse.functions.arrays import pinned
 from pulsehouse.functions.json_text import has_bare_fraction, has_long_number, is_object, parse_object, record
 from pulsehouse.functions.leaves import read_leaf
 from pulsehouse.functions.reuse import built_once
@@ -60,10 +61,16 @@ class Loads(Enum):
     """Each valid row, without a shuffle. For input that is known to hold no copies."""
 
 
-def refusal_reason() -> Column:
-    """Why a payload is not valid: 'unknown_type' or 'bad_json'. Null for a valid one."""
+def check_payloads(payloads: DataFrame) -> DataFrame:
+    """Add the `reason` why a payload is not valid: 'unknown_type' or 'bad_json'. It is null for a valid one."""
     known = F.col("record_type").isin(*RECORD_TYPES)
-    return F.when(~known, "unknown_type").when(~is_object("load_json"), "bad_json")
+    reason = F.when(~known, "unknown_type").when(~is_object("load_json"), "bad_json")
+    return payloads.withColumn("reason", pinned(reason))
+
+
+def valid_payloads(payloads: DataFrame) -> DataFrame:
+    """The valid rows, with their bodies still as text."""
+    return check_payloads(payloads).where(F.col("reason").isNull()).drop("reason")
 
 
 def of_types(payloads: DataFrame, record_types: Sequence[str]) -> DataFrame:
@@ -99,8 +106,7 @@ def parse_bodies(
 def digest_payloads(parsed: DataFrame, digest: Column, loads: Loads = Loads.CURRENT) -> DataFrame:
     """One row per chosen payload: its key and the fields of the struct `digest`."""
     candidates = parsed.where("usable" if loads is Loads.CURRENT else "valid")
-    # The generator keeps the digest below the aggregation's sort, which would otherwise sort whole bodies.
-    digests = candidates.select(*PAYLOAD_KEY, F.explode(F.array(digest)).alias("digest"))
+    digests = candidates.select(*PAYLOAD_KEY, pinned(digest).alias("digest"))
     if loads is Loads.EVERY:
         digests = digests.groupBy(*PAYLOAD_KEY).agg(F.any_value("digest").alias("digest"))
     elif loads is Loads.CURRENT:
@@ -144,5 +150,4 @@ def _body_columns(
         columns["usable"] |= columns["logs"].isNotNull()
 
     parsed = parse_object("load_json", record(**members), _LOSES_DIGITS if in_depth else None)
-    # Filters cannot be pushed through a generator, so later ones reuse this parse instead of repeating it.
-    return F.explode(F.array(parsed)), columns
+    return pinned(parsed), columns

@@ -64,7 +64,8 @@ class Table:
         name = f"`{database}`.`{self.name}`"
         layout = f"PARTITIONED BY ({', '.join(self._partition_names)})" if self.partition_by else ""
         location = folders.as_sql_literal(self.spark, self.path)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({self._stored_ddl}) USING parquet {layout} LOCATION {location}")
+        definition = f"({self._stored_ddl}) USING parquet {layout} LOCATION {location}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
         self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if self.partition_by else f"REFRESH TABLE {name}")
 
     def read(self) -> DataFrame:

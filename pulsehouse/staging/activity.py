@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsehouse.functions.arrays import bind, group_sorted, or_empty, struct_of, total
+from pulsehouse.functions.arrays import bind, or_empty, struct_of, summarise_groups, total
 from pulsehouse.functions.clock import DAY, HOUR, MINUTE, add_seconds
 from pulsehouse.functions.leaves import read_leaf, read_numbers, read_seconds_of_day
 from pulsehouse.functions.numeric import exact_sum, rounded_mean
@@ -60,9 +60,10 @@ def parse_samples(payloads: DataFrame, record_types: Sequence[str]) -> DataFrame
 
 
 @built_once
-def dataset() -> Column:
+def dataset(strict: bool = False) -> Column:
     """The elements of a parsed payload's dataset; none without a readable header date."""
-    return or_empty(F.when(F.col("header_date").isNotNull(), F.col("intraday.dataset")))
+    is_dated = read_leaf(F.col("header.dateTime"), "date", strict).isNotNull()
+    return or_empty(F.when(is_dated, F.col("intraday.dataset")))
 
 
 def sample_seconds() -> Column:
@@ -73,7 +74,7 @@ def sample_seconds() -> Column:
 def samples(record_types: Sequence[str], strict: bool = False, with_mets: bool = False) -> Column:
     """The samples of a parsed payload in array order, as (second, value[, mets])."""
     values = by_type({name: _element_numbers("value", VALUE_TYPES[name], strict) for name in record_types})
-    fields = [_element_seconds(strict).alias("second"), values.alias("value")]
+    fields = [_element_seconds(strict).alias("second"), or_empty(values).alias("value")]
     if with_mets:
         fields.append(or_empty(by_type({"calories": _element_numbers("mets", "smallint", strict)})).alias("mets"))
     return F.filter(F.arrays_zip(*fields), lambda sample: sample.second.isNotNull())
@@ -108,10 +109,10 @@ def per_bucket(some_samples: Column, width: int, summarise: Callable[[Column], d
     """An array with `recorded_time` and the fields of `summarise` for each bucket that holds a sample."""
     if width <= 0 or DAY % width:
         raise ValueError(f"A bucket width must divide a day, got {width} seconds")
-    buckets = group_sorted(F.sort_array(some_samples), lambda sample: F.floor(sample.second / width))
-    return F.transform(
-        buckets,
-        lambda bucket: struct_of(recorded_time=sample_time((bucket.key + 1) * width), **summarise(bucket["items"])),
+    return summarise_groups(
+        some_samples,
+        lambda sample: sample.second - sample.second % width,
+        lambda start, bucket: struct_of(recorded_time=sample_time(start + width), **summarise(bucket)),
     )
 
 
@@ -206,9 +207,9 @@ def samples_within(spans: DataFrame, series: DataFrame, start: str, end: str) ->
 
 @built_once
 def _element_seconds(strict: bool = False) -> Column:
-    return read_seconds_of_day(dataset().time, strict)
+    return read_seconds_of_day(dataset(strict).time, strict)
 
 
 @built_once
 def _element_numbers(leaf: str, sql_type: str, strict: bool) -> Column:
-    return read_numbers(dataset()[leaf], sql_type, strict)
+    return read_numbers(dataset(strict)[leaf], sql_type, strict)

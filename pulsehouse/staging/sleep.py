@@ -10,7 +10,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsehouse.functions.arrays import bind, group_sorted, or_empty, struct_of, total
+from pulsehouse.functions.arrays import bind, or_empty, struct_of, summarise_groups, total
 from pulsehouse.functions.clock import HOUR, MINUTE, add_seconds, seconds_between
 from pulsehouse.functions.leaves import read_leaf
 from pulsehouse.functions.reuse import built_once
@@ -136,19 +136,20 @@ def level_minutes(shares: Column, levels: Sequence[str] = STAGE_LEVELS) -> Colum
     """Total `level_seconds` into (recorded_time, minutes of each level). Other levels contribute zeros."""
 
     def minutes(bucket: Column, level: str) -> Column:
-        seconds = total(F.filter(bucket["items"], lambda share: share.level == level).seconds, "bigint")
-        return F.coalesce(seconds, F.lit(0)) / MINUTE
+        seconds = F.filter(bucket, lambda share: share.level == level).seconds
+        return F.aggregate(seconds, F.lit(0.0), lambda so_far, more: so_far + more) / MINUTE
 
-    return F.transform(
-        group_sorted(F.sort_array(shares), lambda share: share.bucket_end),
-        lambda bucket: struct_of(recorded_time=bucket.key, **{level: minutes(bucket, level) for level in levels}),
+    return summarise_groups(
+        shares,
+        lambda share: share.bucket_end,
+        lambda end, bucket: struct_of(recorded_time=end, **{level: minutes(bucket, level) for level in levels}),
     )
 
 
 def summaries(logs: Logs, strict: bool = False) -> Column:
     """The typed fields of each chosen log next to the payload's totals; the totals alone without a log."""
     totals = {name: total_field(name, strict) for name in TOTAL_FIELDS}
-    at_least_one = bind(chosen_logs(logs), lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(None))))
+    at_least_one = F.when(F.size(chosen_logs(logs)) > 0, chosen_logs(logs)).otherwise(F.array(F.lit(None)))
     return F.transform(
         at_least_one, lambda log: struct_of(**{name: log_field(log, name, strict) for name in LOG_FIELDS}, **totals)
     )
@@ -220,10 +221,11 @@ def current_logs(payloads: DataFrame) -> DataFrame:
         ),
     )
 
-    def with_shares(logs: Column, asleep: Column) -> Column:
+    def with_shares(logs: Column) -> Column:
+        asleep = total(logs.minutes_asleep, "bigint")
         return F.transform(logs, lambda log: log.withField("asleep_share", F.try_divide(log.minutes_asleep, asleep)))
 
-    rows = bind(typed, lambda logs: bind(total(logs.minutes_asleep, "bigint"), lambda asleep: with_shares(logs, asleep)))
+    rows = bind(typed, with_shares)
     parsed = parse_sleep(payloads, levels=False)
     return unnest_payloads(parsed, rows, Loads.CURRENT).drop("record_type", "load_timestamp")
 

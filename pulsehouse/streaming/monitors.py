@@ -93,7 +93,8 @@ class CatchUpBursts(LiveTable):
 
     def digest(self, runs: DataFrame) -> DataFrame:
         manual = F.col("manual_date_to_load").isNotNull().alias("manual")
-        return runs.select("subject_id", "run_id", "started_at", manual, local_date(runs.started_at, "UTC").alias("day"))
+        day = local_date(F.col("started_at"), "UTC").alias("day")
+        return runs.select("subject_id", "run_id", "started_at", manual, day)
 
     def merge(self, batch: DataFrame) -> None:
         weeks = merge_into(self.ledger, batch, lambda rows: rows.distinct())

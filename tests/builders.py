@@ -57,14 +57,18 @@ def activity_body(record_type: str, on: str, samples: Iterable, interval: object
 
 def activity(record_type: str, on: str, samples: Iterable, loaded: str = "", subject: int = 1, **options) -> tuple:
     """An activity payload, by default loaded at the end of its day."""
-    return payload(record_type, on, activity_body(record_type, on, samples, **options), loaded or f"{on} 23:59", subject)
+    body = activity_body(record_type, on, samples, **options)
+    return payload(record_type, on, body, loaded or f"{on} 23:59", subject)
 
 
 def log(stages: Iterable = (), wakes: Iterable = (), **members) -> dict:
     """A main sleep log. Each span is (MM-DD HH:MM[:SS], level, seconds); anything else goes in as it is."""
 
     def element(span: object) -> object:
-        return dict(zip(("dateTime", "level", "seconds"), (device_time(span[0]), *span[1:]))) if isinstance(span, tuple) else span
+        if not isinstance(span, tuple):
+            return span
+        start, level, seconds = span
+        return {"dateTime": device_time(start), "level": level, "seconds": seconds}
 
     levels = {"data": list(map(element, stages)), "shortData": list(map(element, wakes))}
     return {"logId": 40_000_000_001, "isMainSleep": True, "levels": levels | members.pop("levels", {}), **members}
@@ -93,7 +97,9 @@ def response(submitted: str, response_id: str | None = None, **answers: object)
 
 
 def listing(exported: str, responses: list | str | None, subject: int = 1) -> tuple:
-    return subject, instant(exported), json.dumps({"responses": responses}) if isinstance(responses, list) else responses
+    """A listing of the given responses, or with the given text."""
+    text = json.dumps({"responses": responses}) if isinstance(responses, list) else responses
+    return subject, instant(exported), text
 
 
 def table(source: Input, rows: Iterable[tuple]) -> pa.Table:

@@ -76,8 +76,10 @@ def _odd_samples() -> list[tuple]:
         *((f"{hour:02}:30", value, value) for hour, value in enumerate(values)),
         *((time, 1, 10) for time in times),
         *[None, 5, "x", [], {}, {"value": 1}],
-        *[("23:59:59", 7, 11), ("00:00", 1, 10), ("00:00", 1, 11), ("20:00", 1.0015), ("20:01", 1.0015), ("20:02", 2.0005)],
-        *[("21:00", "60.004999999999999999"), ("21:01", "60.005"), ("22:00", -0.000005), ("19:00", 2**31 - 1), ("19:01", 9)],
+        *[("23:59:59", 7, 11), ("00:00", 1, 10), ("00:00", 1, 11)],
+        *[("20:00", 1.0015), ("20:01", 1.0015), ("20:02", 2.0005)],
+        *[("21:00", "60.004999999999999999"), ("21:01", "60.005"), ("22:00", -0.000005)],
+        *[("19:00", 2**31 - 1), ("19:01", 9)],
     ]
     types = ("steps", "calories", "distance", "sedentary", "heartrate")
     return [
@@ -195,7 +197,10 @@ def listings() -> list[tuple]:
         listing("03-11 20:40", [future]),
         listing("03-13 20:40", [*first, future]),
         listing("03-14 20:40", [*first, future]),
-        *(listing(f"03-15 20:{i:02}", text) for i, text in enumerate([None, "{}", '{"responses": 1}', '{"responses": []}x'])),
+        listing("03-15 20:40", None),
+        listing("03-16 20:40", "{}"),
+        listing("03-17 20:40", '{"responses": 1}'),
+        listing("03-18 20:40", '{"responses": []}x'),
         listing("03-01 20:40", [response("03-01 16:00", "a", happiness_level="2")], 2),
         listing("03-12 20:40", [], 2),
         listing("03-12 20:40", "<html>", 3),

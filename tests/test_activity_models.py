@@ -141,7 +141,7 @@ def test_change_points_equal_plain_recursion(spark):
 
 
 def test_the_forecast_matches_the_clock_hour_mean_and_ignores_the_future(spark, study, duck):
-    hours = relation(duck, "hourly_dashboard_export").dropna(subset="num_steps")[["subject_id", "recorded_time", "num_steps"]]
+    hours = relation(duck, "hourly_dashboard_export")[["subject_id", "recorded_time", "num_steps"]].dropna()
     is_past = hours.recorded_time <= "2023-03-20"
     past = hours[is_past]
     forecast = QUERIES["hourly_steps_forecast"](spark, study).toPandas().sort_values(["subject_id", "recorded_time"])
@@ -152,12 +152,15 @@ def test_the_forecast_matches_the_clock_hour_mean_and_ignores_the_future(spark,
     assert np.array_equal(forecast.actual_steps, forecast.merge(hours, how="left").num_steps, equal_nan=True)
 
     means = past.groupby(["subject_id", past.recorded_time.dt.hour]).num_steps.mean()
-    baseline = [means.get((subject, time.hour), 0) for subject, time in zip(forecast.subject_id, forecast.recorded_time)]
-    error, baseline_error = (((forecast.actual_steps - guess) ** 2).mean() ** 0.5 for guess in (forecast.forecast_steps, baseline))
+    baseline = [means.get(slot, 0) for slot in zip(forecast.subject_id, forecast.recorded_time.dt.hour)]
+    error, baseline_error = (
+        ((forecast.actual_steps - guess) ** 2).mean() ** 0.5 for guess in (forecast.forecast_steps, baseline)
+    )
     assert error <= 1.05 * baseline_error
 
-    other_future = spark.createDataFrame(hours.assign(num_steps=hours.num_steps.where(is_past, 1e6)).astype({"recorded_time": str}))
-    again = forecast_steps(other_future.withColumn("recorded_time", F.col("recorded_time").cast("timestamp_ntz")), day("03-20"))
+    other_future = hours.assign(num_steps=hours.num_steps.where(is_past, 1e6)).astype({"recorded_time": str})
+    as_wall_clock = F.col("recorded_time").cast("timestamp_ntz")
+    again = forecast_steps(spark.createDataFrame(other_future).withColumn("recorded_time", as_wall_clock), day("03-20"))
     assert [row[-1] for row in rows_of(again)] == pytest.approx(forecast.forecast_steps.tolist())
 
 
@@ -186,7 +189,8 @@ def test_sleep_detection_beats_the_clock_on_held_out_hours(spark, study, duck):
 
 
 def test_sleep_detection_without_training_hours_is_undecided(spark):
-    hours = labelled_hours(frame(spark, PAYLOADS, [activity("heartrate", on, [("03:00", 55)]) for on in ("03-01", "03-20")]))
+    pulses = [activity("heartrate", on, [("03:00", 55)]) for on in ("03-01", "03-20")]
+    hours = labelled_hours(frame(spark, PAYLOADS, pulses))
     assert rows_of(detect_sleep(hours, day("03-13")), "asleep", "p_asleep") == [(None, 0.5)]
 
 
@@ -203,7 +207,8 @@ def test_hidden_states_recover_the_states_that_made_the_samples(spark):
         truth |= {(subject, time): STATES[state] for time, state in zip(times, states)}
         for index, (record_type, values) in enumerate((("steps", steps), ("heartrate", pulses))):
             if subject != index:
-                payloads.append(activity(record_type, "03-01", zip(times, values.tolist()), subject=subject, interval=5))
+                samples = zip(times, values.tolist())
+                payloads.append(activity(record_type, "03-01", samples, subject=subject, interval=5))
     labelled = label_activity_states(frame(spark, PAYLOADS, payloads)).collect()
     assert len(labelled) == 22 * 288 + 2
     assert all(1 / 3 <= row.probability <= 1 for row in labelled)

@@ -33,7 +33,8 @@ def test_wearable_commands(spark, warehouse, tmp_path):
     run("export", *target, "--output", tmp_path)
     run("sync-database", "steps", *target, "--url", database.url)
     run("compact", *target)
-    for stored in (warehouse.read_fact(STEPS), read_hourly_export(spark, str(tmp_path)), database.read("steps", "subject_id")):
+    exported, synced = read_hourly_export(spark, str(tmp_path)), database.read("steps", "subject_id")
+    for stored in (warehouse.read_fact(STEPS), exported, synced):
         assert rows_of(stored, "num_steps") == [(1,), (2,)]
     assert [row[:5] for row in rows_of(warehouse.compacted_landing.read())] == days
 

@@ -24,7 +24,8 @@ def test_only_one_whole_standard_object_is_well_formed(spark):
     good = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}', '{"corrupt": "x", "closed": 1}', '{"items": 5}']
     bad = [
         *[None, "", "null", "[]", "[{}]", '"{}"', "{", "{} x", "{}{}", "{},{}", "{},null", '{}],"b":[{}'],
-        *["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 01.5}', '{"a": 1.}', '{"a": 1,}', '{"z": "\\q"}', '{"z": "\t"}'],
+        *["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 01.5}', '{"a": 1.}', '{"a": 1,}'],
+        *['{"z": "\\q"}', '{"z": "\t"}'],
         '{"a": 1.5, 2.5: 1}',
     ]
     expected = [True] * len(good) + [False] * len(bad)
@@ -40,7 +41,8 @@ def test_a_wrong_shape_voids_only_itself(spark):
 
 def test_numbers_can_arrive_as_written(spark):
     spelled = ['{"b": "\\":1.50", "a": 1.50}', '{"a": -1E2}', '{"b": 1.5, "a": ":2.50,"}']
-    assert evaluate(spark, parse_object("text", SCHEMA, has_bare_fraction("text")).a, spelled) == ["1.50", "-1E2", ":2.50,"]
+    as_written = parse_object("text", SCHEMA, has_bare_fraction("text")).a
+    assert evaluate(spark, as_written, spelled) == ["1.50", "-1E2", ":2.50,"]
     long_numbers = ["1.000499999999999999999", "1234567890.123456789"]
     documents = [f'{{"items": [{"0," * 50_000}0], "a": {number}}}' for number in long_numbers]
     assert evaluate(spark, parse_object("text", SCHEMA, has_long_number("text")).a, documents) == long_numbers

@@ -63,19 +63,22 @@ def test_the_classifier_beats_the_training_share_without_seeing_scored_ratings(s
     assert len(scored) == (rated.recorded_date >= SPLIT).sum()
     assert ((chance - happy) ** 2).mean() <= 0.95 * ((share - happy) ** 2).mean()
 
-    flipped = {name: F.when(F.col("recorded_date") >= SPLIT, 6 - F.col(name)).otherwise(F.col(name)) for name in OUTCOMES}
+    is_scored = F.col("recorded_date") >= SPLIT
+    flipped = {name: F.when(is_scored, 6 - F.col(name)).otherwise(F.col(name)) for name in OUTCOMES}
     again = predict_happy_mornings(spark.createDataFrame(mornings).withColumns(flipped).repartition(3), SPLIT)
     assert [row[-1] for row in rows_of(again)] == pytest.approx(chance.tolist(), abs=1e-9)
 
 
 def test_the_classifier_without_training_rows_is_undecided(spark, mornings):
-    assert set(rows_of(predict_happy_mornings(spark.createDataFrame(mornings), date(2000, 1, 1)), "p_happy")) == {(0.5,)}
+    all_scored = predict_happy_mornings(spark.createDataFrame(mornings), date(2000, 1, 1))
+    assert set(rows_of(all_scored, "p_happy")) == {(0.5,)}
 
 
 def random_mornings(rng, subjects, days):
     """Made-up mornings whose factors are all noise."""
     dates = [date(2022, 1, 1) + timedelta(days=i) for i in range(days)]
-    mornings = pd.MultiIndex.from_product([range(subjects), dates], names=["subject_id", "recorded_date"]).to_frame(False)
+    keys = pd.MultiIndex.from_product([range(subjects), dates], names=["subject_id", "recorded_date"])
+    mornings = keys.to_frame(index=False)
     size = len(mornings)
     return mornings.assign(
         minutes_asleep=rng.uniform(360, 480, size),
@@ -93,7 +96,8 @@ def test_levers_find_what_helps_whom_despite_confounding(spark):
     even, cheerful = mornings.subject_id % 2 == 0, mornings.subject_id < 10
     weekend = pd.to_datetime(mornings.recorded_date).dt.dayofweek >= 5
     helped = np.where(even, 0.25 * (mornings.minutes_asleep - 360) / 60, 0.5 * mornings.breakfast_yday)
-    mornings["happiness_level"] = np.where(rng.random(len(mornings)) < 0.05 + 0.2 * cheerful + 0.2 * weekend + helped, 5, 2)
+    chance = 0.05 + 0.2 * cheerful + 0.2 * weekend + helped
+    mornings["happiness_level"] = np.where(rng.random(len(mornings)) < chance, 5, 2)
     mornings["steps_yday"] += 5000 * cheerful + 3000 * weekend
     levers = rank_levers(spark.createDataFrame(mornings)).toPandas()
     assert "exercise_30_minutes_more" not in set(levers.lever)
@@ -117,7 +121,7 @@ def test_planted_effects_of_weather_and_late_screen_time_are_recovered(spark):
     by_day, late = rng.integers(1, 120, (2, len(mornings))).tolist()
     rating = mornings.subject_id + 2 * mornings.recorded_date.map(lambda on: weather[on][0]) - 0.01 * np.array(late)
     sessions = [
-        (subject, "a", start := datetime.combine(on - timedelta(days=1), time(hour)), start + timedelta(minutes=minutes))
+        (subject, "a", start := datetime.combine(on - timedelta(1), time(hour)), start + timedelta(minutes=minutes))
         for hour, lengths in ((12, by_day), (21, late))
         for subject, on, minutes in zip(mornings.subject_id, mornings.recorded_date, lengths)
     ]
@@ -132,6 +136,12 @@ def test_planted_effects_of_weather_and_late_screen_time_are_recovered(spark):
         spark.createDataFrame(sessions, SESSIONS),
     )
     assert dict(rows_of(slopes.where("outcome = 'happiness_level'"), "factor", "coefficient")) == pytest.approx(
-        {"temperature_c": 2, "rain_mm": 0, "cloud_share": 0, "screen_minutes_yday": 0, "late_screen_minutes_yday": -0.01},
+        {
+            "temperature_c": 2,
+            "rain_mm": 0,
+            "cloud_share": 0,
+            "screen_minutes_yday": 0,
+            "late_screen_minutes_yday": -0.01,
+        },
         abs=1e-9,
     )

@@ -24,13 +24,15 @@ def test_max_before_carries_across_the_slices_of_a_hot_key(spark):
         for key, time, _ in rows
     ]
     frame = spark.createDataFrame(rng.sample(rows, len(rows)), "key int, time int, value int")
-    with overridden(spark, {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    nine_slices = {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, nine_slices):
         result = max_before(frame, ["key"], "time", earlier=F.col("value"))
         assert rows_of(result, "key", "time", "earlier") == sorted(expected)
 
 
 def test_a_long_span_holds_a_chain_together(spark):
-    spans = spark.createDataFrame([(1, 0, 10), (1, 1, 2), (1, 10, 11), (1, 12, 13), (1, 12, 12), (2, 5, 6)], "k int, a int, b int")
+    rows = [(1, 0, 10), (1, 1, 2), (1, 10, 11), (1, 12, 13), (1, 12, 12), (2, 5, 6)]
+    spans = spark.createDataFrame(rows, "k int, a int, b int")
     chains = group_touching(spans, ["k"], F.col("a"), F.col("b")).agg(F.max("b"))
     assert rows_of(chains) == [(1, 0, 11), (1, 12, 13), (2, 5, 6)]
 
@@ -38,7 +40,8 @@ def test_a_long_span_holds_a_chain_together(spark):
 def test_median_from_counts(spark):
     rng = random.Random(5)
     groups = {key: [rng.randint(-3, 6) for _ in range(key)] for key in range(1, 25)}
-    values = spark.createDataFrame([(key, value) for key, group in groups.items() for value in group], "key int, value int")
+    rows = [(key, value) for key, group in groups.items() for value in group]
+    values = spark.createDataFrame(rows, "key int, value int")
     medians = median_from_counts(values.groupBy("key", "value").count(), ["key"], "value", "count")
     assert dict(rows_of(medians)) == {key: statistics.median(group) for key, group in groups.items()}
 
@@ -46,7 +49,11 @@ def test_median_from_counts(spark):
 def test_slopes_are_flagged_unless_unique(spark):
     rng = np.random.default_rng(0)
     base = pd.DataFrame({"subject": np.arange(60) % 6, "a": rng.normal(size=60), "y": rng.normal(size=60)})
-    variants = {"free": rng.normal(size=60), "collinear": 0.1 * base.a + base.subject, "fixed per subject": base.subject / 7}
+    variants = {
+        "free": rng.normal(size=60),
+        "collinear": 0.1 * base.a + base.subject,
+        "fixed per subject": base.subject / 7,
+    }
     rows = spark.createDataFrame(pd.concat(base.assign(case=case, b=b) for case, b in variants.items()))
     slopes = fixed_effects_slopes(rows, ["case"], "subject", ["a", "b"], "y").where("factor = 'b'")
     assert rows_of(slopes.select("case", "unique", F.isnull("coefficient"))) == [

@@ -14,7 +14,8 @@ from tests.comparing import assert_same_rows
 @pytest.fixture(scope="module")
 def results(request, spark, odd_study) -> Iterator[dict[str, Future]]:
     """The selected queries, run a few at a time because on so little data each mostly plans."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.originalname == "test_query_matches_sql"]
+    selected = [item for item in request.session.items if item.originalname == "test_query_matches_sql"]
+    names = [item.callspec.params["name"] for item in selected]
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(lambda query: query(spark, odd_study).toArrow(), QUERIES[name]) for name in names}
         pool.shutdown(cancel_futures=True)

@@ -72,7 +72,8 @@ def test_loads_and_subjects_never_mix_even_with_equal_log_ids(spark):
     [(Logs.FIRST, [(False, 30)]), (Logs.MAIN, [(True, 450)]), (Logs.ALL, [(False, 30), (True, 450)])],
 )
 def test_summaries_of_the_chosen_logs(spark, logs, expected):
-    nap_first = night("03-01", [log(isMainSleep=False, duration=1_800_000), log(duration=27_059_999)], totalSleepRecords=2)
+    nap = log(isMainSleep=False, duration=1_800_000)
+    nap_first = night("03-01", [nap, log(duration=27_059_999)], totalSleepRecords=2)
     sleepless = night("03-02", [], totalSleepRecords=0)
     summaries = SLEEP_SUMMARY.stage(frame(spark, PAYLOADS, [nap_first, sleepless]), FactRules(logs=logs))
     assert rows_of(summaries, "is_main_sleep", "duration", "total_sleep_records") == [

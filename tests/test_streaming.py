@@ -39,7 +39,8 @@ def shuffled_results(spark, odd_study, tmp_path_factory):
         for part in (slice(1, None, 2), slice(0), slice(2, None), slice(1)):
             for source in table.inputs:
                 deliver(folder / source.name, source, rows[source][part])
-            table.start(*[source.stream(spark, str(folder / source.name)) for source in table.inputs]).awaitTermination()
+            streams = [source.stream(spark, str(folder / source.name)) for source in table.inputs]
+            table.start(*streams).awaitTermination()
         return table.read().toArrow()
 
     with ThreadPoolExecutor() as pool:
@@ -81,6 +82,6 @@ def test_a_replayed_listing_adds_nothing_even_if_a_response_postdates_it(spark,
     deliver(tmp_path / "inbox", LISTINGS, [listing("03-01 20:40", [response("03-01 16:00"), response("03-01 21:00")])])
     listings = LISTINGS.stream(spark, str(tmp_path / "inbox"))
     run_with_a_replayed_batch(
-        monkeypatch, "load_listings", lambda: loads.stream_questionnaire(listings, warehouse, str(tmp_path / "progress"))
+        monkeypatch, "load_listings", lambda: loads.stream_questionnaire(listings, warehouse, f"{tmp_path}/progress")
     )
     assert warehouse.responses.read().count() == 2

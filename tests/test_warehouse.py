@@ -79,7 +79,8 @@ def test_raw_documents_are_read_with_their_folders_and_fetch_time(spark, tmp_pat
 def test_the_floor_applies_only_after_the_first_run(warehouse, table_exists, expected):
     if table_exists:
         load(warehouse, [])
-    load(warehouse, [activity("steps", "02-20", [("09:00", 1), ("23:00", 2)]), activity("steps", "02-21", [("00:00", 3)])])
+    up_to_the_floor = activity("steps", "02-20", [("09:00", 1), ("23:00", 2)])
+    load(warehouse, [up_to_the_floor, activity("steps", "02-21", [("00:00", 3)])])
     assert stored_steps(warehouse) == expected
 
 
