@@ -112,7 +112,7 @@ def fact_marks(payloads: DataFrame, subjects: DataFrame, floor: date = FACT_FLOO
         last_hour=F.array_max(_offered_hours()),
         sleep_date=sleep.log_field(sleep.first_log(), "recorded_date").cast("timestamp_ntz"),
     )
-    offers = parse_bodies(payloads, in_depth=RECORD_TYPES, sample_leaves=["time"])
+    offers = parse_bodies(payloads, in_depth=RECORD_TYPES, times_only=True)
     offers = offers.select("subject_id", "record_type", F.inline(F.array(times)))
     latest = materialize(
         union_all([offers, subjects.select("subject_id")])
@@ -135,7 +135,7 @@ def fact_marks(payloads: DataFrame, subjects: DataFrame, floor: date = FACT_FLOO
 
 def late_rows(payloads: DataFrame, floor: date = FACT_FLOOR) -> DataFrame:
     """How many hours of each load pass the high-water mark if every load is transformed on its own."""
-    parsed = parse_bodies(payloads, RECORD_TYPES, in_depth=RECORD_TYPES, sample_leaves=["time"])
+    parsed = parse_bodies(payloads, RECORD_TYPES, in_depth=RECORD_TYPES, times_only=True)
     offers = digest_payloads(parsed, struct_of(hours=_offered_hours()), Loads.EVERY).where(F.size("hours") > 0)
     history = max_before(offers, ["subject_id", "record_type"], "load_timestamp", earlier=F.array_max("hours"))
     mark = F.greatest("earlier", F.lit(floor).cast("timestamp_ntz"))

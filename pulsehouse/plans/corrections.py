@@ -3,6 +3,7 @@
 Both jobs read and rewrite only the partitions that they touch.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -13,10 +14,10 @@ from pulsehouse.functions.clock import week_start
 from pulsehouse.operators.joins import union_all
 from pulsehouse.plans.warehouse import Warehouse
 from pulsehouse.plans.wearable import as_stored
-from pulsehouse.session import materialize, run_concurrently
+from pulsehouse.session import run_concurrently
 from pulsehouse.sources.payloads import Loads
 from pulsehouse.sources.tables import distinct_values
-from pulsehouse.staging.facts import ACTIVITY_FACTS, HOURLY_FACTS, Fact
+from pulsehouse.staging.facts import ACTIVITY_FACTS, HOURLY_FACTS, Fact, stage_together
 
 _DAY = ["subject_id", "record_date"]
 
@@ -31,10 +32,10 @@ def backfill_days(warehouse: Warehouse, first_day: date, last_day: date, payload
         raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
     source = warehouse.landing.read() if payloads is None else payloads
     in_range = source.where(F.col("record_date").between(first_day, last_day))
+    staged = _stage_current(in_range, warehouse, ACTIVITY_FACTS)
 
     def backfill(fact: Fact) -> None:
-        table = warehouse.fact_table(fact)
-        fresh = materialize(_current_rows(in_range, warehouse, fact))
+        table, fresh = warehouse.fact_table(fact), staged[fact]
         weeks = distinct_values(fresh, week_start(F.col("record_date")))
         stored = table.read_partitions(weeks).withColumn("record_date", F.expr(fact.day_sql))
         kept = stored.join(fresh.select(*_DAY).distinct(), _DAY, "left_anti").drop("record_date")
@@ -53,13 +54,13 @@ def merge_reloads(payloads: DataFrame, warehouse: Warehouse) -> None:
     A day whose latest load has no hours keeps one row without a time. It remembers that load, so that
     an older one arriving later cannot bring the hours back.
     """
-    weeks = distinct_values(payloads, week_start(F.col("record_date")))
+    staged = _stage_current(payloads, warehouse, HOURLY_FACTS)
     newest_first = Window.partitionBy(*_DAY).orderBy(F.desc("load_timestamp"), "incoming")
 
     def merge(fact: Fact) -> None:
         table = warehouse.current_fact_table(fact)
-        incoming = _current_rows(payloads, warehouse, fact).withColumn("incoming", F.lit(True))
-        candidates = union_all([table.read_partitions(weeks), incoming])
+        incoming = staged[fact].withColumn("incoming", F.lit(True))
+        candidates = union_all([table.read_partitions(table.partitions_of(incoming)), incoming])
         table.replace_partitions(candidates.withColumn("place", F.rank().over(newest_first)).where("place = 1"))
 
     run_concurrently(warehouse.spark, merge, HOURLY_FACTS)
@@ -70,5 +71,5 @@ def read_current_fact(warehouse: Warehouse, fact: Fact) -> DataFrame:
     return warehouse.current_fact_table(fact).read().where(F.col(fact.cursor).isNotNull())
 
 
-def _current_rows(payloads: DataFrame, warehouse: Warehouse, fact: Fact) -> DataFrame:
-    return fact.stage(payloads, replace(warehouse.rules, loads=Loads.CURRENT), keep_empty=True)
+def _stage_current(payloads: DataFrame, warehouse: Warehouse, facts: Sequence[Fact]) -> dict[Fact, DataFrame]:
+    return stage_together(payloads, facts, replace(warehouse.rules, loads=Loads.CURRENT))

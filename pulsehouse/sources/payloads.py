@@ -88,18 +88,18 @@ def parse_bodies(
     record_types: Sequence[str] | None = None,
     *,
     in_depth: Sequence[str] = (),
-    sample_leaves: Sequence[str] = ("time", "value"),
+    times_only: bool = False,
 ) -> DataFrame:
     """Parse the payloads of `record_types`, or all rows, in one scan.
 
     `load_json` is replaced by the flags `valid` and `usable` and by the parsed members, whose leaves are
     still text: `header` and `header_date` for activities, `logs` and `sleep_totals` for sleep. The bulk of
-    a body is skipped unless its type is among `in_depth`; then activities also get `intraday`, with the
-    `sample_leaves` of each element, and logs get their `levels`.
+    a body is skipped unless its type is among `in_depth`; then activities also get `intraday`, whose
+    samples lack their values with `times_only`, and logs get their `levels`.
     """
     if record_types is not None:
         payloads = of_types(payloads, record_types)
-    body, members = _body_columns(tuple(record_types or RECORD_TYPES), tuple(in_depth), tuple(sample_leaves))
+    body, members = _body_columns(tuple(record_types or RECORD_TYPES), tuple(in_depth), times_only)
     return payloads.withColumn("body", body).withColumns(members).drop("load_json", "body")
 
 
@@ -116,23 +116,20 @@ def digest_payloads(parsed: DataFrame, digest: Column, loads: Loads = Loads.CURR
     return digests.select(*PAYLOAD_KEY, "digest.*")
 
 
-def unnest_payloads(parsed: DataFrame, rows: Column, loads: Loads, keep_empty: bool = False) -> DataFrame:
-    """One row per chosen payload and struct in the array `rows`, led by the payload key.
-
-    With `keep_empty`, a payload without rows leaves one row that holds only its key.
-    """
-    digests = digest_payloads(parsed, F.struct(rows.alias("rows")), loads)
-    return digests.select(*PAYLOAD_KEY, F.inline_outer("rows") if keep_empty else F.inline("rows"))
+def unnest_payloads(parsed: DataFrame, rows: Column, loads: Loads) -> DataFrame:
+    """One row per chosen payload and struct in the array `rows`, led by the payload key."""
+    return digest_payloads(parsed, F.struct(rows.alias("rows")), loads).select(*PAYLOAD_KEY, F.inline("rows"))
 
 
 @built_once
 def _body_columns(
-    record_types: tuple[str, ...], in_depth: tuple[str, ...], sample_leaves: tuple[str, ...]
+    record_types: tuple[str, ...], in_depth: tuple[str, ...], times_only: bool
 ) -> tuple[Column, dict[str, Column]]:
     """The parsed body of `parse_bodies`, and the columns that it takes from there."""
     headers = {name: f"activities-{ACTIVITY_RESOURCES[name]}" for name in record_types if name != SLEEP}
     intradays = {name: f"{header}-intraday" for name, header in headers.items() if name in in_depth}
-    intraday = record("datasetInterval", "datasetType", dataset=ArrayType(record(*sample_leaves)))
+    values = [] if times_only else ["value", "mets"] if "calories" in in_depth else ["value"]
+    intraday = record("datasetInterval", "datasetType", dataset=ArrayType(record("time", *values)))
     members = dict.fromkeys(headers.values(), _HEADERS) | dict.fromkeys(intradays.values(), intraday)
 
     body = F.col("body")

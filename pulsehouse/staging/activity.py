@@ -55,8 +55,7 @@ def types_of(measures: Sequence[str]) -> tuple[str, ...]:
 
 def parse_samples(payloads: DataFrame, record_types: Sequence[str]) -> DataFrame:
     """Parse bodies deeply enough for `samples`."""
-    leaves = ("time", "value", "mets") if "calories" in record_types else ("time", "value")
-    return parse_bodies(payloads, record_types, in_depth=record_types, sample_leaves=leaves)
+    return parse_bodies(payloads, record_types, in_depth=record_types)
 
 
 @built_once

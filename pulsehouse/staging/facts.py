@@ -7,11 +7,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsehouse.functions.arrays import struct_of
 from pulsehouse.functions.clock import HOUR
 from pulsehouse.functions.reuse import built_once
 from pulsehouse.operators.joins import union_all
+from pulsehouse.session import materialize
 from pulsehouse.settings import FACT_FLOOR, SLEEP, STAGE_LEVELS
-from pulsehouse.sources.payloads import Loads, unnest_payloads
+from pulsehouse.sources.payloads import (
+    PAYLOAD_KEY,
+    Loads,
+    by_type,
+    digest_payloads,
+    of_types,
+    parse_bodies,
+    unnest_payloads,
+)
 from pulsehouse.staging import activity, sleep
 from pulsehouse.staging.sleep import Logs, Split
 
@@ -42,9 +52,10 @@ class Fact:
     column_types: Mapping[str, str]
     headline: str
     """SQL for the one number that stands for a row where facts are listed together."""
-    parse: Callable[[DataFrame], DataFrame]
     rows: Callable[[FactRules], Column]
     """The array of fact rows of one parsed payload."""
+    in_depth: bool = True
+    """Whether the rows need a body's samples or stages."""
 
     @property
     def columns(self) -> list[str]:
@@ -64,13 +75,9 @@ class Fact:
         is_daily = self.column_types[self.cursor] == "date"
         return self.cursor if is_daily else f"CAST({self.cursor} - INTERVAL 1 SECOND AS date)"
 
-    def stage(self, payloads: DataFrame, rules: FactRules = DEFAULT_RULES, keep_empty: bool = False) -> DataFrame:
-        """The fact's rows, each led by the key of its payload; see `unnest_payloads`."""
-        return unnest_payloads(self.parse(payloads), self._built_rows(rules), rules.loads, keep_empty)
-
-    @built_once
-    def _built_rows(self, rules: FactRules) -> Column:
-        return self.rows(rules)
+    def stage(self, payloads: DataFrame, rules: FactRules = DEFAULT_RULES) -> DataFrame:
+        """The fact's rows, each led by the key of its payload."""
+        return unnest_payloads(_parse_for([self], payloads), _rows_of(self, rules), rules.loads)
 
 
 def _activity_fact(record_type: str, headline: str) -> Fact:
@@ -81,7 +88,6 @@ def _activity_fact(record_type: str, headline: str) -> Fact:
         view_name=f"stg_{record_type}",
         column_types={"recorded_time": "timestamp_ntz", **measures},
         headline=headline,
-        parse=lambda payloads: activity.parse_samples(payloads, [record_type]),
         rows=lambda rules: activity.measured_buckets(list(measures), rules.bucket_seconds, rules.strict),
     )
 
@@ -97,7 +103,6 @@ SLEEP_HOURS = Fact(
     view_name="int_sleep",
     column_types={"recorded_time": "timestamp_ntz", **dict.fromkeys(STAGE_LEVELS, "double")},
     headline="light + rem + deep",
-    parse=sleep.parse_sleep,
     rows=lambda rules: sleep.level_minutes(
         sleep.level_seconds(rules.logs, rules.split, rules.bucket_seconds, rules.strict)
     ),
@@ -108,8 +113,8 @@ SLEEP_SUMMARY = Fact(
     view_name="stg_sleep_daily_summary",
     column_types={name: sql_type for name, (_, sql_type) in (sleep.LOG_FIELDS | sleep.TOTAL_FIELDS).items()},
     headline="minutes_asleep",
-    parse=lambda payloads: sleep.parse_sleep(payloads, levels=False),
     rows=lambda rules: sleep.summaries(rules.logs, rules.strict),
+    in_depth=False,
 )
 
 ACTIVITY_FACTS = (STEPS, CALORIES, DISTANCE, SEDENTARY, HEARTRATE)
@@ -117,6 +122,18 @@ HOURLY_FACTS = (*ACTIVITY_FACTS, SLEEP_HOURS)
 FACTS = (*HOURLY_FACTS, SLEEP_SUMMARY)
 
 
+def stage_together(payloads: DataFrame, facts: Sequence[Fact], rules: FactRules) -> dict[Fact, DataFrame]:
+    """Stage several facts now, in a single scan. Each result can be read any number of times.
+
+    A chosen payload without rows leaves one row that holds only its key.
+    """
+    digest = struct_of(**{fact.name: by_type({fact.record_type: _rows_of(fact, rules)}) for fact in facts})
+    digests = materialize(digest_payloads(_parse_for(facts, payloads), digest, rules.loads))
+    return {
+        fact: of_types(digests, [fact.record_type]).select(*PAYLOAD_KEY, F.inline_outer(fact.name)) for fact in facts
+    }
+
+
 def list_together(rows_by_fact: Mapping[Fact, DataFrame], extra: Sequence[str] = ()) -> DataFrame:
     """The rows of several facts as (fact, subject_id, recorded_time, value) and the `extra` columns."""
     return union_all(
@@ -129,3 +146,13 @@ def list_together(rows_by_fact: Mapping[Fact, DataFrame], extra: Sequence[str] =
         )
         for fact, rows in rows_by_fact.items()
     )
+
+
+def _parse_for(facts: Sequence[Fact], payloads: DataFrame) -> DataFrame:
+    record_types = list(dict.fromkeys(fact.record_type for fact in facts))
+    return parse_bodies(payloads, record_types, in_depth=[fact.record_type for fact in facts if fact.in_depth])
+
+
+@built_once
+def _rows_of(fact: Fact, rules: FactRules) -> Column:
+    return fact.rows(rules)
