@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 
 from pulsehouse.functions.arrays import bind, total
 
+# One digit is left spare, because an addition at all 38 would drop a decimal place.
+_EXACT_SUM = "decimal(37,18)"
+
 
 def exact_sum(values: Column) -> Column:
-    """Sum an array to 18 places. One digit is left spare, as a wider addition would drop a place."""
-    return total(values, "decimal(37,18)")
+    """Sum an array to 18 places."""
+    return total(values, _EXACT_SUM)
 
 
-def rounded_mean(values: Column) -> Column:
+def rounded_mean(values: Column, sum_type: str = _EXACT_SUM) -> Column:
     """The exact mean of an array's non-null values, rounded to 2 places with ties away from zero.
 
     Decimal division rounds too, which could manufacture a tie. Ties only arise from sums with at most
     three places, so cutting the sum there keeps the outcome and leaves the quotient digits to spare.
     """
-    cut = bind(exact_sum(values), lambda s: F.when(s < 0, F.ceil(s, 3)).otherwise(F.floor(s, 3)))
+    cut = bind(total(values, sum_type), lambda s: F.when(s < 0, F.ceil(s, 3)).otherwise(F.floor(s, 3)))
     return F.round(F.try_divide(cut, F.size(F.array_compact(values))), 2)
 
 

@@ -1,6 +1,7 @@
 """Linear models of the morning ratings."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -37,48 +38,45 @@ def subject_and_day_levels(responses: DataFrame, penalty: float = 5.0) -> DataFr
     each subject's has a closed form. That leaves one unknown per date, solved by conjugate gradients with
     one pass over the subjects per step, so only vectors as long as the calendar leave the cluster.
     """
-    rating = F.struct("recorded_date", "happiness_level")
-    subjects = materialize(
-        responses.dropna(subset="happiness_level").groupBy("subject_id").agg(F.collect_list(rating).alias("ratings"))
-    )
-    ratings, level = F.col("ratings"), F.col("happiness_level")
-
-    def sum_by_date(value: Column, **per_subject: Column) -> dict:
-        rows = subjects.withColumns(per_subject).select(*per_subject, F.inline(ratings))
-        return dict(sorted(rows.groupBy(F.unix_date("recorded_date")).agg(F.sum(value)).collect()))
-
-    counts = sum_by_date(F.lit(1))
-    days, diagonal = np.array(list(counts), dtype=int), np.array(list(counts.values())) + penalty
-    mean = sum(sum_by_date(level).values()) / max(sum(counts.values()), 1)
-
-    def on_date(vector: np.ndarray, day: Column) -> Column:
-        first = days.min(initial=0) if not days.size else days[0]
-        dense = np.bincount(days - first, weights=vector, minlength=1).astype(float)
-        return F.get(F.lit(dense), F.unix_date(day) - int(first))
-
-    def subject_effect(residual: Callable[[Column], Column]) -> Column:
-        return total(F.transform(ratings, residual), "double") / (F.size(ratings) + penalty)
+    level, day, own = F.col("happiness_level"), F.col("recorded_date"), F.col("subject_effect")
+    rated = responses.dropna(subset="happiness_level")
+    subjects = materialize(rated.groupBy("subject_id").agg(F.collect_list(F.struct(day, level)).alias("ratings")))
+    per_date = subjects.select(F.inline("ratings")).groupBy(day).agg(F.count("*"), F.sum(level)).collect()
+    dates = [row.recorded_date for row in per_date]
+    counts, sums = (np.array([row[i] for row in per_date], dtype=float) for i in (1, 2))
+    mean = float(sums.sum() / max(counts.sum(), 1))
+
+    def with_subject_effects(residual: Callable[[Column], Column]) -> DataFrame:
+        """Each rating with the best effect for its subject's residuals."""
+        effect = total(F.transform("ratings", residual), "double") / (F.size("ratings") + penalty)
+        return subjects.withColumn("subject_effect", effect).select("subject_id", own, F.inline("ratings"))
+
+    def absorbed(residual: Callable[[Column], Column]) -> np.ndarray:
+        """How much of each date's residuals the subject effects take up."""
+        found = dict(with_subject_effects(residual).groupBy(day).agg(F.sum(own)).collect())
+        return np.array([found[one_date] for one_date in dates])
 
     def multiply(vector: np.ndarray) -> np.ndarray:
-        pulled = sum_by_date(F.col("effect"), effect=subject_effect(lambda r: on_date(vector, r.recorded_date)))
-        return diagonal * vector - np.array(list(pulled.values()))
+        return (counts + penalty) * vector - absorbed(lambda rating: _by_date(dates, vector)[rating.recorded_date])
 
-    target = sum_by_date(level - mean - F.col("effect"), effect=subject_effect(lambda r: r.happiness_level - mean))
-    solution = _conjugate_gradients(multiply, np.array(list(target.values())), diagonal)
-
-    own, of_day = F.col("effect"), on_date(solution, F.col("recorded_date"))
-    fitted = subjects.withColumn(
-        "effect", subject_effect(lambda r: r.happiness_level - mean - on_date(solution, r.recorded_date))
-    )
-    return fitted.select("*", F.inline(ratings)).select(
+    target = sums - counts * mean - absorbed(lambda rating: rating.happiness_level - mean)
+    date_effects = _by_date(dates, _conjugate_gradients(multiply, target, counts + penalty))
+    fitted = with_subject_effects(lambda rating: rating.happiness_level - mean - date_effects[rating.recorded_date])
+    return fitted.select(
         *MORNING_KEY,
         level,
         (mean + own).alias("subject_level"),
-        (mean + of_day).alias("day_level"),
-        (mean + own + of_day).alias("expected_level"),
+        (mean + date_effects[day]).alias("day_level"),
+        (mean + own + date_effects[day]).alias("expected_level"),
     )
 
 
+def _by_date(dates: Sequence[date], values: np.ndarray) -> Column:
+    """A constant map from each date to its value."""
+    entries = ", ".join(f"DATE'{day}', {float(value)!r}D" for day, value in zip(dates, values))
+    return F.expr(f"map({entries})").cast("map<date,double>")
+
+
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, tolerance: float = 1e-12
 ) -> np.ndarray:

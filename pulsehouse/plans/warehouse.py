@@ -9,7 +9,7 @@ from pulsehouse.sources import folders
 from pulsehouse.sources.inputs import LISTINGS, PAYLOADS
 from pulsehouse.sources.payloads import Loads
 from pulsehouse.sources.tables import Derived, Table, weekly
-from pulsehouse.staging.facts import DEFAULT_RULES, FACTS, Fact, FactRules, list_together
+from pulsehouse.staging.facts import DEFAULT_RULES, FACTS, HOURLY_FACTS, Fact, FactRules, list_together
 from pulsehouse.staging.questionnaire import ANSWERS_DDL
 from pulsehouse.staging.views import register_staging_views
 
@@ -120,7 +120,12 @@ class Warehouse:
         tables = {
             "landing": [self.landing, self.quarantine, self.compacted_landing, self.refused_listings],
             "staging": [],
-            "prod": [self.responses, *map(self.fact_table, FACTS)],
+            "prod": [
+                self.responses,
+                self.merged_responses,
+                *map(self.fact_table, FACTS),
+                *map(self.current_fact_table, HOURLY_FACTS),
+            ],
         }
         for layer in LAYERS:
             location = folders.as_sql_literal(self.spark, f"{self.root}/{layer}")

@@ -1,9 +1,13 @@
 -- uses: bouts, current_samples
-SELECT b.subject_id, bout_start, bout_end, sum(value) FILTER (s.record_type = 'steps')::BIGINT AS num_steps,
-    sum(value) FILTER (s.record_type = 'distance')::DOUBLE AS distance_km,
-    avg(value) FILTER (s.record_type = 'heartrate') AS avg_heartrate,
-    max(value) FILTER (s.record_type = 'heartrate')::DOUBLE AS max_heartrate
-FROM bouts AS b
-JOIN current_samples AS s ON s.subject_id = b.subject_id AND sample_time >= bout_start AND sample_time < bout_end
-WHERE b.record_type = 'steps' AND date_diff('second', bout_start, bout_end) >= 600
+WITH bout_days AS MATERIALIZED (
+    SELECT subject_id, bout_start, bout_end,
+        unnest(generate_series(bout_start::DATE, bout_end::DATE, INTERVAL 1 DAY))::DATE AS record_date
+    FROM bouts WHERE record_type = 'steps' AND date_diff('second', bout_start, bout_end) >= 600
+)
+SELECT subject_id, bout_start, bout_end, sum(value) FILTER (record_type = 'steps')::BIGINT AS num_steps,
+    sum(value) FILTER (record_type = 'distance')::DOUBLE AS distance_km,
+    avg(value) FILTER (record_type = 'heartrate') AS avg_heartrate,
+    max(value) FILTER (record_type = 'heartrate')::DOUBLE AS max_heartrate
+FROM bout_days JOIN current_samples USING (subject_id, record_date)
+WHERE sample_time >= bout_start AND sample_time < bout_end
 GROUP BY ALL

@@ -37,7 +37,7 @@ class Measure:
 
 MEASURES = {
     "num_steps": Measure("steps", "bigint", lambda s: total(s.value, "bigint")),
-    "avg_mets": Measure("calories", ROUNDED, lambda s: rounded_mean(s.mets)),
+    "avg_mets": Measure("calories", ROUNDED, lambda s: rounded_mean(s.mets, "bigint")),
     "total_calories": Measure("calories", ROUNDED, lambda s: F.round(total(s.value, "decimal(17,3)"), 2)),
     # Rounding comes before scaling, because the unrounded product would not fit 38 digits.
     "distance_in_meters": Measure("distance", ROUNDED, lambda s: F.round(exact_sum(s.value), 5) * 1000),
