@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsehouse.functions.arrays import struct_of
-from pulsehouse.sources.payloads import digest_payloads
 from pulsehouse.sources.tables import Table
 from pulsehouse.staging.activity import parse_samples, valued_samples
 
@@ -22,7 +21,7 @@ def sketch_table(spark: SparkSession, folder: str) -> Table:
 def daily_sketches(payloads: DataFrame) -> DataFrame:
     """For each date, a sketch of the subjects whose current payload shows any step."""
     moved = F.exists(valued_samples(["steps"]), lambda sample: sample.value > 0)
-    days = digest_payloads(parse_samples(payloads, ["steps"]), struct_of(active=moved))
+    days = parse_samples(payloads, ["steps"]).digest(struct_of(active=moved))
     return days.where("active").groupBy("record_date").agg(F.hll_sketch_agg("subject_id", _LOG_BUCKETS).alias("sketch"))
 
 

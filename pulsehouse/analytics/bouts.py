@@ -13,14 +13,8 @@ from pulsehouse.functions.arrays import bind, runs, struct_of
 from pulsehouse.functions.clock import MINUTE, add_seconds, seconds_between
 from pulsehouse.operators.ordered import group_touching
 from pulsehouse.session import materialize
-from pulsehouse.sources.payloads import Loads, by_type, of_types, unnest_payloads
-from pulsehouse.staging.activity import (
-    covered_seconds,
-    current_series,
-    parse_samples,
-    samples_within,
-    valued_samples,
-)
+from pulsehouse.sources.payloads import by_type, of_types
+from pulsehouse.staging.activity import covered_seconds, current_series, parse_samples, samples_within, valued_samples
 
 
 def sedentary_bouts(payloads: DataFrame, min_minutes: int = 60) -> DataFrame:
@@ -28,7 +22,7 @@ def sedentary_bouts(payloads: DataFrame, min_minutes: int = 60) -> DataFrame:
     still = _stretches(
         valued_samples(["sedentary"]), covered_seconds(), lambda value, covers: value * MINUTE >= covers
     )
-    stretches = unnest_payloads(parse_samples(payloads, ["sedentary"]), still, Loads.CURRENT)
+    stretches = parse_samples(payloads, ["sedentary"]).unnest(still)
     return _bouts(stretches, min_minutes).withColumn("bout_minutes", _bout_seconds() / MINUTE)
 
 
@@ -55,7 +49,7 @@ def wear_gaps(payloads: DataFrame, max_minutes: int = 30) -> DataFrame:
     """Holes of more than `max_minutes` between a subject's heart rate samples, which mean an unworn device."""
     max_seconds = max_minutes * MINUTE
     worn = runs(valued_samples(["heartrate"]).second, max_seconds)
-    stretches = unnest_payloads(parse_samples(payloads, ["heartrate"]), worn, Loads.CURRENT)
+    stretches = parse_samples(payloads, ["heartrate"]).unnest(worn)
     in_order = Window.partitionBy("subject_id").orderBy("record_date", "first")
     start, end = F.col("gap_start"), F.col("gap_end")
     return (

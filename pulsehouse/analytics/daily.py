@@ -15,7 +15,7 @@ from pulsehouse.functions.leaves import read_leaf
 from pulsehouse.functions.numeric import exact_sum
 from pulsehouse.operators.ordered import group_touching
 from pulsehouse.settings import ADDITIVE_TYPES, RECORD_TYPES, SLEEP
-from pulsehouse.sources.payloads import DAY_KEY, digest_payloads, parse_bodies
+from pulsehouse.sources.payloads import DAY_KEY, parse_bodies
 from pulsehouse.staging import activity, sleep
 
 ACTIVITY_MEASURES = ("num_steps", "minutes_sedentary", "total_calories", "distance_in_meters", "avg_heartrate")
@@ -50,7 +50,7 @@ def payload_measures(payloads: DataFrame, measures: Sequence[str], all_types: bo
             lambda samples: struct_of(**activity.measure_values(samples, of_activity), **of_sleep),
         )
     record_types = RECORD_TYPES if all_types else activity_types + ((SLEEP,) if of_sleep else ())
-    return digest_payloads(parse_bodies(payloads, record_types, in_depth=activity_types), digest)
+    return parse_bodies(payloads, record_types, in_depth=activity_types).digest(digest)
 
 
 def daily_activity(payloads: DataFrame, measures: Sequence[str] = DAILY_MEASURES) -> DataFrame:
@@ -80,7 +80,7 @@ def sample_totals() -> Column:
 def reconcile_day_totals(payloads: DataFrame) -> DataFrame:
     """The device's own day total against the sum of its samples. They agree within one percent of the former."""
     digest = sample_totals().withField("device_total", read_leaf(F.col("header.value"), activity.EXACT))
-    days = digest_payloads(activity.parse_samples(payloads, ADDITIVE_TYPES), digest)
+    days = activity.parse_samples(payloads, ADDITIVE_TYPES).digest(digest)
     # With fewer than 38 digits, the subtraction and the scaling below both keep all 18 places.
     difference = F.col("device_total") - F.col("total").cast("decimal(33,18)")
     return days.select(

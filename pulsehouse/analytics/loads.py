@@ -12,15 +12,7 @@ from pulsehouse.operators.joins import look_up, union_all
 from pulsehouse.operators.ordered import max_before
 from pulsehouse.session import materialize
 from pulsehouse.settings import ACTIVITY_TYPES, FACT_FLOOR, RECORD_TYPES, SLEEP
-from pulsehouse.sources.payloads import (
-    DAY_KEY,
-    PAYLOAD_KEY,
-    Loads,
-    by_type,
-    digest_payloads,
-    parse_bodies,
-    valid_payloads,
-)
+from pulsehouse.sources.payloads import DAY_KEY, PAYLOAD_KEY, Loads, by_type, parse_bodies, valid_payloads
 from pulsehouse.staging import activity, sleep
 from pulsehouse.staging.facts import ACTIVITY_FACTS, DEFAULT_RULES, FACTS, HOURLY_FACTS, SLEEP_SUMMARY
 
@@ -62,7 +54,7 @@ def quality_report(payloads: DataFrame) -> DataFrame:
 
     faults = F.when(F.col("usable"), bind(activity.samples(ACTIVITY_TYPES), count_faults))
     fault_names = ["bad_times", "null_values", "repeated_times"]
-    rows = parse_bodies(payloads, in_depth=ACTIVITY_TYPES)
+    rows = parse_bodies(payloads, in_depth=ACTIVITY_TYPES).rows
     checked = rows.select(*PAYLOAD_KEY, "valid", "usable", F.inline(F.array(faults)))
     distinct = checked.groupBy(*checked.columns).agg(F.count("*").alias("copies"))
     return distinct.groupBy("subject_id", "record_type").agg(
@@ -80,7 +72,7 @@ def missing_days(payloads: DataFrame) -> DataFrame:
     Runs are read off the dates that occur, so a stray date far from the others costs nothing.
     """
     day = F.col("record_date")
-    loads = parse_bodies(payloads).select(*PAYLOAD_KEY, "usable").distinct()
+    loads = parse_bodies(payloads).rows.select(*PAYLOAD_KEY, "usable").distinct()
     tallies = [
         struct_of(
             record_type=F.lit(name),
@@ -112,8 +104,8 @@ def fact_marks(payloads: DataFrame, subjects: DataFrame, floor: date = FACT_FLOO
         last_hour=F.array_max(_offered_hours()),
         sleep_date=sleep.log_field(sleep.first_log(), "recorded_date").cast("timestamp_ntz"),
     )
-    offers = parse_bodies(payloads, in_depth=RECORD_TYPES, times_only=True)
-    offers = offers.select("subject_id", "record_type", F.inline(F.array(times)))
+    parsed = parse_bodies(payloads, in_depth=RECORD_TYPES, times_only=True)
+    offers = parsed.rows.select("subject_id", "record_type", F.inline(F.array(times)))
     latest = materialize(
         union_all([offers, subjects.select("subject_id")])
         .groupBy("subject_id")
@@ -136,7 +128,7 @@ def fact_marks(payloads: DataFrame, subjects: DataFrame, floor: date = FACT_FLOO
 def late_rows(payloads: DataFrame, floor: date = FACT_FLOOR) -> DataFrame:
     """How many hours of each load pass the high-water mark if every load is transformed on its own."""
     parsed = parse_bodies(payloads, RECORD_TYPES, in_depth=RECORD_TYPES, times_only=True)
-    offers = digest_payloads(parsed, struct_of(hours=_offered_hours()), Loads.EVERY).where(F.size("hours") > 0)
+    offers = parsed.digest(struct_of(hours=_offered_hours()), Loads.EVERY).where(F.size("hours") > 0)
     history = max_before(offers, ["subject_id", "record_type"], "load_timestamp", earlier=F.array_max("hours"))
     mark = F.greatest("earlier", F.lit(floor).cast("timestamp_ntz"))
     appended = F.size(F.filter("hours", lambda hour: hour > mark)).cast("bigint")
@@ -162,8 +154,8 @@ def reload_changes(payloads: DataFrame) -> DataFrame:
         return F.map_from_arrays(hours.recorded_time, hours)
 
     hours = activity.per_bucket(activity.samples(ACTIVITY_TYPES), HOUR, headline)
-    usable = activity.parse_samples(payloads, ACTIVITY_TYPES).where("usable")
-    loads = digest_payloads(usable, struct_of(hours=hours), Loads.EVERY)
+    usable = activity.parse_samples(payloads, ACTIVITY_TYPES).usable()
+    loads = usable.digest(struct_of(hours=hours), Loads.EVERY)
     reloads = max_before(loads, DAY_KEY, "load_timestamp", previous=F.struct("load_timestamp", "hours"))
     paired = F.map_zip_with(
         by_time(F.col("previous.hours")), by_time(F.col("hours")), lambda _, old, new: struct_of(old=old, new=new)

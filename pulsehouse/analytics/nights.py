@@ -8,7 +8,7 @@ from pulsehouse.functions.clock import HOUR, MINUTE, add_seconds, is_weekend, mi
 from pulsehouse.functions.leaves import read_leaf
 from pulsehouse.operators import intervals
 from pulsehouse.settings import SLEEPING_LEVELS
-from pulsehouse.sources.payloads import Loads, by_type, digest_payloads, unnest_payloads
+from pulsehouse.sources.payloads import by_type
 from pulsehouse.staging.activity import current_series, samples_within
 from pulsehouse.staging.sleep import Logs, first_log, log_field, log_intervals, main_log, parse_sleep, pieces, stages
 
@@ -85,7 +85,7 @@ def sleep_architecture(payloads: DataFrame) -> DataFrame:
             lambda night: bind(intervals.contained_in(night, waking), lambda inside: describe(sleeping, night, inside)),
         )
 
-    nights = digest_payloads(parse_sleep(payloads), bind(_main_timeline(), split_up))
+    nights = parse_sleep(payloads).digest(bind(_main_timeline(), split_up))
     return nights.where(F.col("onset").isNotNull()).drop("record_type", "load_timestamp")
 
 
@@ -159,12 +159,12 @@ def activity_before_bed(payloads: DataFrame, hours: int = 3) -> DataFrame:
 
 
 def _night_rows(payloads: DataFrame, rows: Column) -> DataFrame:
-    return unnest_payloads(parse_sleep(payloads), rows, Loads.CURRENT).drop("record_type", "load_timestamp")
+    return parse_sleep(payloads).unnest(rows).drop("record_type", "load_timestamp")
 
 
 def _main_log_fields(payloads: DataFrame, *names: str) -> DataFrame:
     fields = bind(main_log(), lambda log: struct_of(**{name: log_field(log, name) for name in names}))
-    return digest_payloads(parse_sleep(payloads, levels=False), fields).select(*NIGHT_KEY, *names)
+    return parse_sleep(payloads, levels=False).digest(fields).select(*NIGHT_KEY, *names)
 
 
 def _main_timeline() -> Column:

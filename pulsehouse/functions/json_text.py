@@ -60,30 +60,36 @@ def _parse_regular(text: str, schema: StructType) -> str:
     enveloped = f"""concat('{{"items":[', {text}, ',null],"closed":""}}')"""
     envelope = _from_json(enveloped, record("closed", "corrupt", items=ArrayType(schema)))
     intact = "e.corrupt IS NULL AND e.closed IS NOT NULL AND size(e.items) = 2 AND get(e.items, 1) IS NULL"
-    return _bind("e", envelope, f"if({intact}, get(e.items, 0), NULL)")
+    # As in `arrays.bind`, folding an empty array names the envelope without parsing it again.
+    return f"aggregate(array(), {envelope}, (e, _) -> e, e -> if({intact}, get(e.items, 0), NULL))"
 
 
 def _parse_by_level(text: str, schema: DataType) -> str:
     """Parse one nesting level at a time, which confines a wrong shape to the value that has it."""
+    if isinstance(schema, StringType):
+        return text
+    parts = _from_json(text, _top_level(schema))
+    if schema == _top_level(schema):
+        return parts
     if isinstance(schema, ArrayType):
-        elements = _from_json(text, ArrayType(StringType()))
-        return f"transform({elements}, item -> {_parse_by_level('item', schema.elementType)})"
+        return f"transform({parts}, item -> {_parse_by_level('item', schema.elementType)})"
     if isinstance(schema, MapType):
-        entries = _from_json(text, MapType(StringType(), StringType()))
-        return f"transform_values({entries}, (_, item) -> {_parse_by_level('item', schema.valueType)})"
-    if not isinstance(schema, StructType):
-        return text
-    members = _from_json(text, record(*schema.names))
-    if schema == record(*schema.names):
-        return members
-    fields = ", ".join(f"'{f.name}', {_parse_by_level(f'members.`{f.name}`', f.dataType)}" for f in schema)
-    return _bind("members", members, f"named_struct({fields})")
+        return f"transform_values({parts}, (_, item) -> {_parse_by_level('item', schema.valueType)})"
+    # Taken as text, an array looks like a string that holds one. A parse one level deeper tells them apart.
+    shapes = _from_json(text, record(**{field.name: _top_level(field.dataType) for field in schema}))
+    texts = {name: f"if(shapes.`{name}` IS NULL, NULL, members.`{name}`)" for name in schema.names}
+    fields = ", ".join(f"'{field.name}', {_parse_by_level(texts[field.name], field.dataType)}" for field in schema)
+    return f"zip_with(array({parts}), array({shapes}), (members, shapes) -> named_struct({fields}))[0]"
 
 
-def _from_json(text: str, schema: DataType) -> str:
-    return f"from_json({text}, '{schema.json()}', {_STANDARD_JSON})"
+def _top_level(schema: DataType) -> DataType:
+    """`schema` with all its elements, values or members as text."""
+    if isinstance(schema, ArrayType):
+        return ArrayType(StringType())
+    if isinstance(schema, MapType):
+        return MapType(StringType(), StringType())
+    return record(*schema.names) if isinstance(schema, StructType) else schema
 
 
-def _bind(name: str, value: str, body: str) -> str:
-    """The SQL form of `arrays.bind`."""
-    return f"aggregate(array(), {value}, (bound, _) -> bound, {name} -> {body})"
+def _from_json(text: str, schema: DataType) -> str:
+    return f"from_json({text}, '{schema.json()}', {_STANDARD_JSON})"

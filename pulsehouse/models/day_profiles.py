@@ -12,7 +12,6 @@ from pulsehouse.functions.clock import DAY, HOUR
 from pulsehouse.functions.numeric import euclidean_distance
 from pulsehouse.operators.neighbours import nearest_neighbours
 from pulsehouse.session import materialize, run_concurrently
-from pulsehouse.sources.payloads import digest_payloads
 from pulsehouse.sources.tables import Table
 from pulsehouse.staging.activity import parse_samples, valued_samples
 
@@ -37,7 +36,7 @@ def day_profiles(payloads: DataFrame) -> DataFrame:
             lambda hour, samples: struct_of(hour=hour, steps=total(samples.value, "bigint")),
         )
     )
-    days = digest_payloads(parse_samples(payloads, ["steps"]), struct_of(profile=bind(hourly, shares)))
+    days = parse_samples(payloads, ["steps"]).digest(struct_of(profile=bind(hourly, shares)))
     return days.dropna(subset="profile").select(*_DAY_KEY, "profile")
 
 

@@ -92,8 +92,8 @@ def label_activity_states(payloads: DataFrame) -> DataFrame:
 def day_chains(payloads: DataFrame) -> DataFrame:
     """One row per subject and day with arrays over its sampled minutes: `gap`, the signals and the `samples`."""
     key, value = ["subject_id", "record_date"], F.col("value")
-    # Bringing a day's two packed payloads together here spares the three steps below a shuffle of samples.
-    samples = unpack_series(current_series(payloads, ["steps", "heartrate"]).repartition(*key))
+    # The series arrive partitioned by this key, so none of the three steps below shuffles a sample.
+    samples = unpack_series(current_series(payloads, ["steps", "heartrate"]))
     covered_minutes = F.coalesce(F.sum(by_type({"steps": F.col("covers")})) / MINUTE, F.lit(1))
     minutes = samples.groupBy(*key, F.floor(F.col("second") / MINUTE).alias("minute")).agg(
         F.log1p(clip(F.sum(by_type({"steps": value})) / covered_minutes, 0, 200)).alias("movement"),

@@ -10,7 +10,6 @@ from pulsehouse.functions.clock import HOUR, seconds_between
 from pulsehouse.functions.numeric import clip, logit
 from pulsehouse.models.logistic import fit_chance, with_group_share
 from pulsehouse.session import materialize
-from pulsehouse.sources.payloads import digest_payloads
 from pulsehouse.staging import sleep
 from pulsehouse.staging.activity import current_hours
 
@@ -23,7 +22,7 @@ def labelled_hours(payloads: DataFrame) -> DataFrame:
         staged=F.array_contains(sleep.stages(sleep.Logs.MAIN).level, "light"),
         hours=sleep.level_minutes(sleep.level_seconds(sleep.Logs.ALL, sleep.Split.EXACT)),
     )
-    nights = materialize(digest_payloads(sleep.parse_sleep(payloads), digest))
+    nights = materialize(sleep.parse_sleep(payloads).digest(digest))
     slept = (
         nights.select("subject_id", F.inline("hours"))
         .groupBy("subject_id", "recorded_time")

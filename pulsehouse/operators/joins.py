@@ -12,10 +12,10 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     Lookup tables grow with the study, so none is broadcast by hand: adaptive execution broadcasts one
     that measures small, and otherwise splits the partitions of hot keys. It can split only a join that
-    reads both sides straight from a shuffle, which an aggregate on the same keys would prevent; the
-    rebalance puts that shuffle back.
+    reads both sides straight from a shuffle, which an aggregate on the same keys would prevent; laying
+    `table` out by another hash puts that shuffle back.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    return rows.join(table.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -9,15 +9,7 @@ from pulsehouse.functions.arrays import struct_of
 from pulsehouse.operators.joins import union_all
 from pulsehouse.plans.warehouse import Warehouse
 from pulsehouse.settings import RECORD_TYPES
-from pulsehouse.sources.payloads import (
-    DAY_KEY,
-    PAYLOAD_KEY,
-    Loads,
-    check_payloads,
-    digest_payloads,
-    of_types,
-    parse_bodies,
-)
+from pulsehouse.sources.payloads import DAY_KEY, PAYLOAD_KEY, Loads, check_payloads, of_types, parse_bodies
 from pulsehouse.sources.tables import distinct_values
 
 _STARTED = "landing_started"
@@ -84,9 +76,9 @@ def compact_payloads(payloads: DataFrame, warehouse: Warehouse) -> None:
     winners are chosen from keys and body digests alone; the bodies join them afterwards.
     """
     hashed = payloads.select(*PAYLOAD_KEY, "load_json", F.sha2("load_json", 256).alias("body_sha256"))
-    usable = parse_bodies(hashed, RECORD_TYPES).where("usable")
+    usable = parse_bodies(hashed, RECORD_TYPES).usable()
     winners = (
-        digest_payloads(usable, struct_of(body_sha256=F.col("body_sha256")), Loads.EVERY)
+        usable.digest(struct_of(body_sha256=F.col("body_sha256")), Loads.EVERY)
         .groupBy(*DAY_KEY)
         .agg(
             F.max("load_timestamp").alias("load_timestamp"),

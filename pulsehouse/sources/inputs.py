@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 # A file format: one file per reply exactly as received, in folders such as
 # `subject_id=7/record_type=steps/record_date=2023-03-01/`. Its modification time is its fetch time.
+# Spark does not list empty files, so an empty reply needs one of the other formats to be quarantined.
 RAW_DOCUMENTS = "documents"
 
 
@@ -54,9 +55,9 @@ class Input:
         if not self.holds_documents:
             raise ValueError(f"{self.name} cannot be read from raw documents")
         columns = StructType.fromDDL(self.schema)
-        folders = columns[:-2]
+        folders = columns.names[:-2]
         files = reader.schema(columns[:-2].add("value", "string")).text(path, wholetext=True)
-        return files.select(*folders.names, "_metadata.file_modification_time", "value").toDF(*columns.names)
+        return files.select(*folders, "_metadata.file_modification_time", "value").toDF(*columns.names)
 
 
 PAYLOADS = Input(

@@ -5,18 +5,19 @@ valid payload is *usable* if its header date equals its `record_date` (activity)
 array (sleep). The *current* payload of a subject, type and day is the usable one loaded last.
 
 Every reader follows the same pattern: parse in the scan, reduce each payload to a small digest in its
-own row, and only then shuffle to drop copies and superseded loads. Bodies never cross the network,
-and map-side aggregation absorbs a day that was fetched or copied any number of times.
+own row, and only then shuffle to drop copies and superseded loads. That shuffle carries no bodies, and
+map-side aggregation absorbs a day that was fetched or copied any number of times.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from pulsehouse.functions.arrays import pinned
+from pulsehouse.functions.arrays import pinned, struct_of
 from pulsehouse.functions.json_text import has_bare_fraction, has_long_number, is_object, parse_object, record
 from pulsehouse.functions.leaves import read_leaf
 from pulsehouse.functions.reuse import built_once
@@ -61,6 +62,38 @@ class Loads(Enum):
     """Each valid row, without a shuffle. For input that is known to hold no copies."""
 
 
+@dataclass(frozen=True)
+class ParsedPayloads:
+    """The result of `parse_bodies`."""
+
+    rows: DataFrame
+    record_types: tuple[str, ...]
+
+    def usable(self) -> "ParsedPayloads":
+        return replace(self, rows=self.rows.where("usable"))
+
+    def digest(self, digest: Column, loads: Loads = Loads.CURRENT) -> DataFrame:
+        """One row per chosen payload: its key and the fields of the struct `digest`."""
+        candidates = self.rows.where("usable" if loads is Loads.CURRENT else "valid")
+        digests = candidates.select(*PAYLOAD_KEY, pinned(digest).alias("digest"))
+        if loads is Loads.EVERY:
+            digests = digests.dropDuplicates(list(PAYLOAD_KEY))
+        elif loads is Loads.CURRENT:
+            digests = self._latest_per_day(digests)
+        return digests.select(*PAYLOAD_KEY, "digest.*")
+
+    def unnest(self, rows: Column, loads: Loads = Loads.CURRENT) -> DataFrame:
+        """One row per chosen payload and struct in the array `rows`, led by the payload key."""
+        return self.digest(struct_of(rows=rows), loads).select(*PAYLOAD_KEY, F.inline("rows"))
+
+    def _latest_per_day(self, digests: DataFrame) -> DataFrame:
+        """All types of a day are settled in one group, so that combining them later needs no second shuffle."""
+        load = F.struct("record_type", "load_timestamp", "digest")
+        latest = [F.max_by(load, by_type({name: F.col("load_timestamp")})) for name in self.record_types]
+        days = digests.groupBy("subject_id", "record_date").agg(F.array(*latest).alias("latest"))
+        return days.select("subject_id", "record_date", F.inline(F.array_compact("latest")))
+
+
 def check_payloads(payloads: DataFrame) -> DataFrame:
     """Add the `reason` why a payload is not valid: 'unknown_type' or 'bad_json'. It is null for a valid one."""
     known = F.col("record_type").isin(*RECORD_TYPES)
@@ -89,7 +122,7 @@ def parse_bodies(
     *,
     in_depth: Sequence[str] = (),
     times_only: bool = False,
-) -> DataFrame:
+) -> ParsedPayloads:
     """Parse the payloads of `record_types`, or all rows, in one scan.
 
     `load_json` is replaced by the flags `valid` and `usable` and by the parsed members, whose leaves are
@@ -99,26 +132,10 @@ def parse_bodies(
     """
     if record_types is not None:
         payloads = of_types(payloads, record_types)
-    body, members = _body_columns(tuple(record_types or RECORD_TYPES), tuple(in_depth), times_only)
-    return payloads.withColumn("body", body).withColumns(members).drop("load_json", "body")
-
-
-def digest_payloads(parsed: DataFrame, digest: Column, loads: Loads = Loads.CURRENT) -> DataFrame:
-    """One row per chosen payload: its key and the fields of the struct `digest`."""
-    candidates = parsed.where("usable" if loads is Loads.CURRENT else "valid")
-    digests = candidates.select(*PAYLOAD_KEY, pinned(digest).alias("digest"))
-    if loads is Loads.EVERY:
-        digests = digests.groupBy(*PAYLOAD_KEY).agg(F.any_value("digest").alias("digest"))
-    elif loads is Loads.CURRENT:
-        digests = digests.groupBy(*DAY_KEY).agg(
-            F.max("load_timestamp").alias("load_timestamp"), F.max_by("digest", "load_timestamp").alias("digest")
-        )
-    return digests.select(*PAYLOAD_KEY, "digest.*")
-
-
-def unnest_payloads(parsed: DataFrame, rows: Column, loads: Loads) -> DataFrame:
-    """One row per chosen payload and struct in the array `rows`, led by the payload key."""
-    return digest_payloads(parsed, F.struct(rows.alias("rows")), loads).select(*PAYLOAD_KEY, F.inline("rows"))
+    record_types = tuple(record_types or RECORD_TYPES)
+    body, members = _body_columns(record_types, tuple(in_depth), times_only)
+    rows = payloads.withColumn("body", body).withColumns(members).drop("load_json", "body")
+    return ParsedPayloads(rows, record_types)
 
 
 @built_once
@@ -128,8 +145,9 @@ def _body_columns(
     """The parsed body of `parse_bodies`, and the columns that it takes from there."""
     headers = {name: f"activities-{ACTIVITY_RESOURCES[name]}" for name in record_types if name != SLEEP}
     intradays = {name: f"{header}-intraday" for name, header in headers.items() if name in in_depth}
-    values = [] if times_only else ["value", "mets"] if "calories" in in_depth else ["value"]
-    intraday = record("datasetInterval", "datasetType", dataset=ArrayType(record("time", *values)))
+    values = ["value", "mets"] if "calories" in in_depth else ["value"]
+    element = record("time") if times_only else record("time", *values)
+    intraday = record("datasetInterval", "datasetType", dataset=ArrayType(element))
     members = dict.fromkeys(headers.values(), _HEADERS) | dict.fromkeys(intradays.values(), intraday)
 
     body = F.col("body")

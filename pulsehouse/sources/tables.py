@@ -124,8 +124,8 @@ class Table:
         """Rebalancing gives small partitions one file each and splits large ones among many tasks."""
         partitions = self._partition_names
         stored = rows.selectExpr(*self.schema.names, *(f"{column.sql} AS {column.name}" for column in self._derived))
-        arranged = stored.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *self.sort_by)
-        return arranged.write.partitionBy(*partitions)
+        balanced = stored.hint("rebalance", *(partitions or self.sort_by))
+        return balanced.sortWithinPartitions(*partitions, *self.sort_by).write.partitionBy(*partitions)
 
 
 def distinct_values(rows: DataFrame, column: Column | str) -> set[Partition]:

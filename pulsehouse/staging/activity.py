@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsehouse.functions.arrays import bind, or_empty, struct_of, summarise_groups, total
-from pulsehouse.functions.clock import DAY, HOUR, MINUTE, add_seconds
+from pulsehouse.functions.clock import DAY, HOUR, MINUTE, add_seconds, seconds_between
 from pulsehouse.functions.leaves import read_leaf, read_numbers, read_seconds_of_day
 from pulsehouse.functions.numeric import exact_sum, rounded_mean
 from pulsehouse.functions.reuse import built_once
 from pulsehouse.settings import ACTIVITY_TYPES
-from pulsehouse.sources.payloads import Loads, by_type, digest_payloads, parse_bodies, unnest_payloads
+from pulsehouse.sources.payloads import Loads, ParsedPayloads, by_type, parse_bodies
 
 EXACT = "decimal(28,18)"
 EXACT_TOTAL = "decimal(38,18)"
@@ -53,7 +53,7 @@ def types_of(measures: Sequence[str]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(MEASURES[name].record_type for name in measures))
 
 
-def parse_samples(payloads: DataFrame, record_types: Sequence[str]) -> DataFrame:
+def parse_samples(payloads: DataFrame, record_types: Sequence[str]) -> ParsedPayloads:
     """Parse bodies deeply enough for `samples`."""
     return parse_bodies(payloads, record_types, in_depth=record_types)
 
@@ -128,7 +128,7 @@ def intraday_samples(payloads: DataFrame, loads: Loads = Loads.EVERY) -> DataFra
         samples(ACTIVITY_TYPES, with_mets=True), lambda s: struct_of(second=s.second, value=s.value, mets=s.mets)
     )
     digest = columnar.withField("header_date", F.col("header_date"))
-    days = digest_payloads(parse_samples(payloads, ACTIVITY_TYPES), digest, loads)
+    days = parse_samples(payloads, ACTIVITY_TYPES).digest(digest, loads)
     key = ["subject_id", "record_type", "load_timestamp"]
     rows = days.select(*key, "header_date", F.inline(F.arrays_zip("second", "value", "mets")))
     return rows.select(*key, sample_time(F.col("second")).alias("sample_time"), F.col("value").cast(EXACT), "mets")
@@ -137,7 +137,7 @@ def intraday_samples(payloads: DataFrame, loads: Loads = Loads.EVERY) -> DataFra
 def current_hours(payloads: DataFrame, measures: Sequence[str] = tuple(MEASURES)) -> DataFrame:
     """One row per subject and hour with the measures of current payloads side by side."""
     record_types = types_of(measures)
-    hours = unnest_payloads(parse_samples(payloads, record_types), measured_buckets(measures), Loads.CURRENT)
+    hours = parse_samples(payloads, record_types).unnest(measured_buckets(measures))
     key = ["subject_id", "recorded_time", "record_date"]
     if len(record_types) == 1:
         return hours.select(*key, *measures)
@@ -156,7 +156,7 @@ def bucket_statistics(payloads: DataFrame, width: int) -> DataFrame:
         }
 
     buckets = per_bucket(valued_samples(ACTIVITY_TYPES), width, statistics)
-    rows = unnest_payloads(parse_samples(payloads, ACTIVITY_TYPES), buckets, Loads.CURRENT)
+    rows = parse_samples(payloads, ACTIVITY_TYPES).unnest(buckets)
     mean = F.col("total").cast("double") / F.col("samples")
     return rows.drop("record_date", "load_timestamp").withColumn("mean_value", mean)
 
@@ -171,7 +171,7 @@ def current_series(payloads: DataFrame, record_types: Sequence[str]) -> DataFram
         valued_samples(record_types),
         lambda s: struct_of(seconds=s.second, values=s.value.cast("array<double>"), covers=covered_seconds()),
     )
-    return digest_payloads(parse_samples(payloads, record_types), packed).drop("load_timestamp")
+    return parse_samples(payloads, record_types).digest(packed).drop("load_timestamp")
 
 
 def unpack_series(series: DataFrame) -> DataFrame:
@@ -188,14 +188,15 @@ def samples_within(spans: DataFrame, series: DataFrame, start: str, end: str) ->
     `value`, which keeps spans without samples in later aggregates.
     """
     first_day, last_day = F.col(start).cast("date"), add_seconds(F.col(end), -1).cast("date")
-    days = F.array_append(F.sequence(F.unix_date(first_day), F.unix_date(last_day)), F.lit(None).cast("int"))
-    day = F.date_from_unix_date("day").cast("timestamp_ntz")
+    days = F.array_append(F.sequence(first_day, last_day), F.lit(None).cast("date"))
+    midnight = F.col("day").cast("timestamp_ntz")
     span_days = (
         spans.where(F.col(start) < F.col(end))
         .withColumn("day", F.explode(days))
-        .withColumns({"low": (F.col(start) - day).cast("bigint"), "high": (F.col(end) - day).cast("bigint")})
+        .withColumns({"low": seconds_between(midnight, F.col(start)), "high": seconds_between(midnight, F.col(end))})
     )
-    packed = series.select("subject_id", F.unix_date("record_date").alias("day"), "record_type", "seconds", "values")
+    packed = series.select("subject_id", F.col("record_date").alias("day"), "record_type", "seconds", "values")
+    # The size of packed days is far above what the planner infers from their compressed source.
     paired = span_days.join(packed.hint("merge"), ["subject_id", "day"], "left")
     rows = paired.select("*", F.posexplode_outer("seconds").alias("index", "second"))
     inside = (F.col("second") >= F.col("low")) & (F.col("second") < F.col("high"))

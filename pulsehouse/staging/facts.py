@@ -13,15 +13,7 @@ from pulsehouse.functions.reuse import built_once
 from pulsehouse.operators.joins import union_all
 from pulsehouse.session import materialize
 from pulsehouse.settings import FACT_FLOOR, SLEEP, STAGE_LEVELS
-from pulsehouse.sources.payloads import (
-    PAYLOAD_KEY,
-    Loads,
-    by_type,
-    digest_payloads,
-    of_types,
-    parse_bodies,
-    unnest_payloads,
-)
+from pulsehouse.sources.payloads import PAYLOAD_KEY, Loads, ParsedPayloads, by_type, of_types, parse_bodies
 from pulsehouse.staging import activity, sleep
 from pulsehouse.staging.sleep import Logs, Split
 
@@ -48,7 +40,6 @@ class Fact:
 
     name: str
     record_type: str
-    view_name: str
     column_types: Mapping[str, str]
     headline: str
     """SQL for the one number that stands for a row where facts are listed together."""
@@ -77,7 +68,7 @@ class Fact:
 
     def stage(self, payloads: DataFrame, rules: FactRules = DEFAULT_RULES) -> DataFrame:
         """The fact's rows, each led by the key of its payload."""
-        return unnest_payloads(_parse_for([self], payloads), _rows_of(self, rules), rules.loads)
+        return _parse_for([self], payloads).unnest(_rows_of(self, rules), rules.loads)
 
 
 def _activity_fact(record_type: str, headline: str) -> Fact:
@@ -85,7 +76,6 @@ def _activity_fact(record_type: str, headline: str) -> Fact:
     return Fact(
         name=record_type,
         record_type=record_type,
-        view_name=f"stg_{record_type}",
         column_types={"recorded_time": "timestamp_ntz", **measures},
         headline=headline,
         rows=lambda rules: activity.measured_buckets(list(measures), rules.bucket_seconds, rules.strict),
@@ -100,7 +90,6 @@ HEARTRATE = _activity_fact("heartrate", "avg_heartrate")
 SLEEP_HOURS = Fact(
     name="sleep",
     record_type=SLEEP,
-    view_name="int_sleep",
     column_types={"recorded_time": "timestamp_ntz", **dict.fromkeys(STAGE_LEVELS, "double")},
     headline="light + rem + deep",
     rows=lambda rules: sleep.level_minutes(
@@ -110,7 +99,6 @@ SLEEP_HOURS = Fact(
 SLEEP_SUMMARY = Fact(
     name="sleep_daily_summary",
     record_type=SLEEP,
-    view_name="stg_sleep_daily_summary",
     column_types={name: sql_type for name, (_, sql_type) in (sleep.LOG_FIELDS | sleep.TOTAL_FIELDS).items()},
     headline="minutes_asleep",
     rows=lambda rules: sleep.summaries(rules.logs, rules.strict),
@@ -128,7 +116,7 @@ def stage_together(payloads: DataFrame, facts: Sequence[Fact], rules: FactRules)
     A chosen payload without rows leaves one row that holds only its key.
     """
     digest = struct_of(**{fact.name: by_type({fact.record_type: _rows_of(fact, rules)}) for fact in facts})
-    digests = materialize(digest_payloads(_parse_for(facts, payloads), digest, rules.loads))
+    digests = materialize(_parse_for(facts, payloads).digest(digest, rules.loads))
     return {
         fact: of_types(digests, [fact.record_type]).select(*PAYLOAD_KEY, F.inline_outer(fact.name)) for fact in facts
     }
@@ -148,7 +136,7 @@ def list_together(rows_by_fact: Mapping[Fact, DataFrame], extra: Sequence[str] =
     )
 
 
-def _parse_for(facts: Sequence[Fact], payloads: DataFrame) -> DataFrame:
+def _parse_for(facts: Sequence[Fact], payloads: DataFrame) -> ParsedPayloads:
     record_types = list(dict.fromkeys(fact.record_type for fact in facts))
     return parse_bodies(payloads, record_types, in_depth=[fact.record_type for fact in facts if fact.in_depth])
 

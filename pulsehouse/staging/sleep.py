@@ -16,7 +16,7 @@ from pulsehouse.functions.leaves import read_leaf
 from pulsehouse.functions.reuse import built_once
 from pulsehouse.operators import intervals
 from pulsehouse.settings import SLEEP, STAGE_LEVELS
-from pulsehouse.sources.payloads import Loads, parse_bodies, unnest_payloads
+from pulsehouse.sources.payloads import Loads, ParsedPayloads, parse_bodies
 
 # Published name, JSON member and type of the fields of a log and of a body's summary.
 LOG_FIELDS = {
@@ -55,7 +55,7 @@ class Split(Enum):
     EXACT = "exact"
 
 
-def parse_sleep(payloads: DataFrame, levels: bool = True) -> DataFrame:
+def parse_sleep(payloads: DataFrame, levels: bool = True) -> ParsedPayloads:
     """Parse sleep bodies, with or without their stages and short wakes."""
     return parse_bodies(payloads, [SLEEP], in_depth=[SLEEP] if levels else [])
 
@@ -128,8 +128,7 @@ def stages(logs: Logs) -> Column:
 @built_once
 def level_seconds(logs: Logs, split: Split, width: int = HOUR, strict: bool = False) -> Column:
     """The timelines of a parsed payload shared among buckets, as (bucket_end, level, seconds)."""
-    share_out = intervals.split_once if split is Split.ONCE else intervals.split_exactly
-    return F.flatten(F.transform(pieces(logs, strict), lambda piece: share_out(piece, width)))
+    return _shared_out(pieces(logs, strict), split, width)
 
 
 def level_minutes(shares: Column, levels: Sequence[str] = STAGE_LEVELS) -> Column:
@@ -149,18 +148,37 @@ def level_minutes(shares: Column, levels: Sequence[str] = STAGE_LEVELS) -> Colum
 def summaries(logs: Logs, strict: bool = False) -> Column:
     """The typed fields of each chosen log next to the payload's totals; the totals alone without a log."""
     totals = {name: total_field(name, strict) for name in TOTAL_FIELDS}
-    at_least_one = F.when(F.size(chosen_logs(logs)) > 0, chosen_logs(logs)).otherwise(F.array(F.lit(None)))
     return F.transform(
-        at_least_one, lambda log: struct_of(**{name: log_field(log, name, strict) for name in LOG_FIELDS}, **totals)
+        _logs_or_one_null(logs),
+        lambda log: struct_of(**{name: log_field(log, name, strict) for name in LOG_FIELDS}, **totals),
     )
 
 
 def timeline(payloads: DataFrame, loads: Loads = Loads.EVERY, logs: Logs = Logs.FIRST) -> DataFrame:
     """One row per piece of each night's timeline."""
-    rows = unnest_payloads(parse_sleep(payloads), timelines(logs), loads).select("*", F.inline("pieces"))
+    rows = parse_sleep(payloads).unnest(timelines(logs), loads).select("*", F.inline("pieces"))
     return rows.select("subject_id", "log_id", "level", "start_time", "end_time", "load_timestamp")
 
 
+def log_hours(payloads: DataFrame, loads: Loads, logs: Logs, split: Split, width: int = HOUR) -> DataFrame:
+    """The seconds of each level per log and hour, as `level_light` and so on."""
+    per_log = F.transform(
+        timelines(logs),
+        lambda log: struct_of(log_id=log.log_id, hours=level_minutes(_shared_out(log.pieces, split, width))),
+    )
+    rows = parse_sleep(payloads).unnest(per_log, loads).select("*", F.inline("hours"))
+    seconds = [F.round(F.col(level) * MINUTE).cast("bigint").alias(f"level_{level}") for level in STAGE_LEVELS]
+    return rows.select("subject_id", "recorded_time", *seconds, "log_id", "load_timestamp")
+
+
+def raw_summaries(payloads: DataFrame, loads: Loads, logs: Logs) -> DataFrame:
+    """The rows of `summaries` under their JSON names, with the log's id. All but the date are still text."""
+    rows = F.transform(_logs_or_one_null(logs), lambda log: struct_of(log=log, totals=F.col("sleep_totals")))
+    unnested = parse_sleep(payloads, levels=False).unnest(rows, loads)
+    flat = unnested.select("subject_id", "log.*", "totals.*", "load_timestamp")
+    return flat.withColumn("dateOfSleep", read_leaf(F.col("dateOfSleep"), "date"))
+
+
 def typed_intervals(payloads: DataFrame) -> DataFrame:
     """One row per stage and per short wake of every log of every load."""
     kinds = F.create_map(F.lit("stage"), F.col("stages"), F.lit("short_wake"), F.col("wakes"))
@@ -201,7 +219,7 @@ def exact_hours(payloads: DataFrame) -> DataFrame:
         level_seconds(Logs.ALL, Split.EXACT),
         lambda share: F.when(share.level.isin(*STAGE_LEVELS), share).otherwise(share.withField("level", F.lit(other))),
     )
-    hours = unnest_payloads(parse_sleep(payloads), level_minutes(shares, columns), Loads.CURRENT)
+    hours = parse_sleep(payloads).unnest(level_minutes(shares, columns))
     return hours.groupBy("subject_id", "recorded_time").agg(*[F.sum(name).alias(name) for name in columns])
 
 
@@ -227,11 +245,20 @@ def current_logs(payloads: DataFrame) -> DataFrame:
 
     rows = bind(typed, with_shares)
     parsed = parse_sleep(payloads, levels=False)
-    return unnest_payloads(parsed, rows, Loads.CURRENT).drop("record_type", "load_timestamp")
+    return parsed.unnest(rows).drop("record_type", "load_timestamp")
+
+
+def _shared_out(some_pieces: Column, split: Split, width: int) -> Column:
+    share_out = intervals.split_once if split is Split.ONCE else intervals.split_exactly
+    return F.flatten(F.transform(some_pieces, lambda piece: share_out(piece, width)))
+
+
+def _logs_or_one_null(logs: Logs) -> Column:
+    return F.when(F.size(chosen_logs(logs)) > 0, chosen_logs(logs)).otherwise(F.array(F.lit(None)))
 
 
 def _log_rows(payloads: DataFrame, logs: Logs) -> DataFrame:
-    return unnest_payloads(parse_sleep(payloads), log_intervals(logs), Loads.EVERY)
+    return parse_sleep(payloads).unnest(log_intervals(logs), Loads.EVERY)
 
 
 def _read_intervals(elements: Column, strict: bool = False) -> Column:

@@ -1,15 +1,25 @@
-"""The staging layer as SQL views, which store nothing and keep each row's `load_timestamp`."""
+"""The staging layer as SQL views, for looking at what lies between the payloads and the facts.
+
+The views store nothing. Unlike the facts, they show every load, past the mark or not, and keep its
+`load_timestamp`.
+"""
+
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsehouse.session import run_concurrently
 from pulsehouse.staging import sleep
-from pulsehouse.staging.facts import DEFAULT_RULES, FACTS, Fact, FactRules
+from pulsehouse.staging.facts import ACTIVITY_FACTS, DEFAULT_RULES, Fact, FactRules
 
-TIMELINE_VIEW = "stg_sleep"
-
-# Each view with the column that places its rows in time.
-VIEW_TIMES = {**{fact.view_name: fact.cursor for fact in FACTS}, TIMELINE_VIEW: "start_time"}
+# The published measures that go by another name in staging.
+_STAGING_NAMES = {
+    "total_calories": "sum_calories",
+    "distance_in_meters": "distance_meters",
+    "minutes_sedentary": "sedentary",
+}
 
 _CONTRIBUTIONS = """
     SELECT '{view}' AS view_name, subject_id, load_timestamp, count(*) AS row_count,
@@ -19,16 +29,46 @@ _CONTRIBUTIONS = """
 """
 
 
+class View(NamedTuple):
+    """The column that places a view's rows in time, and how they come from payloads."""
+
+    time: str
+    build: Callable[[DataFrame, FactRules], DataFrame]
+
+
+def _activity_hours(fact: Fact, payloads: DataFrame, rules: FactRules) -> DataFrame:
+    return fact.stage(payloads, rules).select(*fact.columns, "load_timestamp").withColumnsRenamed(_STAGING_NAMES)
+
+
+def _sleep_timeline(payloads: DataFrame, rules: FactRules) -> DataFrame:
+    return sleep.timeline(payloads, rules.loads, rules.logs)
+
+
+def _sleep_hours(payloads: DataFrame, rules: FactRules) -> DataFrame:
+    return sleep.log_hours(payloads, rules.loads, rules.logs, rules.split, rules.bucket_seconds)
+
+
+def _sleep_summaries(payloads: DataFrame, rules: FactRules) -> DataFrame:
+    return sleep.raw_summaries(payloads, rules.loads, rules.logs)
+
+
+VIEWS = {
+    **{f"stg_{fact.name}": View(fact.cursor, partial(_activity_hours, fact)) for fact in ACTIVITY_FACTS},
+    "stg_sleep": View("start_time", _sleep_timeline),
+    "int_sleep": View("recorded_time", _sleep_hours),
+    "stg_sleep_daily_summary": View("dateOfSleep", _sleep_summaries),
+}
+
+
 def register_staging_views(payloads: DataFrame, rules: FactRules = DEFAULT_RULES) -> None:
-    """Register one view per fact and one for the sleep timeline in the session of `payloads`."""
+    """Register the eight views in the session of `payloads`."""
 
-    def register(fact: Fact) -> None:
-        fact.stage(payloads, rules).select(*fact.columns, "load_timestamp").createOrReplaceTempView(fact.view_name)
+    def register(name: str) -> None:
+        VIEWS[name].build(payloads, rules).createOrReplaceTempView(name)
 
-    run_concurrently(payloads.sparkSession, register, FACTS)
-    sleep.timeline(payloads, rules.loads, rules.logs).createOrReplaceTempView(TIMELINE_VIEW)
+    run_concurrently(payloads.sparkSession, register, VIEWS)
 
 
 def load_contributions(spark: SparkSession) -> DataFrame:
     """How many rows each load contributes to each registered view, and which times they span."""
-    return spark.sql("UNION ALL".join(_CONTRIBUTIONS.format(view=view, time=time) for view, time in VIEW_TIMES.items()))
+    return spark.sql("UNION ALL".join(_CONTRIBUTIONS.format(view=name, time=view.time) for name, view in VIEWS.items()))

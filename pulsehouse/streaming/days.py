@@ -10,7 +10,7 @@ from pulsehouse.operators.ordered import keep_last
 from pulsehouse.settings import ADDITIVE_TYPES, RECORD_TYPES
 from pulsehouse.sources.inputs import LISTINGS, PAYLOADS
 from pulsehouse.sources.listings import read_responses
-from pulsehouse.sources.payloads import DAY_KEY, Loads, digest_payloads, parse_bodies
+from pulsehouse.sources.payloads import DAY_KEY, Loads, parse_bodies
 from pulsehouse.sources.tables import Table
 from pulsehouse.staging.activity import parse_samples
 from pulsehouse.staging.questionnaire import decode_answers
@@ -33,7 +33,7 @@ class DailyTotals(LiveTable):
         return self._table("daily_totals", ddl, "record_date")
 
     def digest(self, payloads: DataFrame) -> DataFrame:
-        return digest_payloads(parse_samples(payloads, ADDITIVE_TYPES).where("usable"), sample_totals(), Loads.AS_GIVEN)
+        return parse_samples(payloads, ADDITIVE_TYPES).usable().digest(sample_totals(), Loads.AS_GIVEN)
 
     def merge(self, batch: DataFrame) -> None:
         merge_into(self.totals, batch, lambda rows: keep_last(rows, DAY_KEY, ["load_timestamp"]))
@@ -64,7 +64,8 @@ class DayCompleteness(LiveTable):
             F.when(F.col("usable") & (F.col("record_type") == record_type), loaded_at).alias(name)
             for record_type, name in self._ARRIVALS.items()
         ]
-        return parse_bodies(payloads).select("subject_id", "record_date", loaded_at.alias("first_load_at"), *arrivals)
+        rows = parse_bodies(payloads).rows
+        return rows.select("subject_id", "record_date", loaded_at.alias("first_load_at"), *arrivals)
 
     def merge(self, batch: DataFrame) -> None:
         merge_into(self.days, batch, self._combine)
@@ -114,7 +115,7 @@ class SleepAndMood(LiveTable):
             minutes_asleep=log_field(main_log(), "minutes_asleep"),
             efficiency=log_field(main_log(), "efficiency"),
         )
-        nights = parse_sleep(payloads, levels=False).where(main_log().isNotNull())
+        nights = parse_sleep(payloads, levels=False).rows.where(main_log().isNotNull())
         response = F.struct("submitted_at", "exported_at", "response_pos", "happiness_level", "tiredness_level")
         responses = decode_answers(read_responses(listings))
         return union_all(

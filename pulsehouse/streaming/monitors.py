@@ -41,7 +41,7 @@ class LoadMonitor(LiveTable):
 
     def digest(self, payloads: DataFrame) -> DataFrame:
         loaded_at = F.col("load_timestamp")
-        return parse_bodies(payloads).select(
+        return parse_bodies(payloads).rows.select(
             *PAYLOAD_KEY,
             (~F.col("usable")).alias("failed"),
             (F.datediff(local_date(loaded_at), "record_date") > 1).alias("late"),

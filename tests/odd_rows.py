@@ -64,6 +64,7 @@ def _broken_bodies() -> list[tuple]:
         *(payload(name, "02-10", good, "03-02 11:00", 2) for name in ("", "Steps", "steps ", "other", "a/b=c")),
         payload("sleep", "03-01", '{"sleep": {"logId": 1}, "summary": {"totalMinutesAsleep": 5}}', "03-02 10:00", 2),
         payload("sleep", "03-02", '{"sleep": null, "summary": []}', "03-03 10:00", 2),
+        payload("sleep", "03-03", '{"sleep": "[]", "summary": "{\\"totalTimeInBed\\": 1}"}', "03-04 10:00", 2),
         payload("heartrate", "03-01", good, "03-02 10:00", 2),
         payload("floors", "03-01", "{}", "03-02 10:00", -5),
     ]
@@ -200,6 +201,7 @@ def listings() -> list[tuple]:
         listing("03-15 20:40", None),
         listing("03-16 20:40", "{}"),
         listing("03-17 20:40", '{"responses": 1}'),
+        listing("03-17 21:40", '{"responses": "[]"}'),
         listing("03-18 20:40", '{"responses": []}x'),
         listing("03-01 20:40", [response("03-01 16:00", "a", happiness_level="2")], 2),
         listing("03-12 20:40", [], 2),

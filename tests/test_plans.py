@@ -22,11 +22,12 @@ BUDGETS = {
     "timeline": (sleep.timeline, 1, 1),
     "samples": (activity.intraday_samples, 1, 1),
     "architecture": (nights.sleep_architecture, 1, 1),
-    "daily activity": (daily.daily_activity, 1, 2),
+    "daily activity": (daily.daily_activity, 1, 1),
+    "all hourly measures": (activity.current_hours, 1, 1),
     "anomalies": (hourly.heartrate_anomalies, 1, 2),
     "sedentary bouts": (bouts.sedentary_bouts, 1, 2),
     "quality": (loads.quality_report, 1, 2),
-    "pulse by level": (nights.heartrate_by_level, 2, 5),
+    "pulse by level": (nights.heartrate_by_level, 2, 4),
 }
 
 

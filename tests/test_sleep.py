@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pulsehouse.sources.inputs import PAYLOADS
 from pulsehouse.staging.facts import SLEEP_HOURS, SLEEP_SUMMARY, FactRules
 from pulsehouse.staging.sleep import Logs, Split, timeline
+from pulsehouse.staging.views import register_staging_views
 from tests.builders import frame, log, night, rows_of, wall
 
 
@@ -57,6 +58,18 @@ def test_sharing_a_stage_among_hours(spark, stage, split, expected):
     assert {time.hour: minutes for time, minutes in rows_of(hours, "recorded_time", "deep")} == expected
 
 
+def test_a_night_passes_through_the_staging_views(spark):
+    wakes = [("03:52:30", "wake", 90), ("03:59:30", "wake", 60), ("04:43:30", "wake", 30)]
+    register_staging_views(one_night(spark, [("03:48:30", "light", 3540)], wakes))
+    assert spark.table("stg_sleep").count() == 7
+    assert rows_of(spark.table("int_sleep"), "recorded_time", "level_light", "level_wake", "log_id") == [
+        (wall("03-01 04:00"), 570, 120, "40000000001"),
+        (wall("03-01 05:00"), 2790, 60, "40000000001"),
+    ]
+    summary = spark.table("stg_sleep_daily_summary")
+    assert rows_of(summary, "logId", "isMainSleep", "dateOfSleep") == [("40000000001", "true", None)]
+
+
 def test_loads_and_subjects_never_mix_even_with_equal_log_ids(spark):
     stage, wake = ("03-01 01:00", "light", 600), ("03-01 01:02", "wake", 60)
     payloads = [

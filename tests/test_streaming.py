@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the order of arrival, and a replayed batch adds nothing."""
 
+import json
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,12 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulsehouse.queries import sql
-from pulsehouse.sources.inputs import LISTINGS, PAYLOADS
+from pulsehouse.sources.inputs import LISTINGS, PAYLOADS, RAW_DOCUMENTS
 from pulsehouse.staging.facts import STEPS
 from pulsehouse.streaming import loads
 from pulsehouse.streaming.days import DailyTotals, DayCompleteness, SleepAndMood
 from pulsehouse.streaming.monitors import CatchUpBursts, LoadMonitor
-from tests.builders import activity, deliver, listing, response, rows_of
+from tests.builders import activity, activity_body, deliver, listing, response, rows_of
 from tests.comparing import assert_same_rows
 
 STATEMENTS = {
@@ -52,6 +53,28 @@ def test_a_live_table_does_not_depend_on_arrival(kind, shuffled_results, odd_duc
     assert_same_rows(shuffled_results[kind].result(), odd_duck.sql(sql.statement(STATEMENTS[kind])).to_arrow_table())
 
 
+def test_a_polling_stream_follows_raw_documents_as_they_arrive(spark, tmp_path):
+    folder = tmp_path / "inbox/subject_id=1/record_type=steps/record_date=2023-03-01"
+    folder.mkdir(parents=True)
+
+    def arrive(steps):
+        unfinished = tmp_path / "reply.json"
+        unfinished.write_text(json.dumps(activity_body("steps", "03-01", [("10:00", steps)])))
+        unfinished.rename(folder / f"{steps}.json")
+
+    arrive(5)
+    totals = DailyTotals(spark, str(tmp_path / "live"))
+    query = totals.start(PAYLOADS.stream(spark, str(tmp_path / "inbox"), RAW_DOCUMENTS), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows_of(totals.read(), "total") == [(5,)]
+        arrive(3)
+        query.processAllAvailable()
+        assert rows_of(totals.read(), "total") == [(3,)]
+    finally:
+        query.stop()
+
+
 def run_with_a_replayed_batch(monkeypatch, job_name, start):
     """Let the batch job finish and then fail the batch, so that the restart is handed it again."""
     job = getattr(loads, job_name)
