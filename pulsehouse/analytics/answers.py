@@ -32,8 +32,7 @@ def validate_answers(listings: DataFrame, questions: DataFrame) -> DataFrame:
         .when((number < F.col("min_value")) | (number > F.col("max_value")), "out_of_range")
         .otherwise("ok")
     )
-    # The definition has one row per question of one form, whatever the size of the study.
-    return values.join(F.broadcast(questions), "question_id", "left").select(
+    return values.join(questions, "question_id", "left").select(
         *key, "question_id", "value_pos", "question_name", "answer_text", status.alias("status")
     )
 

@@ -40,17 +40,11 @@ def payload_measures(payloads: DataFrame, measures: Sequence[str], all_types: bo
     It covers the record types behind `measures`, in one scan. `all_types` adds rows for the others, which
     are checked without reading their samples.
     """
-    of_activity = [name for name in measures if name not in _SLEEP_MEASURES]
+    of_activity = {name: activity.day_measure(name) for name in measures if name not in _SLEEP_MEASURES}
     of_sleep = {name: _SLEEP_MEASURES[name]() for name in measures if name in _SLEEP_MEASURES}
-    activity_types = activity.types_of(of_activity)
-    digest = struct_of(**of_sleep)
-    if of_activity:
-        digest = bind(
-            activity.samples(activity_types),
-            lambda samples: struct_of(**activity.measure_values(samples, of_activity), **of_sleep),
-        )
+    activity_types = activity.types_of(list(of_activity))
     record_types = RECORD_TYPES if all_types else activity_types + ((SLEEP,) if of_sleep else ())
-    return parse_bodies(payloads, record_types, in_depth=activity_types).digest(digest)
+    return parse_bodies(payloads, record_types, in_depth=activity_types).digest(struct_of(**of_activity, **of_sleep))
 
 
 def daily_activity(payloads: DataFrame, measures: Sequence[str] = DAILY_MEASURES) -> DataFrame:

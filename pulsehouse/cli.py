@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsehouse.plans.corrections import backfill_days, merge_reloads
+from pulsehouse.plans.corrections import backfill_days, merge_reloads, stale_days
 from pulsehouse.plans.database_sync import sync_fact
 from pulsehouse.plans.export import export_hourly_activity
 from pulsehouse.plans.landing import compact_payloads, land_payloads
@@ -59,7 +59,12 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _build_facts(spark: SparkSession, args: Arguments) -> None:
     """Extend the facts with what has been landed, or rebuild them."""
-    extend_facts(_warehouse(spark, args), full_refresh=args.full_refresh)
+    extend_facts(_existing(_warehouse(spark, args)), full_refresh=args.full_refresh)
+
+
+def _find_stale_days(spark: SparkSession, args: Arguments) -> None:
+    """Save the list of days that a backfill would change."""
+    stale_days(_existing(_warehouse(spark, args))).write.parquet(args.output)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -74,13 +79,13 @@ def _merge_reloads(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Store the current payload of each subject, type and day."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(Warehouse(spark, args.warehouse))
     compact_payloads(warehouse.landing.read(), warehouse)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export all hourly activity measures as CSV files."""
-    export_hourly_activity(Warehouse(spark, args.warehouse).landing.read(), args.output)
+    export_hourly_activity(_existing(Warehouse(spark, args.warehouse)).landing.read(), args.output)
 
 
 def _register(spark: SparkSession, args: Arguments) -> None:
@@ -90,7 +95,7 @@ def _register(spark: SparkSession, args: Arguments) -> None:
 
 def _sync_database(spark: SparkSession, args: Arguments) -> None:
     """Append the new rows of an hourly fact to a relational database."""
-    warehouse = _warehouse(spark, args)
+    warehouse = _existing(_warehouse(spark, args))
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     database = Database(spark, args.url, properties, args.connections)
     fact = _HOURLY_FACTS[args.fact]
@@ -146,6 +151,13 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, rules)
 
 
+def _existing(warehouse: Warehouse) -> Warehouse:
+    """A mistyped folder must not pass for an empty warehouse."""
+    if not warehouse.landing.exists():
+        raise SystemExit(f"Nothing has been landed in {warehouse.root}")
+    return warehouse
+
+
 def _payloads(spark: SparkSession, args: Arguments) -> DataFrame:
     return PAYLOADS.read(spark, args.input, args.format)
 
@@ -181,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--now", type=datetime.fromisoformat, help="the clock, with its offset")
     add(_ingest, source, warehouse).add_argument("--strict", action="store_true", help="fail on a refused payload")
     add(_build_facts, warehouse, facts).add_argument("--full-refresh", action="store_true")
+    add(_find_stale_days, warehouse, facts).add_argument("--output", required=True, help="a new folder for the list")
     backfill = add(_backfill, warehouse, facts)
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)

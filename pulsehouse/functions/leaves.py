@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pulsehouse.functions.arrays import bind
+from pulsehouse.functions.clock import HOUR, MINUTE
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -45,22 +46,24 @@ def read_numbers(texts: Column, sql_type: str, strict: bool = False) -> Column:
     return bind(texts, read)
 
 
-def read_seconds_of_day(texts: Column, strict: bool = False) -> Column:
-    """Read an array of HH:MM:SS leaves as seconds after midnight, with a single match if all are readable."""
+def with_readable_time(elements: Column, strict: bool = False) -> Column:
+    """The structs of an array whose `time` is HH:MM:SS. If that is all of them, a single match shows it."""
 
-    def checked(leaves: Column) -> Column:
+    def keep(items: Column) -> Column:
         all_readable = bind(
-            F.array_join(leaves, ",", ""),
-            lambda text: (F.octet_length(text) == F.size(leaves) * 9 - 1) & text.rlike(rf"\A{_TIME}(?:,{_TIME})*+\z"),
+            F.array_join(items.time, ",", ""),
+            lambda text: (F.octet_length(text) == F.size(items) * 9 - 1) & text.rlike(rf"\A{_TIME}(?:,{_TIME})*+\z"),
         )
-        one_by_one = F.transform(leaves, lambda text: _guarded(text, _TIME, text, "time", strict))
-        return F.when(all_readable, leaves).otherwise(one_by_one)
+        one_by_one = F.filter(items, lambda item: _guarded(item.time, _TIME, item.time, "time", strict).isNotNull())
+        return F.when(all_readable, items).otherwise(one_by_one)
 
-    def as_seconds(text: Column) -> Column:
-        hours, minutes, seconds = (F.substring(text, start, 2).cast("int") for start in (1, 4, 7))
-        return hours * 3600 + minutes * 60 + seconds
+    return bind(elements, keep)
 
-    return F.transform(bind(texts, checked), as_seconds)
+
+def second_of_day(readable_time: Column) -> Column:
+    """The seconds after midnight of a time that `with_readable_time` has kept."""
+    hours, minutes, seconds = (F.substring(readable_time, start, 2).cast("int") for start in (1, 4, 7))
+    return hours * HOUR + minutes * MINUTE + seconds
 
 
 def _guarded(text: Column, form: str, converted: Column, label: str, strict: bool) -> Column:

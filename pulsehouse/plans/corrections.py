@@ -1,6 +1,6 @@
 """Get late and corrected days into the facts, which the high-water mark keeps out.
 
-Both jobs read and rewrite only the partitions that they touch.
+The jobs rewrite only the partitions that they touch.
 """
 
 from collections.abc import Sequence
@@ -30,6 +30,8 @@ def backfill_days(warehouse: Warehouse, first_day: date, last_day: date, payload
     """
     if last_day < first_day:
         raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
+    if missing := [fact.name for fact in ACTIVITY_FACTS if not warehouse.fact_table(fact).exists()]:
+        raise FileNotFoundError(f"Build these facts in {warehouse.root} before backfilling them: {missing}")
     source = warehouse.landing.read() if payloads is None else payloads
     in_range = source.where(F.col("record_date").between(first_day, last_day))
     staged = _stage_current(in_range, warehouse, ACTIVITY_FACTS)
@@ -48,6 +50,45 @@ def backfill_days(warehouse: Warehouse, first_day: date, last_day: date, payload
     run_concurrently(warehouse.spark, backfill, ACTIVITY_FACTS)
 
 
+def stale_days(warehouse: Warehouse, payloads: DataFrame | None = None) -> DataFrame:
+    """The subjects' days in the activity facts that `backfill_days` would change.
+
+    `problem` is 'missing' if no hour is stored, 'repeated' if the right hours are stored more than once,
+    and otherwise 'outdated'.
+    """
+    staged = _stage_current(warehouse.landing.read() if payloads is None else payloads, warehouse, ACTIVITY_FACTS)
+
+    def tally(fact: Fact) -> DataFrame:
+        """How often each distinct row is stored and wanted."""
+        stored = warehouse.read_fact(fact).withColumn("record_date", F.expr(fact.day_sql))
+        from_payload = F.col("load_timestamp").isNotNull()
+        return (
+            union_all([stored, staged[fact]])
+            .groupBy("record_date", *fact.columns)
+            .agg(
+                F.count_if(~from_payload).alias("stored"),
+                F.count_if(from_payload & F.col(fact.cursor).isNotNull()).alias("wanted"),
+                F.bool_or(from_payload).alias("has_payload"),
+            )
+            .select(F.lit(fact.name).alias("fact"), *_DAY, "stored", "wanted", "has_payload")
+        )
+
+    stored, wanted = F.col("stored"), F.col("wanted")
+    same_hours = F.bool_and((stored > 0) == (wanted > 0))
+    return (
+        union_all(map(tally, ACTIVITY_FACTS))
+        .groupBy("fact", *_DAY)
+        .agg(
+            F.sum(stored).alias("stored_rows"),
+            F.sum(wanted).alias("current_rows"),
+            F.when(F.sum(stored) == 0, "missing").when(same_hours, "repeated").otherwise("outdated").alias("problem"),
+            (F.bool_or("has_payload") & F.bool_or(stored != wanted)).alias("is_stale"),
+        )
+        .where("is_stale")
+        .drop("is_stale")
+    )
+
+
 def merge_reloads(payloads: DataFrame, warehouse: Warehouse) -> None:
     """Merge a batch into the current variants of the hourly facts. Order and repeats of batches don't matter.
 

@@ -10,7 +10,6 @@ from pulsehouse.operators.joins import union_all
 from pulsehouse.plans.warehouse import Warehouse
 from pulsehouse.settings import RECORD_TYPES
 from pulsehouse.sources.payloads import DAY_KEY, PAYLOAD_KEY, Loads, check_payloads, of_types, parse_bodies
-from pulsehouse.sources.tables import distinct_values
 
 _STARTED = "landing_started"
 _FINISHED = "landing_finished"
@@ -38,7 +37,8 @@ def land_payloads(
 
     run = (warehouse.journal.last_run(_STARTED) or 0) + 1
     warehouse.journal.record(_STARTED, run)
-    on_these_days = F.col("record_date").isin(*distinct_values(payloads, "record_date"))
+    first_day, last_day = payloads.agg(F.min("record_date"), F.max("record_date")).first()
+    on_these_days = F.col("record_date").between(first_day, last_day)
 
     def unseen(rows: DataFrame, *stored: DataFrame) -> DataFrame:
         seen = union_all(table.where(on_these_days).select(*PAYLOAD_KEY) for table in stored)

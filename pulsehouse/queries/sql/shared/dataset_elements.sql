@@ -1,12 +1,14 @@
 -- Every dataset element of the valid activity payloads that have a header date.
 -- uses: payloads
-WITH elements AS (
+WITH datasets AS MATERIALIZED (
     SELECT payload_id, subject_id, record_type, record_date, load_timestamp, usable, is_current, header_date,
         body ->> ('/' || member || '-intraday/datasetType') AS dataset_type,
         body ->> ('/' || member || '-intraday/datasetInterval') AS interval_text,
-        unnest(json_extract(body -> ('/' || member || '-intraday/dataset'), '$[*]')) AS element
+        json_extract(body -> ('/' || member || '-intraday/dataset'), '$[*]') AS dataset
     FROM payloads
     WHERE valid AND record_type <> 'sleep' AND header_date IS NOT NULL
+), elements AS (
+    SELECT * EXCLUDE (dataset), unnest(dataset) AS element FROM datasets
 ), texts AS (
     SELECT *,
         regexp_extract(element ->> 'time', '^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$') AS time_text,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsehouse.functions.arrays import bind, or_empty, struct_of, summarise_groups, total
 from pulsehouse.functions.clock import DAY, HOUR, MINUTE, add_seconds, seconds_between
-from pulsehouse.functions.leaves import read_leaf, read_numbers, read_seconds_of_day
+from pulsehouse.functions.leaves import read_leaf, read_numbers, second_of_day, with_readable_time
 from pulsehouse.functions.numeric import exact_sum, rounded_mean
 from pulsehouse.functions.reuse import built_once
 from pulsehouse.settings import ACTIVITY_TYPES
@@ -58,7 +58,6 @@ def parse_samples(payloads: DataFrame, record_types: Sequence[str]) -> ParsedPay
     return parse_bodies(payloads, record_types, in_depth=record_types)
 
 
-@built_once
 def dataset(strict: bool = False) -> Column:
     """The elements of a parsed payload's dataset; none without a readable header date."""
     is_dated = read_leaf(F.col("header.dateTime"), "date", strict).isNotNull()
@@ -67,16 +66,12 @@ def dataset(strict: bool = False) -> Column:
 
 def sample_seconds() -> Column:
     """The second of the day of each sample, for readers that need no values."""
-    return F.array_compact(_element_seconds())
+    return F.transform(_timed_elements().time, second_of_day)
 
 
 def samples(record_types: Sequence[str], strict: bool = False, with_mets: bool = False) -> Column:
     """The samples of a parsed payload in array order, as (second, value[, mets])."""
-    values = by_type({name: _element_numbers("value", VALUE_TYPES[name], strict) for name in record_types})
-    fields = [_element_seconds(strict).alias("second"), or_empty(values).alias("value")]
-    if with_mets:
-        fields.append(or_empty(by_type({"calories": _element_numbers("mets", "smallint", strict)})).alias("mets"))
-    return F.filter(F.arrays_zip(*fields), lambda sample: sample.second.isNotNull())
+    return _typed_samples(tuple(record_types), strict, with_mets)
 
 
 def valued_samples(record_types: Sequence[str]) -> Column:
@@ -104,6 +99,14 @@ def measure_values(some_samples: Column, measures: Sequence[str]) -> dict[str, C
     }
 
 
+@built_once
+def day_measure(name: str) -> Column:
+    """A measure of the values of a parsed payload's whole day, for which no time has to be converted."""
+    measure = MEASURES[name]
+    day = struct_of(value=read_numbers(_timed_elements().value, VALUE_TYPES[measure.record_type]))
+    return by_type({measure.record_type: bind(day, measure.compute).try_cast(measure.sql_type)})
+
+
 def per_bucket(some_samples: Column, width: int, summarise: Callable[[Column], dict[str, Column]]) -> Column:
     """An array with `recorded_time` and the fields of `summarise` for each bucket that holds a sample."""
     if width <= 0 or DAY % width:
@@ -206,10 +209,20 @@ def samples_within(spans: DataFrame, series: DataFrame, start: str, end: str) ->
 
 
 @built_once
-def _element_seconds(strict: bool = False) -> Column:
-    return read_seconds_of_day(dataset(strict).time, strict)
+def _timed_elements(strict: bool = False) -> Column:
+    return with_readable_time(dataset(strict), strict)
 
 
 @built_once
-def _element_numbers(leaf: str, sql_type: str, strict: bool) -> Column:
-    return read_numbers(dataset(strict)[leaf], sql_type, strict)
+def _typed_samples(record_types: tuple[str, ...], strict: bool, with_mets: bool) -> Column:
+    def read(elements: Column) -> Column:
+        as_type = {kind: read_numbers(elements.value, kind, strict) for kind in {VALUE_TYPES[t] for t in record_types}}
+        fields = {
+            "second": F.transform(elements.time, second_of_day),
+            "value": by_type({name: as_type[VALUE_TYPES[name]] for name in record_types}),
+        }
+        if with_mets:
+            fields["mets"] = by_type({"calories": read_numbers(elements.mets, "smallint", strict)})
+        return F.arrays_zip(*[or_empty(values).alias(name) for name, values in fields.items()])
+
+    return bind(_timed_elements(strict), read)

@@ -11,7 +11,7 @@ from pulsehouse.sources.database import embedded_database
 from pulsehouse.sources.inputs import LISTINGS, LOAD_RUNS, PAYLOADS
 from pulsehouse.staging.facts import STEPS
 from pulsehouse.streaming.monitors import CatchUpBursts
-from tests.builders import activity, deliver, instant, listing, response, rows_of, table
+from tests.builders import activity, day, deliver, instant, listing, response, rows_of, table
 
 
 def run(*words):
@@ -28,6 +28,9 @@ def test_wearable_commands(spark, warehouse, tmp_path):
     run("ingest", *source, *target, "--strict")
     assert rows_of(warehouse.read_fact(STEPS), "num_steps") == [(2,)]
 
+    run("find-stale-days", *target, "--output", tmp_path / "stale")
+    assert rows_of(spark.read.parquet(str(tmp_path / "stale"))) == [("steps", 1, day("03-01"), 0, 1, "missing")]
+
     database = embedded_database(spark)
     run("backfill", *target, "2023-03-01", "2023-03-01")
     run("export", *target, "--output", tmp_path)
@@ -67,3 +70,11 @@ def test_a_mistyped_date_is_refused_before_any_work(capsys):
     with pytest.raises(SystemExit):
         run("load-wearable", "--input", "in", "--warehouse", "out", "--date", "2023-02-30")
     assert "2023-02-30" in capsys.readouterr().err
+
+
+def test_a_mistyped_warehouse_is_refused_and_nothing_is_written(spark, tmp_path):
+    with pytest.raises(SystemExit, match="Nothing has been landed"):
+        run("export", "--warehouse", tmp_path / "typo", "--output", tmp_path / "export")
+    with pytest.raises(FileNotFoundError, match="Build these facts"):
+        run("backfill", "--warehouse", tmp_path / "typo", "2023-03-01", "2023-03-01")
+    assert not list(tmp_path.iterdir())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pulsehouse.functions.json_text import has_bare_fraction, has_long_number, is_object, parse_object, record
-from pulsehouse.functions.leaves import read_leaf, read_numbers, read_seconds_of_day
+from pulsehouse.functions.leaves import read_leaf, read_numbers, second_of_day, with_readable_time
 from tests.builders import instant, wall
 
 SCHEMA = record("a", items=ArrayType(record("x")))
@@ -82,16 +82,11 @@ def test_whole_arrays_read_like_their_elements(spark):
         [1, None, -2],
         [],
     ]
-    times = [["00:00:00", "23:59:59"], ["01:00:00,02:00:00"], ["01:01:01", None, "24:00:00"], [None], []]
-    assert evaluate(spark, read_seconds_of_day(F.col("text")), times, "array<string>") == [
-        [0, 86_399],
-        [None],
-        [3661, None, None],
-        [None],
-        [],
-    ]
 
 
-def test_every_second_of_the_day_reads_as_itself(spark):
-    texts = [f"{second // 3600:02}:{second // 60 % 60:02}:{second % 60:02}" for second in range(86_400)]
-    assert evaluate(spark, read_seconds_of_day(F.col("text")), [texts], "array<string>") == [list(range(86_400))]
+def test_only_elements_with_a_readable_time_are_kept(spark):
+    whole_day = [f"{second // 3600:02}:{second // 60 % 60:02}:{second % 60:02}" for second in range(86_400)]
+    datasets = [whole_day, ["01:00:00,02:00:00"], ["01:01:01", None, "24:00:00"], ["01:00:00,02:00:00", None], []]
+    seconds = F.transform(with_readable_time(F.col("text")).time, second_of_day)
+    elements = [[(time,) for time in times] for times in datasets]
+    assert evaluate(spark, seconds, elements, "array<struct<time:string>>") == [list(range(86_400)), [], [3661], [], []]

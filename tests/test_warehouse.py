@@ -14,7 +14,7 @@ from pulsehouse.plans.landing import LandingUnfinishedError, RefusedPayloadError
 from pulsehouse.plans.warehouse import Journal
 from pulsehouse.plans.wearable import day_to_load, extend_facts
 from pulsehouse.sources.inputs import PAYLOADS, RAW_DOCUMENTS
-from pulsehouse.staging.facts import SLEEP_SUMMARY, STEPS, FactRules
+from pulsehouse.staging.facts import ACTIVITY_FACTS, SLEEP_SUMMARY, STEPS, FactRules
 from tests.builders import activity, day, frame, instant, log, night, payload, rows_of, wall
 
 GOOD = activity("steps", "03-01", [("10:00", 1)], "03-02 20:30")
@@ -129,7 +129,8 @@ def test_a_failing_strict_refresh_leaves_the_fact_as_it_was(warehouse):
 
 
 def test_a_backfill_replaces_only_its_days_and_can_empty_a_partition(spark, warehouse):
-    load(warehouse, [activity("steps", on, [("23:30", 1)]) for on in ("02-22", "02-28", "03-01", "03-02", "03-08")])
+    days = [activity("steps", on, [("23:30", 1)]) for on in ("02-22", "02-28", "03-01", "03-02", "03-08")]
+    load(warehouse, days, ACTIVITY_FACTS)
     untouched = data_files(f"{warehouse.fact_table(STEPS).path}/week=2023-02-20")
     corrections = [
         activity("steps", "02-28", [("10:00", 9)], "03-20 10:00"),
