@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsehouse.analytics.mornings import HAPPY_FROM, MORNING_KEY
 from pulsehouse.functions.numeric import clip
-from pulsehouse.models.logistic import fit_chance, with_group_share
+from pulsehouse.models.logistic import PLACES, fit_chance, with_group_share
 from pulsehouse.session import materialize
 
 
@@ -52,7 +52,7 @@ def predict_happy_mornings(mornings: DataFrame, split: date) -> DataFrame:
             F.when(F.col("recorded_date") < split, happy.cast("double")).alias("label"),
         )
     )
-    averages = [F.zeroifnull(F.avg(name)).alias(name) for name in ("label", *FEATURES)]
+    averages = [F.zeroifnull(F.round(F.avg(name), PLACES)).alias(name) for name in ("label", *FEATURES)]
     means = rated.dropna(subset="label").agg(*averages).first()
     features = F.array(
         (F.col("subject_share") - means.label) / _SUBJECT_SHARE_UNIT,

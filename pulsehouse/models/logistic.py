@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pulsehouse.functions.numeric import weighted_sum
 from pulsehouse.operators.joins import look_up
 
-# Coefficients are cut here, well above the noise that the order of a distributed sum leaves in them.
-_PLACES = 6
+# Fitted numbers are cut here, well above the noise that the order of a distributed sum leaves in them.
+PLACES = 6
 
 
 def with_group_share(rows: DataFrame, keys: Sequence[str], name: str, prior: Column, prior_weight: float) -> DataFrame:
@@ -39,5 +39,5 @@ def fit_chance(rows: DataFrame) -> Column:
         return F.lit((positives + 1) / (count + 2))
     model = LogisticRegression(regParam=1 / count, standardization=False, tol=1e-8).fit(training)
     features = [f"features[{i}]" for i in range(model.numFeatures)]
-    log_odds = weighted_sum(features, model.coefficients.toArray().round(_PLACES)) + round(model.intercept, _PLACES)
+    log_odds = weighted_sum(features, model.coefficients.toArray().round(PLACES)) + round(model.intercept, PLACES)
     return 1 / (1 + F.exp(-log_odds))

@@ -89,13 +89,13 @@ def stale_days(warehouse: Warehouse, payloads: DataFrame | None = None) -> DataF
     )
 
 
-def merge_reloads(payloads: DataFrame, warehouse: Warehouse) -> None:
+def merge_reloads(payloads: DataFrame, warehouse: Warehouse, facts: Sequence[Fact] = HOURLY_FACTS) -> None:
     """Merge a batch into the current variants of the hourly facts. Order and repeats of batches don't matter.
 
     A day whose latest load has no hours keeps one row without a time. It remembers that load, so that
     an older one arriving later cannot bring the hours back.
     """
-    staged = _stage_current(payloads, warehouse, HOURLY_FACTS)
+    staged = _stage_current(payloads, warehouse, facts)
     newest_first = Window.partitionBy(*_DAY).orderBy(F.desc("load_timestamp"), "incoming")
 
     def merge(fact: Fact) -> None:
@@ -104,7 +104,7 @@ def merge_reloads(payloads: DataFrame, warehouse: Warehouse) -> None:
         candidates = union_all([table.read_partitions(table.partitions_of(incoming)), incoming])
         table.replace_partitions(candidates.withColumn("place", F.rank().over(newest_first)).where("place = 1"))
 
-    run_concurrently(warehouse.spark, merge, HOURLY_FACTS)
+    run_concurrently(warehouse.spark, merge, facts)
 
 
 def read_current_fact(warehouse: Warehouse, fact: Fact) -> DataFrame:

@@ -24,7 +24,8 @@ class Journal:
     path: str
 
     def last_run(self, step: str) -> int | None:
-        return max(map(int, folders.children(self.spark, f"{self.path}/{step}")), default=None)
+        names = folders.children(self.spark, f"{self.path}/{step}")
+        return max((int(name) for name in names if name.isdigit()), default=None)
 
     def record(self, step: str, run: int) -> None:
         folders.make(self.spark, f"{self.path}/{step}/{run}")

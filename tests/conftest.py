@@ -8,7 +8,6 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from pulsehouse.plans.warehouse import Warehouse
@@ -17,13 +16,21 @@ from pulsehouse.sources.inputs import FORM_QUESTIONS, LISTINGS, LOAD_RUNS, PAYLO
 from tests import builders, odd_rows
 from tests.comparing import connect
 
+# On a few rows, time goes into compiling, planning and creating files rather than into the data.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g -Xms2g"
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     # A zone with clock changes and a half-hour offset shows up any dependence on the session zone.
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": QUICK_JVM,
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -31,7 +38,7 @@ TEST_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session("local[*]", TEST_SETTINGS)
-    context: SparkContext = session.sparkContext
+    context = session.sparkContext
     context.setLogLevel("OFF")
     if session.conf.get(CHECKPOINT_SETTING, None) is None:
         context.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

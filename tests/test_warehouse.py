@@ -146,7 +146,7 @@ def test_a_backfill_replaces_only_its_days_and_can_empty_a_partition(spark, ware
 
 def test_an_empty_reload_removes_a_day_and_an_older_load_cannot_bring_it_back(spark, warehouse):
     def merge(row):
-        merge_reloads(frame(spark, PAYLOADS, [row]), warehouse)
+        merge_reloads(frame(spark, PAYLOADS, [row]), warehouse, [STEPS])
         return rows_of(read_current_fact(warehouse, STEPS), "num_steps")
 
     assert merge(GOOD) == merge(GOOD) == [(1,)]
