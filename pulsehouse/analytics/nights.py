@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsehouse.functions.arrays import bind, neighbours, or_empty, struct_of, total
+from pulsehouse.functions.arrays import bind, consecutive_pairs, or_empty, struct_of, total
 from pulsehouse.functions.clock import HOUR, MINUTE, add_seconds, is_weekend, minutes_between, seconds_between
 from pulsehouse.functions.leaves import read_leaf
 from pulsehouse.operators import intervals
@@ -96,7 +96,7 @@ def stage_transitions(payloads: DataFrame) -> DataFrame:
         lambda s: struct_of(start=s.start_time, position=s.element_pos, level=s.level, seconds=intervals.length(s)),
     )
     moves = F.transform(
-        neighbours(F.sort_array(sortable)),
+        consecutive_pairs(F.sort_array(sortable)),
         lambda pair: struct_of(from_level=pair.before.level, to_level=pair.after.level, seconds=pair.before.seconds),
     )
     key = ["subject_id", "from_level", "to_level"]

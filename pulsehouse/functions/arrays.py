@@ -61,12 +61,12 @@ def summarise_groups(
             return bind(members, lambda bound: summarise(F.get(keys, edge.before), bound))
 
         edges = F.filter(F.sequence(F.lit(0), F.size(keys)), lambda i: ~F.get(keys, i).eqNullSafe(F.get(keys, i - 1)))
-        return F.transform(neighbours(edges), group)
+        return F.transform(consecutive_pairs(edges), group)
 
     return bind(F.sort_array(items), lambda ordered: bind(F.transform(ordered, key), lambda keys: cut(ordered, keys)))
 
 
-def neighbours(items: Column) -> Column:
+def consecutive_pairs(items: Column) -> Column:
     """Each pair of consecutive elements as (before, after)."""
 
     def pair_up(rows: Column) -> Column:

@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsehouse.functions.arrays import neighbours, total
+from pulsehouse.functions.arrays import consecutive_pairs, total
 
 
 def step_segments(steps: DataFrame, min_days: int = 5, max_cost_share: Fraction = Fraction(85, 100)) -> DataFrame:
@@ -28,7 +28,7 @@ def step_segments(steps: DataFrame, min_days: int = 5, max_cost_share: Fraction
     )
     cut = histories.withColumn("boundaries", boundaries("days.num_steps"))
     days = F.slice("days", F.col("before") + 1, F.col("after") - F.col("before"))
-    return cut.select("*", F.inline(neighbours(F.col("boundaries")))).select(
+    return cut.select("*", F.inline(consecutive_pairs(F.col("boundaries")))).select(
         "subject_id",
         F.array_min(days.record_date).alias("segment_start"),
         F.array_max(days.record_date).alias("segment_end"),

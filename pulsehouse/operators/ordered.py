@@ -27,9 +27,8 @@ def max_before(rows: DataFrame, keys: Sequence[str], order: str, **values: Colum
     maxima = sliced.groupBy(*slice_key).agg(*[F.max(value).alias(name) for name, value in values.items()])
     carried = maxima.withColumns({name: F.max(name).over(_earlier_rows(keys, "slice")) for name in values})
     within_slice = _earlier_rows(slice_key, order)
-    return sliced.join(carried, slice_key).withColumns(
-        {name: F.greatest(F.col(name), F.max(value).over(within_slice)) for name, value in values.items()}
-    ).drop("slice")
+    earlier = {name: F.greatest(F.col(name), F.max(value).over(within_slice)) for name, value in values.items()}
+    return sliced.join(carried, slice_key).withColumns(earlier).drop("slice")
 
 
 def group_touching(spans: DataFrame, keys: Sequence[str], start: Column, reach: Column) -> GroupedData:

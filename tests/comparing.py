@@ -1,9 +1,10 @@
-"""Compare Spark results with DuckDB's."""
+"""Compare Spark results with DuckDB's and with brute force."""
 
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -35,6 +36,21 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert row < 0, f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
 
 
+def check_neighbours(owners: np.ndarray, vectors: np.ndarray, found: pd.DataFrame, k: int) -> float:
+    """Check the rows of `nearest_neighbours` whose items are row numbers, and return their recall."""
+    distances = np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
+    distances[owners[:, None] == owners] = np.inf
+    wanted = np.minimum(np.isfinite(distances).sum(axis=1), k)
+    items = found["item"].to_numpy()
+    assert np.array_equal(np.bincount(items, minlength=len(owners)), wanted)
+    assert not found.duplicated(["item", "neighbour_item"]).any()
+    assert np.allclose(found.distance, distances[items, found.neighbour_item], rtol=0, atol=1e-9)
+    ordered = found.sort_values(["item", "distance", "neighbour_owner", "neighbour_item"])
+    assert (ordered.place == ordered.groupby("item").cumcount() + 1).all()
+    farthest_allowed = np.sort(distances, axis=1)[np.arange(len(owners)), wanted - 1]
+    return (found.distance <= farthest_allowed[items] + 1e-9).mean()
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that rounding cannot reorder rows that differ in them."""
     exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}

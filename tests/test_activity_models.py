@@ -18,8 +18,7 @@ from pulsehouse.queries import sql
 from pulsehouse.queries.catalog import QUERIES
 from pulsehouse.sources.inputs import PAYLOADS
 from tests.builders import activity, day, frame, rows_of
-from tests.comparing import assert_same_rows
-from tests.test_operators import check_neighbours
+from tests.comparing import assert_same_rows, check_neighbours
 
 DAY_KEY = ["subject_id", "record_date"]
 

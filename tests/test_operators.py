@@ -13,6 +13,7 @@ from pulsehouse.operators.ordered import group_touching, max_before
 from pulsehouse.operators.quantiles import median_from_counts
 from pulsehouse.operators.regression import fixed_effects_slopes
 from tests.builders import rows_of
+from tests.comparing import check_neighbours
 from tests.settings import overridden
 
 
@@ -63,21 +64,6 @@ def test_slopes_are_flagged_unless_unique(spark):
     ]
 
 
-def check_neighbours(owners, vectors, found, k):
-    """Check the rows of `nearest_neighbours` whose items are row numbers, and return their recall."""
-    distances = np.array([np.linalg.norm(vectors - vector, axis=1) for vector in vectors])
-    distances[owners[:, None] == owners] = np.inf
-    wanted = np.minimum(np.isfinite(distances).sum(axis=1), k)
-    items = found["item"].to_numpy()
-    assert np.array_equal(np.bincount(items, minlength=len(owners)), wanted)
-    assert not found.duplicated(["item", "neighbour_item"]).any()
-    assert np.allclose(found.distance, distances[items, found.neighbour_item], rtol=0, atol=1e-9)
-    ordered = found.sort_values(["item", "distance", "neighbour_owner", "neighbour_item"])
-    assert (ordered.place == ordered.groupby("item").cumcount() + 1).all()
-    farthest_allowed = np.sort(distances, axis=1)[np.arange(len(owners)), wanted - 1]
-    return (found.distance <= farthest_allowed[items] + 1e-9).mean()
-
-
 def search(spark, owners, vectors, **options):
     rows = [(int(owner), item, vector.tolist()) for item, (owner, vector) in enumerate(zip(owners, vectors))]
     points = spark.createDataFrame(rows, "owner bigint, item bigint, vector array<double>")
