@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsehouse.functions.arrays import bind, struct_of
 from pulsehouse.functions.clock import HOUR, local_date, seconds_between
 from pulsehouse.functions.leaves import read_leaf
-from pulsehouse.operators.joins import look_up, union_all
+from pulsehouse.operators.joins import salted_look_up, union_all
 from pulsehouse.operators.ordered import max_before
 from pulsehouse.session import materialize
 from pulsehouse.settings import ACTIVITY_TYPES, FACT_FLOOR, RECORD_TYPES, SLEEP
@@ -32,8 +32,8 @@ def plan_runs(runs: DataFrame, subjects: DataFrame, payloads: DataFrame) -> Data
         .agg(F.count_distinct("record_type", "load_timestamp").alias("available"))
     )
     expiries = subjects.select("subject_id", "token_expires_on")
-    dated = look_up(runs, expiries, ["subject_id"]).withColumn("record_date", day)
-    return look_up(dated, available, ["subject_id", "record_date"]).select(
+    dated = salted_look_up(runs, expiries, ["subject_id"]).withColumn("record_date", day)
+    return salted_look_up(dated, available, ["subject_id", "record_date"]).select(
         "run_id",
         "subject_id",
         "record_date",

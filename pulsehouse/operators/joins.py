@@ -18,6 +18,17 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
+def salted_look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: int = 16) -> DataFrame:
+    """A `look_up` for rows whose number per key nothing bounds, such as the loads of one subject.
+
+    Repeated loads compress so well that adaptive execution, which goes by bytes, notices them late. The
+    salt spreads each key over several tasks from the start, and those can still be split further.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -1,12 +1,14 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from pulsehouse.analytics import bouts, cohorts, daily, hourly, loads, nights
+from pulsehouse.operators.joins import look_up, salted_look_up
 from pulsehouse.operators.marks import high_water_marks, past_mark
 from pulsehouse.plans.landing import land_payloads
 from pulsehouse.session import shared_folder
@@ -68,21 +70,35 @@ def test_leaders_are_cut_before_the_shuffle(spark, study, payloads):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_the_mark_join_splits_a_hot_subject(spark):
+@pytest.fixture
+def skewed_rows(spark):
+    """A third of the rows belong to one subject, in a session with the thresholds of a cluster in miniature."""
     subject = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    rows = spark.range(300_000, numPartitions=8).select(subject.alias("subject_id"), F.xxhash64("id").alias("time"))
-    cluster_in_miniature = {
+    settings = {
         "spark.sql.shuffle.partitions": "50",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with overridden(spark, cluster_in_miniature):
-        new = past_mark(rows, high_water_marks(rows, "time"), "time", F.lit(0))
-        assert new.collect() == []
+    with overridden(spark, settings):
+        yield spark.range(300_000, numPartitions=8).select(subject.alias("subject_id"), F.xxhash64("id").alias("time"))
+
+
+@pytest.mark.parametrize("join", [look_up, partial(salted_look_up, salts=2)], ids=["plain", "too few salts"])
+def test_adaptive_execution_can_split_a_hot_key_of_a_lookup(skewed_rows, join):
+    new = join(skewed_rows, high_water_marks(skewed_rows, "time"), ["subject_id"]).where("time > mark")
+    assert new.collect() == []
     assert "skew=true" in plan_of(new)
 
 
+def test_the_mark_join_spreads_a_hot_subject_even_without_adaptive_execution(spark, skewed_rows):
+    marks = high_water_marks(skewed_rows.where("time < 0"), "time")
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        per_task = past_mark(skewed_rows, marks, "time", F.lit(0)).groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in per_task.collect()]
+    assert max(sizes) < sum(sizes) / 10
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
