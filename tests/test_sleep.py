@@ -1,11 +1,10 @@
 """Timelines, hourly minutes and summaries, on nights worked out by hand and on random ones."""
 
+import random
 from collections import Counter
 from datetime import timedelta
 
 import pytest
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 
 from pulsehouse.sources.inputs import PAYLOADS
 from pulsehouse.staging.facts import SLEEP_HOURS, SLEEP_SUMMARY, FactRules
@@ -95,16 +94,15 @@ def test_summaries_of_the_chosen_logs(spark, logs, expected):
     ]
 
 
-def spans(levels, longest):
-    def span(start, level, length):
-        return f"{wall('03-11 22:00') + timedelta(minutes=start):%m-%d %H:%M}", level, length * 60
+def random_spans(rng, levels, longest):
+    """Up to eight spans around a clock change, which may overlap, repeat or be empty."""
+    starts = [wall("03-11 22:00") + timedelta(minutes=rng.randint(0, 360)) for _ in range(rng.randint(0, 8))]
+    return [(f"{start:%m-%d %H:%M}", rng.choice(levels), rng.randint(0, longest) * 60) for start in starts]
 
-    return st.lists(st.builds(span, st.integers(0, 360), st.sampled_from(levels), st.integers(0, longest)), max_size=8)
 
-
-@settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(spans(["light", "rem", "deep"], 200), spans(["wake"], 20)), min_size=20, max_size=20))
-def test_cutting_and_sharing_keep_the_stages_seconds(spark, nights):
+def test_cutting_and_sharing_keep_the_stages_seconds(spark):
+    rng = random.Random(2)
+    nights = [(random_spans(rng, ["light", "rem", "deep"], 200), random_spans(rng, ["wake"], 20)) for _ in range(500)]
     payloads = frame(spark, PAYLOADS, [night("03-12", [log(*parts)], subject=i) for i, parts in enumerate(nights)])
     expected = Counter({i: sum(seconds for *_, seconds in stages) for i, (stages, _) in enumerate(nights)})
     shared = Counter()
