@@ -19,6 +19,10 @@ _NEXT_FRACTION = (
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 )
 
+# A key with its colon, or else a string whose two quotes are captured without what lies between them.
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_STRING = rf'("{_STRING_CONTENT}"\s*+:)|("){_STRING_CONTENT}(")'
+
 
 def record(*leaves: str, **members: DataType) -> StructType:
     """The schema of a JSON object with the given text leaves and nested members."""
@@ -43,25 +47,42 @@ def parse_object(column: str, schema: StructType, verbatim_if: str | None = None
     passes unquoted fractions through a double; in rows that meet the SQL condition `verbatim_if` they
     are quoted first, so that they arrive as written.
     """
+    return F.expr(parse_object_sql(column, schema, verbatim_if))
+
+
+def parse_object_sql(column: str, schema: StructType, verbatim_if: str | None = None) -> str:
+    """SQL for `parse_object`."""
     text = column
     if verbatim_if is not None:
         text = f"""if({verbatim_if}, regexp_replace({column}, r'{_NEXT_FRACTION}', '$1"$2"'), {column})"""
-    irregular = f"if({_parse_regular(column, record('any'))} IS NULL, NULL, {_parse_by_level(text, schema)})"
-    return F.expr(f"coalesce({_parse_regular(text, schema)}, {irregular})")
+    irregular = f"if({_parse_regular(column, column, record('any'))} IS NULL, NULL, {_parse_by_level(text, schema)})"
+    return f"coalesce({_parse_regular(column, text, schema)}, {irregular})"
 
 
 def is_object(column: str) -> Column:
     """Whether a text column is exactly one well-formed JSON object."""
-    return F.expr(f"{_parse_regular(column, record('any'))} IS NOT NULL")
+    return F.expr(f"{_parse_regular(column, column, record('any'))} IS NOT NULL")
+
 
+def with_empty_strings(text: str) -> str:
+    """SQL: a well-formed document with every string value emptied. Keys stay."""
+    return f"regexp_replace({text}, r'{_KEY_OR_STRING}', '$1$2$3')"
 
-def _parse_regular(text: str, schema: StructType) -> str:
-    """Parse in one pass, inside an envelope that forces the parser to read `text` to its very end."""
-    enveloped = f"""concat('{{"items":[', {text}, ',null],"closed":""}}')"""
-    envelope = _from_json(enveloped, record("closed", "corrupt", items=ArrayType(schema)))
-    intact = "e.corrupt IS NULL AND e.closed IS NOT NULL AND size(e.items) = 2 AND get(e.items, 1) IS NULL"
+
+def _parse_regular(column: str, text: str, schema: StructType) -> str:
+    """Parse in one pass, inside an envelope that forces the parser to read `text` to its very end.
+
+    It lies between two seals that hold the document's hash. A document that closes or reopens the envelope cuts
+    off one of them, and cannot supply its own.
+    """
+    seal = f"""concat('{{"seal":"', xxhash64({column}), '"}}')"""
+    enveloped = f"""concat('{{"items":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+    envelope = _from_json(enveloped, record("corrupt", items=ArrayType(StructType([*schema, *record("seal")]))))
+    sealed = f"get(e.items, 0).seal = string(xxhash64({column})) AND get(e.items, 2).seal = get(e.items, 0).seal"
+    intact = f"e.corrupt IS NULL AND size(e.items) = 3 AND {sealed} AND get(e.items, 1) IS NOT NULL"
+    members = ", ".join(f"'{name}', get(e.items, 1).`{name}`" for name in schema.names)
     # As in `arrays.bind`, folding an empty array names the envelope without parsing it again.
-    return f"aggregate(array(), {envelope}, (e, _) -> e, e -> if({intact}, get(e.items, 0), NULL))"
+    return f"aggregate(array(), {envelope}, (e, _) -> e, e -> if({intact}, named_struct({members}), NULL))"
 
 
 def _parse_by_level(text: str, schema: DataType) -> str:
@@ -71,11 +92,16 @@ def _parse_by_level(text: str, schema: DataType) -> str:
     parts = _from_json(text, _top_level(schema))
     if schema == _top_level(schema):
         return parts
+    # Taken as text, an object or array looks like a string that holds one. Each branch tells them apart.
     if isinstance(schema, ArrayType):
-        return f"transform({parts}, item -> {_parse_by_level('item', schema.elementType)})"
+        kinds = _from_json(with_empty_strings(text), _top_level(schema))
+        elements = f"zip_with({parts}, {kinds}, (part, kind) -> if(kind = '', NULL, part))"
+        return f"transform({elements}, item -> {_parse_by_level('item', schema.elementType)})"
     if isinstance(schema, MapType):
-        return f"transform_values({parts}, (_, item) -> {_parse_by_level('item', schema.valueType)})"
-    # Taken as text, an array looks like a string that holds one. A parse one level deeper tells them apart.
+        others = f"map_keys(map_filter({_from_json(with_empty_strings(text), _top_level(schema))}, (_, v) -> v != ''))"
+        chosen = "transform_values(parts, (key, part) -> if(array_contains(others, key), part, NULL))"
+        values = f"zip_with(array({parts}), array({others}), (parts, others) -> {chosen})[0]"
+        return f"transform_values({values}, (_, item) -> {_parse_by_level('item', schema.valueType)})"
     shapes = _from_json(text, record(**{field.name: _top_level(field.dataType) for field in schema}))
     texts = {name: f"if(shapes.`{name}` IS NULL, NULL, members.`{name}`)" for name in schema.names}
     fields = ", ".join(f"'{field.name}', {_parse_by_level(texts[field.name], field.dataType)}" for field in schema)

@@ -17,18 +17,40 @@ _WHOLE = r" *+[+-]?+[0-9]++ *+"
 _FORMS = {
     "smallint": _WHOLE,
     "int": _WHOLE,
-    "decimal": r" *+[+-]?+[0-9.]++(?:[eE][+-]?0*[0-9]{1,4})? *+",
+    "decimal": r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)? *+",
     "boolean": r"(?:true|false)",
     "date": _DATE,
+    "time": _TIME,
     "timestamp_ntz": rf"{_DATE}T{_TIME}\.000",
     "timestamp_ltz": rf"{_DATE}T{_TIME}(?:\.[0-9]+)?Z",
 }
 
+# An exponent this far beyond a number's length makes it round to 0 or overflow every decimal type, unless all its
+# digits are 0. The cast would compute that power of ten.
+_EXPONENT_ROOM = 40
+_EXPONENT = r"[eE][+-]?([0-9]+)"
+_VANISHING = r"\A[^1-9]*[eE]|[eE]-"
+
 
 def read_leaf(text: Column, sql_type: str, strict: bool = False) -> Column:
     """Read a leaf as `sql_type`. Decimals round to their scale, ties away from zero."""
     form = _FORMS[sql_type.partition("(")[0]]
-    return _guarded(text, form, text.try_cast(sql_type), sql_type, strict)
+    castable = text
+    if form is _FORMS["decimal"]:
+        extreme = F.regexp_extract(text, _EXPONENT, 1).try_cast("double") > F.length(text) + _EXPONENT_ROOM
+        castable = F.when(extreme, F.when(text.rlike(_VANISHING), "0")).otherwise(text)
+    return _guarded(text, form, castable.try_cast(sql_type), sql_type, strict)
+
+
+def read_leaf_sql(text: str, sql_type: str) -> str:
+    """SQL for a `read_leaf` that is not strict. A leaf of the type `time` is HH:MM:SS and stays text."""
+    form = _FORMS[sql_type.partition("(")[0]]
+    castable = text
+    if form is _FORMS["decimal"]:
+        extreme = f"try_cast(regexp_extract({text}, r'{_EXPONENT}') AS double) > length({text}) + {_EXPONENT_ROOM}"
+        castable = f"if({extreme}, if({text} RLIKE r'{_VANISHING}', '0', NULL), {text})"
+    converted = text if sql_type == "time" else f"try_cast({castable} AS {sql_type})"
+    return rf"if({text} RLIKE r'\A{form}\z', {converted}, NULL)"
 
 
 def read_numbers(texts: Column, sql_type: str, strict: bool = False) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from pulsehouse.functions.arrays import pinned, struct_of
-from pulsehouse.functions.json_text import has_bare_fraction, has_long_number, is_object, parse_object, record
+from pulsehouse.functions.json_text import has_bare_fraction, has_long_number, is_object, parse_object_sql, record
 from pulsehouse.functions.leaves import read_leaf
 from pulsehouse.functions.reuse import built_once
 from pulsehouse.settings import ACTIVITY_RESOURCES, RECORD_TYPES, SLEEP
@@ -27,7 +27,7 @@ DAY_KEY = ("subject_id", "record_type", "record_date")
 PAYLOAD_KEY = (*DAY_KEY, "load_timestamp")
 
 _HEADERS = ArrayType(record("dateTime", "value"))
-_LOG_LEAVES = (
+LOG_LEAVES = (
     "logId",
     "dateOfSleep",
     "startTime",
@@ -138,18 +138,31 @@ def parse_bodies(
     return ParsedPayloads(rows, record_types)
 
 
-@built_once
-def _body_columns(
-    record_types: tuple[str, ...], in_depth: tuple[str, ...], times_only: bool
-) -> tuple[Column, dict[str, Column]]:
-    """The parsed body of `parse_bodies`, and the columns that it takes from there."""
-    headers = {name: f"activities-{ACTIVITY_RESOURCES[name]}" for name in record_types if name != SLEEP}
-    intradays = {name: f"{header}-intraday" for name, header in headers.items() if name in in_depth}
+def body_sql(record_types: Sequence[str], in_depth: Sequence[str], times_only: bool = False) -> str:
+    """SQL for `load_json` parsed as in `parse_bodies`, with its members under their own names."""
+    headers, intradays = _activity_members(record_types, in_depth)
     values = ["value", "mets"] if "calories" in in_depth else ["value"]
     element = record("time") if times_only else record("time", *values)
     intraday = record("datasetInterval", "datasetType", dataset=ArrayType(element))
     members = dict.fromkeys(headers.values(), _HEADERS) | dict.fromkeys(intradays.values(), intraday)
+    if SLEEP in record_types:
+        levels = {"levels": _LEVELS} if SLEEP in in_depth else {}
+        members |= {"sleep": ArrayType(record(*LOG_LEAVES, **levels)), "summary": _SLEEP_TOTALS}
+    return parse_object_sql("load_json", record(**members), _LOSES_DIGITS if in_depth else None)
+
 
+def _activity_members(record_types: Sequence[str], in_depth: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
+    """The names of the header and of the intraday member, by record type."""
+    headers = {name: f"activities-{ACTIVITY_RESOURCES[name]}" for name in record_types if name != SLEEP}
+    return headers, {name: f"{header}-intraday" for name, header in headers.items() if name in in_depth}
+
+
+@built_once
+def _body_columns(
+    record_types: tuple[str, ...], in_depth: tuple[str, ...], times_only: bool
+) -> tuple[Column, dict[str, Column]]:
+    """The parsed body of `parse_bodies`, and the columns that it takes from there."""
+    headers, intradays = _activity_members(record_types, in_depth)
     body = F.col("body")
     columns = {"valid": F.col("record_type").isin(*record_types) & body.isNotNull(), "usable": F.lit(False)}
     if headers:
@@ -159,10 +172,7 @@ def _body_columns(
     if intradays:
         columns["intraday"] = by_type({name: body[member] for name, member in intradays.items()})
     if SLEEP in record_types:
-        levels = {"levels": _LEVELS} if SLEEP in in_depth else {}
-        members |= {"sleep": ArrayType(record(*_LOG_LEAVES, **levels)), "summary": _SLEEP_TOTALS}
         columns |= {"logs": by_type({SLEEP: body.sleep}), "sleep_totals": by_type({SLEEP: body.summary})}
         columns["usable"] |= columns["logs"].isNotNull()
 
-    parsed = parse_object("load_json", record(**members), _LOSES_DIGITS if in_depth else None)
-    return pinned(parsed), columns
+    return pinned(F.expr(body_sql(record_types, in_depth, times_only))), columns

@@ -1,15 +1,16 @@
 """Strict parsing and typed leaves. The broken texts are made up for these tests."""
 
+import json
 from datetime import date
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from pulsehouse.functions.json_text import has_bare_fraction, has_long_number, is_object, parse_object, record
-from pulsehouse.functions.leaves import read_leaf, read_numbers, second_of_day, with_readable_time
+from pulsehouse.functions.leaves import read_leaf, read_leaf_sql, read_numbers, second_of_day, with_readable_time
 from tests.builders import instant, wall
 
 SCHEMA = record("a", items=ArrayType(record("x")))
@@ -27,6 +28,7 @@ def test_only_one_whole_standard_object_is_well_formed(spark):
         *["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 01.5}', '{"a": 1.}', '{"a": 1,}'],
         *['{"z": "\\q"}', '{"z": "\t"}'],
         '{"a": 1.5, 2.5: 1}',
+        *['{},null],"closed":""} <html>', '{}],"items":[{}', '{}],"items":[{},{}', '{},{"seal":"0"}]} x'],
     ]
     expected = [True] * len(good) + [False] * len(bad)
     assert evaluate(spark, is_object("text"), good + bad) == expected
@@ -39,6 +41,15 @@ def test_a_wrong_shape_voids_only_itself(spark):
     assert [item and item["x"] for item in parsed["items"]] == ["1", None, None, "2"]
 
 
+def test_a_string_that_holds_json_is_no_object(spark):
+    schema = record(items=ArrayType(record("x")), named=MapType(StringType(), record("x")))
+    real, disguised = {"x": '{"x": 1}'}, json.dumps({"x": 100})
+    document = json.dumps({"items": [real, disguised], "named": {"a": disguised, 'b":"': real}})
+    (parsed,) = evaluate(spark, parse_object("text", schema), [document])
+    assert [item and item["x"] for item in parsed["items"]] == [real["x"], None]
+    assert [(key, item and item["x"]) for key, item in parsed["named"]] == [("a", None), ('b":"', real["x"])]
+
+
 def test_numbers_can_arrive_as_written(spark):
     spelled = ['{"b": "\\":1.50", "a": 1.50}', '{"a": -1E2}', '{"b": 1.5, "a": ":2.50,"}']
     as_written = parse_object("text", SCHEMA, has_bare_fraction("text")).a
@@ -55,7 +66,12 @@ def test_numbers_can_arrive_as_written(spark):
         (
             "decimal(10,3)",
             {"1.0005": Decimal("1.001"), "-1.0005": Decimal("-1.001"), "5E-4": Decimal("0.001"), ".5": Decimal("0.5")},
-            ["1,5", "1e7", "NaN", "1.2.3", "１.5", "1e-999999999", "1f"],
+            ["1,5", "1e7", "NaN", "1.2.3", "１.5", "1e999999999", "1f", ".", "..e-99"],
+        ),
+        (
+            "decimal(28,18)",
+            {"1e-99999": 0, "-1e-99999999999": 0, "0.0e99999": 0, f"1{'0' * 10_000}e-10000": 1},
+            ["1e99", "1e"],
         ),
         ("boolean", {"true": True, "false": False}, ["TRUE", "1", "t"]),
         ("date", {"2023-03-01": date(2023, 3, 1)}, ["2023-3-1", "2023-02-30", "2023-03-01 ", "2023-03-01T00:00"]),
@@ -66,6 +82,7 @@ def test_numbers_can_arrive_as_written(spark):
 def test_a_leaf_needs_the_exact_form_of_its_type(spark, sql_type, readable, unreadable):
     values = evaluate(spark, read_leaf(F.col("text"), sql_type), [*readable, *unreadable])
     assert values == [*readable.values(), *[None] * len(unreadable)]
+    assert evaluate(spark, F.expr(read_leaf_sql("text", sql_type)), [*readable, *unreadable]) == values
 
 
 def test_strict_reading_fails_on_unreadable_but_not_on_missing_leaves(spark):
