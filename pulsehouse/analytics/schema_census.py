@@ -3,53 +3,71 @@
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsehouse.functions.json_text import with_empty_strings
 from pulsehouse.sources.payloads import PAYLOAD_KEY, valid_payloads
 
-_KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_KINDS = {tuple: "object", list: "array", str: "string", int: "number", bool: "boolean", type(None): "null"}
+
+_NUMBER = r"-?[0-9][0-9.eE+-]*+"
+_UP_TO_A_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+){_NUMBER}'
 
 
 def schema_census(payloads: DataFrame) -> DataFrame:
     """For each record type, path and kind: how many valid payloads hold it, and when it was first and last seen.
 
-    Paths have no fixed depth and no declared schema, which built-in functions cannot walk in one pass.
-    So a pandas UDF reduces each body to its shape, and payloads of one shape are counted together.
+    Each body is reduced to its `skeleton` in the scan, and payloads of one skeleton are counted together. Paths have
+    no fixed depth, which built-in functions cannot walk, so the few distinct skeletons are walked in Python.
     """
-    shape = F.pandas_udf(_shapes, "string")("load_json")
+    entries = F.pandas_udf(_entries, "array<struct<path string, kind string>>")("skeleton")
     first, last = "first_seen_at", "last_seen_at"
     return (
         valid_payloads(payloads)
-        .select(*PAYLOAD_KEY, shape.alias("shape"))
+        .select(*PAYLOAD_KEY, skeleton("load_json").alias("skeleton"))
         .distinct()
-        .groupBy("record_type", "shape")
+        .groupBy("record_type", "skeleton")
         .agg(F.count("*").alias("payloads"), F.min("load_timestamp").alias(first), F.max("load_timestamp").alias(last))
-        .withColumn("entry", F.explode(F.from_json("shape", "array<array<string>>")))
-        .groupBy("record_type", F.get("entry", 0).alias("path"), F.get("entry", 1).alias("kind"))
+        .select("record_type", "payloads", first, last, F.inline(entries))
+        .groupBy("record_type", "path", "kind")
         .agg(F.sum("payloads").alias("payloads"), F.min(first).alias(first), F.max(last).alias(last))
     )
 
 
-def _shapes(bodies: pd.Series) -> pd.Series:
-    return bodies.map(_shape)
+def skeleton(column: str) -> Column:
+    """A short document with the same paths and kinds as a well-formed one.
+
+    Of each run of small objects with the same keys and kinds only the first stays, so that a day of samples
+    becomes one. Then every string is emptied and every number becomes 0.
+    """
+    shortened = f"regexp_replace({column}, r'{_run_of_like_objects(most_members=4)}', '$1')"
+    return F.regexp_replace(F.expr(with_empty_strings(shortened)), _UP_TO_A_NUMBER, "$1 0")
 
 
-def _shape(body: str) -> str:
-    """The sorted, distinct [path, kind] pairs below a document's root, as JSON.
+def _run_of_like_objects(most_members: int) -> str:
+    """A pattern whose group 1 is the first object. A reference to a group that took no part fails, so kinds agree."""
+    first, like = "", ""
+    for member in range(most_members):
+        key, quote, unquoted, absent = range(2 + 4 * member, 6 + 4 * member)
+        comma = "," if member else ""
+        first += rf'(?:({comma}\s*+"\w++"\s*+:\s*+)(?:(")[^"\\]*+"|(){_NUMBER})|{"" if member else "(?!)"}())'
+        like += rf'(?:\{key}(?:\{quote}[^"\\]*+"|\{unquoted}{_NUMBER})|\{absent})'
+    return rf"(\{{{first}\s*+\}})(?:\s*+,\s*+\{{{like}\s*+\}})++"
 
-    All values at one path are handled together, so a long array costs a few comprehensions.
-    """
-    found = set()
-    pending = [("$", [json.loads(body, parse_int=float)])]
+
+def _entries(skeletons: pd.Series) -> pd.Series:
+    return skeletons.map(_walk)
+
+
+def _walk(document: str) -> list[dict[str, str]]:
+    """The distinct paths and kinds below a document's root. Objects are read as pairs, so repeated keys all count."""
+    found, pending = set(), [("$", json.loads(document, object_pairs_hook=tuple))]
     while pending:
-        path, values = pending.pop()
-        types = set(map(type, values))
-        found.update((path, _KINDS[value_type]) for value_type in types)
-        if list in types:
-            pending.append((f"{path}[]", [item for value in values if type(value) is list for item in value]))
-        if dict in types:
-            objects = [value for value in values if type(value) is dict]
-            for key in set().union(*objects):
-                pending.append((f"{path}.{key}", [members[key] for members in objects if key in members]))
-    return json.dumps(sorted(found - {("$", "object")}))
+        path, value = pending.pop()
+        found.add((path, _KINDS[type(value)]))
+        if isinstance(value, list):
+            pending += [(f"{path}[]", element) for element in value]
+        elif isinstance(value, tuple):
+            pending += [(f"{path}.{key}", member) for key, member in value]
+    return [{"path": path, "kind": kind} for path, kind in found - {("$", "object")}]
