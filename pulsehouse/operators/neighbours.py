@@ -1,69 +1,169 @@
-"""Approximate nearest neighbours among the vectors of other owners, with an inverted file of cells.
+"""Approximate nearest neighbours among the vectors of other owners, with two levels of cells.
 
-Vectors are filed under the nearest of about sqrt(n) centres, and each searches only the cells nearest
-to it. How many cells that takes is measured, not assumed: a small sample is searched exactly first.
+Spark files all vectors under the nearest of some region centres, and each task files its share of a region under
+cell centres of its own. Both are trained on all their points until they settle. On both levels a point searches
+where it belongs, and then wherever a border is near in relation to its k-th neighbour so far.
+
+All choices are made on coordinates that are rounded to whole numbers of a fine unit. Their sums and products are
+exact in any order, so the result does not depend on how the points are partitioned.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsehouse.operators.joins import union_all
+from pulsehouse.operators.joins import look_up
 from pulsehouse.session import materialize
 
 _POINT_KEY = ["owner", "item"]
-_TILE_KEY = ["cell", "tile_row", "tile_column"]
+_TILE_KEY = ["region", "tile_row", "tile_column"]
 _PAIRS = "owner bigint, item bigint, neighbour_owner bigint, neighbour_item bigint, distance double"
 
-# Bounds the centres, and the table of cell sizes, that every executor holds.
-_MAX_CELLS = 16_384
-_TRAINING_POINTS_PER_CELL = 100
-_CALIBRATION_POINTS = 256
+_COORDINATE_BITS = 20
+_POINTS_PER_CELL = 256
+# Centres have settled when a pass lowers the summed distance to them by less than this share.
+_SETTLED = 0.02
 # Entries of a distance matrix that are computed at a time.
-_BLOCK = 4_000_000
-
-
-def nearest_neighbours(points: DataFrame, k: int, recall: float = 0.95, tile_size: int = 100_000) -> DataFrame:
+_BLOCK = 2_000_000
+
+
+@dataclass(frozen=True)
+class _Search:
+    k: int
+    reach: float
+    units: float
+    """The whole-number coordinates per unit of the vectors."""
+
+    def coordinates(self, vectors: pd.Series) -> np.ndarray:
+        return np.rint(np.stack(vectors) * self.units)
+
+    def further_cells(self, points: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """By [point, centre]: whether the border between it and the point's own centre is within reach."""
+        squares = _squared_distances(points, centres)
+        home = squares.argmin(axis=1)
+        apart = np.sqrt(_squared_distances(centres[home], centres))
+        with np.errstate(invalid="ignore"):
+            return squares - squares.min(axis=1, keepdims=True) < 2 * apart * self.reach * radii[:, None]
+
+    def search_tile(self, searchers: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        """Each searcher's best `k` among the candidates of other owners in the cells that it visits."""
+        if searchers.empty or candidates.empty:
+            return pd.DataFrame()
+        candidates = candidates.sort_values(_POINT_KEY)
+        own, others = self.coordinates(searchers.vector), self.coordinates(candidates.vector)
+        own_owner, other_owner = searchers.owner.to_numpy(), candidates.owner.to_numpy()
+        centres, cells = _local_cells(others)
+        squares, nearest = np.full((len(own), self.k), np.inf), np.zeros((len(own), self.k), int)
+
+        def visit(visitors: np.ndarray, cell: int) -> None:
+            members = np.flatnonzero(cells == cell)
+            for rows in (visitors[block] for block in _row_blocks(visitors, members)):
+                found = _squared_distances(own[rows], others[members])
+                found[own_owner[rows, None] == other_owner[members]] = np.inf
+                found = np.hstack([squares[rows], found])
+                numbers = np.hstack([nearest[rows], np.broadcast_to(members, (len(rows), len(members)))])
+                best = found.argpartition(self.k - 1, axis=1)[:, : self.k]
+                squares[rows], nearest[rows] = np.take_along_axis(found, best, 1), np.take_along_axis(numbers, best, 1)
+
+        homes, _ = _nearest_centres(own, centres)
+        for cell in range(len(centres)):
+            visit(np.flatnonzero(homes == cell), cell)
+        radii = np.minimum(np.sqrt(squares.max(axis=1)), searchers.radius.to_numpy() * self.units)
+        further = np.vstack([self.further_cells(own[rows], centres, radii[rows]) for rows in _row_blocks(own, centres)])
+        for cell in range(len(centres)):
+            visit(np.flatnonzero(further[:, cell]), cell)
+
+        searcher, place = np.nonzero(np.isfinite(squares))
+        left, right = searchers.iloc[searcher], candidates.iloc[nearest[searcher, place]]
+        differences = np.stack(searchers.vector)[searcher] - np.stack(candidates.vector)[nearest[searcher, place]]
+        keys = {name: left[name].to_numpy() for name in _POINT_KEY}
+        keys |= {f"neighbour_{name}": right[name].to_numpy() for name in _POINT_KEY}
+        return pd.DataFrame(keys | {"distance": np.linalg.norm(differences, axis=1)})
+
+
+def nearest_neighbours(points: DataFrame, k: int, reach: float = 0.3, tile_size: int = 100_000) -> DataFrame:
     """For each (owner bigint, item bigint, vector), `k` points of other owners, or all if there are fewer.
 
-    Gives `neighbour_owner`, `neighbour_item`, the true `distance` and a `place` by ascending distance,
-    then neighbour. About the share `recall` of the neighbours are among the true nearest. No task holds
-    more than about `tile_size` points of either side, however large a cell is.
+    Gives `neighbour_owner`, `neighbour_item`, the true `distance` and a `place` by ascending distance, then
+    neighbour. A point crosses the borders that are nearer than `reach` times its k-th neighbour so far; with 1 it
+    misses none. No task holds more than about `tile_size` points of either side, however large a region is.
     """
     points = materialize(points)
-    count = points.count()
+    count, largest = points.agg(F.count("*"), F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")))).first()
     if count < 2:
         return _best(points.sparkSession.createDataFrame([], _PAIRS), k)
-    centres = points.sparkSession.sparkContext.broadcast(_train_centres(points, count))
-    filed = materialize(_without_surplus_copies(points, k).withColumn("cell", _nearest_cells(centres, 1)[0]))
-
-    found, searching = [], points
-    probes = _probes_needed(points, filed, centres.value, k, recall)
-    while probes < len(centres.value):
-        result = materialize(_best(_search(searching, filed, centres, probes, k, tile_size), k))
-        served = result.where(F.col("place") == k).select(*_POINT_KEY)
-        searching = searching.join(served, _POINT_KEY, "left_anti")
-        if searching.isEmpty():
-            return union_all([*found, result])
-        # Points whose cells hold too few other owners search ever more cells, in the end all of them.
-        found.append(result.join(served, _POINT_KEY, "left_semi"))
-        probes *= 4
-    return union_all([*found, _best(_search(searching, filed, centres, len(centres.value), k, tile_size), k)])
-
-
-def _train_centres(points: DataFrame, count: int) -> np.ndarray:
-    """Random starts and few iterations keep the centres dense where the points are, and so the cells even."""
-    cells = min(max(math.isqrt(count) // 2, 2), _MAX_CELLS)
-    sample = points.sample(min(1.0, cells * _TRAINING_POINTS_PER_CELL / count), seed=0)
-    training = sample.select(array_to_vector(F.col("vector")).alias("features"))
-    return np.array(KMeans(k=cells, solver="row", initMode="random", maxIter=5, seed=0).fit(training).clusterCenters())
+    search = _Search(k, reach, units=2.0 ** (_COORDINATE_BITS - math.frexp(largest)[1]))
+    # Even a trillion points have only 125,000 regions.
+    centres = points.sparkSession.sparkContext.broadcast(_region_centres(points, math.isqrt(count) // 8 + 1, search))
+
+    @F.pandas_udf("int")
+    def home_region(vectors: pd.Series) -> pd.Series:
+        return pd.Series(_nearest_centres(search.coordinates(vectors), centres.value)[0])
+
+    @F.pandas_udf("array<int>")
+    def further_regions(vectors: pd.Series, radii: pd.Series) -> pd.Series:
+        own, reach = search.coordinates(vectors), radii.to_numpy() * search.units
+        blocks = (
+            search.further_cells(own[rows], centres.value, reach[rows]) for rows in _row_blocks(own, centres.value)
+        )
+        return pd.Series([np.flatnonzero(row).astype(np.int32) for block in blocks for row in block], dtype=object)
+
+    homed = materialize(points.withColumns({"region": home_region("vector"), "radius": F.lit(math.inf)}))
+    filed = materialize(_without_surplus_copies(homed, k))
+    at_home = materialize(_best(_search_regions(homed, filed, search, tile_size), k))
+    radii = at_home.where(F.col("place") == k).select(*_POINT_KEY, F.col("distance").alias("radius"))
+    widened = points.join(radii, _POINT_KEY, "left").fillna(math.inf, "radius")
+    routed = materialize(widened.withColumn("regions", further_regions("vector", "radius")))
+    abroad = _search_regions(routed.withColumn("region", F.explode("regions")), filed, search, tile_size)
+    return _best(abroad.union(at_home.drop("place")), k)
+
+
+def _region_centres(points: DataFrame, regions: int, search: _Search) -> np.ndarray:
+    """K-means over all points. A hash deals them into as many lots as regions, and each lot's first is a seed."""
+    lot = F.xxhash64(*_POINT_KEY)
+    seeds = points.groupBy(F.pmod(lot, regions).alias("lot")).agg(F.min_by("vector", lot).alias("vector"))
+    centres, cost = search.coordinates(seeds.toPandas().sort_values("lot").vector), math.inf
+    while True:
+        sums = _region_sums(points, centres, search)
+        centres, previous, cost = np.rint(sums[:, 2:] / sums[:, :1]), cost, sums[:, 1].sum()
+        if cost >= (1 - _SETTLED) * previous:
+            return centres
+
+
+def _region_sums(points: DataFrame, centres: np.ndarray, search: _Search) -> np.ndarray:
+    def sum_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        nothing = np.zeros((len(centres), centres.shape[1] + 2), np.int64)
+        sums = sum((_cell_sums(search.coordinates(batch.vector), centres) for batch in batches), nothing)
+        if len(used := np.flatnonzero(sums[:, 0])):
+            yield pd.DataFrame({"region": used, "sums": list(sums[used])})
+
+    partial = points.select("vector").mapInPandas(sum_batches, "region int, sums array<bigint>")
+    totals = F.array(*[F.sum(F.get("sums", column)) for column in range(centres.shape[1] + 2)])
+    return np.stack(partial.groupBy("region").agg(totals.alias("sums")).toPandas().sort_values("region").sums)
+
+
+def _local_cells(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """K-means within a task: the centres, and each point's cell."""
+    centres, cost = points[::_POINTS_PER_CELL], math.inf
+    while True:
+        sums = _cell_sums(points, centres)
+        sums = sums[sums[:, 0] > 0]
+        centres, previous, cost = np.rint(sums[:, 2:] / sums[:, :1]), cost, sums[:, 1].sum()
+        if cost >= (1 - _SETTLED) * previous:
+            return centres, _nearest_centres(points, centres)[0]
+
+
+def _cell_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, for the points nearest to it: their number, summed distance and summed coordinates."""
+    cells, squares = _nearest_centres(points, centres)
+    sums = np.zeros((len(centres), points.shape[1] + 2), np.int64)
+    np.add.at(sums, cells, np.column_stack([np.ones(len(points)), np.sqrt(squares), points]).astype(np.int64))
+    return sums
 
 
 def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
@@ -77,53 +177,26 @@ def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     return few_per_owner.withColumn("copy", of_all).where(F.col("copy") <= 2 * k).drop("copy")
 
 
-def _probes_needed(points: DataFrame, filed: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many cells a sample of the points must search to meet the share `recall` of their true neighbours."""
-    sample = points.orderBy(F.xxhash64(*_POINT_KEY)).limit(_CALIBRATION_POINTS).toPandas()
-    to_centres = _ranking_distances(np.stack(sample.vector), centres)
-    cell_ranks = to_centres.argsort(axis=1).argsort(axis=1).astype(np.int16)
-
-    def exact_search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for candidates in batches:
-            searcher, neighbour, distance = _top_pairs(sample, candidates, k)
-            rank = cell_ranks[searcher, candidates.cell.to_numpy()[neighbour]]
-            yield pd.DataFrame({"searcher": searcher, "distance": distance, "cell_rank": rank})
+def _search_regions(visits: DataFrame, filed: DataFrame, search: _Search, tile_size: int) -> DataFrame:
+    """Each visitor's best in every tile of the `region` that it visits."""
 
-    nearest_first = Window.partitionBy("searcher").orderBy("distance", "cell_rank")
-    matches = filed.mapInPandas(exact_search, "searcher bigint, distance double, cell_rank smallint")
-    true_neighbours = matches.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= k)
-    return math.ceil(true_neighbours.agg(F.percentile("cell_rank", recall)).first()[0] or 0) + 1
+    def tiles_per_region(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("region").agg(F.ceil(F.count("*") / tile_size).alias(name))
 
-
-def _search(
-    searching: DataFrame, filed: DataFrame, centres: Broadcast, probes: int, k: int, tile_size: int
-) -> DataFrame:
-    """Each searcher's best `k` in every tile of its `probes` nearest cells."""
-    routed = materialize(searching.withColumn("cells", _nearest_cells(centres, probes)))
-    visits = routed.withColumn("cell", F.explode("cells"))
-
-    def tiles_per_cell(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
-
-    grid = tiles_per_cell(visits, "tile_row").join(tiles_per_cell(filed, "tile_column"), "cell")
+    grid = tiles_per_region(visits, "tile_row").join(tiles_per_region(filed, "tile_column"), "region")
 
     def tiled(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
         """Both sides of the cogroup stem from the same points, so each gets its columns under new aliases."""
         return (
-            rows.join(F.broadcast(grid), "cell")
+            look_up(rows, grid, ["region"], "inner")
             .withColumn(own_axis, F.pmod(F.xxhash64(*_POINT_KEY), own_axis))
             .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
-            .select([F.col(name).alias(name) for name in (*_POINT_KEY, "vector", *_TILE_KEY)])
+            .select([F.col(name).alias(name) for name in (*_POINT_KEY, "vector", "radius", *_TILE_KEY)])
         )
 
-    def search_tile(searchers: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        searcher, neighbour, distance = _top_pairs(searchers, candidates, k)
-        own = {name: searchers[name].to_numpy()[searcher] for name in _POINT_KEY}
-        other = {f"neighbour_{name}": candidates[name].to_numpy()[neighbour] for name in _POINT_KEY}
-        return pd.DataFrame(own | other | {"distance": distance})
-
     searchers, candidates = tiled(visits, "tile_row", "tile_column"), tiled(filed, "tile_column", "tile_row")
-    return searchers.groupBy(*_TILE_KEY).cogroup(candidates.groupBy(*_TILE_KEY)).applyInPandas(search_tile, _PAIRS)
+    tiles = searchers.groupBy(*_TILE_KEY).cogroup(candidates.groupBy(*_TILE_KEY))
+    return tiles.applyInPandas(lambda own, others: search.search_tile(own, others), _PAIRS)
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
@@ -131,42 +204,17 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= k)
 
 
-def _nearest_cells(centres: Broadcast, count: int) -> Column:
-    @F.pandas_udf("array<int>")
-    def nearest_cells(vectors: pd.Series) -> pd.Series:
-        matrix = np.stack(vectors)
-        blocks = (_ranking_distances(matrix[rows], centres.value) for rows in _row_blocks(matrix, centres.value))
-        return pd.Series([row for block in blocks for row in _smallest(block, count).astype(np.int32)], dtype=object)
-
-    return nearest_cells("vector")
-
-
-def _top_pairs(searchers: pd.DataFrame, candidates: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers and distances of each searcher and its nearest `k` candidates of other owners."""
-    if searchers.empty or candidates.empty:
-        return np.empty(0, int), np.empty(0, int), np.empty(0)
-    own, others = np.stack(searchers.vector), np.stack(candidates.vector)
-    own_owner, other_owner = searchers.owner.to_numpy(), candidates.owner.to_numpy()
-    nearest = []
-    for rows in _row_blocks(own, others):
-        block = _ranking_distances(own[rows], others)
-        block[own_owner[rows, None] == other_owner] = np.inf
-        nearest.append(_smallest(block, k).flatten())
-    searcher, neighbour = np.arange(len(own)).repeat(min(k, len(others))), np.concatenate(nearest)
-    allowed = own_owner[searcher] != other_owner[neighbour]
-    searcher, neighbour = searcher[allowed], neighbour[allowed]
-    return searcher, neighbour, np.linalg.norm(own[searcher] - others[neighbour], axis=1)
+def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre and the squared distance to it."""
+    blocks = (_squared_distances(points[rows], centres) for rows in _row_blocks(points, centres))
+    cells, squares = zip(*((block.argmin(axis=1), block.min(axis=1)) for block in blocks))
+    return np.concatenate(cells), np.concatenate(squares)
 
 
 def _row_blocks(rows: np.ndarray, columns: np.ndarray) -> list[slice]:
-    step = max(_BLOCK // len(columns), 1)
+    step = max(_BLOCK // max(len(columns), 1), 1)
     return [slice(start, start + step) for start in range(0, len(rows), step)]
 
 
-def _ranking_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Squared distances less each row's own squared length, which does not affect its order."""
-    return (columns**2).sum(axis=1) - 2 * rows @ columns.T
-
-
-def _smallest(matrix: np.ndarray, count: int) -> np.ndarray:
-    return matrix.argpartition(min(count, matrix.shape[1]) - 1, axis=1)[:, :count]
+def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return (rows**2).sum(axis=1, keepdims=True) + (columns**2).sum(axis=1) - 2 * rows @ columns.T

@@ -5,6 +5,7 @@ import statistics
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,7 +83,30 @@ def test_searchers_without_enough_other_owners_nearby_widen_their_search(spark):
     rng = np.random.default_rng(2)
     owners, vectors = rng.integers(1, 40, 900), rng.normal(size=(900, 3))
     owners[:300], vectors[:300] = 0, vectors[:300] + 100
-    check_neighbours(owners, vectors, search(spark, owners, vectors, recall=0.3), 5)
+    check_neighbours(owners, vectors, search(spark, owners, vectors, reach=0.01), 5)
+
+
+def test_ten_thousand_points_get_the_same_good_neighbours_in_any_layout(spark):
+    rng = np.random.default_rng(3)
+    habits = rng.dirichlet(np.ones(24), 30)
+    owners = rng.integers(0, 400, 10_000)
+    vectors = np.array([rng.dirichlet(1 + 60 * habits[owner % 30]) for owner in owners])
+    points = spark.createDataFrame(pa.table({"owner": owners, "item": np.arange(len(owners)), "vector": list(vectors)}))
+    layouts = (points.repartition(2), points.repartition(7, "owner").sortWithinPartitions(F.desc("item")))
+    first, second = (nearest_neighbours(layout, 5).orderBy("item", "place").toArrow() for layout in layouts)
+    assert first == second
+
+    hits = []
+    for item, found in enumerate(first["distance"].to_numpy().reshape(-1, 5)):
+        others = vectors[owners != owners[item]] - vectors[item]
+        hits += list(found**2 <= np.partition(np.einsum("ij,ij->i", others, others), 4)[4] + 1e-12)
+    assert np.mean(hits) >= 0.9
+
+
+def test_a_reach_of_one_is_exact(spark):
+    rng = np.random.default_rng(4)
+    owners, vectors = rng.integers(1, 40, 2500), rng.normal(size=(2500, 6))
+    assert check_neighbours(owners, vectors, search(spark, owners, vectors, reach=1), 5) > 0.9995
 
 
 @pytest.mark.parametrize("owners", [[1, 1, 2, 3], [1, 1, 1]])
