@@ -47,6 +47,17 @@ def total(values: Column, sql_type: str) -> Column:
     )
 
 
+def count_below(ascending: Column, bound: Column) -> Column:
+    """How many elements of a sorted array are less than `bound`, by binary search. 0 for a null array."""
+    powers = F.sequence(F.floor(F.log2(F.greatest(F.size(ascending), F.lit(1)))).cast("int") + 1, F.lit(0))
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, further - 1) < bound, further).otherwise(count)
+
+    return F.aggregate(powers, F.lit(0), advance)
+
+
 def summarise_groups(
     items: Column, key: Callable[[Column], Column], summarise: Callable[[Column, Column], Column]
 ) -> Column:

@@ -30,6 +30,13 @@ _SIGNALS = ("movement", "effort")
 _FIRST_MEANS = np.array([[0.0, 0.5], [2.5, 2.0], [4.7, 6.0]])
 _MIN_VARIANCE = 0.05
 
+# Smoothing takes about 300 bytes a minute, so this many days need at most 55 MB however large a batch is.
+DAYS_PER_BLOCK = 128
+
+
+class NotConvergedError(RuntimeError):
+    """The model still improved in the last pass that it was allowed."""
+
 
 @dataclass(frozen=True)
 class StateModel:
@@ -47,7 +54,7 @@ class StateModel:
     @classmethod
     def from_sums(cls, sums: np.ndarray) -> "StateModel":
         """The most likely model given `expected_sums`. One imagined sample keeps an unused state in place."""
-        moments, moves = np.split(sums, [3 * _FIRST_MEANS.size])
+        moments, moves = np.split(sums[:-1], [3 * _FIRST_MEANS.size])
         weight, linear, square = moments.reshape(3, *_FIRST_MEANS.shape)
         means = (linear + _FIRST_MEANS) / (weight + 1)
         variances = np.maximum((square + _FIRST_MEANS**2 + 1) / (weight + 1) - means**2, _MIN_VARIANCE)
@@ -56,17 +63,22 @@ class StateModel:
         return cls(means, variances, _normalised(moves))
 
     def expected_sums(self, days: pd.DataFrame) -> np.ndarray:
-        """The signals' moments per state and the moves per gap, weighted by their posterior probability."""
-        moves, gaps, signals = self._smooth(days)
-        moments = [moves.sum(axis=1).T @ np.where(np.isnan(signals), 0, signals**power) for power in range(3)]
-        return np.append(moments, [moves[gaps == gap].sum(axis=0) for gap in range(_AFRESH + 1)])
+        """The expected moments of the signals per state, the expected moves per gap, and the log-likelihood."""
+        return sum(map(self._block_sums, _blocks(days)))
 
-    def state_probabilities(self, days: pd.DataFrame) -> list[np.ndarray]:
+    def state_probabilities(self, days: pd.DataFrame) -> Iterator[np.ndarray]:
         """For each day, the posterior probabilities by [minute, state]."""
-        return np.split(self._smooth(days)[0].sum(axis=1), days.gap.map(len).cumsum().to_numpy()[:-1])
+        for block in _blocks(days):
+            yield from np.split(self._smooth(block)[0].sum(axis=1), block.gap.map(len).cumsum().to_numpy()[:-1])
 
-    def _smooth(self, days: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Forward-backward over all days at once: the posterior of each move by [minute, from, to]."""
+    def _block_sums(self, days: pd.DataFrame) -> np.ndarray:
+        moves, gaps, signals, log_likelihood = self._smooth(days)
+        moments = [moves.sum(axis=1).T @ np.where(np.isnan(signals), 0, signals**power) for power in range(3)]
+        moves_by_gap = [moves[gaps == gap].sum(axis=0) for gap in range(_AFRESH + 1)]
+        return np.concatenate([moments, moves_by_gap, log_likelihood], axis=None)
+
+    def _smooth(self, days: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Forward-backward over some days at once: the posterior of each move by [minute, from, to]."""
         lengths, gaps = days.gap.map(len).to_numpy(), np.concatenate(days.gap.to_numpy())
         signals = np.column_stack([np.concatenate(days[name].to_numpy()) for name in _SIGNALS]).astype(float)
         surprise = np.nansum((signals[:, None] - self.means) ** 2 / self.variances + np.log(self.variances), axis=2)
@@ -75,16 +87,18 @@ class StateModel:
         starts = lengths.cumsum() - lengths
         nth_minutes = [starts[lengths > n] + n for n in range(lengths.max())]
         forward, backward = np.ones((2, len(gaps), len(STATES)))
+        log_likelihood = -surprise.min(axis=1).sum() / 2
         for at in nth_minutes:
-            forward[at] = _normalised(np.einsum("ni,nij->nj", forward[at - 1], steps[at]))
+            joint = np.einsum("ni,nij->nj", _normalised(forward[at - 1]), steps[at])
+            forward[at], log_likelihood = _normalised(joint), log_likelihood + np.log(joint.sum(axis=1)).sum()
         for at in reversed(nth_minutes[1:]):
             backward[at - 1] = _normalised(np.einsum("nij,nj->ni", steps[at], backward[at]))
         moves = np.roll(forward, 1, axis=0)[:, :, None] * steps * backward[:, None]
-        return _normalised(moves, axis=(1, 2)), gaps, signals
+        return _normalised(moves, axis=(1, 2)), gaps, signals, log_likelihood
 
 
 def label_activity_states(payloads: DataFrame) -> DataFrame:
-    """Learn the model, and give each valued sample of current payloads its most probable state."""
+    """Learn the model, and give each sample of current payloads its most probable state, even one without a value."""
     days = materialize(day_chains(payloads))
     return label_samples(days, fit_states(days))
 
@@ -93,8 +107,9 @@ def day_chains(payloads: DataFrame) -> DataFrame:
     """One row per subject and day with arrays over its sampled minutes: `gap`, the signals and the `samples`."""
     key, value = ["subject_id", "record_date"], F.col("value")
     # The series arrive partitioned by this key, so none of the three steps below shuffles a sample.
-    samples = unpack_series(current_series(payloads, ["steps", "heartrate"]))
-    covered_minutes = F.coalesce(F.sum(by_type({"steps": F.col("covers")})) / MINUTE, F.lit(1))
+    samples = unpack_series(current_series(payloads, ["steps", "heartrate"], valued_only=False))
+    covers = F.when(value.isNotNull(), F.col("covers"))
+    covered_minutes = F.coalesce(F.sum(by_type({"steps": covers})) / MINUTE, F.lit(1))
     minutes = samples.groupBy(*key, F.floor(F.col("second") / MINUTE).alias("minute")).agg(
         F.log1p(clip(F.sum(by_type({"steps": value})) / covered_minutes, 0, 200)).alias("movement"),
         F.avg(by_type({"heartrate": value})).alias("pulse"),
@@ -113,14 +128,16 @@ def day_chains(payloads: DataFrame) -> DataFrame:
     )
 
 
-def fit_states(days: DataFrame, max_passes: int = 15, tolerance: float = 0.02) -> StateModel:
-    """Refine the model on `day_chains` until no state's mean moves by more than `tolerance`."""
-    model = StateModel.first_guess()
+def fit_states(days: DataFrame, max_passes: int = 200, tolerance: float = 1e-3) -> StateModel:
+    """Refine the model on `day_chains` until a pass changes the log-likelihood by at most `tolerance` a minute."""
+    (minutes,) = days.agg(F.zeroifnull(F.sum(F.size("gap")))).first()
+    model, log_likelihood = StateModel.first_guess(), -np.inf
     for _ in range(max_passes):
-        previous, model = model, StateModel.from_sums(_total_expected_sums(days, model))
-        if np.abs(model.means - previous.means).max() <= tolerance:
-            break
-    return model
+        sums = _total_expected_sums(days, model)
+        model, gain, log_likelihood = StateModel.from_sums(sums), sums[-1] - log_likelihood, sums[-1]
+        if abs(gain) <= tolerance * minutes:
+            return model
+    raise NotConvergedError(f"The state model did not converge in {max_passes} passes")
 
 
 def label_samples(days: DataFrame, model: StateModel) -> DataFrame:
@@ -128,8 +145,8 @@ def label_samples(days: DataFrame, model: StateModel) -> DataFrame:
 
     @F.pandas_udf("state array<int>, probability array<double>")
     def most_probable(chains: pd.DataFrame) -> pd.DataFrame:
-        found = model.state_probabilities(chains)
-        return pd.DataFrame({"state": [p.argmax(axis=1) for p in found], "probability": [p.max(axis=1) for p in found]})
+        found = [(day.argmax(axis=1).astype(np.int32), day.max(axis=1)) for day in model.state_probabilities(chains)]
+        return pd.DataFrame(found, columns=["state", "probability"])
 
     labelled = days.withColumn("labels", most_probable(F.struct("gap", *_SIGNALS))).select("*", "labels.*")
     minutes = labelled.select("subject_id", "record_date", F.inline(F.arrays_zip("samples", "state", "probability")))
@@ -149,11 +166,15 @@ def _total_expected_sums(days: DataFrame, model: StateModel) -> np.ndarray:
             yield pd.DataFrame({"amount": model.expected_sums(batch)}).reset_index()
 
     partial = days.select("gap", *_SIGNALS).mapInPandas(sum_batches, "index bigint, amount double")
-    totals = np.zeros(3 * model.means.size + model.transitions.size)
+    totals = np.zeros(3 * model.means.size + model.transitions.size + 1)
     for index, amount in partial.groupBy("index").sum("amount").collect():
         totals[index] = amount
     return totals
 
 
+def _blocks(days: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    return (days.iloc[start : start + DAYS_PER_BLOCK] for start in range(0, len(days), DAYS_PER_BLOCK))
+
+
 def _normalised(weights: np.ndarray, axis: int | tuple[int, ...] = -1) -> np.ndarray:
     return weights / weights.sum(axis=axis, keepdims=True)

@@ -85,10 +85,13 @@ def _conjugate_gradients(
     direction = residual / diagonal
     size = residual @ direction
     small_enough = max(size, 1.0) * tolerance**2
-    while size > small_enough:
+    # Exact arithmetic would need one step per unknown at most.
+    for _ in range(2 * len(target) + 10):
+        if size <= small_enough:
+            return solution
         product = multiply(direction)
         step = size / (direction @ product)
         solution, residual = solution + step * direction, residual - step * product
         size, previous_size = residual @ (residual / diagonal), size
         direction = residual / diagonal + size / previous_size * direction
-    return solution
+    raise ArithmeticError("The date effects did not converge")

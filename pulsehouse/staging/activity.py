@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsehouse.functions.arrays import bind, or_empty, struct_of, summarise_groups, total
+from pulsehouse.functions.arrays import bind, count_below, or_empty, struct_of, summarise_groups, total
 from pulsehouse.functions.clock import DAY, HOUR, MINUTE, add_seconds, seconds_between
 from pulsehouse.functions.leaves import read_leaf, read_numbers, second_of_day, with_readable_time
 from pulsehouse.functions.numeric import exact_sum, rounded_mean
@@ -164,14 +164,14 @@ def bucket_statistics(payloads: DataFrame, width: int) -> DataFrame:
     return rows.drop("record_date", "load_timestamp").withColumn("mean_value", mean)
 
 
-def current_series(payloads: DataFrame, record_types: Sequence[str]) -> DataFrame:
-    """One row per current payload with its valued samples packed into the arrays `seconds` and `values`.
+def current_series(payloads: DataFrame, record_types: Sequence[str], valued_only: bool = True) -> DataFrame:
+    """One row per current payload with its samples packed, in time order, into the arrays `seconds` and `values`.
 
     At twelve bytes a sample, this is the form in which samples travel to joins. `covers` is the
     payload's `covered_seconds`.
     """
     packed = bind(
-        valued_samples(record_types),
+        F.sort_array(valued_samples(record_types) if valued_only else samples(record_types)),
         lambda s: struct_of(seconds=s.second, values=s.value.cast("array<double>"), covers=covered_seconds()),
     )
     return parse_samples(payloads, record_types).digest(packed).drop("load_timestamp")
@@ -186,9 +186,9 @@ def unpack_series(series: DataFrame) -> DataFrame:
 def samples_within(spans: DataFrame, series: DataFrame, start: str, end: str) -> DataFrame:
     """Pair each half-open span with the subject's samples timed in it, as `record_type` and `value`.
 
-    Spans meet packed days in an equi-join on subject and date, and only then are the days unpacked, so
-    no sample is shuffled as a row. Every span of positive length also gives exactly one row with a null
-    `value`, which keeps spans without samples in later aggregates.
+    Spans meet packed days in an equi-join on subject and date, so no sample is shuffled as a row. Two
+    binary searches then cut the day to the span, so only matches are unpacked. Every span of positive length
+    also gives exactly one row with a null `value`, which keeps spans without samples in later aggregates.
     """
     first_day, last_day = F.col(start).cast("date"), add_seconds(F.col(end), -1).cast("date")
     days = F.array_append(F.sequence(first_day, last_day), F.lit(None).cast("date"))
@@ -201,11 +201,10 @@ def samples_within(spans: DataFrame, series: DataFrame, start: str, end: str) ->
     packed = series.select("subject_id", F.col("record_date").alias("day"), "record_type", "seconds", "values")
     # The size of packed days is far above what the planner infers from their compressed source.
     paired = span_days.join(packed.hint("merge"), ["subject_id", "day"], "left")
-    rows = paired.select("*", F.posexplode_outer("seconds").alias("index", "second"))
-    inside = (F.col("second") >= F.col("low")) & (F.col("second") < F.col("high"))
-    return rows.where(F.col("day").isNull() | inside).select(
-        *spans.columns, "record_type", F.get("values", F.col("index")).alias("value")
-    )
+    cut = paired.withColumns({edge: count_below(F.col("seconds"), F.col(edge)) for edge in ("low", "high")})
+    inside = F.slice("values", F.col("low") + 1, F.col("high") - F.col("low"))
+    values = F.when(F.col("day").isNull(), F.array(F.lit(None))).otherwise(inside)
+    return cut.select(*spans.columns, "record_type", F.explode(values).alias("value"))
 
 
 @built_once

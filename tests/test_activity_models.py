@@ -1,5 +1,6 @@
 """Sketches and models of activity and sleep, against brute force or held-out data."""
 
+import tracemalloc
 from datetime import date, timedelta
 from fractions import Fraction
 
@@ -11,7 +12,15 @@ from pyspark.sql import functions as F
 from pulsehouse.analytics.active_subjects import rolling_active_subjects
 from pulsehouse.models.change_points import step_segments
 from pulsehouse.models.day_profiles import centre_table, cluster_days
-from pulsehouse.models.hidden_states import STATES, label_activity_states
+from pulsehouse.models.hidden_states import (
+    DAYS_PER_BLOCK,
+    STATES,
+    NotConvergedError,
+    StateModel,
+    day_chains,
+    fit_states,
+    label_activity_states,
+)
 from pulsehouse.models.sleep_detection import detect_sleep, labelled_hours
 from pulsehouse.models.step_forecast import forecast_steps
 from pulsehouse.queries import sql
@@ -209,6 +218,27 @@ def test_hidden_states_recover_the_states_that_made_the_samples(spark):
                 samples = zip(times, values.tolist())
                 payloads.append(activity(record_type, "03-01", samples, subject=subject, interval=5))
     labelled = label_activity_states(frame(spark, PAYLOADS, payloads)).collect()
-    assert len(labelled) == 22 * 288 + 2
-    assert all(1 / 3 <= row.probability <= 1 for row in labelled)
+    assert len(labelled) == 22 * 288 + 3
+    assert all(1 / 3 <= row.probability <= 1 for row in labelled if row.value is not None)
+    assert [row.probability for row in labelled if row.value is None] == [pytest.approx(1 / 3, abs=1e-6)]
     assert np.mean([truth.get((row.subject_id, f"{row.sample_time:%H:%M}")) == row.state for row in labelled]) > 0.97
+
+
+def test_a_state_model_that_has_not_converged_is_refused(spark):
+    days = day_chains(frame(spark, PAYLOADS, [activity("steps", "03-01", [(f"10:{n:02}", n) for n in range(60)])]))
+    with pytest.raises(NotConvergedError):
+        fit_states(days, max_passes=2)
+
+
+def test_smoothing_needs_no_more_memory_for_a_larger_batch():
+    def sums_and_peak(blocks: int) -> tuple[np.ndarray, int]:
+        chain = {"gap": np.array([3] + [0] * 99), "movement": np.linspace(0, 5, 100), "effort": np.full(100, np.nan)}
+        days = pd.DataFrame([chain] * blocks * DAYS_PER_BLOCK)
+        tracemalloc.start()
+        sums, peak = StateModel.first_guess().expected_sums(days), tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return sums, peak
+
+    (few, small_peak), (many, large_peak) = sums_and_peak(1), sums_and_peak(8)
+    assert np.allclose(many, 8 * few)
+    assert large_peak < 1.2 * small_peak

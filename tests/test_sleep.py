@@ -69,6 +69,16 @@ def test_a_night_passes_through_the_staging_views(spark):
     assert rows_of(summary, "logId", "isMainSleep", "dateOfSleep") == [("40000000001", "true", None)]
 
 
+def test_four_wakes_cut_an_hour_of_light_sleep_into_nine_pieces(spark):
+    wakes = [("03:52:30", "wake", 90), ("03:57:30", "wake", 30), ("04:03:00", "wake", 60), ("04:43:30", "wake", 30)]
+    payloads = one_night(spark, [("03:48:30", "light", 3540)], wakes)
+    edges = "03:48:30 03:52:30 03:54:00 03:57:30 03:58:00 04:03:00 04:04:00 04:43:30 04:44:00 04:47:30".split()
+    assert rows_of(timeline(payloads), "start_time", "end_time", "level") == [
+        (wall(f"03-01 {edges[at]}"), wall(f"03-01 {edges[at + 1]}"), ("light", "wake")[at % 2]) for at in range(9)
+    ]
+    assert rows_of(SLEEP_HOURS.stage(payloads), "light", "wake") == [(9.5, 2), (46, 1.5)]
+
+
 def test_loads_and_subjects_never_mix_even_with_equal_log_ids(spark):
     stage, wake = ("03-01 01:00", "light", 600), ("03-01 01:02", "wake", 60)
     payloads = [
