@@ -4,6 +4,8 @@ Device times are wall clocks (`timestamp_ntz`): 02:30 exists on every day. `date
 `timestampdiff` route such values through the session zone, so they are avoided here.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +52,11 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def monday_of(day: date) -> date:
+    """`week_start` for a plain date."""
+    return day - timedelta(days=day.weekday())
+
+
 def is_weekend(day: Column) -> Column:
     """Whether a date is a Saturday or Sunday."""
     return F.weekday(day) >= 5
@@ -61,6 +68,11 @@ def to_wall_clock(instant: Column, zone: Column | str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
+def to_instant(utc_clock: Column) -> Column:
+    """When a clock in UTC shows a time, to the microsecond."""
+    return F.timestamp_seconds((utc_clock - _epoch()).cast("decimal(18,6)"))
+
+
 def to_epoch_seconds(wall_clock: Column, zone: Column) -> Column:
     """When a clock in `zone` shows a time. Skipped and repeated times take the offset before the change."""
     return seconds_between(_epoch(), F.convert_timezone(zone, F.lit("UTC"), wall_clock))
@@ -71,8 +83,12 @@ def local_date(instant: Column, zone: str = STUDY_ZONE) -> Column:
     return to_wall_clock(instant, zone).cast("date")
 
 
-def home_zone(time_zone: Column, fallback: str = STUDY_ZONE) -> Column:
-    """`time_zone` if it is exactly an IANA Area/City name, else the fallback."""
+def is_known_zone(time_zone: Column) -> Column:
+    """Whether a text is exactly an IANA Area/City name. Never null."""
     any_time = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
-    known = F.try_make_timestamp(*any_time, time_zone).isNotNull()
-    return F.when(time_zone.rlike(_AREA_AND_CITY) & known, time_zone).otherwise(fallback)
+    return time_zone.rlike(_AREA_AND_CITY) & F.try_make_timestamp(*any_time, time_zone).isNotNull()
+
+
+def home_zone(time_zone: Column, fallback: str = STUDY_ZONE) -> Column:
+    """`time_zone` if it is a known one, else the fallback."""
+    return F.when(is_known_zone(time_zone), time_zone).otherwise(fallback)

@@ -42,10 +42,7 @@ def backfill_days(warehouse: Warehouse, first_day: date, last_day: date, payload
         stored = table.read_partitions(weeks).withColumn("record_date", F.expr(fact.day_sql))
         kept = stored.join(fresh.select(*_DAY).distinct(), _DAY, "left_anti").drop("record_date")
         rows = kept.unionByName(as_stored(fresh.dropna(subset=fact.cursor), fact, backfilled=True))
-        emptied = weeks - table.partitions_of(rows)
-        table.replace_partitions(rows)
-        for week in emptied:
-            table.empty_partition(week)
+        table.replace_partitions(rows, emptying=weeks)
 
     run_concurrently(warehouse.spark, backfill, ACTIVITY_FACTS)
 

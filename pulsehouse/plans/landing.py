@@ -1,26 +1,71 @@
 """Fill and compact the landing layer."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsehouse.functions.arrays import struct_of
+from pulsehouse.functions.clock import monday_of
 from pulsehouse.operators.joins import union_all
 from pulsehouse.plans.warehouse import Warehouse
+from pulsehouse.session import materialize
 from pulsehouse.settings import RECORD_TYPES
+from pulsehouse.sources.journal import Journal
 from pulsehouse.sources.payloads import DAY_KEY, PAYLOAD_KEY, Loads, check_payloads, of_types, parse_bodies
 
+PAYLOADS_PER_FILE = 10_000
+MAX_FLOODS = 10_000
+
 _STARTED = "landing_started"
 _FINISHED = "landing_finished"
 
 
 class RefusedPayloadError(ValueError):
-    """A strict load met a payload with an unknown type or a malformed body."""
+    """A strict load met payloads with an unknown type or a malformed body. `refused` counts them by reason."""
+
+    def __init__(self, refused: dict[str, int], example: dict) -> None:
+        super().__init__(f"Refused payloads by reason: {refused}, such as {example}")
+        self.refused = refused
 
 
 class LandingUnfinishedError(RuntimeError):
-    """The last load stopped before it had landed all record types."""
+    """A load stopped before it had landed all its payloads, and no later one has covered its days."""
+
+
+@dataclass(frozen=True)
+class Batch:
+    """What the keys of some payloads show, without a look at their bodies."""
+
+    days: list[date]
+    files: int
+    """Into how many files the fullest day and type is split."""
+    floods: DataFrame
+    """The keys with more copies than a file holds, and at least one in `MAX_FLOODS` of all rows."""
+
+    @classmethod
+    def of(cls, payloads: DataFrame) -> "Batch":
+        keys = materialize(payloads.groupBy(*PAYLOAD_KEY).count())
+        sizes = keys.groupBy("record_date", "record_type").agg(F.count("*").alias("keys"), F.sum("count").alias("rows"))
+        days, most, rows = sizes.agg(F.collect_set("record_date"), F.max("keys"), F.sum("rows")).first()
+        floods = keys.where(F.col("count") > max(PAYLOADS_PER_FILE, (rows or 0) / MAX_FLOODS)).drop("count")
+        return cls(days, (most or 0) // PAYLOADS_PER_FILE + 1, floods)
+
+    def new_payloads(self, payloads: DataFrame, *stored: DataFrame) -> DataFrame:
+        """One row per payload that is in none of the `stored`, with its `copies`, laid out for the landing table.
+
+        Bodies cross one shuffle, which serves to merge copies, to meet the stored keys and to gather each file. A
+        flood would swamp its task there, so its copies are merged where they are read instead.
+        """
+        key, file = list(PAYLOAD_KEY), F.pmod(F.hash("subject_id", "load_timestamp"), self.files)
+        rows = union_all([payloads, *[table.select(*key, F.lit(True).alias("stored")) for table in stored]])
+        rows = rows.withColumn("file", file)
+        ordinary = rows.join(F.broadcast(self.floods), key, "left_anti").repartition(
+            "record_date", "record_type", "file"
+        )
+        return union_all(map(_merge_copies, [ordinary, rows.join(F.broadcast(self.floods), key, "left_semi")]))
 
 
 def land_payloads(
@@ -29,36 +74,40 @@ def land_payloads(
     """Append the valid payloads to the landing layer and the others to the quarantine, each only once ever.
 
     With `strict`, any refused payload fails the load before anything is written. Landing only some
-    `record_types` leaves the load unfinished, and no fact is extended until a later call covers all six.
+    `record_types` leaves the load unfinished, and no fact is extended until later calls cover its days.
     """
     refused = check_payloads(payloads).dropna(subset="reason")
-    if strict and (example := refused.select(*PAYLOAD_KEY, "reason").first()):
-        raise RefusedPayloadError(f"Refused payload: {example.asDict()}")
-
-    run = (warehouse.journal.last_run(_STARTED) or 0) + 1
-    warehouse.journal.record(_STARTED, run)
-    first_day, last_day = payloads.agg(F.min("record_date"), F.max("record_date")).first()
-    on_these_days = F.col("record_date").between(first_day, last_day)
-
-    def unseen(rows: DataFrame, *stored: DataFrame) -> DataFrame:
-        seen = union_all(table.where(on_these_days).select(*PAYLOAD_KEY) for table in stored)
-        return _count_copies(rows).join(seen, list(PAYLOAD_KEY), "left_anti")
+    if strict and (reasons := _tally(refused).collect()):
+        raise RefusedPayloadError({row.reason: row.payloads for row in reasons}, reasons[0].example.asDict())
 
+    batch, run = Batch.of(payloads), warehouse.journal.begin(_STARTED)
+    for day in batch.days:
+        _landed_days(warehouse).record(str(day), run)
+    weeks = set(map(monday_of, batch.days))
     if not strict:
-        warehouse.quarantine.append(unseen(refused, warehouse.quarantine.read()))
+        known = warehouse.quarantine.read_partitions(weeks).select(*PAYLOAD_KEY, F.lit(True).alias("stored"))
+        warehouse.quarantine.append(_merge_copies(union_all([refused, known])))
     # Whatever is not in the quarantine by now is valid, so no body is parsed a second time.
-    accepted = unseen(of_types(payloads, record_types), warehouse.quarantine.read(), warehouse.landing.read())
-    warehouse.landing.append(accepted.withColumn("landing_run", F.lit(run)))
+    stored = warehouse.quarantine.read_partitions(weeks), warehouse.landing.read_subpartitions(batch.days)
+    accepted = batch.new_payloads(of_types(payloads, record_types), *stored)
+    warehouse.landing.append(accepted.withColumn("landing_run", F.lit(run)), laid_out=True)
     if set(record_types) >= set(RECORD_TYPES):
         warehouse.journal.record(_FINISHED, run)
 
 
 def last_finished_run(warehouse: Warehouse) -> int:
-    """The number of the latest landing run, 0 before the first. Fails if that run did not finish."""
-    started = warehouse.journal.last_run(_STARTED)
-    if started != warehouse.journal.last_run(_FINISHED):
-        raise LandingUnfinishedError(f"Landing run {started} did not finish; load its payloads again first")
-    return started or 0
+    """The number of the latest landing run, 0 before the first. Fails while the last landing of any day is unfinished.
+
+    Extending the facts then could raise a mark above the payloads that are still to come.
+    """
+    journal, days = warehouse.journal, _landed_days(warehouse)
+    started = journal.runs(_STARTED)
+    if unfinished := started - journal.runs(_FINISHED):
+        if open_days := sorted(day for day in days.steps() if days.last_run(day) in unfinished):
+            raise LandingUnfinishedError(f"Landing did not finish for {', '.join(open_days)}; load these again first")
+        for covered in unfinished:
+            journal.record(_FINISHED, covered)
+    return max(started, default=0)
 
 
 def landing_manifest(warehouse: Warehouse) -> DataFrame:
@@ -90,11 +139,23 @@ def compact_payloads(payloads: DataFrame, warehouse: Warehouse) -> None:
     warehouse.compacted_landing.replace_partitions(bodies.join(winners.hint("shuffle_hash"), list(PAYLOAD_KEY)))
 
 
-def _count_copies(payloads: DataFrame) -> DataFrame:
-    """One row per payload key with its number of `copies`. Different bodies under one key fail the job."""
+def _landed_days(warehouse: Warehouse) -> Journal:
+    return Journal(warehouse.spark, f"{warehouse.journal.path}/landing_days")
+
+
+def _tally(refused: DataFrame) -> DataFrame:
+    distinct = refused.select("reason", F.struct(*PAYLOAD_KEY).alias("key")).distinct()
+    return distinct.groupBy("reason").agg(F.count("*").alias("payloads"), F.min("key").alias("example"))
+
+
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    """One row per payload key that no row marks as `stored`, with its `copies`. Different bodies under one key fail."""
     fingerprint = F.xxhash64("load_json")
     conflict = F.raise_error(F.concat_ws(" ", F.lit("Different bodies share the payload key"), *PAYLOAD_KEY))
-    return payloads.groupBy(*PAYLOAD_KEY).agg(
-        *[F.any_value(name).alias(name) for name in ("load_json", "reason") if name in payloads.columns],
-        F.when(F.min(fingerprint) == F.max(fingerprint), F.count("*")).otherwise(conflict).alias("copies"),
+    merged = rows.groupBy(*[name for name in ("file", *PAYLOAD_KEY) if name in rows.columns]).agg(
+        *[F.any_value(name).alias(name) for name in ("load_json", "reason") if name in rows.columns],
+        (F.min(fingerprint) == F.max(fingerprint)).alias("agree"),
+        F.count("*").alias("copies"),
+        F.count("stored").alias("stored"),
     )
+    return merged.where("stored = 0").withColumn("copies", F.when(F.col("agree"), F.col("copies")).otherwise(conflict))

@@ -1,14 +1,18 @@
 """The layout of a warehouse: raw bodies in `landing`, views in `staging` and published tables in `prod`."""
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsehouse.session import run_concurrently
+from pulsehouse.settings import SLEEP
 from pulsehouse.sources import folders
-from pulsehouse.sources.inputs import LISTINGS, PAYLOADS
+from pulsehouse.sources.inputs import APP_SESSIONS, LISTINGS, PAYLOADS, WEATHER
+from pulsehouse.sources.journal import Journal
 from pulsehouse.sources.payloads import Loads
 from pulsehouse.sources.tables import Derived, Table, weekly
+from pulsehouse.staging.catalog_views import view_statements
 from pulsehouse.staging.facts import DEFAULT_RULES, FACTS, HOURLY_FACTS, Fact, FactRules, list_together
 from pulsehouse.staging.questionnaire import ANSWERS_DDL
 from pulsehouse.staging.views import register_staging_views
@@ -16,21 +20,6 @@ from pulsehouse.staging.views import register_staging_views
 LAYERS = ("landing", "staging", "prod")
 
 
-@dataclass(frozen=True)
-class Journal:
-    """Which steps have finished for which landing run, kept as empty folders `<step>/<run>`."""
-
-    spark: SparkSession
-    path: str
-
-    def last_run(self, step: str) -> int | None:
-        names = folders.children(self.spark, f"{self.path}/{step}")
-        return max((int(name) for name in names if name.isdigit()), default=None)
-
-    def record(self, step: str, run: int) -> None:
-        folders.make(self.spark, f"{self.path}/{step}/{run}")
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under `root`. All state is in that folder, so any session can pick the work up."""
@@ -38,6 +27,8 @@ class Warehouse:
     spark: SparkSession
     root: str
     rules: FactRules = DEFAULT_RULES
+    response_buckets: int = 16
+    """The partitions of the merged responses. A merge rewrites those of its subjects, so large studies want many."""
 
     @property
     def journal(self) -> Journal:
@@ -52,7 +43,8 @@ class Warehouse:
     @property
     def quarantine(self) -> Table:
         """Refused payloads with the reason."""
-        return self._table("landing", "refused_payloads", f"{PAYLOADS.schema}, copies bigint, reason string", "reason")
+        ddl = f"{PAYLOADS.schema}, copies bigint, reason string"
+        return self._table("landing", "refused_payloads", ddl, weekly("record_date"))
 
     @property
     def compacted_landing(self) -> Table:
@@ -65,6 +57,45 @@ class Warehouse:
         """Unusable form listings with the reason."""
         return self._table("landing", "refused_listings", f"{LISTINGS.schema}, reason string", "reason")
 
+    @property
+    def checked_listings(self) -> Table:
+        """What is known of each listing that a load has seen, so that none is parsed for it twice."""
+        ddl = "subject_id bigint, exported_at timestamp, reason string, last_submit timestamp"
+        return self._table("landing", "checked_listings", ddl)
+
+    @property
+    def weather_reports(self) -> Table:
+        """Every weather report once, by the week of its observation in UTC."""
+        utc_date = "date_from_unix_date(CAST(floor(unix_seconds(observed_at) / 86400) AS int))"
+        table = self._table("landing", "weather_reports", WEATHER.schema, weekly(utc_date))
+        return replace(table, sort_by=("station_id", "observed_at"))
+
+    @property
+    def refused_weather(self) -> Table:
+        """The weather reports with an unknown zone or a reading that is not plausible, with the reasons."""
+        return replace(self.weather_reports, name="refused_weather", ddl=f"{WEATHER.schema}, reason string")
+
+    @property
+    def daily_weather(self) -> Table:
+        """The weather of each place and local date."""
+        ddl = (
+            "time_zone string, local_date date, stations bigint, reports bigint, "
+            "temperature_c double, rain_mm double, cloud_share double"
+        )
+        return replace(self._table("prod", "daily_weather", ddl, weekly("local_date")), sort_by=("time_zone",))
+
+    @property
+    def refused_sessions(self) -> Table:
+        """The app sessions that are not sound, with the reason."""
+        return self._table("landing", "refused_sessions", f"{APP_SESSIONS.schema}, reason string", "reason")
+
+    @property
+    def screen_time(self) -> Table:
+        """The hourly fact of app use."""
+        ddl = "subject_id bigint, recorded_time timestamp_ntz, screen_minutes double, sessions bigint, top_app string"
+        table = self._table("prod", "screen_time", ddl, weekly("CAST(recorded_time - INTERVAL 1 SECOND AS date)"))
+        return replace(table, sort_by=("subject_id", "recorded_time"))
+
     @property
     def responses(self) -> Table:
         """The append-only questionnaire table."""
@@ -78,7 +109,10 @@ class Warehouse:
             f"subject_id bigint, response_id string, submitted_at timestamp, recorded_date date, {ANSWERS_DDL}, "
             "first_seen_at timestamp, last_seen_at timestamp, deleted boolean, response_pos int"
         )
-        return self._table("prod", "merged_responses", ddl, Derived("bucket", "int", "pmod(hash(subject_id), 8)"))
+        bucket = Derived(
+            f"bucket_of_{self.response_buckets}", "int", f"pmod(hash(subject_id), {self.response_buckets})"
+        )
+        return self._table("prod", "merged_responses", ddl, bucket)
 
     def fact_table(self, fact: Fact) -> Table:
         """The append-only table of a fact. `backfilled` marks the rows that a backfill supplied."""
@@ -113,26 +147,56 @@ class Warehouse:
         return self
 
     def register_views(self) -> None:
-        """Expose the eight staging results over everything landed so far."""
+        """Expose the eight staging results over everything landed so far, under any rules, to this session alone."""
         register_staging_views(self.landing.read(), self.landing_rules)
 
+    def define_catalog_views(self, prefix: str = "") -> None:
+        """Keep the eight staging views in the catalog's database `<prefix>staging`, under the default rules.
+
+        They read the landing folder as it is when they are queried, from any session that shares the catalog.
+        """
+        if not folders.matching(self.spark, self.landing.path, "landing_run=*"):
+            # A folder without a file has no columns to define a view on. Run 0 comes before the first landing.
+            self.landing.empty_partition(0, date(1970, 1, 1), SLEEP)
+        database = self._create_database(prefix, "staging")
+        statements = view_statements(f"parquet.`{folders.qualified(self.spark, self.landing.path).replace('`', '``')}`")
+
+        def define(name: str) -> None:
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {statements[name]}")
+
+        run_concurrently(self.spark, define, statements)
+
     def register_in_catalog(self, prefix: str = "") -> None:
-        """Make the layers catalog databases named `<prefix><layer>`, and their tables queryable in SQL."""
+        """Make the layers catalog databases named `<prefix><layer>`, and their tables and views queryable in SQL."""
         tables = {
-            "landing": [self.landing, self.quarantine, self.compacted_landing, self.refused_listings],
-            "staging": [],
+            "landing": [
+                self.landing,
+                self.quarantine,
+                self.compacted_landing,
+                self.refused_listings,
+                self.weather_reports,
+                self.refused_weather,
+                self.refused_sessions,
+            ],
             "prod": [
                 self.responses,
                 self.merged_responses,
+                self.daily_weather,
+                self.screen_time,
                 *map(self.fact_table, FACTS),
                 *map(self.current_fact_table, HOURLY_FACTS),
             ],
         }
-        for layer in LAYERS:
-            location = folders.as_sql_literal(self.spark, f"{self.root}/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` LOCATION {location}")
-            for table in filter(Table.exists, tables[layer]):
-                table.register(f"{prefix}{layer}")
+        for layer, layer_tables in tables.items():
+            database = self._create_database(prefix, layer)
+            for table in filter(Table.exists, layer_tables):
+                table.register(database)
+        self.define_catalog_views(prefix)
+
+    def _create_database(self, prefix: str, layer: str) -> str:
+        location = folders.as_sql_literal(self.spark, f"{self.root}/{layer}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{prefix}{layer}` LOCATION {location}")
+        return f"{prefix}{layer}"
 
     def _table(self, layer: str, name: str, ddl: str, *partition_by: str | Derived) -> Table:
         return Table(self.spark, f"{self.root}/{layer}", name, ddl, partition_by)

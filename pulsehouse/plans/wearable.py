@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulsehouse.operators.marks import high_water_marks, past_mark
 from pulsehouse.plans.landing import land_payloads, last_finished_run
 from pulsehouse.plans.warehouse import Warehouse
-from pulsehouse.session import run_concurrently
+from pulsehouse.session import materialize, run_concurrently
 from pulsehouse.settings import STUDY_ZONE
 from pulsehouse.sources.inputs import PAYLOADS
 from pulsehouse.staging.facts import FACTS, Fact
@@ -22,11 +22,12 @@ def run_daily_load(
     now: datetime | None = None,
     manual_date: date | None = None,
     file_format: str = "parquet",
+    strict: bool = False,
 ) -> date:
     """Load one day of the responses saved in `input_folder` and return that day; see `day_to_load`."""
     day = day_to_load(now, manual_date)
     payloads = PAYLOADS.read(warehouse.spark, input_folder, file_format)
-    load_payloads(payloads.where(F.col("record_date") == day), warehouse)
+    load_payloads(payloads.where(F.col("record_date") == day), warehouse, strict=strict)
     return day
 
 
@@ -39,9 +40,12 @@ def day_to_load(now: datetime | None = None, manual_date: date | None = None, zo
     return (now or datetime.now(timezone.utc)).astimezone(ZoneInfo(zone)).date() - timedelta(days=1)
 
 
-def load_payloads(payloads: DataFrame, warehouse: Warehouse, full_refresh: bool = False) -> None:
-    """Land `payloads` and bring all facts up to date. After any failure it is safe to call again."""
-    land_payloads(payloads, warehouse.create())
+def load_payloads(payloads: DataFrame, warehouse: Warehouse, full_refresh: bool = False, strict: bool = False) -> None:
+    """Land `payloads` and bring all facts up to date. After any failure it is safe to call again.
+
+    With `strict`, an unknown type or a malformed body fails the load, and nothing changes.
+    """
+    land_payloads(payloads, warehouse.create(), strict)
     extend_facts(warehouse, full_refresh=full_refresh)
 
 
@@ -51,12 +55,16 @@ def extend_facts(warehouse: Warehouse, facts: Sequence[Fact] = FACTS, full_refre
     A fact's first run, like a full refresh, stores every row. Marks never fall, so a payload that a fact
     has been offered once can never add to it again; later runs therefore parse only what was landed
     since. A run that stops before it reaches the journal is repeated, and the marks make that harmless.
+    A fact whose refresh stopped while it was being written is rebuilt from all landing runs.
     """
     run = last_finished_run(warehouse)
-    done = {
-        fact: None if full_refresh or not warehouse.fact_table(fact).exists() else warehouse.journal.last_run(fact.name)
-        for fact in facts
-    }
+
+    def offered_up_to(fact: Fact) -> int | None:
+        table = warehouse.fact_table(fact)
+        intact = not full_refresh and table.exists() and table.is_complete()
+        return warehouse.journal.last_run(fact.name) if intact else None
+
+    done = {fact: offered_up_to(fact) for fact in facts}
     pending = [fact for fact in facts if done[fact] != run]
     landed_after = {
         last: warehouse.landing.read_partitions(range((last or 0) + 1, run + 1)) for last in {done[f] for f in pending}
@@ -79,10 +87,16 @@ def replace_fact(staged: DataFrame, warehouse: Warehouse, fact: Fact) -> None:
 
 
 def append_to_fact(staged: DataFrame, warehouse: Warehouse, fact: Fact) -> None:
-    """Append the staged rows that lie strictly above their subject's mark. Stored rows never change."""
-    table = warehouse.fact_table(fact)
-    marks = high_water_marks(table.read(), fact.cursor)
-    table.append(as_stored(past_mark(staged, marks, fact.cursor, F.lit(warehouse.rules.floor)), fact))
+    """Append the staged rows that lie strictly above their subject's mark. Stored rows never change.
+
+    A stored row can only hold back rows that are not later, so the weeks before the first staged one are not read.
+    They matter only to rows at or before the floor, which need to know whether their subject has a mark at all.
+    """
+    table, floor = warehouse.fact_table(fact), warehouse.rules.floor
+    rows = materialize(as_stored(staged, fact))
+    if weeks := table.partitions_of(rows):
+        stored = table.read_from(min(weeks)) if min(weeks) > floor else table.read()
+        table.append(past_mark(rows, high_water_marks(stored, fact.cursor), fact.cursor, F.lit(floor)))
 
 
 def as_stored(staged: DataFrame, fact: Fact, backfilled: bool = False) -> DataFrame:
@@ -90,15 +104,20 @@ def as_stored(staged: DataFrame, fact: Fact, backfilled: bool = False) -> DataFr
     return staged.select(*fact.columns, F.lit(backfilled).alias("backfilled"))
 
 
-def fact_census(warehouse: Warehouse) -> DataFrame:
-    """Per fact and subject, the stored rows next to the landed payloads of their type, to audit a load."""
-    stored = warehouse.read_all_facts().groupBy("fact", "subject_id").agg(
+def fact_totals(warehouse: Warehouse) -> DataFrame:
+    """Per fact and subject: the stored rows, their last time and their summed value."""
+    return warehouse.read_all_facts().groupBy("fact", "subject_id").agg(
         F.count("*").alias("row_count"), F.max("recorded_time").alias("last_time"), F.sum("value").alias("value_sum")
     )
+
+
+def fact_census(warehouse: Warehouse) -> DataFrame:
+    """The `fact_totals` next to the landed payloads of their type, to audit a load."""
     landed = warehouse.landing.read().groupBy("subject_id", "record_type").agg(F.count("*").alias("landed_payloads"))
     record_types = F.create_map(*[F.lit(text) for fact in FACTS for text in (fact.name, fact.record_type)])
     return (
-        stored.withColumn("record_type", record_types[F.col("fact")])
+        fact_totals(warehouse)
+        .withColumn("record_type", record_types[F.col("fact")])
         .join(landed, ["subject_id", "record_type"], "left")
         .select("fact", "subject_id", "landed_payloads", "row_count", "last_time", "value_sum")
         .fillna(0, "landed_payloads")

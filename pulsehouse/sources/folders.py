@@ -1,5 +1,7 @@
 """Look into folders on any file system that the session can reach."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def matching(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern."""
+    file_system, location = _resolve(spark, f"{re.sub(r'[][{}*?]', r'\\\g<0>', path)}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def make(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they are there."""
     file_system, location = _resolve(spark, path)
@@ -25,10 +33,15 @@ def make(spark: SparkSession, path: str) -> None:
         raise OSError(f"Cannot create {path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def as_sql_literal(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, quoted for a LOCATION clause."""
-    file_system, location = _resolve(spark, path)
-    escaped = file_system.makeQualified(location).toString().replace("\\", "\\\\").replace("'", "\\'")
+    escaped = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
 
 

@@ -2,15 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-# A file format: one file per reply exactly as received, in folders such as
-# `subject_id=7/record_type=steps/record_date=2023-03-01/`. Its modification time is its fetch time.
-# Spark does not list empty files, so an empty reply needs one of the other formats to be quarantined.
+# A file format: one file per reply exactly as received, whose name begins with its fetch time in UTC, such as
+# `subject_id=7/record_type=steps/record_date=2023-03-01/20230302T203000Z.json`. The seconds may have a fraction.
 RAW_DOCUMENTS = "documents"
 
+_FETCH_TIME = r"\A.*/([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2}(?:\.[0-9]{1,6})?)Z[^/]*\z"
+
 
 @dataclass(frozen=True)
 class Input:
@@ -22,22 +25,16 @@ class Input:
     """Whether the last two columns are a fetch time and a JSON text, which also allows `RAW_DOCUMENTS`."""
 
     def read(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-        """All rows saved under `path`.
-
-        Documents compress so well that a small file can hold minutes of parsing. If the splits would leave
-        half the cores idle, the rows are dealt out to all of them; larger inputs are not shuffled.
-        """
+        """All rows saved under `path`."""
         rows = self._open(spark.read, path, file_format)
-        cores = spark.sparkContext.defaultParallelism
-        if self.holds_documents and 2 * rows.rdd.getNumPartitions() <= cores:
-            return rows.repartition(cores)
-        return rows
+        return rows.union(self._empty_documents(spark, path)) if file_format == RAW_DOCUMENTS else rows
 
     def stream(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
         """The rows of files as they arrive under `path`.
 
         A micro-batch takes all waiting files. Splitting a backlog could let a later day raise a
-        high-water mark and so hide an earlier one.
+        high-water mark and so hide an earlier one. Spark's streams pass over empty raw documents, which
+        hold nothing to load; a batch job over the same folder quarantines them.
         """
         return self._open(spark.readStream, path, file_format)
 
@@ -55,9 +52,36 @@ class Input:
         if not self.holds_documents:
             raise ValueError(f"{self.name} cannot be read from raw documents")
         columns = StructType.fromDDL(self.schema)
-        folders = columns.names[:-2]
         files = reader.schema(columns[:-2].add("value", "string")).text(path, wholetext=True)
-        return files.select(*folders, "_metadata.file_modification_time", "value").toDF(*columns.names)
+        return files.select(*columns.names[:-2], _fetch_time(F.col("_metadata.file_path")), "value").toDF(
+            *columns.names
+        )
+
+    def _empty_documents(self, spark: SparkSession, path: str) -> DataFrame:
+        """The rows of the files that Spark lists but, having no bytes, does not scan."""
+
+        def without_scheme(address: str) -> Column:
+            return F.regexp_replace(address, r"\A[^/]*/+", "/").alias("address")
+
+        def folder_value(name: str) -> Column:
+            escaped = F.regexp_extract(
+                F.url_decode(F.regexp_replace("address", r"\+", "%252B")), f".*/{name}=([^/]*)/", 1
+            )
+            return F.url_decode(escaped)
+
+        files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        listed = spark.createDataFrame(pa.table({"listed": pa.array(files.inputFiles(), pa.string())}))
+        scanned = files.select(without_scheme("_metadata.file_path"))
+        empty = listed.select(without_scheme("listed")).join(scanned, "address", "left_anti")
+        folders = [folder_value(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)[:-2]]
+        return empty.select(*folders, _fetch_time(F.col("address")), F.lit(""))
+
+
+def _fetch_time(address: Column) -> Column:
+    time = F.regexp_replace(address, _FETCH_TIME, "$1-$2-$3T$4:$5:$6Z").try_cast("timestamp")
+    return F.coalesce(
+        time, F.raise_error(F.concat(F.lit("No fetch time like 20230302T203000Z in the name of "), address))
+    )
 
 
 PAYLOADS = Input(
@@ -73,4 +97,12 @@ SUBJECTS = Input(
 FORM_QUESTIONS = Input(
     "form_questions", "question_id string, question_name string, kind string, min_value int, max_value int"
 )
-INPUTS = (PAYLOADS, LISTINGS, LOAD_RUNS, SUBJECTS, FORM_QUESTIONS)
+WEATHER = Input(
+    "weather_observations",
+    "station_id bigint, time_zone string, observed_at timestamp, load_timestamp timestamp, "
+    "temperature_c double, rain_mm double, cloud_share double",
+)
+APP_SESSIONS = Input(
+    "app_sessions", "session_id bigint, subject_id bigint, app string, start_time timestamp, end_time timestamp"
+)
+INPUTS = (PAYLOADS, LISTINGS, LOAD_RUNS, SUBJECTS, FORM_QUESTIONS, WEATHER, APP_SESSIONS)

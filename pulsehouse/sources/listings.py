@@ -21,18 +21,17 @@ _LISTING_OUTLINE = record(responses=ArrayType(record("lastSubmittedTime")))
 
 
 def check_listings(listings: DataFrame) -> DataFrame:
-    """Add the `reason` why a listing is not usable: 'bad_json' or 'no_responses'. It is null for a usable one."""
-    reason = bind(
-        parse_object("listing_json", _LISTING_OUTLINE),
-        lambda outline: F.when(outline.isNull(), "bad_json").when(outline.responses.isNull(), "no_responses"),
-    )
-    return listings.withColumn("reason", pinned(reason))
+    """Add what one parse shows without decoding any answer.
+
+    That is the `reason` why a listing is not usable, 'bad_json' or 'no_responses' or else null, and its `last_submit`.
+    """
 
+    def describe(outline: Column) -> Column:
+        times = F.transform(outline.responses.lastSubmittedTime, lambda time: read_leaf(time, "timestamp_ltz"))
+        reason = F.when(outline.isNull(), "bad_json").when(outline.responses.isNull(), "no_responses")
+        return F.array(struct_of(reason=reason, last_submit=F.array_max(times)))
 
-def last_submit_time() -> Column:
-    """The latest submit time in a listing, found without decoding any answer."""
-    times = parse_object("listing_json", _LISTING_OUTLINE).responses.lastSubmittedTime
-    return F.array_max(F.transform(times, lambda time: read_leaf(time, "timestamp_ltz")))
+    return listings.select("*", F.inline(bind(parse_object("listing_json", _LISTING_OUTLINE), describe)))
 
 
 def newest_listings(listings: DataFrame) -> DataFrame:

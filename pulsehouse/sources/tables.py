@@ -10,12 +10,17 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulsehouse.session import materialize
+from pulsehouse.session import materialize, run_concurrently
 from pulsehouse.sources import folders
+from pulsehouse.sources.journal import Journal
 
 Partition = date | int
 
 
+class IncompleteTableError(RuntimeError):
+    """A table was being replaced when its job stopped, so it may lack any of its rows."""
+
+
 class Derived(NamedTuple):
     """A partition column that a table computes from its other columns."""
 
@@ -55,6 +60,14 @@ class Table:
     def exists(self) -> bool:
         return folders.exists(self.spark, self.path)
 
+    def is_complete(self) -> bool:
+        """False from the moment when an `overwrite` drops the old rows until one has stored all new ones."""
+        return self._overwrites.last_run("started") == self._overwrites.last_run("finished")
+
+    def require_complete(self) -> None:
+        if not self.is_complete():
+            raise IncompleteTableError(f"A rebuild of {self.path} did not finish; run it again first")
+
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
         folders.make(self.spark, self.path)
@@ -82,22 +95,67 @@ class Table:
         wanted = {self._folder_name(partition) for partition in partitions}
         return self._scan([f"{self.path}/{name}" for name in folders.children(self.spark, self.path) if name in wanted])
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+    def read_from(self, first: date) -> DataFrame:
+        """The rows with this or a later date in the first partition column."""
+        names = folders.children(self.spark, self.path)
+        return self._scan([f"{self.path}/{name}" for name in names if name >= self._folder_name(first)])
+
+    def read_subpartitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows with these values in the second partition column. No other file is listed."""
+        wanted = ",".join(map(str, partitions))
+        first, second, *_ = self._partition_names
+        return self._scan(folders.matching(self.spark, self.path, f"{first}=*/{second}={{{wanted}}}") if wanted else [])
+
+    def append(self, rows: DataFrame, laid_out: bool = False) -> None:
+        """Add rows. If they are `laid_out`, each task has few partitions and they are not shuffled again."""
+        self.require_complete()
+        self._writer(rows, laid_out).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows. They are computed first, so a failing query leaves the old ones in place."""
+        """Replace all rows. They are computed first, so a failing query leaves the old ones in place.
+
+        After a failing write the table accepts no change but another `overwrite`, so that the loss cannot be hidden.
+        """
         safe_rows = materialize(rows) if self.exists() else rows
+        attempt = self._overwrites.begin("started")
         self._writer(safe_rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        self._overwrites.record("finished", attempt)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which `rows` fall, once all are written. `rows` may read this table."""
+    def replace_partitions(self, rows: DataFrame, emptying: Iterable[Partition] = ()) -> None:
+        """Replace the partitions in which `rows` fall, once all are written. `rows` may read this table.
+
+        Those among `emptying` in which no row falls are left without rows.
+        """
+        self.require_complete()
+        emptied = set(emptying) and set(emptying) - self.partitions_of(rows)
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        run_concurrently(self.spark, self.empty_partition, emptied)
+
+    def empty_partition(self, *values: Partition | str) -> None:
+        """Leave one partition, given by a value for each partition column, with a single file of no rows."""
+        folder = "/".join(f"{name}={value}" for name, value in zip(self._partition_names, values, strict=True))
+        self._scan([]).drop(*self._partition_names).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def delete(self, rows: DataFrame, unwanted: Column) -> None:
+        """Rewrite the partitions that hold `unwanted` rows. `rows` is `read()` with what that condition needs."""
+        kept = rows.where(~unwanted)
+        if not self.partition_by:
+            if not rows.where(unwanted).isEmpty():
+                self.overwrite(kept)
+            return
+        place = F.struct(*[F.expr(c.sql).alias(c.name) if isinstance(c, Derived) else c for c in self.partition_by])
+        shares = rows.groupBy(place.alias("place")).agg(
+            F.bool_or(unwanted).alias("some"), F.bool_and(unwanted).alias("all")
+        )
+        touched = materialize(shares.where(F.col("some")))
+        self.replace_partitions(kept.withColumn("place", place).join(F.broadcast(touched), "place", "left_semi"))
+        run_concurrently(
+            self.spark, lambda row: self.empty_partition(*row.place), touched.where(F.col("all")).collect()
+        )
 
-    def empty_partition(self, partition: Partition) -> None:
-        """Leave no rows in one partition of a table that has a single partition column."""
-        no_rows = self._scan([]).drop(*self._partition_names)
-        no_rows.write.mode("overwrite").parquet(f"{self.path}/{self._folder_name(partition)}")
+    @property
+    def _overwrites(self) -> Journal:
+        return Journal(self.spark, f"{self.parent}/_overwrites/{self.name}")
 
     @property
     def _derived(self) -> list[Derived]:
@@ -120,11 +178,11 @@ class Table:
         reader = self.spark.read.schema(self._stored_ddl).option("basePath", self.path)
         return reader.parquet(*paths).selectExpr(*self.schema.names)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, laid_out: bool = False) -> DataFrameWriter:
         """Rebalancing gives small partitions one file each and splits large ones among many tasks."""
         partitions = self._partition_names
         stored = rows.selectExpr(*self.schema.names, *(f"{column.sql} AS {column.name}" for column in self._derived))
-        balanced = stored.hint("rebalance", *(partitions or self.sort_by))
+        balanced = stored if laid_out else stored.hint("rebalance", *(partitions or self.sort_by))
         return balanced.sortWithinPartitions(*partitions, *self.sort_by).write.partitionBy(*partitions)
 
 

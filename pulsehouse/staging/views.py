@@ -1,5 +1,6 @@
 """The staging layer as SQL views, for looking at what lies between the payloads and the facts.
 
+These last as long as their session and follow any rules; `catalog_views` has the ones that a catalog keeps.
 The views store nothing. Unlike the facts, they show every load, past the mark or not, and keep its
 `load_timestamp`.
 """
@@ -10,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsehouse.functions.leaves import read_leaf_sql
 from pulsehouse.session import run_concurrently
 from pulsehouse.staging import sleep
 from pulsehouse.staging.facts import ACTIVITY_FACTS, DEFAULT_RULES, Fact, FactRules
@@ -28,11 +30,20 @@ _CONTRIBUTIONS = """
     GROUP BY subject_id, load_timestamp
 """
 
+_TOTALS = """
+    SELECT '{view}' AS view_name, subject_id, count(DISTINCT load_timestamp) AS loads, count(*) AS row_count,
+           CAST(min({time}) AS timestamp_ntz) AS first_time, CAST(max({time}) AS timestamp_ntz) AS last_time,
+           sum(CAST({headline} AS double)) AS value_sum
+    FROM `{database}`.{view}
+    GROUP BY subject_id
+"""
+
 
 class View(NamedTuple):
-    """The column that places a view's rows in time, and how they come from payloads."""
+    """The column that places a view's rows in time, SQL for the number that stands for one, and how they are built."""
 
     time: str
+    headline: str
     build: Callable[[DataFrame, FactRules], DataFrame]
 
 
@@ -53,10 +64,15 @@ def _sleep_summaries(payloads: DataFrame, rules: FactRules) -> DataFrame:
 
 
 VIEWS = {
-    **{f"stg_{fact.name}": View(fact.cursor, partial(_activity_hours, fact)) for fact in ACTIVITY_FACTS},
-    "stg_sleep": View("start_time", _sleep_timeline),
-    "int_sleep": View("recorded_time", _sleep_hours),
-    "stg_sleep_daily_summary": View("dateOfSleep", _sleep_summaries),
+    **{
+        f"stg_{fact.name}": View(
+            fact.cursor, _STAGING_NAMES.get(fact.headline, fact.headline), partial(_activity_hours, fact)
+        )
+        for fact in ACTIVITY_FACTS
+    },
+    "stg_sleep": View("start_time", "CAST(end_time - start_time AS bigint)", _sleep_timeline),
+    "int_sleep": View("recorded_time", "(level_light + level_rem + level_deep) / 60", _sleep_hours),
+    "stg_sleep_daily_summary": View("dateOfSleep", read_leaf_sql("minutesAsleep", "smallint"), _sleep_summaries),
 }
 
 
@@ -72,3 +88,9 @@ def register_staging_views(payloads: DataFrame, rules: FactRules = DEFAULT_RULES
 def load_contributions(spark: SparkSession) -> DataFrame:
     """How many rows each load contributes to each registered view, and which times they span."""
     return spark.sql("UNION ALL".join(_CONTRIBUTIONS.format(view=name, time=view.time) for name, view in VIEWS.items()))
+
+
+def subject_totals(spark: SparkSession, database: str) -> DataFrame:
+    """Per view of a staging database and subject: its loads and rows, the times they span, and their summed value."""
+    parts = (_TOTALS.format(database=database, view=name, **view._asdict()) for name, view in VIEWS.items())
+    return spark.sql("UNION ALL".join(parts))

@@ -70,8 +70,8 @@ class LoadMonitor(LiveTable):
 class CatchUpBursts(LiveTable):
     """Sessions of two or more runs of one subject, each at most ten minutes after the one before.
 
-    Sessions are kept per UTC day and rebuilt only for the weeks that a batch touches. The result joins
-    them across midnight, for which single runs matter only if they lie next to one.
+    Sessions are stored by UTC week, and a batch rebuilds only the weeks that it touches. The few that come within
+    ten minutes of a week's edge are stored as open, single runs too, and are joined when the result is read.
     """
 
     inputs = (LOAD_RUNS,)
@@ -83,13 +83,9 @@ class CatchUpBursts(LiveTable):
         ddl = "subject_id bigint, run_id bigint, started_at timestamp, manual boolean, day date"
         return self._table("runs_seen", ddl, "day")
 
-    @property
-    def day_sessions(self) -> Table:
-        return self._table("day_sessions", f"{self._SESSION_DDL}, may_burst boolean, day date", "day")
-
     @property
     def bursts(self) -> Table:
-        return self._table("bursts", self._SESSION_DDL)
+        return self._table("bursts", f"{self._SESSION_DDL}, is_open boolean, monday date", "monday")
 
     def digest(self, runs: DataFrame) -> DataFrame:
         manual = F.col("manual_date_to_load").isNotNull().alias("manual")
@@ -98,26 +94,28 @@ class CatchUpBursts(LiveTable):
 
     def merge(self, batch: DataFrame) -> None:
         weeks = merge_into(self.ledger, batch, lambda rows: rows.distinct())
-        self.day_sessions.replace_partitions(self._sessions_per_day(self.ledger.read_partitions(weeks)))
-        sessions = self._join_sessions(self.day_sessions.read().where("may_burst"), ["subject_id"])
-        self.bursts.overwrite(sessions.where(F.col("runs") > 1))
+        self.bursts.replace_partitions(self._sessions_per_week(self.ledger.read_partitions(weeks)))
 
     def read(self) -> DataFrame:
-        return self.bursts.read()
+        stored = self.bursts.read()
+        joined = self._join_sessions(stored.where("is_open"), ["subject_id"]).drop("chain")
+        return stored.where("NOT is_open").select(*joined.columns).union(joined).where(F.col("runs") > 1)
 
-    def _sessions_per_day(self, runs: DataFrame) -> DataFrame:
+    def _sessions_per_week(self, runs: DataFrame) -> DataFrame:
         """Runs in one slot as long as the gap always share a session, so a storm is reduced before it is sorted."""
         slot = F.floor(F.unix_seconds("started_at") / BURST_GAP_SECONDS)
-        slots = runs.groupBy("subject_id", "day", slot).agg(
+        slots = runs.groupBy("subject_id", week_start(F.col("day")).alias("monday"), slot).agg(
             F.min("started_at").alias("burst_start"),
             F.max("started_at").alias("burst_end"),
             F.count("*").alias("runs"),
             F.count_if("manual").alias("manual_runs"),
         )
         gap = timedelta(seconds=BURST_GAP_SECONDS)
-        near_midnight = local_date(F.col("burst_start") - gap, "UTC") != local_date(F.col("burst_end") + gap, "UTC")
-        sessions = self._join_sessions(slots, ["subject_id", "day"])
-        return sessions.withColumn("may_burst", (F.col("runs") > 1) | near_midnight)
+        first, last = (
+            week_start(local_date(edge, "UTC")) for edge in (F.col("burst_start") - gap, F.col("burst_end") + gap)
+        )
+        sessions = self._join_sessions(slots, ["subject_id", "monday"]).withColumn("is_open", first != last)
+        return sessions.where("runs > 1 OR is_open")
 
     @staticmethod
     def _join_sessions(sessions: DataFrame, keys: list[str]) -> DataFrame:

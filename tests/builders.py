@@ -15,6 +15,7 @@ from pulsehouse.sources.inputs import Input
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from pulsehouse.plans.warehouse import Warehouse
 from pulsehouse.session import CHECKPOINT_SETTING, build_session
-from pulsehouse.sources.inputs import FORM_QUESTIONS, LISTINGS, LOAD_RUNS, PAYLOADS, SUBJECTS
+from pulsehouse.sources.inputs import APP_SESSIONS, FORM_QUESTIONS, LISTINGS, LOAD_RUNS, PAYLOADS, SUBJECTS, WEATHER
 from tests import builders, odd_rows
 from tests.comparing import connect
 
@@ -61,6 +61,8 @@ def odd_study(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
         LOAD_RUNS: odd_rows.load_runs(),
         SUBJECTS: odd_rows.subjects(),
         FORM_QUESTIONS: [],
+        WEATHER: odd_rows.weather(),
+        APP_SESSIONS: odd_rows.app_sessions(),
     }
     for source, rows in additions.items():
         added = builders.table(source, rows)

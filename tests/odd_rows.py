@@ -47,6 +47,8 @@ def _broken_bodies() -> list[tuple]:
         f"{good} trailing",
         f"{good}{good}",
         f"{good},{good}",
+        f'{good},null],"closed":""}} <html>',
+        f'{{}}],"items":[{good}',
         good[:-1],
         good.replace('"', "'"),
         good.replace("dateTime", "datetime"),
@@ -223,3 +225,31 @@ def load_runs() -> list[tuple]:
         (9, "03-13 00:00", "２０２３-03-01"),
     ]
     return [(-number, subject, instant(time), manual) for number, (subject, time, manual) in enumerate(runs, start=1)]
+
+
+def weather() -> list[tuple]:
+    reports = [
+        (-1, "Asia/Kathmandu", "03-05 18:14:59", "03-06 00:00", -90.0, 400.0, 1.0),
+        (-1, "Asia/Kathmandu", "03-05 18:15", "03-06 00:00", 60.1, float("nan"), None),
+        (-2, "Pacific/Chatham", "01-02 00:00", "01-02 01:00", 1.0, 1.0, 0.5),
+        (-2, "Nowhere/Town", "01-02 00:00", "03-20 01:00", 2.0, 1.0, 0.5),
+        (-3, "America/Asuncion", "03-26 02:30", "03-26 05:00", 0.1, 1.0, 0.0),
+        (-3, "America/Asuncion", "03-26 03:30", "03-26 05:00", -0.1, 3.0, -0.0),
+        (-4, None, "03-01 00:00", "03-01 01:00", 1.0, 1.0, 0.5),
+    ]
+    return [(*report[:2], *map(instant, report[2:4]), *report[4:]) for report in reports] * 2
+
+
+def app_sessions() -> list[tuple]:
+    sessions = [
+        (1, "b", "03-01 10:20:00.000001", "03-01 10:40"),
+        (1, None, "03-01 10:00", "03-02 10:00"),
+        (1, "a", "03-05 10:00", "03-06 10:00:00.000001"),
+        (2, "é", "03-12 09:50", "03-12 10:10"),
+        (2, "z", "03-12 09:50", "03-12 10:10"),
+        (2, "", "03-12 11:00", "03-12 11:00"),
+        (BIG_ID, "a", "03-26 02:30", "03-26 03:45"),
+        (9, "a", "03-01 10:00", None),
+    ]
+    rows = enumerate(sessions, start=1)
+    return [(-n, subject, app, instant(start), end and instant(end)) for n, (subject, app, start, end) in rows] * 2

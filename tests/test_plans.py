@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsehouse.analytics import bouts, cohorts, daily, hourly, loads, nights
+from pulsehouse.analytics.schema_census import skeleton
 from pulsehouse.operators.joins import look_up, salted_look_up
 from pulsehouse.operators.marks import high_water_marks, past_mark
-from pulsehouse.plans.landing import land_payloads
+from pulsehouse.plans.landing import Batch, land_payloads
 from pulsehouse.session import shared_folder
 from pulsehouse.sources.inputs import PAYLOADS, SUBJECTS
+from pulsehouse.sources.payloads import valid_payloads
 from pulsehouse.staging import activity, sleep
 from pulsehouse.staging.facts import FACTS, STEPS
 from tests import builders
@@ -40,7 +42,7 @@ def plan_of(frame):
 @pytest.fixture
 def payloads(spark, study):
     with overridden(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        yield spark.read.parquet(PAYLOADS.path_in(study))
+        yield PAYLOADS.load(spark, study)
 
 
 @pytest.mark.parametrize("name", BUDGETS)
@@ -65,6 +67,27 @@ def test_a_fact_is_staged_from_its_own_landing_partitions_without_a_shuffle(spar
     assert re.search(r"PartitionFilters: \[[^]]*= steps", plan)
 
 
+def test_a_body_crosses_one_shuffle_on_its_way_into_the_landing_table(payloads):
+    def most_shuffles(node) -> int:
+        below = [most_shuffles(node.children().apply(i)) for i in range(node.children().size())]
+        return max(below, default=0) + (node.nodeName() == "Exchange")
+
+    new = Batch.of(payloads).new_payloads(payloads, payloads.where("subject_id < 0"))
+    assert most_shuffles(new._jdf.queryExecution().executedPlan().executedPlan()) == 1
+
+
+def test_spans_unpack_only_the_samples_inside_them(payloads):
+    generators = re.findall(r"Generate (?:pos)?explode\(.*", plan_of(nights.heartrate_by_level(payloads)))
+    assert "slice(values" in generators[0]
+    assert not any("explode(seconds" in generator for generator in generators)
+
+
+def test_the_census_leaves_python_only_a_few_short_skeletons(payloads):
+    valid = valid_payloads(payloads)
+    skeletons = valid.select(skeleton("load_json").alias("text")).distinct()
+    assert skeletons.agg(F.sum(F.length("text"))).first()[0] < valid.agg(F.sum(F.length("load_json"))).first()[0] / 100
+
+
 def test_leaders_are_cut_before_the_shuffle(spark, study, payloads):
     plan = plan_of(cohorts.weekly_leaders(daily.daily_steps(payloads), SUBJECTS.load(spark, study)))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulsehouse.queries import sql
-from pulsehouse.sources.inputs import LISTINGS, PAYLOADS, RAW_DOCUMENTS
+from pulsehouse.sources.inputs import LISTINGS, LOAD_RUNS, PAYLOADS, RAW_DOCUMENTS
 from pulsehouse.staging.facts import STEPS
 from pulsehouse.streaming import loads
 from pulsehouse.streaming.days import DailyTotals, DayCompleteness, SleepAndMood
 from pulsehouse.streaming.monitors import CatchUpBursts, LoadMonitor
-from tests.builders import activity, activity_body, deliver, listing, response, rows_of
+from tests.builders import activity, activity_body, deliver, frame, instant, listing, response, rows_of
 from tests.comparing import assert_same_rows
 
 STATEMENTS = {
@@ -57,24 +57,35 @@ def test_a_polling_stream_follows_raw_documents_as_they_arrive(spark, tmp_path):
     folder = tmp_path / "inbox/subject_id=1/record_type=steps/record_date=2023-03-01"
     folder.mkdir(parents=True)
 
-    def arrive(steps):
+    def arrive(steps, hour):
         unfinished = tmp_path / "reply.json"
         unfinished.write_text(json.dumps(activity_body("steps", "03-01", [("10:00", steps)])))
-        unfinished.rename(folder / f"{steps}.json")
+        unfinished.rename(folder / f"20230302T{hour}0000Z.json")
 
-    arrive(5)
+    arrive(5, hour=10)
     totals = DailyTotals(spark, str(tmp_path / "live"))
     query = totals.start(PAYLOADS.stream(spark, str(tmp_path / "inbox"), RAW_DOCUMENTS), interval="100 milliseconds")
     try:
         query.processAllAvailable()
         assert rows_of(totals.read(), "total") == [(5,)]
-        arrive(3)
+        arrive(3, hour=11)
         query.processAllAvailable()
         assert rows_of(totals.read(), "total") == [(3,)]
     finally:
         query.stop()
 
 
+def test_a_batch_of_runs_rewrites_only_its_week_and_still_extends_a_burst_from_the_last(spark, tmp_path):
+    table = CatchUpBursts(spark, str(tmp_path))
+    times = ["03-01 10:00", "03-01 10:10", "03-05 23:55", "03-06 00:05", "03-06 00:16"]
+    runs = [(number, 1, instant(time), None) for number, time in enumerate(times)]
+    table.merge(table.digest(frame(spark, LOAD_RUNS, runs[:3])))
+    files = set(tmp_path.rglob("*.parquet"))
+    table.merge(table.digest(frame(spark, LOAD_RUNS, runs[3:])))
+    assert files <= set(tmp_path.rglob("*.parquet"))
+    assert rows_of(table.read(), "burst_start", "runs") == [(instant(times[0]), 2), (instant(times[2]), 2)]
+
+
 def run_with_a_replayed_batch(monkeypatch, job_name, start):
     """Let the batch job finish and then fail the batch, so that the restart is handed it again."""
     job = getattr(loads, job_name)
