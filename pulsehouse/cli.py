@@ -9,18 +9,22 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsehouse.plans.corrections import backfill_days, merge_reloads, stale_days
-from pulsehouse.plans.database_sync import sync_fact
+from pulsehouse.plans.database_sync import sync_fact, sync_responses
 from pulsehouse.plans.export import export_hourly_activity
 from pulsehouse.plans.landing import compact_payloads, land_payloads
+from pulsehouse.plans.purge import purge_trial_data
 from pulsehouse.plans.questionnaire import merge_listings, replay_listings, run_daily_questionnaire
+from pulsehouse.plans.screen_time import build_screen_time
 from pulsehouse.plans.warehouse import Warehouse
 from pulsehouse.plans.wearable import extend_facts, run_daily_load
+from pulsehouse.plans.weather import load_weather
 from pulsehouse.queries.catalog import QUERIES
 from pulsehouse.session import build_session
+from pulsehouse.sources import folders
 from pulsehouse.sources.database import Database
-from pulsehouse.sources.inputs import LISTINGS, PAYLOADS, RAW_DOCUMENTS
+from pulsehouse.sources.inputs import APP_SESSIONS, LISTINGS, PAYLOADS, RAW_DOCUMENTS, SUBJECTS, WEATHER
 from pulsehouse.sources.payloads import Loads
-from pulsehouse.staging.facts import DEFAULT_RULES, HOURLY_FACTS, FactRules
+from pulsehouse.staging.facts import DEFAULT_RULES, FACTS, FactRules
 from pulsehouse.staging.questionnaire import FormRules
 from pulsehouse.staging.sleep import Logs, Split
 from pulsehouse.streaming.days import DailyTotals, DayCompleteness, SleepAndMood
@@ -30,7 +34,7 @@ from pulsehouse.streaming.monitors import CatchUpBursts, LoadMonitor
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
-_HOURLY_FACTS = {fact.name: fact for fact in HOURLY_FACTS}
+_FACTS = {fact.name: fact for fact in FACTS}
 _LIVE_TABLES = {
     "daily-totals": DailyTotals,
     "day-completeness": DayCompleteness,
@@ -48,7 +52,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _load_wearable(spark: SparkSession, args: Arguments) -> None:
     """Land one day of saved payloads and extend the seven facts."""
-    day = run_daily_load(args.input, _warehouse(spark, args), args.now, args.date, args.format)
+    strict = args.strict or args.strict_landing
+    day = run_daily_load(args.input, _warehouse(spark, args), args.now, args.date, args.format, strict)
     print(f"Loaded {day}")
 
 
@@ -88,18 +93,40 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     export_hourly_activity(_existing(Warehouse(spark, args.warehouse)).landing.read(), args.output)
 
 
+def _purge_trial(spark: SparkSession, args: Arguments) -> None:
+    """Delete all rows dated before go-live or their subject's enrolment, and save an account of them."""
+    if folders.exists(spark, args.output):
+        raise SystemExit(f"{args.output} exists already")
+    warehouse = _existing(Warehouse(spark, args.warehouse, response_buckets=args.buckets))
+    purge_trial_data(warehouse, SUBJECTS.read(spark, args.subjects), args.go_live).write.parquet(args.output)
+
+
 def _register(spark: SparkSession, args: Arguments) -> None:
-    """Register the warehouse's layers and tables in the catalog."""
-    Warehouse(spark, args.warehouse).create().register_in_catalog(args.prefix)
+    """Register the warehouse's layers, tables and staging views in the catalog."""
+    Warehouse(spark, args.warehouse, response_buckets=args.buckets).create().register_in_catalog(args.prefix)
 
 
 def _sync_database(spark: SparkSession, args: Arguments) -> None:
-    """Append the new rows of an hourly fact to a relational database."""
-    warehouse = _existing(_warehouse(spark, args))
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(spark, args.url, properties, args.connections)
-    fact = _HOURLY_FACTS[args.fact]
-    sync_fact(warehouse.landing.read(), database, args.table or fact.name, fact, warehouse.landing_rules)
+    """Append the new rows of a fact to a relational database."""
+    warehouse, fact = _existing(_warehouse(spark, args)), _FACTS[args.fact]
+    sync_fact(warehouse.landing.read(), _database(spark, args), args.table or fact.name, fact, warehouse.landing_rules)
+
+
+def _sync_questionnaire(spark: SparkSession, args: Arguments) -> None:
+    """Append the new responses of each subject's newest listing to a relational database."""
+    listings = LISTINGS.read(spark, args.input, args.format)
+    sync_responses(listings, _database(spark, args), args.table or "survey_responses", _form_rules(args))
+
+
+def _load_weather(spark: SparkSession, args: Arguments) -> None:
+    """Land saved weather reports and bring the daily weather up to date."""
+    load_weather(WEATHER.read(spark, args.input, args.format), Warehouse(spark, args.warehouse))
+
+
+def _build_screen_time(spark: SparkSession, args: Arguments) -> None:
+    """Build the hourly screen time fact from saved app sessions."""
+    sessions = APP_SESSIONS.read(spark, args.input, args.format)
+    build_screen_time(sessions, SUBJECTS.read(spark, args.subjects), Warehouse(spark, args.warehouse))
 
 
 def _load_questionnaire(spark: SparkSession, args: Arguments) -> None:
@@ -114,7 +141,8 @@ def _replay_questionnaire(spark: SparkSession, args: Arguments) -> None:
 
 def _merge_questionnaire(spark: SparkSession, args: Arguments) -> None:
     """Merge listings into one row per response, applying edits and flagging deletions."""
-    merge_listings(LISTINGS.read(spark, args.input, args.format), Warehouse(spark, args.warehouse), _form_rules(args))
+    warehouse = Warehouse(spark, args.warehouse, response_buckets=args.buckets)
+    merge_listings(LISTINGS.read(spark, args.input, args.format), warehouse, _form_rules(args))
 
 
 def _stream_wearable(spark: SparkSession, args: Arguments) -> None:
@@ -158,6 +186,11 @@ def _existing(warehouse: Warehouse) -> Warehouse:
     return warehouse
 
 
+def _database(spark: SparkSession, args: Arguments) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(spark, args.url, properties, args.connections)
+
+
 def _payloads(spark: SparkSession, args: Arguments) -> DataFrame:
     return PAYLOADS.read(spark, args.input, args.format)
 
@@ -168,16 +201,25 @@ def _form_rules(args: Arguments) -> FormRules:
 
 def _parser() -> argparse.ArgumentParser:
     warehouse, source, facts, form, polling = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    database, subjects, buckets = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     source.add_argument("--input", required=True, help="folder of saved files")
     source.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", RAW_DOCUMENTS])
     facts.add_argument("--loads", default=DEFAULT_RULES.loads.value, choices=[Loads.EVERY.value, Loads.CURRENT.value])
     facts.add_argument("--logs", default=DEFAULT_RULES.logs.value, choices=[logs.value for logs in Logs])
     facts.add_argument("--split", default=DEFAULT_RULES.split.value, choices=[split.value for split in Split])
-    facts.add_argument("--strict", action="store_true", help="fail on an unreadable value")
+    facts.add_argument(
+        "--strict", action="store_true", help="fail on an unreadable value; a daily load on a refusal too"
+    )
     form.add_argument("--carry-forward", default=True, action=argparse.BooleanOptionalAction)
     form.add_argument("--strict", action="store_true", help="fail on an unreadable answer")
     polling.add_argument("--every", help="keep running and poll at this interval, such as '5 minutes'")
+    database.add_argument("--url", required=True, help="JDBC address")
+    database.add_argument("--table", help="named as in the warehouse by default")
+    database.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the user")
+    database.add_argument("--connections", type=int, default=Database.connections)
+    subjects.add_argument("--subjects", required=True, help="the Parquet table of subjects")
+    buckets.add_argument("--buckets", type=int, default=Warehouse.response_buckets, help="of the merged responses")
 
     parser = argparse.ArgumentParser(prog="pulsehouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -191,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = add(_load_wearable, source, warehouse, facts)
     daily.add_argument("--date", type=date.fromisoformat, help="the day to load instead of yesterday")
     daily.add_argument("--now", type=datetime.fromisoformat, help="the clock, with its offset")
+    daily.add_argument("--strict-landing", action="store_true", help="fail on a refused payload only")
     add(_ingest, source, warehouse).add_argument("--strict", action="store_true", help="fail on a refused payload")
     add(_build_facts, warehouse, facts).add_argument("--full-refresh", action="store_true")
     add(_find_stale_days, warehouse, facts).add_argument("--output", required=True, help="a new folder for the list")
@@ -200,15 +243,19 @@ def _parser() -> argparse.ArgumentParser:
     add(_merge_reloads, source, warehouse, facts)
     add(_compact, warehouse)
     add(_export, warehouse).add_argument("--output", required=True)
-    add(_register, warehouse).add_argument("--prefix", default="", help="put before the names of the three databases")
-    sync = add(_sync_database, warehouse, facts)
-    sync.add_argument("fact", choices=_HOURLY_FACTS)
-    sync.add_argument("--url", required=True, help="JDBC address")
-    sync.add_argument("--table", help="named after the fact by default")
-    sync.add_argument("--properties", type=Path, help="JSON file of connection properties, such as user and password")
-    sync.add_argument("--connections", type=int, default=Database.connections)
-    for run in (_load_questionnaire, _replay_questionnaire, _merge_questionnaire):
-        add(run, source, warehouse, form)
+    purge = add(_purge_trial, warehouse, subjects, buckets)
+    purge.add_argument("go_live", type=date.fromisoformat)
+    purge.add_argument("--output", required=True, help="a new folder for the account")
+    add(_register, warehouse, buckets).add_argument(
+        "--prefix", default="", help="put before the three databases' names"
+    )
+    add(_sync_database, warehouse, facts, database).add_argument("fact", choices=_FACTS)
+    add(_sync_questionnaire, source, form, database)
+    add(_load_weather, source, warehouse)
+    add(_build_screen_time, source, warehouse, subjects)
+    add(_load_questionnaire, source, warehouse, form)
+    add(_replay_questionnaire, source, warehouse, form)
+    add(_merge_questionnaire, source, warehouse, form, buckets)
     add(_stream_wearable, source, warehouse, facts, polling)
     add(_stream_questionnaire, source, warehouse, form, polling)
     live = add(_stream_table, polling)

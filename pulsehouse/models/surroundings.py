@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsehouse.analytics.mornings import MORNING_KEY, OUTCOMES, as_rows
-from pulsehouse.functions.arrays import struct_of
-from pulsehouse.functions.clock import DAY, HOUR, MINUTE, add_seconds, home_zone, to_wall_clock
-from pulsehouse.operators import intervals
+from pulsehouse.functions.clock import home_zone, hour_start
 from pulsehouse.operators.joins import look_up
-from pulsehouse.operators.ordered import group_touching
 from pulsehouse.operators.regression import fixed_effects_slopes
+from pulsehouse.plans.screen_time import screen_hours
+from pulsehouse.plans.weather import PLAUSIBLE, current_readings
 
 FACTORS = ("temperature_c", "rain_mm", "cloud_share", "screen_minutes_yday", "late_screen_minutes_yday")
 CONTROLS = ("minutes_asleep", "steps_yday")
@@ -18,48 +17,23 @@ MORNING_HOURS = (6, 9)
 LATE_FROM_HOUR = 21
 
 
-def morning_weather(observations: DataFrame) -> DataFrame:
-    """The weather of each place's mornings.
-
-    `observations` has hourly rows of (time_zone, observed_at, temperature_c, rain_mm, cloud_share); a place
-    is named by its IANA zone.
-    """
-    local = to_wall_clock(F.col("observed_at"), home_zone(F.col("time_zone")))
-    return (
-        observations.where(F.hour(local).between(*MORNING_HOURS))
-        .distinct()
-        .groupBy("time_zone", local.cast("date").alias("recorded_date"))
-        .agg(
-            F.avg("temperature_c").alias("temperature_c"),
-            F.sum("rain_mm").alias("rain_mm"),
-            F.avg("cloud_share").alias("cloud_share"),
-        )
-    )
+def morning_weather(reports: DataFrame) -> DataFrame:
+    """The mean of each reading's hourly averages over each place's mornings."""
+    readings = current_readings(reports).where(F.col("hour").between(*MORNING_HOURS))
+    means = [F.avg(name).alias(name) for name in PLAUSIBLE]
+    hours = readings.groupBy("time_zone", "local_date", "hour").agg(*means)
+    return hours.groupBy("time_zone", F.col("local_date").alias("recorded_date")).agg(*means)
 
 
-def screen_time(sessions: DataFrame) -> DataFrame:
-    """The minutes of use on the day before each morning, in all and late in the evening.
-
-    `sessions` has rows of (subject_id, app, start_time, end_time) on the device's wall clock. They are cut
-    at midnight, and time spent in several apps at once counts once.
-    """
-    start, end = F.col("start_time"), F.col("end_time")
-    midnight = F.col("day").cast("timestamp_ntz")
-    parts = (
-        sessions.where(start < end)
-        .withColumn("day", F.explode(F.sequence(start.cast("date"), add_seconds(end, -1).cast("date"))))
-        .withColumns({"start_time": F.greatest(start, midnight), "end_time": F.least(end, add_seconds(midnight, DAY))})
-        .select("subject_id", "day", start, end)
-        .distinct()
-    )
-    spells = group_touching(parts, ["subject_id", "day"], start, end).agg(
-        F.struct(F.min(start).alias("start_time"), F.max(end).alias("end_time")).alias("spell")
+def screen_time(sessions: DataFrame, subjects: DataFrame) -> DataFrame:
+    """The minutes of app use on the day before each morning, in all and late in the evening."""
+    start, minutes = hour_start(F.col("recorded_time")), F.col("screen_minutes")
+    mornings = screen_hours(sessions, subjects).groupBy(
+        "subject_id", F.date_add(start.cast("date"), 1).alias("recorded_date")
     )
-    evening = struct_of(start_time=add_seconds(midnight, LATE_FROM_HOUR * HOUR), end_time=add_seconds(midnight, DAY))
-    late_seconds = F.greatest(intervals.overlap_seconds(F.col("spell"), evening), F.lit(0))
-    return spells.groupBy("subject_id", F.date_add("day", 1).alias("recorded_date")).agg(
-        (F.sum(intervals.length(F.col("spell"))) / MINUTE).alias("screen_minutes_yday"),
-        (F.sum(late_seconds) / MINUTE).alias("late_screen_minutes_yday"),
+    return mornings.agg(
+        F.sum(minutes).alias("screen_minutes_yday"),
+        F.sum(F.when(F.hour(start) >= LATE_FROM_HOUR, minutes).otherwise(0)).alias("late_screen_minutes_yday"),
     )
 
 
@@ -74,7 +48,7 @@ def relate_to_surroundings(
     placed = placed.withColumn("time_zone", home_zone(F.col("time_zone")))
     ratings = (
         look_up(placed, morning_weather(observations), ["time_zone", "recorded_date"])
-        .join(screen_time(sessions), list(MORNING_KEY), "left")
+        .join(screen_time(sessions, subjects), list(MORNING_KEY), "left")
         .fillna(0, ["screen_minutes_yday", "late_screen_minutes_yday"])
         .select("subject_id", *CONTROLS, *FACTORS, as_rows(OUTCOMES, "outcome", "rating"))
     )

@@ -8,7 +8,8 @@ from pulsehouse.analytics import mornings
 from pulsehouse.models.happy_mornings import predict_happy_mornings
 from pulsehouse.models.levers import rank_levers
 from pulsehouse.models.mood_effects import regress_moods, subject_and_day_levels
-from pulsehouse.sources.inputs import LISTINGS, PAYLOADS, SUBJECTS
+from pulsehouse.models.surroundings import relate_to_surroundings
+from pulsehouse.sources.inputs import APP_SESSIONS, LISTINGS, PAYLOADS, SUBJECTS, WEATHER
 from pulsehouse.staging.questionnaire import daily_responses
 
 
@@ -59,6 +60,12 @@ def happy_morning_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_levers(_mornings_with_sleep_and_steps(spark, data_dir))
 
 
+def mood_weather_screen_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the morning's weather and yesterday's app use move a person's own ratings, at equal sleep and steps."""
+    others = (source.load(spark, data_dir) for source in (SUBJECTS, WEATHER, APP_SESSIONS))
+    return relate_to_surroundings(_mornings_with_sleep_and_steps(spark, data_dir), *others)
+
+
 def _mornings_with_sleep_and_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     factors = ["minutes_asleep", "bedtime_minutes", "steps_yday"]
     return mornings.morning_factors(LISTINGS.load(spark, data_dir), PAYLOADS.load(spark, data_dir), factors)

@@ -1,5 +1,3 @@
 -- The subjects whose time zone is an IANA Area/City name.
-SELECT subject_id, time_zone AS home_zone
-FROM subjects
-WHERE time_zone IN (SELECT name FROM pg_timezone_names()) AND split_part(time_zone, '/', 1) IN
-    ('Africa', 'America', 'Antarctica', 'Arctic', 'Asia', 'Atlantic', 'Australia', 'Europe', 'Indian', 'Pacific')
+-- uses: known_zones
+SELECT subject_id, time_zone AS home_zone FROM subjects JOIN known_zones USING (time_zone)

@@ -5,13 +5,15 @@ import json
 import pytest
 
 from pulsehouse.cli import main
+from pulsehouse.plans.database_sync import read_synced_fact, read_synced_responses
 from pulsehouse.plans.export import read_hourly_export
+from pulsehouse.plans.landing import RefusedPayloadError
 from pulsehouse.plans.questionnaire import read_merged_responses
 from pulsehouse.sources.database import embedded_database
-from pulsehouse.sources.inputs import LISTINGS, LOAD_RUNS, PAYLOADS
+from pulsehouse.sources.inputs import APP_SESSIONS, LISTINGS, LOAD_RUNS, PAYLOADS, SUBJECTS, WEATHER
 from pulsehouse.staging.facts import STEPS
 from pulsehouse.streaming.monitors import CatchUpBursts
-from tests.builders import activity, day, deliver, instant, listing, response, rows_of, table
+from tests.builders import activity, day, deliver, instant, listing, payload, response, rows_of, table
 
 
 def run(*words):
@@ -36,12 +38,44 @@ def test_wearable_commands(spark, warehouse, tmp_path):
     run("export", *target, "--output", tmp_path)
     run("sync-database", "steps", *target, "--url", database.url)
     run("compact", *target)
-    exported, synced = read_hourly_export(spark, str(tmp_path)), database.read("steps", "subject_id")
+    exported, synced = read_hourly_export(spark, str(tmp_path)), read_synced_fact(database, "steps", STEPS)
     for stored in (warehouse.read_fact(STEPS), exported, synced):
         assert rows_of(stored, "num_steps") == [(1,), (2,)]
     assert [row[:5] for row in rows_of(warehouse.compacted_landing.read())] == days
 
 
+@pytest.mark.parametrize("option", ["--strict", "--strict-landing"])
+def test_a_strict_daily_load_fails_on_an_unknown_type(warehouse, tmp_path, option):
+    deliver(
+        tmp_path / "saved", PAYLOADS, [activity("steps", "03-01", []), *[payload("floors", "03-01", "{}", "03-02")] * 2]
+    )
+    with pytest.raises(RefusedPayloadError, match="'unknown_type': 1"):
+        run(
+            "load-wearable",
+            "--input",
+            tmp_path / "saved",
+            "--warehouse",
+            warehouse.root,
+            "--date",
+            "2023-03-01",
+            option,
+        )
+    assert not warehouse.fact_table(STEPS).exists()
+
+
+def test_weather_screen_time_and_purge_commands(spark, warehouse, tmp_path):
+    at, target = instant("03-01 20:00"), ["--warehouse", warehouse.root, "--subjects", tmp_path / "subjects"]
+    deliver(tmp_path / "weather", WEATHER, [(1, "Europe/Oslo", at, at, -3.0, 0.5, 1.0)])
+    deliver(tmp_path / "sessions", APP_SESSIONS, [(n, n, "video", at, instant("03-01 20:30")) for n in (1, 2)])
+    deliver(tmp_path / "subjects", SUBJECTS, [(2, None, None, day("03-02"), None)])
+    run("load-weather", "--input", tmp_path / "weather", "--warehouse", warehouse.create().root)
+    run("build-screen-time", "--input", tmp_path / "sessions", *target)
+    run("purge-trial", "2023-02-21", *target, "--output", tmp_path / "account")
+    assert rows_of(warehouse.daily_weather.read()) == [("Europe/Oslo", day("03-01"), 1, 1, -3, 0.5, 1)]
+    assert rows_of(warehouse.screen_time.read(), "subject_id", "screen_minutes") == [(1, 30)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "account")), "subject_id", "rows_deleted") == [(1, 0), (2, 1)]
+
+
 def test_questionnaire_commands(warehouse, tmp_path):
     responses = [response("03-01 16:00", "a", happiness_level="4"), response("03-02 16:00", "b")]
     deliver(tmp_path / "saved", LISTINGS, [listing("03-02 20:40", responses)])
@@ -53,6 +87,9 @@ def test_questionnaire_commands(warehouse, tmp_path):
     assert rows_of(warehouse.responses.read(), "happiness_level") == [(4,), (4,)]
     run("merge-questionnaire", *options)
     assert rows_of(read_merged_responses(warehouse), "response_id") == [("a",), ("b",)]
+    database = embedded_database(warehouse.spark)
+    run("sync-questionnaire", *options[:2], "--url", database.url)
+    assert rows_of(read_synced_responses(database, "survey_responses"), "happiness_level") == [(4,), (4,)]
 
 
 def test_live_table_command(spark, tmp_path):

@@ -5,17 +5,25 @@ import os
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from pulsehouse.plans import landing
 from pulsehouse.plans.corrections import backfill_days, merge_reloads, read_current_fact
 from pulsehouse.plans.export import export_hourly_activity
 from pulsehouse.plans.landing import LandingUnfinishedError, RefusedPayloadError, compact_payloads, land_payloads
-from pulsehouse.plans.warehouse import Journal
+from pulsehouse.plans.purge import purge_trial_data
+from pulsehouse.plans.warehouse import Warehouse
 from pulsehouse.plans.wearable import day_to_load, extend_facts
-from pulsehouse.sources.inputs import PAYLOADS, RAW_DOCUMENTS
+from pulsehouse.sources.inputs import PAYLOADS, RAW_DOCUMENTS, SUBJECTS
+from pulsehouse.sources.journal import Journal
+from pulsehouse.sources.tables import IncompleteTableError, Table
 from pulsehouse.staging.facts import ACTIVITY_FACTS, SLEEP_SUMMARY, STEPS, FactRules
+from pulsehouse.staging.views import VIEWS
 from tests.builders import activity, day, frame, instant, log, night, payload, rows_of, wall
+from tests.comparing import assert_same_rows
 
 GOOD = activity("steps", "03-01", [("10:00", 1)], "03-02 20:30")
 REFUSED = [payload("floors", "03-01", "{}", "03-02 20:30"), payload("sleep", "03-01", "", "03-02 20:30")]
@@ -65,14 +73,29 @@ def test_different_bodies_under_one_key_fail_the_landing(spark, warehouse):
         land_payloads(frame(spark, PAYLOADS, [GOOD, rival]), warehouse)
 
 
-def test_raw_documents_are_read_with_their_folders_and_fetch_time(spark, tmp_path):
-    file = tmp_path / "subject_id=5000000001/record_type=steps/record_date=2023-03-01/reply.json"
-    file.parent.mkdir(parents=True)
+def test_raw_documents_are_neither_lost_nor_doubled(spark, warehouse, tmp_path):
+    folder = tmp_path / "saved +1/subject_id=5000000001/record_type=steps/record_date=2023-03-01"
+    folder.mkdir(parents=True)
+    file, key = folder / "20230302T203000.25Z.json", (5_000_000_001, "steps", day("03-01"))
     file.write_text('{\n"a": "ä"\n}\n', encoding="utf-8")
-    os.utime(file, (0, instant("03-02 20:30").timestamp()))
-    assert rows_of(PAYLOADS.read(spark, str(tmp_path), RAW_DOCUMENTS)) == [
-        (5_000_000_001, "steps", day("03-01"), instant("03-02 20:30"), '{\n"a": "ä"\n}\n')
-    ]
+    (folder / "20230303T203000Z.json").touch()
+    for modified in (1e9, 2e9):
+        os.utime(file, (0, modified))
+        land_payloads(PAYLOADS.read(spark, str(tmp_path / "saved +1"), RAW_DOCUMENTS), warehouse)
+    assert rows_of(warehouse.landing.read()) == [(*key, instant("03-02 20:30:00.250"), '{\n"a": "ä"\n}\n', 1, 1)]
+    assert rows_of(warehouse.quarantine.read()) == [(*key, instant("03-03 20:30"), "", 1, "bad_json")]
+
+    (folder / "undated.json").write_text("{}")
+    with pytest.raises(SparkRuntimeException, match="No fetch time"):
+        PAYLOADS.read(spark, str(tmp_path / "saved +1"), RAW_DOCUMENTS).collect()
+
+
+def test_a_flood_of_copies_lands_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(landing, "PAYLOADS_PER_FILE", 2)
+    others = [activity("steps", "03-01", [], subject=subject) for subject in (2, 2, 3, 4)]
+    for _ in range(2):
+        land_payloads(frame(spark, PAYLOADS, [GOOD] * 50 + others), warehouse)
+    assert rows_of(warehouse.landing.read(), "subject_id", "copies") == [(1, 50), (2, 2), (3, 1), (4, 1)]
 
 
 @pytest.mark.parametrize(("table_exists", "expected"), [(False, [1, 2, 3]), (True, [3])])
@@ -108,9 +131,48 @@ def test_no_fact_is_extended_while_landing_is_unfinished(spark, warehouse):
     assert stored_steps(warehouse) == [1]
 
 
+def test_a_later_day_does_not_clear_an_unfinished_landing(spark, warehouse):
+    first, second, third = (activity("steps", f"03-0{n}", [("10:00", n)]) for n in (1, 2, 3))
+    load(warehouse, [first])
+    land_payloads(frame(spark, PAYLOADS, [second]), warehouse, record_types=["sleep"])
+    with pytest.raises(LandingUnfinishedError, match="2023-03-02"):
+        load(warehouse, [third])
+    load(warehouse, [second])
+    assert stored_steps(warehouse) == [1, 2, 3]
+
+
+def test_a_refresh_that_fails_while_writing_is_made_up_for(warehouse, monkeypatch):
+    first, second, third = (activity("steps", f"03-0{n}", [("10:00", n)]) for n in (1, 2, 3))
+    load(warehouse, [first, second])
+    writer, lost_disk = Table._writer, F.assert_true(F.col("num_steps") < 0, "lost disk").isNull()
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException, match="lost disk"):
+        patch.setattr(Table, "_writer", lambda self, rows: writer(self, rows.where(lost_disk)))
+        extend_facts(warehouse, [STEPS], full_refresh=True)
+    with pytest.raises(IncompleteTableError):
+        warehouse.fact_table(STEPS).replace_partitions(warehouse.fact_table(STEPS).read())
+    load(warehouse, [third])
+    assert stored_steps(warehouse) == [1, 2, 3]
+
+
+def test_a_daily_load_reads_no_older_partition_even_for_a_long_silent_subject(warehouse):
+    load(warehouse, [GOOD, *REFUSED, activity("steps", "03-21", [("10:00", 2)], subject=2)])
+    older = {file: file.read_bytes() for file in data_files(warehouse.root) if "2023-03-2" not in str(file)}
+    assert len(older) == 3
+    for file in older:
+        file.write_bytes(b"corrupted on purpose")
+    load(warehouse, [activity("steps", "03-21", [("10:00", 3), ("11:00", 4)], "03-23 00:00", n) for n in (1, 2)])
+    for file, content in older.items():
+        file.write_bytes(content)
+    assert stored_steps(warehouse) == [1, 3, 4, 2, 4]
+
+
 def test_a_stop_between_writing_a_fact_and_recording_it_doubles_nothing(spark, warehouse, monkeypatch):
-    def stop(*_):
-        raise ConnectionError
+    record = Journal.record
+
+    def stop(journal, step, run):
+        if step == STEPS.name:
+            raise ConnectionError
+        record(journal, step, run)
 
     for row in (GOOD, activity("steps", "03-02", [("10:00", 2)], "03-03 20:30")):
         land_payloads(frame(spark, PAYLOADS, [row]), warehouse)
@@ -172,6 +234,35 @@ def test_the_layers_can_be_queried_in_sql(spark, warehouse):
     assert spark.table("trial_prod.survey_responses").isEmpty()
 
 
+def test_catalog_views_show_later_payloads_to_a_new_session_and_equal_the_session_views(spark, warehouse, odd_study):
+    warehouse.define_catalog_views("kept_")
+    Warehouse(spark, f"{warehouse.root}-other").define_catalog_views("other_")
+    land_payloads(PAYLOADS.load(spark, odd_study), warehouse)
+    warehouse.register_views()
+    later = spark.newSession()
+    assert later.table("other_staging.stg_steps").isEmpty()
+    for name in VIEWS:
+        assert_same_rows(later.table(f"kept_staging.{name}").toArrow(), spark.table(name).toArrow())
+
+
+def test_a_purge_leaves_no_trial_row_in_any_file_and_other_files_alone(spark, warehouse):
+    days = [
+        activity("steps", on, [("23:30", 1)], subject=n) for on in ("02-14", "02-20", "02-21", "03-01") for n in (1, 2)
+    ]
+    load(warehouse, days)
+    subjects = frame(spark, SUBJECTS, [(2, None, None, day("02-22"), None)])
+    untouched = data_files(f"{warehouse.fact_table(STEPS).path}/week=2023-02-27")
+    account = [(1, 2, 2, day("02-21")), (2, 3, 1, day("03-01"))]
+    assert rows_of(purge_trial_data(warehouse, subjects, day("02-21"))) == [
+        (name, *row) for name in ("landing", "steps") for row in account
+    ]
+    files = data_files(warehouse.root)
+    assert untouched <= files
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 6
+    assert set(rows_of(purge_trial_data(warehouse, subjects, day("02-21")), "rows_deleted")) == {(0,)}
+    assert data_files(warehouse.root) == files
+
+
 def test_an_export_is_ordered_and_replaces_only_the_last_export(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     export_hourly_activity(frame(spark, PAYLOADS, [activity("steps", "02-01", [("10:00", 9)])]), str(tmp_path))
