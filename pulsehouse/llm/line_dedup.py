@@ -19,8 +19,6 @@ _LANE_ONES = 0x0001000100010001
 _LANE_CAPACITY = 2**15 - 1
 _HEAVIEST_WORD = 12
 
-# Most near copies differ by a few edits, which a narrow band of the edit matrix confirms in linear time.
-_TRIAL_BANDS = (16, 256)
 _SALTS = 16
 
 
@@ -49,13 +47,16 @@ class LineMatching:
         return near & (F.abs(a.length - b.length) <= self.allowed_edits(a, b))
 
     def similar(self, a: Column, b: Column) -> Column:
-        """The edit similarity test."""
+        """The edit similarity test.
+
+        Edit distance takes quadratic time, so it is first taken over words. Editing a word costs at most its
+        characters and a space, and that bound confirms nearly all near copies.
+        """
         allowed = self.allowed_edits(a, b)
-        similar = F.lit(False)
-        for narrower, band in zip((-1, *_TRIAL_BANDS), (*map(F.lit, _TRIAL_BANDS), allowed)):
-            distance = F.call_function("levenshtein", a.normalised, b.normalised, F.least(band, allowed))
-            similar |= (allowed > narrower) & (distance >= 0)
-        return similar
+        word_edits = F.floor(allowed / (F.greatest(a.longest_word, b.longest_word) + 1)).cast("int")
+        by_words = F.call_function("levenshtein", a.symbols, b.symbols, word_edits)
+        by_characters = F.call_function("levenshtein", a.normalised, b.normalised, allowed)
+        return (a.normalised == b.normalised) | (by_words >= 0) | (by_characters >= 0)
 
 
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -156,7 +157,7 @@ def _block(number: int) -> Column:
 
 
 def _candidates(docs: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """The lines that share a block with another, with those `blocks` and their `normalised` text."""
+    """The lines that share a block with another, with those `blocks` and what the edit test needs of their text."""
     members = lines.select("line", F.explode("fingerprint").alias("block"))
     shared = members.groupBy("block").count().where(F.col("count") > 1).select("block")
     sharing = members.join(scratch.store(shared), "block").groupBy("line").agg(F.collect_list("block").alias("blocks"))
@@ -167,7 +168,17 @@ def _candidates(docs: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFram
     def with_texts(parts: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("normalised", normalise(parts[line.place.number])))
 
-    return texts.select(F.inline(bind(_lines(F.col("row.text")), with_texts)))
+    def as_symbol(word: Column) -> Column:
+        return F.hex(0x1000 + F.pmod(F.hash(word), 0xC000))
+
+    words = F.split("normalised", " ")
+    return texts.select(F.inline(bind(_lines(F.col("row.text")), with_texts))).withColumns(
+        {
+            "length": F.length("normalised"),
+            "longest_word": F.array_max(F.transform(words, lambda word: F.octet_length(word))),
+            "symbols": F.decode(F.unhex(F.array_join(F.transform(words, as_symbol), "")), "UTF-16BE"),
+        }
+    )
 
 
 def _groups(candidates: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
@@ -202,9 +213,9 @@ def _groups(candidates: DataFrame, matching: LineMatching, scratch: Scratch) ->
 def _confirmed(pairs: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
     """The ids `a` and `b` of the pairs whose texts are similar. A pair that shares several blocks is tested once."""
     pairs = pairs.select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b")).distinct()
+    text = F.struct("length", "normalised", "longest_word", "symbols")
     for end in "ab":
-        texts = candidates.select(F.col("line").alias(end), F.struct("length", "normalised").alias(f"text_{end}"))
-        pairs = pairs.join(texts, end)
+        pairs = pairs.join(candidates.select(F.col("line").alias(end), text.alias(f"text_{end}")), end)
     return pairs.where(matching.similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
 
 
