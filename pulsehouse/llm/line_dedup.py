@@ -17,7 +17,6 @@ _CONTENT = r"\p{L}\p{M}\p{N}"
 _LANE_BITS = 16
 _LANE_ONES = 0x0001000100010001
 _LANE_CAPACITY = 2**15 - 1
-_HEAVIEST_WORD = 12
 
 _SALTS = 16
 
@@ -35,6 +34,12 @@ class LineMatching:
     blocks: int = 4
     max_bit_share: float = 0.25
     min_similarity: float = 0.85
+    long_word: int = 7
+    enough_words: int = 4
+    """A line is fingerprinted by its distinct words of `long_word` characters or more, which are the rare ones.
+
+    If it has fewer than `enough_words` of those, all its words are used.
+    """
 
     def allowed_edits(self, a: Column, b: Column) -> Column:
         """The greatest edit distance at which two lines are similar."""
@@ -58,6 +63,15 @@ class LineMatching:
         by_characters = F.call_function("levenshtein", a.normalised, b.normalised, allowed)
         return (a.normalised == b.normalised) | (by_words >= 0) | (by_characters >= 0)
 
+    def features(self, line: Column) -> Column:
+        """The hashes of the words that vote on a line's fingerprint. They depend on its normalised form alone."""
+
+        def words(shortest: int) -> Column:
+            found = F.regexp_extract_all(F.lower(line), F.lit(f"[{_CONTENT}]{{{shortest},}}"), 0)
+            return F.array_distinct(F.transform(found, lambda word: F.xxhash64(word)))
+
+        return bind(words(self.long_word), lambda rare: F.when(F.size(rare) >= self.enough_words, rare).otherwise(words(1)))
+
 
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Remove from `text` all but the first occurrence of every connected group of equal or linked lines.
@@ -83,55 +97,40 @@ def normalise(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), f"[^{_CONTENT}]+", " "))
 
 
-def fingerprint_lines(docs: DataFrame, blocks: int) -> DataFrame:
-    """One row per distinct normalised line: a new id `line`, its first `place`, its `length` and `fingerprint`.
+def fingerprint_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+    """One row per distinct line with a word: a new id `line`, its first `place` and its SimHash `fingerprint`.
 
-    Each distinct word votes on every bit with its length as weight, so that short common words count little.
-    Copies are merged before the shuffle, and the votes are counted in the partitions that it leaves.
+    Copies are merged before the shuffle, which carries no text, and the votes are counted in the partitions that it
+    leaves. Of a line with more distinct words than a counter holds, those with the smallest hashes vote.
     """
-    occurrences = docs.select(document_key().alias("document"), F.posexplode(_lines(F.col("text"))))
-    occurrences = occurrences.select(
+    line, digest = F.col("col"), ["high", "low"]
+    occurrences = docs.select(document_key().alias("document"), F.posexplode(_lines(F.col("text")))).select(
         F.struct("document", F.col("pos").alias("number")).alias("place"),
-        pinned(normalise(F.col("col"))).alias("normalised"),
-    )
-    digest = [F.xxhash64(F.lit(seed), "normalised").alias(name) for seed, name in enumerate(("high", "low"))]
-    distinct = occurrences.where(F.col("normalised") != "").groupBy(*digest)
-    distinct = distinct.agg(F.min("place").alias("place"), F.any_value("normalised").alias("normalised"))
-    with_words = distinct.select(
-        "high",
-        "low",
-        "place.document.*",
-        "place.number",
-        F.length("normalised").alias("length"),
-        pinned(F.array_distinct(F.split("normalised", " "))).alias("words"),
-    )
-    heaviest = F.least(F.lit(_HEAVIEST_WORD), F.floor(_LANE_CAPACITY / F.size("words")))
-    line_columns = with_words.columns[:-1]
-    words = with_words.withColumn("heaviest", heaviest).select(*line_columns, "heaviest", F.explode("words"))
-    hashes = range((blocks + 1) // 2)
-    words = words.select(
-        *line_columns,
-        F.least(F.octet_length("col"), F.col("heaviest")).alias("weight"),
-        *[F.xxhash64(F.lit(seed), "col").alias(f"hash_{seed}") for seed in hashes],
+        *[F.xxhash64(F.lit(seed), line).alias(name) for seed, name in enumerate(digest)],
+        pinned(matching.features(line)).alias("features"),
     )
+    distinct = occurrences.groupBy(*digest).agg(F.min("place").alias("place"), F.any_value("features").alias("features"))
+    voters = F.when(F.size("features") > _LANE_CAPACITY, F.slice(F.sort_array("features"), 1, _LANE_CAPACITY))
+    words = distinct.select(*digest, "place.document.*", "place.number", F.explode(voters.otherwise(F.col("features"))))
+    seeds, line_columns = range((matching.blocks + 1) // 2), words.columns[:-1]
+    words = words.withColumns({f"hash_{seed}": F.xxhash64(F.lit(seed), "col") for seed in seeds})
     votes = [
-        F.sum(F.shiftright(f"hash_{seed}", bit).bitwiseAND(_LANE_ONES) * F.col("weight")).alias(f"votes_{seed}_{bit}")
-        for seed in hashes
+        F.sum(F.shiftright(f"hash_{seed}", bit).bitwiseAND(_LANE_ONES)).alias(f"votes_{seed}_{bit}")
+        for seed in seeds
         for bit in range(_LANE_BITS)
     ]
-    tallies = words.groupBy(*line_columns).agg(F.sum("weight").alias("weight"), *votes)
+    tallies = words.groupBy(*line_columns).agg(F.count("*").alias("voters"), *votes)
     return tallies.select(
         F.monotonically_increasing_id().alias("line"),
         F.struct(F.struct("doc_id", "text_hash").alias("document"), "number").alias("place"),
-        "length",
-        F.array(*[_block(number) for number in range(blocks)]).alias("fingerprint"),
+        F.array(*[_block(number) for number in range(matching.blocks)]).alias("fingerprint"),
     )
 
 
 def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per `document` that has any, the numbers of the compared lines that are `kept`."""
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.store(fingerprint_lines(docs, matching.blocks))
+        lines = scratch.store(fingerprint_lines(docs, matching))
         candidates = scratch.store(_candidates(docs, lines, scratch))
         grouped = _groups(candidates, matching, scratch).join(candidates.select("line", "place"), "line")
         firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
@@ -147,10 +146,10 @@ def _lines(text: Column) -> Column:
 def _block(number: int) -> Column:
     """The majority bits of two lanes, under the block's number so that different blocks never meet.
 
-    Adding `bias` to each lane carries into its top bit exactly if more than half the weight voted for 1.
+    Adding `bias` to each lane carries into its top bit exactly if more than half the words voted for 1.
     """
     seed, half = divmod(number, 2)
-    bias = (_LANE_CAPACITY - F.shiftright("weight", 1)) * 0x00010001
+    bias = (_LANE_CAPACITY - F.shiftright("voters", 1)) * 0x00010001
     lanes = [F.shiftright(f"votes_{seed}_{bit}", 32 * half).bitwiseAND(0xFFFFFFFF) for bit in range(_LANE_BITS)]
     bits = [F.shiftright((votes + bias).bitwiseAND(0x80008000), bit) for bit, votes in enumerate(lanes)]
     return sum(bits, F.lit(number << 32))
