@@ -135,8 +135,12 @@ def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         grouped = _groups(candidates, matching, scratch).join(candidates.select("line", "place"), "line")
         firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
         later = look_up(grouped, firsts, ["group"]).where(F.col("place") != F.col("first"))
-        kept = lines.join(later, "line", "left_anti").select("place.*")
-        return stored(kept.groupBy("document").agg(F.collect_list("number").alias("kept")))
+        # A document's lines are gathered as bits, 64 to a row, in which a line that is listed twice cancels out.
+        places = lines.select("place.*").union(later.select("place.*"))
+        masks = places.groupBy("document", F.expr("number - number % 64").alias("base"))
+        masks = masks.agg(F.expr("bit_xor(shiftleft(1L, number % 64))").alias("mask"))
+        numbers = F.expr("filter(sequence(base, base + 63), number -> getbit(mask, number - base) = 1)")
+        return stored(masks.groupBy("document").agg(F.flatten(F.collect_list(numbers)).alias("kept")))
 
 
 def _lines(text: Column) -> Column:
@@ -219,11 +223,13 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, matching: LineMatching)
 
 
 def _rewrite(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    rows = annotate(docs, kept).select("row", "kept", pinned(or_empty(_lines(F.col("row.text")))).alias("lines"))
-    numbered = F.transform("lines", lambda line, number: F.when(~line.rlike(f"[{_CONTENT}]"), number))
-    rows = rows.select("row", or_empty(F.col("kept")).alias("kept"), "lines", pinned(F.array_compact(numbered)))
-    staying = F.transform(F.sort_array(F.concat("kept", "col")), lambda number: F.col("lines")[number])
-    compared = (F.size("lines") - F.size("col")).cast("long")
+    lines = F.col("lines")
+    rows = annotate(docs, kept).withColumn("kept", or_empty(F.col("kept")))
+    rows = rows.withColumn("lines", _lines(F.ifnull("row.text", F.lit(""))))
+    others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "kept")
+    rows = rows.withColumn("exempt", pinned(F.filter(others, lambda number: ~lines[number].rlike(f"[{_CONTENT}]"))))
+    staying = F.transform(F.sort_array(F.concat("kept", "exempt")), lambda number: lines[number])
+    compared = (F.size(lines) - F.size("exempt")).cast("long")
     text = F.when(F.col("row.text").isNotNull(), F.array_join(staying, "\n"))
     removed = compared - F.size("kept")
     return rows.select("row", text.alias("text"), compared.alias("n_lines"), removed.alias("n_removed"))
