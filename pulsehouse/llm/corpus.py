@@ -11,6 +11,7 @@ DOCUMENTS = Input("documents", "doc_id bigint, text string, lang string, source
 BENCHMARK = Input("benchmark", "item_id bigint, text string")
 LABELS = Input("labels", "doc_id bigint, quality int, toxic int")
 
+DOCUMENT_KEY_TYPE = "struct<doc_id long, text_hash long>"
 WORD = r"[^\x20\x09-\x0D]+"
 
 

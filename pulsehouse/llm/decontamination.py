@@ -52,13 +52,17 @@ def measure_contamination(
     )
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """`measure_contamination` on an index that is built for this one search."""
     with Scratch(docs.sparkSession) as scratch:
         return stored(measure_contamination(PhraseIndex.build(docs, scratch.new_path()), benchmark, rule))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """The rows of `docs` that are not contaminated, unchanged."""
     contaminated = stored(find_contamination(docs, benchmark, rule).where("contaminated").select("document").distinct())
     return unpack(annotate(docs, contaminated, "left_anti"))

@@ -59,7 +59,8 @@ def train_neighbour_model(
     with Scratch(docs.sparkSession) as scratch:
         examples = docs.select("doc_id", "text").join(F.broadcast(scratch.store(chosen.limit(max_examples))), "doc_id")
         examples = examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-        sample = examples.mapInArrow(vectorise, "doc_id long, label double, terms array<float>").toArrow().sort_by("doc_id")
+        vectors = examples.mapInArrow(vectorise, "doc_id long, label double, terms array<float>")
+        sample = vectors.toArrow().sort_by("doc_id")
     terms = sample["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
     rarity = np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0))) + 1
     weighted = _unit_rows(terms * rarity)
@@ -118,7 +119,13 @@ def term_weights(texts: pa.Array) -> np.ndarray:
 
 def _byte_class(byte: int) -> int:
     character = chr(byte)
-    tests = (byte >= 0x80 or character.islower(), character.isupper(), character.isdigit(), character in ".,;:", character in "!?")
+    tests = (
+        byte >= 0x80 or character.islower(),
+        character.isupper(),
+        character.isdigit(),
+        character in ".,;:",
+        character in "!?",
+    )
     return (*tests, True).index(True)
 
 

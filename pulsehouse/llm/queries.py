@@ -101,7 +101,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it passes the floor and the thresholds of its language and source."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
-    return judge_quality(DOCUMENTS.load(spark, data_dir)).select("doc_id", *measures, "base_failed", "kept", failed_rules)
+    return judge_quality(DOCUMENTS.load(spark, data_dir)).select(
+        "doc_id", *measures, "base_failed", "kept", failed_rules
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,9 @@ class BlobLedger:
                 texts = rows.join(pending, ["blob", "place"]).dropDuplicates(["blob", "place"])
                 write_table(_entries(pending, scratch.store(_matches(texts, rules))), self.path, mode="append")
         found = look_up(places, self._findings(rules), ["blob"])
-        return found.select("place.*", F.lower(F.hex("blob")).alias("blob"), or_empty(F.col("findings")).alias("findings"))
+        return found.select(
+            "place.*", F.lower(F.hex("blob")).alias("blob"), or_empty(F.col("findings")).alias("findings")
+        )
 
     def _pending(self, places: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         """The blobs that some rule has not seen, with one `place` to read each from and those rule `versions`."""
@@ -98,7 +100,10 @@ class BlobLedger:
         return blobs.select("blob", "place", versions.alias("versions")).where(F.size("versions") > 0)
 
     def _findings(self, rules: Sequence[SecretRule]) -> DataFrame:
-        listed = [struct_of(rank=F.lit(rank), kind=F.lit(rule.kind), version=F.lit(rule.version)) for rank, rule in enumerate(rules)]
+        listed = [
+            struct_of(rank=F.lit(rank), kind=F.lit(rule.kind), version=F.lit(rule.version))
+            for rank, rule in enumerate(rules)
+        ]
         spans = self.entries().select("blob", "rule_version", F.inline("spans"))
         spans = spans.select("*", F.inline(F.array(*listed))).where(F.col("version") == F.col("rule_version"))
         ordered = F.sort_array(F.collect_set(F.struct("start", "rank", "kind", "end")))
@@ -121,7 +126,9 @@ def _matches(texts: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
 
         matches = bind(F.regexp_extract_all("text", F.lit(rule.pattern), 0), describe)
         typed = matches.cast("array<struct<gap long, length long, counts boolean>>")
-        return struct_of(rule_version=F.lit(rule.version), matches=F.when(F.array_contains("versions", rule.version), typed))
+        return struct_of(
+            rule_version=F.lit(rule.version), matches=F.when(F.array_contains("versions", rule.version), typed)
+        )
 
     distinct = {rule.version: rule for rule in rules}.values()
     by_rule = texts.select("blob", F.inline(F.array(*map(of_rule, distinct))))
@@ -134,6 +141,8 @@ def _entries(pending: DataFrame, matches: DataFrame) -> DataFrame:
     end = F.sum(match.gap + match.length).over(Window.partitionBy("blob", "rule_version").orderBy("number"))
     spans = matches.withColumn("span", struct_of(start=end - match.length, end=end)).where(match.counts)
     spans = spans.groupBy("blob", "rule_version").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    by_blob = spans.groupBy("blob").agg(F.map_from_entries(F.collect_list(F.struct("rule_version", "spans"))).alias("found"))
+    by_blob = spans.groupBy("blob").agg(
+        F.map_from_entries(F.collect_list(F.struct("rule_version", "spans"))).alias("found")
+    )
     pairs = pending.join(by_blob, "blob", "left").select("blob", "found", F.explode("versions").alias("rule_version"))
     return pairs.select("blob", "rule_version", or_empty(F.col("found")[F.col("rule_version")]).alias("spans"))

@@ -16,7 +16,8 @@ BIN_GROWTH = 1.01
 def sketch(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Per `keys` and `bin`, which is named by its upper bound, the `count` of values. Nulls are skipped."""
     upper_bound = F.pow(BIN_GROWTH, F.ceil(F.log(value) / math.log(BIN_GROWTH)))
-    return rows.where(value.isNotNull()).groupBy(*keys, F.when(value > 0, upper_bound).otherwise(0.0).alias("bin")).count()
+    binned = F.when(value > 0, upper_bound).otherwise(0.0)
+    return rows.where(value.isNotNull()).groupBy(*keys, binned.alias("bin")).count()
 
 
 def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,4 +30,6 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> Data
     group = Window.partitionBy(*keys)
     reached = F.sum("count").over(group.orderBy("bin")) / F.sum("count").over(group)
     picked = [F.min(F.when(F.col("reached") >= share, F.col("bin"))).alias(name) for name, share in shares.items()]
-    return merge(sketches, keys).withColumn("reached", reached).groupBy(*keys).agg(F.sum("count").alias("count"), *picked)
+    return merge(sketches, keys).withColumn("reached", reached).groupBy(*keys).agg(
+        F.sum("count").alias("count"), *picked
+    )
