@@ -61,12 +61,16 @@ def train_license_model(
     with Scratch(background.sparkSession) as scratch:
         sampled = background.select("doc_id", "text").orderBy(F.xxhash64("doc_id", "text")).limit(max_background)
         ordinary = _paragraphs(sampled, "\n").select(F.lit(0).alias("label"), _grams(F.col("words"), vocabulary))
-        ordinary = ordinary.where(~F.exists("grams", lambda gram: gram.contains(" "))).withColumn("held_out", F.lit(False))
-        examples = _variants(background.sparkSession, [lookalikes, *templates.values()], vocabulary).unionByName(ordinary)
-        examples = scratch.store(examples.withColumn("example", F.monotonically_increasing_id()))
+        ordinary = ordinary.where(~F.exists("grams", lambda gram: gram.contains(" "))).withColumn(
+            "held_out", F.lit(False)
+        )
+        variants = _variants(background.sparkSession, [lookalikes, *templates.values()], vocabulary)
+        examples = scratch.store(variants.unionByName(ordinary).withColumn("example", F.monotonically_increasing_id()))
 
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="features")
-        regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60, tol=1e-4)
+        regression = LogisticRegression(
+            family="multinomial", regParam=1e-4, standardization=False, maxIter=60, tol=1e-4
+        )
         fitted = regression.fit(encoder.transform(examples.where(~F.col("held_out"))))
         weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(4).tolist()))
         model = LicenseModel(templates, weights, fitted.interceptVector.toArray().round(4).tolist())
@@ -76,7 +80,7 @@ def train_license_model(
 def classify_paragraphs(
     docs: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_coverage: float = 0.7, separator: str = "\n"
 ) -> DataFrame:
-    """The paragraphs that seem to be notices: `document`, `paragraph`, `family`, `probability`, `coverage`, `confirmed`.
+    """The likely notices: `document`, `paragraph`, `family`, `probability`, `coverage`, `confirmed`.
 
     Paragraphs lie between matches of the pattern `separator` and count from 0. One is a notice if `unknown` has at
     most 1 - `min_probability`. It is listed under its likeliest family, ties going to the one listed first, and
@@ -150,7 +154,8 @@ def _words(text: Column) -> Column:
 
 
 def _paragraphs(docs: DataFrame, separator: str) -> DataFrame:
-    parts = docs.select(document_key().alias("document"), F.posexplode(F.split("text", separator)).alias("paragraph", "part"))
+    keyed = docs.select(document_key().alias("document"), "text")
+    parts = keyed.select("document", F.posexplode(F.split("text", separator)).alias("paragraph", "part"))
     return parts.select("document", "paragraph", pinned(_words(F.col("part"))).alias("words"))
 
 
@@ -168,9 +173,11 @@ def _grams(words: Column, vocabulary: Sequence[str]) -> Column:
 
 
 def _variants(spark: SparkSession, texts_by_class: Sequence[Sequence[str]], vocabulary: Sequence[str]) -> DataFrame:
-    """Labelled examples: each text with a few words dropped and a stray one added, and scraps of it as unknown."""
+    """Labelled examples: each text with words dropped and at times a stray one added, and its scraps as unknown."""
     texts = [{"label": label, "text": text} for label, texts in enumerate(texts_by_class) for text in texts]
-    rows = spark.range(_VARIANTS, numPartitions=1).select("id", F.inline(_constant(texts, "array<struct<label int, text string>>")))
+    rows = spark.range(_VARIANTS, numPartitions=1).select(
+        "id", F.inline(_constant(texts, "array<struct<label int, text string>>"))
+    )
     rows = rows.withColumn("words", pinned(_words(F.col("text"))))
 
     def lot(*salt: Column) -> Column:
@@ -182,7 +189,9 @@ def _variants(spark: SparkSession, texts_by_class: Sequence[Sequence[str]], voca
     damaged = F.array_append(F.filter("words", lambda _, at: lot(at) % 100 >= _DROPPED_PERCENT), stray)
     rows = rows.withColumn("words", pinned(F.when(is_scrap, scrap).otherwise(damaged)))
     label = F.when(is_scrap, 0).otherwise(F.col("label"))
-    return rows.select(label.alias("label"), _grams(F.col("words"), vocabulary), (F.col("id") % 4 == 3).alias("held_out"))
+    return rows.select(
+        label.alias("label"), _grams(F.col("words"), vocabulary), (F.col("id") % 4 == 3).alias("held_out")
+    )
 
 
 def _with_logits(rows: DataFrame, model: LicenseModel) -> DataFrame:
@@ -203,7 +212,9 @@ def _chances(temperature: Column, unknown_bias: Column) -> Column:
     def shares(parts: Column) -> Column:
         return F.transform(parts, lambda part: part / F.aggregate(parts, F.lit(0.0), lambda a, b: a + b))
 
-    scaled = F.transform("logits", lambda logit, number: logit / temperature + F.when(number == 0, unknown_bias).otherwise(0))
+    scaled = F.transform(
+        "logits", lambda logit, number: logit / temperature + F.when(number == 0, unknown_bias).otherwise(0)
+    )
     return bind(bind(scaled, odds), shares)
 
 
