@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,19 @@ def step_segments(steps: DataFrame, min_days: int = 5, max_cost_share: Fraction
 
 
 def _boundaries(values: Sequence[int], min_days: int, max_cost_share: Fraction) -> list[int]:
-    """The positions at which segments start or end. Fractions keep ties and the threshold exact."""
+    """The positions at which segments start or end.
+
+    Floats find the cuts that are nearly the best, and fractions keep ties among those and the threshold exact.
+    """
     sums = [0, *accumulate(values)]
     squares = [0, *accumulate(value * value for value in values)]
+    rough_sums = np.array(sums, dtype=float)
+
+    def promising_cuts(start: int, end: int) -> list[int]:
+        cuts = np.arange(start + min_days, end - min_days + 1)
+        left, right = rough_sums[cuts] - rough_sums[start], rough_sums[end] - rough_sums[cuts]
+        saved = left**2 / (cuts - start) + right**2 / (end - cuts)
+        return cuts[saved >= saved.max(initial=0) * (1 - 1e-12)].tolist()
 
     def cost(start: int, end: int) -> Fraction:
         days = end - start
@@ -50,7 +61,7 @@ def _boundaries(values: Sequence[int], min_days: int, max_cost_share: Fraction)
     pending = [(0, len(values))]
     while pending:
         start, end = pending.pop()
-        options = [(cost(start, cut) + cost(cut, end), cut) for cut in range(start + min_days, end - min_days + 1)]
+        options = [(cost(start, cut) + cost(cut, end), cut) for cut in promising_cuts(start, end)]
         least_cost, cut = min(options, default=(None, None))
         if cut is not None and least_cost < max_cost_share * cost(start, end):
             boundaries.append(cut)
