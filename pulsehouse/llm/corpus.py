@@ -1,6 +1,7 @@
 """The corpus tables, and how results find their way back to documents."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,15 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def training_sample(rows: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """At most `size` rows, those with the smallest hash of the columns `by`.
+
+    A filter on the hash comes first. Without it, every task would send `size` rows to the one that picks.
+    """
+    lot, share = F.xxhash64(*by), (2 * size + 50) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(size)
+
+
 def annotate(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join `results`, whose column `document` holds a `document_key`, to the rows of `docs`.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsehouse.functions.arrays import bind, or_empty, pinned, struct_of
-from pulsehouse.llm.corpus import document_key
+from pulsehouse.llm.corpus import document_key, training_sample
 from pulsehouse.llm.license_texts import FUNCTION_WORDS, LOOKALIKES, TEMPLATES
 from pulsehouse.llm.scratch import Scratch
 from pulsehouse.operators.joins import look_up
@@ -59,7 +59,7 @@ def train_license_model(
     """
     vocabulary = sorted({gram for texts in templates.values() for text in texts for gram in _template_grams(text)})
     with Scratch(background.sparkSession) as scratch:
-        sampled = background.select("doc_id", "text").orderBy(F.xxhash64("doc_id", "text")).limit(max_background)
+        sampled = training_sample(background.select("doc_id", "text"), ["doc_id", "text"], max_background)
         ordinary = _paragraphs(sampled, "\n").select(F.lit(0).alias("label"), _grams(F.col("words"), vocabulary))
         ordinary = ordinary.where(~F.exists("grams", lambda gram: gram.contains(" "))).withColumn(
             "held_out", F.lit(False)

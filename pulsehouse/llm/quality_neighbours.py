@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsehouse.llm.corpus import training_sample
 from pulsehouse.llm.scratch import Scratch
 from pulsehouse.llm.tokens import Words, as_lists, chunks, combine
 
@@ -55,9 +56,9 @@ def train_neighbour_model(
             yield pa.record_batch({"doc_id": chunk["doc_id"], "label": chunk["label"], "terms": terms})
 
     labelled = labels.dropna(subset="label").groupBy("doc_id").agg(F.avg("label").alias("label"))
-    chosen = labelled.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id")
     with Scratch(docs.sparkSession) as scratch:
-        examples = docs.select("doc_id", "text").join(F.broadcast(scratch.store(chosen.limit(max_examples))), "doc_id")
+        chosen = training_sample(labelled.join(docs.select("doc_id"), "doc_id", "left_semi"), ["doc_id"], max_examples)
+        examples = docs.select("doc_id", "text").join(F.broadcast(scratch.store(chosen)), "doc_id")
         examples = examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
         vectors = examples.mapInArrow(vectorise, "doc_id long, label double, terms array<float>")
         sample = vectors.toArrow().sort_by("doc_id")
