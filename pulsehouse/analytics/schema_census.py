@@ -46,7 +46,7 @@ def skeleton(column: str) -> Column:
 
 
 def _run_of_like_objects(most_members: int) -> str:
-    """A pattern whose group 1 is the first object. A reference to a group that took no part fails, so kinds agree."""
+    """A pattern whose group 1 is the first object. A group that took no part cannot be repeated, so kinds agree."""
     first, like = "", ""
     for member in range(most_members):
         key, quote, unquoted, absent = range(2 + 4 * member, 6 + 4 * member)
