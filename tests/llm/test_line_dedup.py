@@ -2,14 +2,15 @@
 
 import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import regex
 from pyspark.sql import functions as F
 
 from pulsehouse.llm.line_dedup import LineMatching, deduplicate_lines, drop_repeated_lines, fingerprint_lines
-from tests.llm.corpora import Doc, bag, components, edited, frame, odd_docs, prose
+from pulsehouse.llm.queries import deduplicated_lines
+from tests.llm.corpora import Doc, bag, components, edited, frame, odd_docs, prose, sample_docs
 
 
 def normalised(line: str) -> str:
@@ -70,6 +71,27 @@ def test_a_fingerprint_is_the_majority_of_its_long_words_or_else_of_all(spark):
             ]
 
 
+def test_the_sample_corpus_loses_all_equal_lines_many_similar_ones_and_no_others(spark, study):
+    """Similar means by edit distance alone, which is more than the fingerprints promise to find."""
+
+    def compared_lines(texts) -> list[str]:
+        return [form for text in texts for line in text.split("\n") if (form := normalised(line))]
+
+    lines, holders = set(compared_lines(doc.text for doc in sample_docs(study))), defaultdict(set)
+    for line, words in ((line, line.split()) for line in lines):
+        for phrase in zip(words, words[1:], words[2:], words[3:]):
+            holders[phrase].add(line)
+    shared = Counter(pair for some in holders.values() for pair in itertools.combinations(sorted(some), 2))
+    close = [(a, b) for (a, b), phrases in shared.items() if 60 * phrases >= max(len(a), len(b))]
+    groups = components(lines, [(a, b) for a, b in close if 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))])
+
+    kept = compared_lines(row.text for row in deduplicated_lines(spark, study).collect())
+    assert len(kept) == len(set(kept))
+    assert {groups[line] for line in kept} == set(groups.values())
+    recall = (len(lines) - len(kept)) / (len(lines) - len(set(groups.values())))
+    assert recall > 1 / 3
+
+
 def test_odd_rows_and_lines_that_differ_only_in_form(spark):
     docs = [
         Doc(1, "Accept all cookies!\n\n---\nFirst story\nACCEPT  all cookies"),
