@@ -54,16 +54,15 @@ def train_license_model(
     """Learn the families from damaged variants of their `templates`, and `unknown` from everything else.
 
     That is the `lookalikes`, scraps of templates, and the paragraphs without any template's word pair in at most
-    `max_background` documents of `background`, chosen by a hash. A quarter of the examples is held out, and sets the
+    `max_background` documents of `background`, chosen by a hash. A quarter of the variants is held out, and sets the
     temperature and the bias of `unknown` that give the least log loss.
     """
     vocabulary = sorted({gram for texts in templates.values() for text in texts for gram in _template_grams(text)})
     with Scratch(background.sparkSession) as scratch:
         sampled = training_sample(background.select("doc_id", "text"), ["doc_id", "text"], max_background)
         ordinary = _paragraphs(sampled, "\n").select(F.lit(0).alias("label"), _grams(F.col("words"), vocabulary))
-        ordinary = ordinary.where(~F.exists("grams", lambda gram: gram.contains(" "))).withColumn(
-            "held_out", F.lit(False)
-        )
+        ordinary = ordinary.where(~F.exists("grams", lambda gram: gram.contains(" ")))
+        ordinary = ordinary.withColumn("held_out", F.lit(False))
         variants = _variants(background.sparkSession, [lookalikes, *templates.values()], vocabulary)
         examples = scratch.store(variants.unionByName(ordinary).withColumn("example", F.monotonically_increasing_id()))
 

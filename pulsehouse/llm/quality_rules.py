@@ -86,13 +86,11 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()
     Thresholds come from all documents that clear the floor, repeated rows included. A value on a threshold passes.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > settings.max_repeat_percent * F.col("n_words")
-    measured = stored(measure_texts(docs)).withColumn(
-        "base_failed", (F.col("n_words") < settings.min_words) | too_repetitive
-    )
-    thresholds = fit_thresholds(stored(sketch_ratios(measured.where(~F.col("base_failed")), settings.rules)), settings)
-    limits = thresholds.groupBy(_group()).agg(
-        F.sort_array(F.collect_list(F.struct("rule", "low", "high"))).alias("limits")
-    )
+    base_failed = (F.col("n_words") < settings.min_words) | too_repetitive
+    measured = stored(measure_texts(docs)).withColumn("base_failed", base_failed)
+    thresholds = fit_thresholds(stored(sketch_ratios(measured.where(~base_failed), settings.rules)), settings)
+    by_rule = F.sort_array(F.collect_list(F.struct("rule", "low", "high")))
+    limits = thresholds.groupBy(_group()).agg(by_rule.alias("limits"))
     rows = salted_look_up(measured.select("*", _group()), stored(limits), ["group"])
     rows = rows.withColumn("ratios", _ratios(settings.rules))
     broken = F.filter("limits", lambda limit: ~F.col("ratios")[limit.rule].between(limit.low, limit.high))
