@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from pulsehouse.llm.components import connected_components, relabel
 from pulsehouse.llm.corpus import annotate, document_key, one_row_each, unpack
-from pulsehouse.llm.key_counts import Shards
+from pulsehouse.llm.key_counts import SHARD_BYTES, Shards
 from pulsehouse.llm.scratch import Scratch, stored
-from pulsehouse.llm.tokens import Words, as_lists, bounds_of, owners_of, ranks_within, run_starts
+from pulsehouse.llm.tokens import Words, as_lists, bounds_of, owners_of, run_starts
 from pulsehouse.operators.joins import look_up
 
 _NODE = "node long, copies long, n_shingles long, anchor long, n_probes long, shingles array<long>"
@@ -43,7 +43,8 @@ class JaccardRule:
     min_percent: int = 75
     group_members: int = 512
     group_shingles: int = 1 << 19
-    """A larger group than these two allow is split. They bound a task's memory and do not change the result."""
+    shard_bytes: int = SHARD_BYTES
+    """Larger groups and shards are split. These three bound a task's memory and do not change the result."""
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
@@ -66,7 +67,9 @@ def jaccard_join(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFram
             F.count("*").alias("copies"),
             F.any_value("text").alias("text"),
         )
-        texts = scratch.store(texts.withColumns({"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text")}))
+        texts = scratch.store(
+            texts.withColumns({"node": F.monotonically_increasing_id(), "bytes": F.octet_length("text")})
+        )
         nodes = scratch.store(_nodes(texts, rule))
         found = scratch.store(_search(scratch.store(token_group_matrix(nodes, rule)), rule))
         components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")), scratch)
@@ -106,7 +109,9 @@ def token_group_matrix(nodes: DataFrame, rule: JaccardRule) -> DataFrame:
     load = F.greatest(F.count("*") / rule.group_members, F.sum(F.size("shingles")) / rule.group_shingles)
     nodes = look_up(nodes, nodes.groupBy("anchor").agg(F.ceil(load).alias("parts")), ["anchor"])
     member = F.struct("node", "copies", "n_shingles", "n_probes", "shingles")
-    groups = nodes.groupBy("anchor", F.pmod(F.xxhash64("node"), "parts")).agg(F.collect_list(member).alias("members"))
+    # As one key, the parts get a shuffle of their own instead of staying where the lookup put their anchor.
+    part = F.struct("anchor", F.pmod(F.xxhash64("node"), "parts"))
+    groups = nodes.groupBy(part).agg(F.collect_list(member).alias("members"))
     probes = F.transform("members", lambda node: F.slice(node.shingles, F.lit(1), node.n_probes.cast("int")))
     return groups.select(
         F.array_min("members.node").alias("group"),
@@ -151,7 +156,8 @@ def _nodes(texts: DataFrame, rule: JaccardRule) -> DataFrame:
         return pa.table({"node": shard["node"], "copies": shard["copies"], **columns})
 
     (text_bytes,) = texts.agg(F.zeroifnull(F.sum("bytes"))).first()
-    return Shards.deal(texts.select("node", "copies", "text"), F.col("node"), text_bytes).with_counts(ask, describe, _NODE)
+    shards = Shards.deal(texts.select("node", "copies", "text"), F.col("node"), text_bytes, rule.shard_bytes)
+    return shards.with_counts(ask, describe, _NODE)
 
 
 def _search(matrix: DataFrame, rule: JaccardRule) -> DataFrame:
@@ -175,7 +181,9 @@ def _search(matrix: DataFrame, rule: JaccardRule) -> DataFrame:
                 found.append(_links(asking, group, rule))
             yield pa.record_batch(list(np.hstack(found)), names=["node", "root", "links"])
 
-    return between.unionByName(within, allowMissingColumns=True).mapInArrow(open_groups, "node long, root long, links long")
+    return between.unionByName(within, allowMissingColumns=True).mapInArrow(
+        open_groups, "node long, root long, links long"
+    )
 
 
 @dataclass(frozen=True)
