@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsehouse.llm.corpus import document_key
+from pulsehouse.llm.corpus import DOCUMENT_KEY_TYPE, document_key
 from pulsehouse.llm.scratch import Scratch, stored, write_table
 from pulsehouse.llm.tokens import (
     NOT_PUNCTUATION,
@@ -29,6 +29,7 @@ from pulsehouse.llm.tokens import (
     run_starts,
     slices_by_weight,
 )
+from pulsehouse.operators.joins import look_up
 
 SEGMENT_BYTES = 6 << 20
 PHRASES_PER_BLOCK = 100_000
@@ -100,7 +101,7 @@ class PhraseIndex:
             lists = self.postings.join(wanted, "term")
             rarity = lists.groupBy("term").agg(F.sum("frequency").alias("frequency"))
             step = F.struct(F.zeroifnull("frequency").alias("frequency"), "offset", "term")
-            plans = words.join(rarity, "term", "left").groupBy("phrase", "item_id", "block")
+            plans = look_up(words, rarity, ["term"]).groupBy("phrase", "item_id", "block")
             plans = plans.agg(F.sort_array(F.collect_list(step)).alias("steps"))
             plans = plans.select("item_id", "block", F.col("steps.term").alias("terms"), F.col("steps.offset"))
             visits = self.postings.join(scratch.store(plans), F.col("term") == F.col("terms")[0])
@@ -110,7 +111,7 @@ class PhraseIndex:
             lists = lists.select("segment", "term", "positions", F.explode("blocks").alias("block"))
             segments = lists.unionByName(directory.where(F.col("n_words") > 0), allowMissingColumns=True)
             item_type = items.schema["item_id"].dataType.simpleString()
-            schema = f"document struct<doc_id long, text_hash long>, item_id {item_type}, start long, end long, exact boolean"
+            schema = f"document {DOCUMENT_KEY_TYPE}, item_id {item_type}, start long, end long, exact boolean"
             grouped = segments.groupBy("segment", "block").cogroup(visits.groupBy("segment", "block"))
             return stored(grouped.applyInArrow(lambda segment, asked: _search_segment(segment, asked, slop), schema))
 
@@ -140,7 +141,9 @@ def _windows(items: DataFrame, size: int) -> DataFrame:
             firsts, _ = words.windows(size, keep_short=True)
             lengths = np.minimum(words.counts[words.owners[firsts]], size)
             terms = words.hashes.view(np.int64)[np.repeat(firsts, lengths) + ranks_within(lengths)]
-            yield pa.record_batch({"item_id": chunk["item_id"].take(words.owners[firsts]), "terms": as_lists(terms, lengths)})
+            yield pa.record_batch(
+                {"item_id": chunk["item_id"].take(words.owners[firsts]), "terms": as_lists(terms, lengths)}
+            )
 
     schema = f"item_id {items.schema['item_id'].dataType.simpleString()}, terms array<long>"
     windows = items.select("item_id", "text").mapInArrow(cut, schema)
