@@ -23,8 +23,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         return links.toDF("node", "component")
     components = moves.pop()
     for earlier in reversed(moves):
-        components = scratch.store(relabel(earlier, "component", components))
-    return components
+        components = relabel(earlier, "component", components)
+    return scratch.store(components) if moves else components
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:

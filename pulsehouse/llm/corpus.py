@@ -17,8 +17,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def document_key() -> Column:
-    """What identifies a document even where ids are null or repeated. It sorts by id, null first."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    """What identifies a document even where ids are null or repeated. It sorts by id, null first.
+
+    Its fields are nullable like those of a stored key. Otherwise a join of the two would partition its rows by a
+    cast of the key, and grouping them by the key would shuffle every text again.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY_TYPE)
 
 
 def word_count() -> Column:

@@ -8,6 +8,7 @@ travels once per shard.
 
 import itertools
 import math
+import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -17,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsehouse.llm.tokens import bounds_of, run_starts
+from pulsehouse.llm.tokens import bounds_of, order_of, run_starts
 
 SHARD_BYTES = 6 << 20
 
 _PARCEL = "shard int, bucket int, keys binary, counts binary"
 _PARCEL_SCHEMA = pa.schema({"shard": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
 _BATCHES_PER_DELIVERY = 100
+_HEADER = "<IB"
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ class Shards:
 
         def deliver(rows: pa.Table) -> list[pa.RecordBatch]:
             keys = key_of(rows)
-            order = np.argsort(keys)
+            order = order_of(keys)
             return _parcels(None, keys[order], rows["count"].to_numpy()[order], buckets).to_batches()
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,12 +108,17 @@ def _reply(parcels: pa.Table) -> pa.Table:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers byte plane by byte plane, so that unused high bytes cost nothing."""
-    planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(numbers).to_bytes(4, "little") + pa.compress(planes, "zstd", asbytes=True)
+    """Compress 64-bit numbers byte plane by byte plane, without the high planes that none of them uses."""
+    width = math.ceil(int(numbers.max()).bit_length() / 8)
+    planes = numbers.view(np.uint8).reshape(-1, 8).T[:width].copy()
+    return struct.pack(_HEADER, len(numbers), width) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    data = packed.as_py()
-    planes = pa.decompress(data[4:], 8 * int.from_bytes(data[:4], "little"), "zstd")
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+    data = packed.as_buffer()
+    count, width = struct.unpack_from(_HEADER, data)
+    planes = pa.decompress(data[struct.calcsize(_HEADER) :], count * width, "zstd", asbytes=True)
+    numbers = np.zeros((count, 8), np.uint8)
+    for number, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, count)):
+        numbers[:, number] = plane
+    return numbers.view(np.uint64).ravel()

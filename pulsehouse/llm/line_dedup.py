@@ -13,11 +13,13 @@ from pulsehouse.operators.joins import look_up
 
 _CONTENT = r"\p{L}\p{M}\p{N}"
 
-# One sum holds the votes for four fingerprint bits, in lanes of 16 bits of which 15 may fill up.
+# One sum holds the votes for four fingerprint bits, in lanes of 16 bits of which 14 may fill up.
 _LANE_BITS = 16
 _LANE_ONES = 0x0001000100010001
-_LANE_CAPACITY = 2**15 - 1
+_CARRY_BIT = 14
+_LANE_CAPACITY = 2**_CARRY_BIT - 1
 
+_SYMBOL_CHARACTERS = 7
 _SALTS = 16
 
 
@@ -54,23 +56,26 @@ class LineMatching:
     def similar(self, a: Column, b: Column) -> Column:
         """The edit similarity test.
 
-        Edit distance takes quadratic time, so it is first taken over words. Editing a word costs at most its
-        characters and a space, and that bound confirms nearly all near copies.
+        Edit distance takes quadratic time, so it is first taken over `symbols`, each of which stands for a word or a
+        piece of a long one. Editing a symbol costs at most its characters, and that bound confirms most near copies.
         """
         allowed = self.allowed_edits(a, b)
-        word_edits = F.floor(allowed / (F.greatest(a.longest_word, b.longest_word) + 1)).cast("int")
-        by_words = F.call_function("levenshtein", a.symbols, b.symbols, word_edits)
+        by_symbols = F.call_function("levenshtein", a.symbols, b.symbols, (allowed / _SYMBOL_CHARACTERS).cast("int"))
         by_characters = F.call_function("levenshtein", a.normalised, b.normalised, allowed)
-        return (a.normalised == b.normalised) | (by_words >= 0) | (by_characters >= 0)
+        return (a.normalised == b.normalised) | (by_symbols >= 0) | (by_characters >= 0)
 
     def features(self, line: Column) -> Column:
         """The hashes of the words that vote on a line's fingerprint. They depend on its normalised form alone."""
 
         def words(shortest: int) -> Column:
-            found = F.regexp_extract_all(F.lower(line), F.lit(f"[{_CONTENT}]{{{shortest},}}"), 0)
+            # Splitting at spaces is cheap, and spares the pattern and the case mapping over half the text.
+            roomy = F.array_join(F.filter(F.split(line, " "), lambda piece: F.octet_length(piece) >= shortest), " ")
+            found = F.regexp_extract_all(F.lower(roomy), F.lit(f"[{_CONTENT}]" * shortest + "+"), 0)
             return F.array_distinct(F.transform(found, lambda word: F.xxhash64(word)))
 
-        return bind(words(self.long_word), lambda rare: F.when(F.size(rare) >= self.enough_words, rare).otherwise(words(1)))
+        return bind(
+            words(self.long_word), lambda rare: F.when(F.size(rare) >= self.enough_words, rare).otherwise(words(1))
+        )
 
 
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -104,23 +109,25 @@ def fingerprint_lines(docs: DataFrame, matching: LineMatching = LineMatching())
     leaves. Of a line with more distinct words than a counter holds, those with the smallest hashes vote.
     """
     line, digest = F.col("col"), ["high", "low"]
-    occurrences = docs.select(document_key().alias("document"), F.posexplode(_lines(F.col("text")))).select(
+    keyed = docs.select(document_key().alias("document"), "text")
+    occurrences = keyed.select("document", F.posexplode(_lines(F.col("text")))).select(
         F.struct("document", F.col("pos").alias("number")).alias("place"),
         *[F.xxhash64(F.lit(seed), line).alias(name) for seed, name in enumerate(digest)],
         pinned(matching.features(line)).alias("features"),
     )
-    distinct = occurrences.groupBy(*digest).agg(F.min("place").alias("place"), F.any_value("features").alias("features"))
+    distinct = occurrences.groupBy(*digest).agg(
+        F.min("place").alias("place"), F.any_value("features").alias("features")
+    )
     voters = F.when(F.size("features") > _LANE_CAPACITY, F.slice(F.sort_array("features"), 1, _LANE_CAPACITY))
     words = distinct.select(*digest, "place.document.*", "place.number", F.explode(voters.otherwise(F.col("features"))))
     seeds, line_columns = range((matching.blocks + 1) // 2), words.columns[:-1]
     words = words.withColumns({f"hash_{seed}": F.xxhash64(F.lit(seed), "col") for seed in seeds})
     votes = [
-        F.sum(F.shiftright(f"hash_{seed}", bit).bitwiseAND(_LANE_ONES)).alias(f"votes_{seed}_{bit}")
+        F.array(*[F.sum(F.shiftright(f"hash_{seed}", bit).bitwiseAND(_LANE_ONES)) for bit in range(_LANE_BITS)])
         for seed in seeds
-        for bit in range(_LANE_BITS)
     ]
-    tallies = words.groupBy(*line_columns).agg(F.count("*").alias("voters"), *votes)
-    return tallies.select(
+    tallies = words.groupBy(*line_columns).agg(F.count("*").alias("voters"), F.array(*votes).alias("votes"))
+    return tallies.withColumn("bits", pinned(F.transform("votes", _majority))).select(
         F.monotonically_increasing_id().alias("line"),
         F.struct(F.struct("doc_id", "text_hash").alias("document"), "number").alias("place"),
         F.array(*[_block(number) for number in range(matching.blocks)]).alias("fingerprint"),
@@ -147,16 +154,22 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _block(number: int) -> Column:
-    """The majority bits of two lanes, under the block's number so that different blocks never meet.
+def _majority(votes: Column) -> Column:
+    """The 64 bits that 16 sums vote for. Adding `bias` to a lane carries exactly if over half the words voted 1."""
+    bias = (_LANE_CAPACITY - F.shiftright("voters", 1)) * _LANE_ONES
 
-    Adding `bias` to each lane carries into its top bit exactly if more than half the words voted for 1.
-    """
-    seed, half = divmod(number, 2)
-    bias = (_LANE_CAPACITY - F.shiftright("voters", 1)) * 0x00010001
-    lanes = [F.shiftright(f"votes_{seed}_{bit}", 32 * half).bitwiseAND(0xFFFFFFFF) for bit in range(_LANE_BITS)]
-    bits = [F.shiftright((votes + bias).bitwiseAND(0x80008000), bit) for bit, votes in enumerate(lanes)]
-    return sum(bits, F.lit(number << 32))
+    def decide(lift: Column) -> Column:
+        def push(bits: Column, lanes: Column) -> Column:
+            return F.shiftleft(bits, 1).bitwiseOR(F.shiftright(lanes + lift, _CARRY_BIT).bitwiseAND(_LANE_ONES))
+
+        return F.aggregate(votes, F.lit(0).cast("long"), push)
+
+    return bind(bias, decide)
+
+
+def _block(number: int) -> Column:
+    """32 bits of the fingerprint, under the block's number so that different blocks never meet."""
+    return F.shiftright(F.col("bits")[number // 2], 32 * (number % 2)).bitwiseAND(0xFFFFFFFF) + (number << 32)
 
 
 def _candidates(docs: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
@@ -171,17 +184,13 @@ def _candidates(docs: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFram
     def with_texts(parts: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("normalised", normalise(parts[line.place.number])))
 
-    def as_symbol(word: Column) -> Column:
-        return F.hex(0x1000 + F.pmod(F.hash(word), 0xC000))
+    def as_symbol(piece: Column) -> Column:
+        return F.hex(0x1000 + F.pmod(F.hash(piece), 0xC000))
 
-    words = F.split("normalised", " ")
-    return texts.select(F.inline(bind(_lines(F.col("row.text")), with_texts))).withColumns(
-        {
-            "length": F.length("normalised"),
-            "longest_word": F.array_max(F.transform(words, lambda word: F.octet_length(word))),
-            "symbols": F.decode(F.unhex(F.array_join(F.transform(words, as_symbol), "")), "UTF-16BE"),
-        }
-    )
+    pieces = F.regexp_extract_all("normalised", F.lit(f"[^ ]{{0,{_SYMBOL_CHARACTERS - 1}}}."), 0)
+    symbols = F.decode(F.unhex(F.array_join(F.transform(pieces, as_symbol), "")), "UTF-16BE")
+    rows = texts.select(F.inline(bind(_lines(F.col("row.text")), with_texts)))
+    return rows.withColumns({"length": F.length("normalised"), "symbols": symbols})
 
 
 def _groups(candidates: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
@@ -200,7 +209,9 @@ def _groups(candidates: DataFrame, matching: LineMatching, scratch: Scratch) ->
 
     members = scratch.store(relabel(members.withColumn("group", F.col("line")), "group", stars))
     sizes = members.groupBy("block", "group").count()
-    mixed = sizes.groupBy("block").agg(F.max(F.struct("count", "group")).group.alias("largest"), F.count("*").alias("n"))
+    mixed = sizes.groupBy("block").agg(
+        F.max(F.struct("count", "group")).group.alias("largest"), F.count("*").alias("n")
+    )
     members = look_up(members, mixed.where(F.col("n") > 1), ["block"], "inner")
     side = F.struct("line", "length", "fingerprint", "group", (F.col("group") == F.col("largest")).alias("in_largest"))
     everyone = members.select("block", F.pmod(F.hash("line"), _SALTS).alias("salt"), side.alias("b"))
@@ -216,7 +227,7 @@ def _groups(candidates: DataFrame, matching: LineMatching, scratch: Scratch) ->
 def _confirmed(pairs: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
     """The ids `a` and `b` of the pairs whose texts are similar. A pair that shares several blocks is tested once."""
     pairs = pairs.select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b")).distinct()
-    text = F.struct("length", "normalised", "longest_word", "symbols")
+    text = F.struct("length", "normalised", "symbols")
     for end in "ab":
         pairs = pairs.join(candidates.select(F.col("line").alias(end), text.alias(f"text_{end}")), end)
     return pairs.where(matching.similar(F.col("text_a"), F.col("text_b"))).select("a", "b")

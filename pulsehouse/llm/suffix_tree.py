@@ -24,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsehouse.llm.key_counts import Shards
+from pulsehouse.llm.key_counts import SHARD_BYTES, Shards
 from pulsehouse.llm.scratch import Scratch, stored
-from pulsehouse.llm.tokens import Words, bounds_of, chunks, combine, run_starts
+from pulsehouse.llm.tokens import Words, bounds_of, chunks, combine, dense_ranks, order_of, run_starts
 from pulsehouse.operators.joins import union_all
 
 _ROOT = 1
@@ -99,7 +99,7 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
         return SuffixTree(levels, stored(counts.join(_broadcast(spark, retained), "state")), tokens, vocabulary)
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Per row, the log10 probability of its whole text.
 
     Gives `doc_id`, `n_tokens`, the `n_known` ones that were seen in training, the `base_score` of the root alone,
@@ -129,7 +129,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     def score(shard: pa.Table, totals: np.ndarray) -> pa.Table:
         lengths, visits, keys = steps(shard)
         cuts = np.cumsum([lengths.sum(), *[len(at) for at, _ in visits]])[:-1]
-        at_root, *deeper = np.split(totals[np.unique(keys, return_inverse=True)[1]], cuts)
+        at_root, *deeper = np.split(totals[dense_ranks(keys)], cuts)
         firsts = bounds_of(lengths)[:-1]
         chances = (at_root + 0.5) / root_mass
         base_scores = np.add.reduceat(np.log10(chances), firsts)
@@ -145,7 +145,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     texts = docs.select("doc_id", "text")
     (text_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    shards = Shards.deal(texts, F.struct("doc_id", "text"), text_bytes)
+    shards = Shards.deal(texts, F.struct("doc_id", "text"), text_bytes, shard_bytes)
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     scored = shards.with_counts(ask, score, schema, known=shards.deliveries(tree.counts, key_of))
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
@@ -184,7 +184,7 @@ def _count_next_tokens(texts: DataFrame, states: np.ndarray, depth: int) -> Data
             before = next(itertools.islice(_contexts(tokens, lengths), depth, None))
             at = np.flatnonzero(wanted.get_indexer(before.view(np.int64)) >= 0)
             keys = combine(before[at], tokens[at])
-            order = np.argsort(keys)
+            order = order_of(keys)
             starts = run_starts(keys[order])
             at = at[order[starts]]
             columns = [before[at].view(np.int64), tokens[at].view(np.int64), np.diff(starts, append=len(keys))]
@@ -217,7 +217,9 @@ def _test_divergence(counts: DataFrame) -> pd.DataFrame:
         divergence = F.round(ratios / total - F.log(total - 1 + strength), 6)
         return F.struct(divergence.alias("divergence"), F.lit(strength).alias("strength"))
 
-    tested = counts.groupBy("state", "parent").agg(total.alias("total"), F.greatest(*map(trial, _STRENGTHS)).alias("best"))
+    tested = counts.groupBy("state", "parent").agg(
+        total.alias("total"), F.greatest(*map(trial, _STRENGTHS)).alias("best")
+    )
     return tested.select("state", "parent", "total", "best.*").toArrow().to_pandas()
 
 

@@ -120,6 +120,21 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * _ODD + second)
 
 
+def order_of(hashes: np.ndarray) -> np.ndarray:
+    """The indices that sort hashes. A plain sort with each index in the low bits is faster, and all but right."""
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    rough = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    return rough[np.argsort(hashes[rough], kind="stable")]
+
+
+def dense_ranks(hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash among the distinct ones in ascending order."""
+    order, ranks = order_of(hashes), np.zeros(len(hashes), np.int32)
+    ascending = hashes[order]
+    ranks[order[1:]] = np.cumsum(ascending[1:] != ascending[:-1], dtype=np.int32)
+    return ranks
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     opens = np.ones(len(values), dtype=bool)

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,8 +82,7 @@ def land_payloads(
         raise RefusedPayloadError({row.reason: row.payloads for row in reasons}, reasons[0].example.asDict())
 
     batch, run = Batch.of(payloads), warehouse.journal.begin(_STARTED)
-    for day in batch.days:
-        _landed_days(warehouse).record(str(day), run)
+    _record_days(warehouse, batch.days, run)
     weeks = set(map(monday_of, batch.days))
     if not strict:
         known = warehouse.quarantine.read_partitions(weeks).select(*PAYLOAD_KEY, F.lit(True).alias("stored"))
@@ -100,10 +100,10 @@ def last_finished_run(warehouse: Warehouse) -> int:
 
     Extending the facts then could raise a mark above the payloads that are still to come.
     """
-    journal, days = warehouse.journal, _landed_days(warehouse)
+    journal = warehouse.journal
     started = journal.runs(_STARTED)
     if unfinished := started - journal.runs(_FINISHED):
-        if open_days := sorted(day for day in days.steps() if days.last_run(day) in unfinished):
+        if open_days := sorted(str(day) for day, run in _last_run_per_day(warehouse).items() if run in unfinished):
             raise LandingUnfinishedError(f"Landing did not finish for {', '.join(open_days)}; load these again first")
         for covered in unfinished:
             journal.record(_FINISHED, covered)
@@ -143,6 +143,21 @@ def _landed_days(warehouse: Warehouse) -> Journal:
     return Journal(warehouse.spark, f"{warehouse.journal.path}/landing_days")
 
 
+def _record_days(warehouse: Warehouse, days: Sequence[date], run: int) -> None:
+    """One entry per stretch of consecutive days, named by its first day and its length."""
+    for _, stretch in groupby(enumerate(sorted(days)), key=lambda numbered: numbered[1].toordinal() - numbered[0]):
+        (_, first), *later = stretch
+        _landed_days(warehouse).record(f"{first}_{len(later) + 1}", run)
+
+
+def _last_run_per_day(warehouse: Warehouse) -> dict[date, int]:
+    journal, landings = _landed_days(warehouse), []
+    for stretch in journal.steps():
+        (first, length), run = stretch.split("_"), journal.last_run(stretch) or 0
+        landings += [(date.fromisoformat(first) + timedelta(days=offset), run) for offset in range(int(length))]
+    return dict(sorted(landings))
+
+
 def _tally(refused: DataFrame) -> DataFrame:
     distinct = refused.select("reason", F.struct(*PAYLOAD_KEY).alias("key")).distinct()
     return distinct.groupBy("reason").agg(F.count("*").alias("payloads"), F.min("key").alias("example"))
