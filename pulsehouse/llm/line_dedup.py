@@ -12,6 +12,8 @@ from pulsehouse.llm.scratch import Scratch, stored
 from pulsehouse.operators.joins import look_up
 
 _CONTENT = r"\p{L}\p{M}\p{N}"
+# Java tests this class in one step, and a union of categories in several.
+_LETTER_OR_DIGIT = r"\p{LD}"
 
 # One sum holds the votes for four fingerprint bits, in lanes of 16 bits of which 14 may fill up.
 _LANE_BITS = 16
@@ -38,7 +40,7 @@ class LineMatching:
     min_similarity: float = 0.85
     long_word: int = 7
     enough_words: int = 4
-    """A line is fingerprinted by its distinct words of `long_word` characters or more, which are the rare ones.
+    """A line is fingerprinted by its distinct runs of `long_word` or more letters and digits, the rare words.
 
     If it has fewer than `enough_words` of those, all its words are used.
     """
@@ -67,15 +69,14 @@ class LineMatching:
     def features(self, line: Column) -> Column:
         """The hashes of the words that vote on a line's fingerprint. They depend on its normalised form alone."""
 
-        def words(shortest: int) -> Column:
-            # Splitting at spaces is cheap, and spares the pattern and the case mapping over half the text.
-            roomy = F.array_join(F.filter(F.split(line, " "), lambda piece: F.octet_length(piece) >= shortest), " ")
-            found = F.regexp_extract_all(F.lower(roomy), F.lit(f"[{_CONTENT}]" * shortest + "+"), 0)
+        def words(pattern: str) -> Column:
+            found = F.regexp_extract_all(F.lower(line), F.lit(pattern), 0)
             return F.array_distinct(F.transform(found, lambda word: F.xxhash64(word)))
 
-        return bind(
-            words(self.long_word), lambda rare: F.when(F.size(rare) >= self.enough_words, rare).otherwise(words(1))
-        )
+        def or_all_words(rare: Column) -> Column:
+            return F.when(F.size(rare) >= self.enough_words, rare).otherwise(words(f"[{_CONTENT}]+"))
+
+        return bind(words(f"{_LETTER_OR_DIGIT}{{{self.long_word},}}"), or_all_words)
 
 
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
