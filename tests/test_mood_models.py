@@ -1,6 +1,6 @@
 """Models of the morning ratings, against dense linear algebra, held-out data and planted effects."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 import numpy as np
 import pandas as pd
@@ -14,11 +14,11 @@ from pulsehouse.models.mood_effects import REGRESSION_FACTORS, regress_moods
 from pulsehouse.models.surroundings import relate_to_surroundings, screen_time
 from pulsehouse.queries import sql
 from pulsehouse.queries.catalog import QUERIES
-from pulsehouse.sources.inputs import SUBJECTS
+from pulsehouse.sources.inputs import APP_SESSIONS, SUBJECTS, WEATHER
 from tests.builders import day, frame, rows_of, wall
 
 SPLIT = day("03-13")
-SESSIONS = "subject_id bigint, app string, start_time timestamp_ntz, end_time timestamp_ntz"
+TOKYO = timezone(timedelta(hours=9))
 
 
 @pytest.fixture(scope="module")
@@ -107,11 +107,25 @@ def test_levers_find_what_helps_whom_despite_confounding(spark):
     assert advice.effect.tolist() == pytest.approx([0.25, 0.5] * 10, abs=0.12)
 
 
+def residents_of_tokyo(spark, subjects):
+    return frame(spark, SUBJECTS, [(subject, None, "Asia/Tokyo", None, None) for subject in subjects])
+
+
+def sessions_in_tokyo(spark, spans):
+    """Sessions from (subject, start, end) on the local wall clock."""
+    rows = [
+        (number, subject, "a", start.replace(tzinfo=TOKYO), end and end.replace(tzinfo=TOKYO))
+        for number, (subject, start, end) in enumerate(spans)
+    ]
+    return frame(spark, APP_SESSIONS, rows)
+
+
 def test_screen_time_counts_overlaps_once_and_cuts_at_midnight(spark):
     spans = [("03-01 20:30", "03-01 21:30"), ("03-01 21:00", "03-01 21:10"), ("03-01 23:50", "03-02 00:20")]
-    odd = [(1, "a", wall("03-05 10:00"), wall("03-05 09:00")), (1, "a", None, wall("03-05 09:00"))]
-    sessions = spark.createDataFrame([(1, "a", wall(start), wall(end)) for start, end in spans * 2] + odd, SESSIONS)
-    assert rows_of(screen_time(sessions)) == [(1, day("03-02"), 70, 40), (1, day("03-03"), 20, 0)]
+    odd = [(1, wall("03-05 10:00"), wall("03-05 09:00")), (1, wall("03-05 09:00"), None)]
+    sessions = sessions_in_tokyo(spark, [(1, wall(start), wall(end)) for start, end in spans * 2] + odd)
+    minutes = screen_time(sessions, residents_of_tokyo(spark, [1]))
+    assert rows_of(minutes) == [(1, day("03-02"), 70, 40), (1, day("03-03"), 20, 0)]
 
 
 def test_planted_effects_of_weather_and_late_screen_time_are_recovered(spark):
@@ -121,19 +135,19 @@ def test_planted_effects_of_weather_and_late_screen_time_are_recovered(spark):
     by_day, late = rng.integers(1, 120, (2, len(mornings))).tolist()
     rating = mornings.subject_id + 2 * mornings.recorded_date.map(lambda on: weather[on][0]) - 0.01 * np.array(late)
     sessions = [
-        (subject, "a", start := datetime.combine(on - timedelta(1), time(hour)), start + timedelta(minutes=minutes))
+        (subject, start := datetime.combine(on - timedelta(1), time(hour)), start + timedelta(minutes=minutes))
         for hour, lengths in ((12, by_day), (21, late))
         for subject, on, minutes in zip(mornings.subject_id, mornings.recorded_date, lengths)
     ]
-    seven_in_tokyo = {on: datetime.combine(on - timedelta(days=1), time(22), UTC) for on in weather}
+    reports = [
+        (1, "Asia/Tokyo", seven := datetime.combine(on, time(7), TOKYO), seven, *values)
+        for on, values in weather.items()
+    ]
     slopes = relate_to_surroundings(
         spark.createDataFrame(mornings.assign(**dict.fromkeys(OUTCOMES, rating))),
-        frame(spark, SUBJECTS, [(subject, None, "Asia/Tokyo", None, None) for subject in range(6)]),
-        spark.createDataFrame(
-            [("Asia/Tokyo", seven_in_tokyo[on], *values) for on, values in weather.items()],
-            "time_zone string, observed_at timestamp, temperature_c double, rain_mm double, cloud_share double",
-        ),
-        spark.createDataFrame(sessions, SESSIONS),
+        residents_of_tokyo(spark, range(6)),
+        frame(spark, WEATHER, reports),
+        sessions_in_tokyo(spark, sessions),
     )
     assert dict(rows_of(slopes.where("outcome = 'happiness_level'"), "factor", "coefficient")) == pytest.approx(
         {
