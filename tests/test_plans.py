@@ -12,8 +12,9 @@ from pulsehouse.analytics.schema_census import skeleton
 from pulsehouse.operators.joins import look_up, salted_look_up
 from pulsehouse.operators.marks import high_water_marks, past_mark
 from pulsehouse.plans.landing import Batch, land_payloads
+from pulsehouse.plans.questionnaire import outline_listings
 from pulsehouse.session import shared_folder
-from pulsehouse.sources.inputs import PAYLOADS, SUBJECTS
+from pulsehouse.sources.inputs import LISTINGS, PAYLOADS, SUBJECTS
 from pulsehouse.sources.payloads import valid_payloads
 from pulsehouse.staging import activity, sleep
 from pulsehouse.staging.facts import FACTS, STEPS
@@ -76,6 +77,12 @@ def test_a_body_crosses_one_shuffle_on_its_way_into_the_landing_table(payloads):
     assert most_shuffles(new._jdf.queryExecution().executedPlan().executedPlan()) == 1
 
 
+def test_listings_are_checked_in_the_scan_before_their_copies_are_merged(spark, study):
+    after_shuffle, before_shuffle = plan_of(outline_listings(LISTINGS.load(spark, study))).split("Exchange")
+    assert "from_json" not in after_shuffle
+    assert len([line for line in before_shuffle.splitlines() if "from_json" in line]) == 1
+
+
 def test_spans_unpack_only_the_samples_inside_them(payloads):
     generators = re.findall(r"Generate (?:pos)?explode\(.*", plan_of(nights.heartrate_by_level(payloads)))
     assert "slice(values" in generators[0]
