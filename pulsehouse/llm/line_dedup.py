@@ -1,59 +1,63 @@
-"""Fuzzy line deduplication: SimHash finds candidates, edit distance confirms them. Built-in functions only."""
+"""Fuzzy line deduplication: MinHash finds candidates, edit distance confirms them. Built-in functions only."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsehouse.functions.arrays import bind, or_empty, pinned
 from pulsehouse.llm.components import connected_components, relabel
 from pulsehouse.llm.corpus import annotate, document_key, unpack
 from pulsehouse.llm.scratch import Scratch, stored
-from pulsehouse.operators.joins import look_up
+from pulsehouse.operators.joins import look_up, union_all
 
 _CONTENT = r"\p{L}\p{M}\p{N}"
-# Java tests this class in one step, and a union of categories in several.
-_LETTER_OR_DIGIT = r"\p{LD}"
 
-# One sum holds the votes for four fingerprint bits, in lanes of 16 bits of which 14 may fill up.
-_LANE_BITS = 16
-_LANE_ONES = 0x0001000100010001
-_CARRY_BIT = 14
-_LANE_CAPACITY = 2**_CARRY_BIT - 1
+_BAND_HASHES = 3
 
 _SYMBOL_CHARACTERS = 7
 _SALTS = 16
 
 
+@dataclass(frozen=True)
+class _Scale:
+    """Pairs whose longer line has `start` up to `end` characters meet by n-grams of `width`, hashed `seeds` times."""
+
+    start: int
+    end: int
+    width: int
+    seeds: int
+
+
+# Long lines share short n-grams by chance, and short lines have too few n-grams to fill the bands with one hash each.
+_SCALES = (
+    _Scale(0, 24, width=3, seeds=16),
+    _Scale(24, 56, width=4, seeds=8),
+    _Scale(56, 112, width=5, seeds=4),
+    _Scale(112, 224, width=6, seeds=2),
+    _Scale(224, 448, width=8, seeds=1),
+    _Scale(448, 2**31, width=8, seeds=1),
+)
+
+
 @dataclass(frozen=True)
 class LineMatching:
-    """Two normalised lines are linked if they pass all three tests.
+    """Two normalised lines are linked if one minus their edit distance over the longer length is `min_similarity`
+    or more, and they agree in one of up to `bands` MinHash bands of their character n-grams.
 
-    1. Their fingerprints agree in one of `blocks` blocks of 32 bits. By the pigeonhole principle all fingerprints
-       that differ in fewer than `blocks` bits do, and many others.
-    2. At most `max_bit_share` of the bits differ, which dismisses lines that share a block by chance.
-    3. One minus their edit distance over the longer length is at least `min_similarity`.
+    Lines whose n-grams have a Jaccard similarity of J agree in none with a chance of about (1 - J ** 3) ** `bands`.
     """
 
-    blocks: int = 4
-    max_bit_share: float = 0.25
+    bands: int = 128
     min_similarity: float = 0.85
-    long_word: int = 7
-    enough_words: int = 4
-    """A line is fingerprinted by its distinct runs of `long_word` or more letters and digits, the rare words.
-
-    If it has fewer than `enough_words` of those, all its words are used.
-    """
 
     def allowed_edits(self, a: Column, b: Column) -> Column:
         """The greatest edit distance at which two lines are similar."""
         return F.floor(F.greatest(a.length, b.length) * (1 - self.min_similarity) + 1e-9).cast("int")
 
     def plausible(self, a: Column, b: Column) -> Column:
-        """The tests that need no text."""
-        bits = sum(F.bit_count(a.fingerprint[i].bitwiseXOR(b.fingerprint[i])) for i in range(self.blocks))
-        near = bits <= self.max_bit_share * 32 * self.blocks
-        return near & (F.abs(a.length - b.length) <= self.allowed_edits(a, b))
+        """The test that needs no text: every character of difference in length takes an edit."""
+        return F.abs(a.length - b.length) <= self.allowed_edits(a, b)
 
     def similar(self, a: Column, b: Column) -> Column:
         """The edit similarity test.
@@ -66,18 +70,6 @@ class LineMatching:
         by_characters = F.call_function("levenshtein", a.normalised, b.normalised, allowed)
         return (a.normalised == b.normalised) | (by_symbols >= 0) | (by_characters >= 0)
 
-    def features(self, line: Column) -> Column:
-        """The hashes of the words that vote on a line's fingerprint. They depend on its normalised form alone."""
-
-        def words(pattern: str) -> Column:
-            found = F.regexp_extract_all(F.lower(line), F.lit(pattern), 0)
-            return F.array_distinct(F.transform(found, lambda word: F.xxhash64(word)))
-
-        def or_all_words(rare: Column) -> Column:
-            return F.when(F.size(rare) >= self.enough_words, rare).otherwise(words(f"[{_CONTENT}]+"))
-
-        return bind(words(f"{_LETTER_OR_DIGIT}{{{self.long_word},}}"), or_all_words)
-
 
 def deduplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Remove from `text` all but the first occurrence of every connected group of equal or linked lines.
@@ -103,43 +95,52 @@ def normalise(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), f"[^{_CONTENT}]+", " "))
 
 
-def fingerprint_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """One row per distinct line with a word: a new id `line`, its first `place` and its SimHash `fingerprint`.
-
-    Copies are merged before the shuffle, which carries no text, and the votes are counted in the partitions that it
-    leaves. Of a line with more distinct words than a counter holds, those with the smallest hashes vote.
-    """
-    line, digest = F.col("col"), ["high", "low"]
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """One row per distinct `normalised` line with a word, with a new id `line` and its first `place`."""
     keyed = docs.select(document_key().alias("document"), "text")
     occurrences = keyed.select("document", F.posexplode(_lines(F.col("text")))).select(
         F.struct("document", F.col("pos").alias("number")).alias("place"),
-        *[F.xxhash64(F.lit(seed), line).alias(name) for seed, name in enumerate(digest)],
-        pinned(matching.features(line)).alias("features"),
-    )
-    distinct = occurrences.groupBy(*digest).agg(
-        F.min("place").alias("place"), F.any_value("features").alias("features")
-    )
-    voters = F.when(F.size("features") > _LANE_CAPACITY, F.slice(F.sort_array("features"), 1, _LANE_CAPACITY))
-    words = distinct.select(*digest, "place.document.*", "place.number", F.explode(voters.otherwise(F.col("features"))))
-    seeds, line_columns = range((matching.blocks + 1) // 2), words.columns[:-1]
-    words = words.withColumns({f"hash_{seed}": F.xxhash64(F.lit(seed), "col") for seed in seeds})
-    votes = [
-        F.array(*[F.sum(F.shiftright(f"hash_{seed}", bit).bitwiseAND(_LANE_ONES)) for bit in range(_LANE_BITS)])
-        for seed in seeds
-    ]
-    tallies = words.groupBy(*line_columns).agg(F.count("*").alias("voters"), F.array(*votes).alias("votes"))
-    return tallies.withColumn("bits", pinned(F.transform("votes", _majority))).select(
-        F.monotonically_increasing_id().alias("line"),
-        F.struct(F.struct("doc_id", "text_hash").alias("document"), "number").alias("place"),
-        F.array(*[_block(number) for number in range(matching.blocks)]).alias("fingerprint"),
+        pinned(normalise(F.col("col"))).alias("normalised"),
     )
+    distinct = occurrences.where(F.col("normalised") != "").groupBy("normalised").agg(F.min("place").alias("place"))
+    return distinct.withColumn("line", F.monotonically_increasing_id())
+
+
+def _blocks(lines: DataFrame, matching: LineMatching, scale: _Scale) -> DataFrame:
+    """Each `line` that can be in a pair of this scale, with the `block` that each of its bands puts it in.
+
+    The hashes of all of a line's n-grams lie on a ring that is cut into `bands` arcs. A band is the first few hashes
+    from the start of an arc on, so one sort stands in for hundreds of hash functions.
+    """
+    ring, grams, length = F.col("ring"), F.col("grams"), F.length("normalised")
+
+    def gram_hashes(utf16: Column) -> Column:
+        def gram_hash(number: Column) -> Column:
+            at, seed = number % grams, F.call_function("div", number, grams)
+            return F.xxhash64(F.substring(utf16, 2 * at + 1, 2 * scale.width), seed)
+
+        return F.transform(F.sequence(F.lit(0), grams * scale.seeds - 1), gram_hash)
+
+    def arc(value: Column) -> Column:
+        return F.floor(value * (matching.bands / 2.0**64))
+
+    def band(value: Column, at: Column) -> Column:
+        following = [ring[(at + step) % F.size(ring)] for step in range(1, _BAND_HASHES)]
+        return F.when(~arc(value).eqNullSafe(arc(F.get(ring, at - 1))), F.xxhash64(value, *following))
+
+    rows = lines.where((length >= scale.start * matching.min_similarity - 1e-9) & (length < scale.end))
+    rows = rows.withColumn("padded", F.concat(F.lit(" "), "normalised", F.lit(" ")))
+    rows = rows.withColumn("grams", pinned(F.greatest(F.length("padded") - scale.width + 1, F.lit(1))))
+    hashes = bind(F.encode("padded", "UTF-16BE"), gram_hashes)
+    rows = rows.select("line", F.sort_array(F.array_distinct(hashes)).alias("ring"))
+    return rows.select("line", F.explode(F.array_compact(F.transform(ring, band))).alias("block"))
 
 
 def _kept_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per `document` that has any, the numbers of the compared lines that are `kept`."""
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.store(fingerprint_lines(docs, matching))
-        candidates = scratch.store(_candidates(docs, lines, scratch))
+        lines = scratch.store(_distinct_lines(docs))
+        candidates = scratch.store(_candidates(lines, matching, scratch))
         grouped = _groups(candidates, matching, scratch).join(candidates.select("line", "place"), "line")
         firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
         later = look_up(grouped, firsts, ["group"]).where(F.col("place") != F.col("first"))
@@ -155,43 +156,24 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _majority(votes: Column) -> Column:
-    """The 64 bits that 16 sums vote for. Adding `bias` to a lane carries exactly if over half the words voted 1."""
-    bias = (_LANE_CAPACITY - F.shiftright("voters", 1)) * _LANE_ONES
-
-    def decide(lift: Column) -> Column:
-        def push(bits: Column, lanes: Column) -> Column:
-            return F.shiftleft(bits, 1).bitwiseOR(F.shiftright(lanes + lift, _CARRY_BIT).bitwiseAND(_LANE_ONES))
-
-        return F.aggregate(votes, F.lit(0).cast("long"), push)
-
-    return bind(bias, decide)
-
-
-def _block(number: int) -> Column:
-    """32 bits of the fingerprint, under the block's number so that different blocks never meet."""
-    return F.shiftright(F.col("bits")[number // 2], 32 * (number % 2)).bitwiseAND(0xFFFFFFFF) + (number << 32)
+def _candidates(lines: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
+    """The lines that share a block with another, with those `blocks` and what the edit test needs of their text.
 
+    Blocks take more room than the text, so only those of one scale are shuffled at a time.
+    """
 
-def _candidates(docs: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """The lines that share a block with another, with those `blocks` and what the edit test needs of their text."""
-    members = lines.select("line", F.explode("fingerprint").alias("block"))
-    shared = members.groupBy("block").count().where(F.col("count") > 1).select("block")
-    sharing = members.join(scratch.store(shared), "block").groupBy("line").agg(F.collect_list("block").alias("blocks"))
-    wanted = lines.join(sharing, "line")
-    wanted = wanted.groupBy("place.document").agg(F.collect_list(F.struct(*wanted.columns)).alias("wanted"))
-    texts = annotate(docs.select("doc_id", "text"), scratch.store(wanted), "inner").dropDuplicates(["document"])
+    def shared(scale: _Scale) -> DataFrame:
+        members = _blocks(lines, matching, scale).withColumn("size", F.count("*").over(Window.partitionBy("block")))
+        return scratch.store(members.where(F.col("size") > 1).drop("size"))
 
-    def with_texts(parts: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("normalised", normalise(parts[line.place.number])))
+    sharing = union_all(map(shared, _SCALES)).groupBy("line").agg(F.collect_set("block").alias("blocks"))
 
     def as_symbol(piece: Column) -> Column:
         return F.hex(0x1000 + F.pmod(F.hash(piece), 0xC000))
 
     pieces = F.regexp_extract_all("normalised", F.lit(f"[^ ]{{0,{_SYMBOL_CHARACTERS - 1}}}."), 0)
     symbols = F.decode(F.unhex(F.array_join(F.transform(pieces, as_symbol), "")), "UTF-16BE")
-    rows = texts.select(F.inline(bind(_lines(F.col("row.text")), with_texts)))
-    return rows.withColumns({"length": F.length("normalised"), "symbols": symbols})
+    return lines.join(sharing, "line").withColumns({"length": F.length("normalised"), "symbols": symbols})
 
 
 def _groups(candidates: DataFrame, matching: LineMatching, scratch: Scratch) -> DataFrame:
@@ -202,8 +184,8 @@ def _groups(candidates: DataFrame, matching: LineMatching, scratch: Scratch) ->
     group, and only those pairs are compared next. The groups are the same as if all pairs had been.
     """
     a, b = F.col("a"), F.col("b")
-    members = candidates.select(F.explode("blocks").alias("block"), "line", "length", "fingerprint")
-    sides = members.select("block", F.struct("line", "length", "fingerprint").alias("b"))
+    members = candidates.select(F.explode("blocks").alias("block"), "line", "length")
+    sides = members.select("block", F.struct("line", "length").alias("b"))
     led = look_up(sides, sides.groupBy("block").agg(F.min("b").alias("a")), ["block"], "inner")
     pairs = led.where((a.line != b.line) & matching.plausible(a, b))
     stars = connected_components(_confirmed(pairs, candidates, matching), scratch)
@@ -214,7 +196,7 @@ def _groups(candidates: DataFrame, matching: LineMatching, scratch: Scratch) ->
         F.max(F.struct("count", "group")).group.alias("largest"), F.count("*").alias("n")
     )
     members = look_up(members, mixed.where(F.col("n") > 1), ["block"], "inner")
-    side = F.struct("line", "length", "fingerprint", "group", (F.col("group") == F.col("largest")).alias("in_largest"))
+    side = F.struct("line", "length", "group", (F.col("group") == F.col("largest")).alias("in_largest"))
     everyone = members.select("block", F.pmod(F.hash("line"), _SALTS).alias("salt"), side.alias("b"))
     outsiders = members.select("block", F.explode(F.lit(list(range(_SALTS)))).alias("salt"), side.alias("a"))
     pairs = outsiders.where(~a.in_largest).join(everyone, ["block", "salt"])

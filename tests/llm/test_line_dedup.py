@@ -2,13 +2,14 @@
 
 import itertools
 import random
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import regex
-from pyspark.sql import functions as F
 
-from pulsehouse.llm.line_dedup import LineMatching, deduplicate_lines, drop_repeated_lines, fingerprint_lines
+from pulsehouse.llm.line_dedup import LineMatching, deduplicate_lines, drop_repeated_lines
 from pulsehouse.llm.queries import deduplicated_lines
 from tests.llm.corpora import Doc, bag, components, edited, frame, odd_docs, prose, sample_docs
 
@@ -26,13 +27,36 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def fingerprints(spark, lines: list[str], matching: LineMatching) -> dict[str, list[int]]:
-    rows = fingerprint_lines(frame(spark, itertools.starmap(Doc, enumerate(lines))), matching).collect()
-    return {lines[row.place.document.doc_id]: row.fingerprint for row in rows}
+def similar_pairs(lines: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """All pairs that are 85% similar. An edit spoils at most n n-grams, so counting shared ones dismisses none."""
+
+    @cache
+    def grams(line: str, n: int) -> set[str]:
+        counts = Counter(line[at : at + n] for at in range(len(line) - n + 1))
+        return {f"{gram}{copy}" for gram, count in counts.items() for copy in range(count)}
+
+    lines, bits = sorted(lines, key=len), {}
+    masks = [sum(1 << bits.setdefault(gram, len(bits)) for gram in grams(line, 3)) for line in lines]
+    lengths = np.array(list(map(len, lines)))
+    for at, (a, mask) in enumerate(zip(lines, masks)):
+        edits = 15 * len(a) // 100
+        shorter = slice(np.searchsorted(lengths, len(a) - edits), at)
+        for b, other in zip(lines[shorter], masks[shorter]):
+            if (
+                (mask & other).bit_count() >= len(a) - 2 - 3 * edits
+                and len(grams(a, 5) & grams(b, 5)) >= len(a) - 4 - 5 * edits
+                and edit_distance(a, b) <= edits
+            ):
+                yield a, b
+
+
+def mistyped(line: str, typos: int) -> str:
+    places = set(random.Random(line).sample(range(len(line)), typos))
+    return "".join("z" if at in places else character for at, character in enumerate(line))
 
 
 def test_the_groups_are_those_of_all_pairs(spark):
-    """Drifting variants make chains, and shuffled words make lines that share a fingerprint without being similar."""
+    """Drifting variants make chains, and shuffled words make lines that share n-grams without being similar."""
     rng, matching, lines = random.Random(0), LineMatching(), []
     for family in range(4):
         words = prose(family, 40).split()
@@ -41,55 +65,50 @@ def test_the_groups_are_those_of_all_pairs(spark):
                 lines.append(line)
                 line = edited(line if family % 2 else lines[-1 - step], (family, line), 1)
     rng.shuffle(lines)
-    prints = fingerprints(spark, sorted(set(lines)), matching)
+    distinct = sorted(set(lines))
 
     def linked(a: str, b: str) -> bool:
-        differences = [(x ^ y).bit_count() for x, y in zip(prints[a], prints[b])]
-        near = min(differences) == 0 and sum(differences) <= 8 * matching.blocks
-        return near and 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))
+        return 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))
 
-    groups = components(prints, (pair for pair in itertools.combinations(prints, 2) if linked(*pair)))
-    assert 8 <= len(set(groups.values())) < 0.7 * len(prints)
+    groups = components(distinct, (pair for pair in itertools.combinations(distinct, 2) if linked(*pair)))
+    assert 8 <= len(set(groups.values())) < 0.7 * len(distinct)
     firsts = {groups[line]: at for at, line in reversed(list(enumerate(lines)))}
     docs = [Doc(at, "\n".join(lines[at : at + 4])) for at in range(0, len(lines), 4)]
     expected = [(at, "\n".join(lines[n] for n in range(at, at + 4) if n in firsts.values())) for at, *_ in docs]
     assert bag(deduplicate_lines(frame(spark, docs), matching), "doc_id", "text") == Counter(expected)
 
 
-def test_a_fingerprint_is_the_majority_of_its_long_words_or_else_of_all(spark):
-    lines = [prose(size, size) for size in (1, 2, 9, 30, 500)]
-    words = spark.createDataFrame([(word,) for line in lines for word in line.split()], "word string")
-    hashes = dict(words.select("word", F.xxhash64(F.lit(0), F.xxhash64("word"))).collect())
-    for line, fingerprint in fingerprints(spark, lines, LineMatching()).items():
-        long_words = {word for word in line.split() if len(word) >= 7}
-        voters = long_words if len(long_words) >= 4 else set(line.split())
-        votes = [sum(hashes[word] >> bit & 1 or -1 for word in voters) for bit in range(64)]
-        for block in (0, 1):
-            assert fingerprint[block] >> 32 == block
-            assert [fingerprint[block] >> (bit ^ 15) & 1 for bit in range(32)] == [
-                v > 0 for v in votes[32 * block :][:32]
-            ]
+def test_near_copies_of_every_length_are_found(spark):
+    # The lines and their damaged copies are made up for the test.
+    damages = {
+        "one typo": lambda line: mistyped(line, 1),
+        "a tenth mistyped": lambda line: mistyped(line, len(line) // 10),
+        "cut to the limit": lambda line: line[: len(line) - 15 * len(line) // 100 + 1],
+    }
+    cases = list(itertools.product(damages, (4, 5, 10, 20, 40, 100), range(40)))
+    lines = [prose(at, words) for at, (_, words, _) in enumerate(cases)]
+    docs = [Doc(at, f"{line}\n{damages[cases[at][0]](line)}") for at, line in enumerate(lines)]
+    rows = deduplicate_lines(frame(spark, docs)).collect()
+    assert all(row.text.startswith(lines[row.doc_id]) for row in rows)
+    recall = {kind: np.mean([row.n_removed for row in rows if cases[row.doc_id][0] == kind]) for kind in damages}
+    assert recall["one typo"] == recall["cut to the limit"] == 1
+    assert recall["a tenth mistyped"] >= 0.9
 
 
-def test_the_sample_corpus_loses_all_equal_lines_many_similar_ones_and_no_others(spark, study):
-    """Similar means by edit distance alone, which is more than the fingerprints promise to find."""
+def test_the_sample_corpus_loses_all_equal_lines_nearly_all_similar_ones_and_no_others(spark, study):
+    """Similar means by edit distance alone."""
 
     def compared_lines(texts) -> list[str]:
         return [form for text in texts for line in text.split("\n") if (form := normalised(line))]
 
-    lines, holders = set(compared_lines(doc.text for doc in sample_docs(study))), defaultdict(set)
-    for line, words in ((line, line.split()) for line in lines):
-        for phrase in zip(words, words[1:], words[2:], words[3:]):
-            holders[phrase].add(line)
-    shared = Counter(pair for some in holders.values() for pair in itertools.combinations(sorted(some), 2))
-    close = [(a, b) for (a, b), phrases in shared.items() if 60 * phrases >= max(len(a), len(b))]
-    groups = components(lines, [(a, b) for a, b in close if 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))])
+    lines = set(compared_lines(doc.text for doc in sample_docs(study)))
+    groups = components(lines, similar_pairs(lines))
 
     kept = compared_lines(row.text for row in deduplicated_lines(spark, study).collect())
     assert len(kept) == len(set(kept))
     assert {groups[line] for line in kept} == set(groups.values())
     recall = (len(lines) - len(kept)) / (len(lines) - len(set(groups.values())))
-    assert recall > 1 / 3
+    assert recall >= 0.99
 
 
 def test_odd_rows_and_lines_that_differ_only_in_form(spark):
