@@ -8,30 +8,29 @@ Both are identified by 64-bit hashes. A state smooths its counts towards its par
 
 and the root adds one half to every count, with one further share for all unseen tokens together.
 
-The tree grows level by level. A state is a candidate if it makes up `min_share` of the corpus, so there are at
-most 1 / `min_share` per level, and the tree's shape can be broadcast. The next-token counts are complete, grow with
-the corpus and stay distributed.
+The tree grows level by level. A state is a candidate if it occurs `min_count` times, whatever the size of the corpus.
+States and next-token counts both grow with the corpus, so they stay distributed, and texts look them up by `Shards`.
 """
 
 import itertools
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsehouse.llm.key_counts import SHARD_BYTES, Shards
 from pulsehouse.llm.scratch import Scratch, stored
 from pulsehouse.llm.tokens import Words, bounds_of, chunks, combine, dense_ranks, order_of, run_starts
-from pulsehouse.operators.joins import union_all
+from pulsehouse.operators.joins import look_up, union_all
 
 _ROOT = 1
 _END = np.uint64(2)
 _BEFORE_START = np.uint64(3)
+# A state's total and strength are looked up as one number, as if it were the count of this token.
+_SUMMARY = np.uint64(4)
 _STRENGTHS = [4.0**power for power in range(-1, 10)]
 _COUNTING_BYTES = 6 << 20
 
@@ -41,20 +40,15 @@ class TreeSettings:
     """Which states are candidates, and how far in nats a state must diverge from its parent to be retained."""
 
     max_depth: int = 3
-    min_share: float = 1e-5
     min_count: int = 5
     min_divergence: float = 0.05
 
-    def __post_init__(self) -> None:
-        if self.max_depth > 5_000_000 * self.min_share:
-            raise ValueError("These settings allow over five million states; raise min_share")
-
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A trained model."""
 
-    levels: list[pd.DataFrame]
+    levels: list[DataFrame]
     """The retained states of depth 1, 2, ...: `state`, `parent`, `total`, `strength` and `divergence`."""
     counts: DataFrame
     """`state`, `token` and `count` for every token that followed the root or a retained state."""
@@ -74,29 +68,26 @@ def train_suffix_tree(docs: DataFrame, settings: TreeSettings = TreeSettings())
     out of both. Unlike the plain Kullback-Leibler estimate, that does not reward a state for memorising rare words.
     Its strength is chosen by the same measure. A state is retained if it, or a longer one that ends in it, passes.
     """
-    spark, texts = docs.sparkSession, docs.select("text")
-    with Scratch(spark) as scratch:
-        tables = [scratch.store(_count_next_tokens(texts, np.array([_ROOT]), depth=0))]
+    shards = _deal(docs, SHARD_BYTES)
+    with Scratch(docs.sparkSession) as scratch:
+        tables = [scratch.store(_count_tokens(docs.select("text")))]
         tokens, vocabulary = tables[0].agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
         parents = tables[0].withColumn("left_out", (F.col("count") - 0.5) / (_root_mass(tokens, vocabulary) - 1))
-        parents = parents.withColumn("parent", F.lit(_ROOT).cast("long"))
         levels = []
         for depth in range(1, settings.max_depth + 1):
-            candidates = _candidates(parents, max(settings.min_count, math.ceil(settings.min_share * tokens)))
-            if candidates.empty:
+            candidates = _candidates(tables[-1], settings.min_count)
+            if candidates.isEmpty():
                 break
-            counts = _count_next_tokens(texts, candidates["state"].to_numpy(), depth)
-            counts = counts.join(_broadcast(spark, candidates), "state")
-            backoff = parents.join(_broadcast(spark, pd.DataFrame({"state": candidates["parent"].unique()})), "state")
-            backoff = backoff.select(F.col("state").alias("parent"), "token", F.col("left_out").alias("backoff"))
+            counts = scratch.store(_count_next_tokens(shards, candidates, depth))
+            backoff = parents.select(F.col("state").alias("parent"), "token", F.col("left_out").alias("backoff"))
             tables.append(scratch.store(counts.join(backoff, ["token", "parent"])))
-            levels.append(_test_divergence(tables[-1]))
-            parents = tables[-1].join(_broadcast(spark, levels[-1][["state", "total", "strength"]]), "state")
+            levels.append(scratch.store(_test_divergence(tables[-1])))
+            parents = look_up(tables[-1], levels[-1].select("state", "total", "strength"), ["state"], "inner")
             parents = parents.withColumn("left_out", _left_out(F.col("strength")) / F.expr("total - 1 + strength"))
         levels = _prune(levels, settings.min_divergence)
-        retained = pd.DataFrame({"state": np.concatenate([[_ROOT], *[level["state"] for level in levels]])})
-        counts = union_all(table.select("state", "token", "count") for table in tables)
-        return SuffixTree(levels, stored(counts.join(_broadcast(spark, retained), "state")), tokens, vocabulary)
+        retained = [table.join(level, "state", "left_semi") for table, level in zip(tables[1:], levels)]
+        counts = union_all(table.select("state", "token", "count") for table in [tables[0], *retained])
+        return SuffixTree(levels, stored(counts), tokens, vocabulary)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -106,49 +97,61 @@ def score_texts(docs: DataFrame, tree: SuffixTree, shard_bytes: int = SHARD_BYTE
     the `score` with each token predicted by the longest retained state that precedes it, and that score's
     `perplexity`. A null or wordless text is just the end mark.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tree.levels)
-    root_mass = tree.root_mass
+    depths, root_mass = len(tree.levels), tree.root_mass
 
-    def steps(shard: pa.Table) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-        """The texts' lengths; per level, the tokens that follow a state and its row; and all keys to look up."""
+    def steps(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' lengths, and each token's keys: its count at the root, then per level its count and state."""
         tokens, lengths = _tokens(shard["text"])
         contexts = _contexts(tokens, lengths)
-        keys, visits = [combine(next(contexts), tokens)], []
-        for level, states in zip(shared.value, contexts):
-            rows = pd.Index(level["state"]).get_indexer(states.view(np.int64))
-            at = np.flatnonzero(rows >= 0)
-            keys.append(combine(states[at], tokens[at]))
-            visits.append((at, rows[at]))
-        return lengths, visits, np.concatenate(keys)
+        keys = [combine(next(contexts), tokens)]
+        for states in itertools.islice(contexts, depths):
+            keys += [combine(states, tokens), combine(states, _SUMMARY)]
+        return lengths, np.concatenate(keys)
 
     def ask(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.sort(steps(shard)[2])
-        keys = keys[run_starts(keys)]
-        return keys, np.zeros_like(keys)
-
-    def score(shard: pa.Table, totals: np.ndarray) -> pa.Table:
-        lengths, visits, keys = steps(shard)
-        cuts = np.cumsum([lengths.sum(), *[len(at) for at, _ in visits]])[:-1]
-        at_root, *deeper = np.split(totals[dense_ranks(keys)], cuts)
+        return _asking_for(steps(shard)[1])
+
+    def score(shard: pa.Table, answers: np.ndarray) -> pa.Table:
+        lengths, keys = steps(shard)
+        at_root, *deeper = answers[dense_ranks(keys)].reshape(1 + 2 * depths, -1)
         firsts = bounds_of(lengths)[:-1]
         chances = (at_root + 0.5) / root_mass
         base_scores = np.add.reduceat(np.log10(chances), firsts)
-        for level, (at, rows), counts in zip(shared.value, visits, deeper):
-            strengths = level["strength"].to_numpy()[rows]
-            chances[at] = (counts + strengths * chances[at]) / (level["total"].to_numpy()[rows] + strengths)
+        for counts, summaries in itertools.batched(deeper, 2):
+            at = np.flatnonzero(summaries)
+            totals, choices = np.divmod(summaries[at], len(_STRENGTHS))
+            strengths = np.take(_STRENGTHS, choices)
+            chances[at] = (counts[at] + strengths * chances[at]) / (totals + strengths)
         known = np.add.reduceat(at_root > 0, firsts, dtype=np.int64)
         scores = {"base_score": base_scores, "score": np.add.reduceat(np.log10(chances), firsts)}
         return pa.table({"doc_id": shard["doc_id"], "n_tokens": lengths, "n_known": known, **scores})
 
-    def key_of(counts: pa.Table) -> np.ndarray:
-        return combine(counts["state"].to_numpy().view(np.uint64), counts["token"].to_numpy().view(np.uint64))
+    shards, counts = _deal(docs, shard_bytes), union_all([tree.counts, *map(_summaries, tree.levels)])
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    scored = shards.with_counts(ask, score, schema, known=shards.deliveries(counts, _key_of))
+    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
+
+def _deal(docs: DataFrame, shard_bytes: int) -> Shards:
     texts = docs.select("doc_id", "text")
     (text_bytes,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    shards = Shards.deal(texts, F.struct("doc_id", "text"), text_bytes, shard_bytes)
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    scored = shards.with_counts(ask, score, schema, known=shards.deliveries(tree.counts, key_of))
-    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    return Shards.deal(texts, F.struct("doc_id", "text"), text_bytes, shard_bytes)
+
+
+def _asking_for(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(keys)
+    keys = keys[run_starts(keys)]
+    return keys, np.zeros_like(keys)
+
+
+def _key_of(counts: pa.Table) -> np.ndarray:
+    """The hash of a state with a token after it, which is also the state of the next level that they make."""
+    return combine(counts["state"].to_numpy().view(np.uint64), counts["token"].to_numpy().view(np.uint64))
+
+
+def _summaries(level: DataFrame) -> DataFrame:
+    summary = F.col("total") * len(_STRENGTHS) + F.array_position(F.lit(_STRENGTHS), F.col("strength")) - 1
+    return level.select("state", F.lit(int(_SUMMARY)).cast("long").alias("token"), summary.alias("count"))
 
 
 def _root_mass(tokens: int, vocabulary: int) -> float:
@@ -173,34 +176,52 @@ def _contexts(tokens: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
         states[firsts] = _BEFORE_START
 
 
-def _count_next_tokens(texts: DataFrame, states: np.ndarray, depth: int) -> DataFrame:
-    """`state`, `token` and `count` for the given states of one depth. Tasks count before they shuffle."""
-    shared = texts.sparkSession.sparkContext.broadcast(states)
+def _tally(**columns: np.ndarray) -> pa.Table:
+    """One row of `columns` per distinct `state` and `token`, with its `count`."""
+    keys = combine(columns["state"], columns["token"])
+    order = order_of(keys)
+    starts = run_starts(keys[order])
+    distinct = {name: values[order[starts]].view(np.int64) for name, values in columns.items()}
+    return pa.table({**distinct, "count": np.diff(starts, append=len(keys))})
+
+
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """`state`, `token` and `count` for the root. Tasks count before they shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = pd.Index(shared.value)
         for chunk in chunks(batches, _COUNTING_BYTES):
-            tokens, lengths = _tokens(chunk["text"])
-            before = next(itertools.islice(_contexts(tokens, lengths), depth, None))
-            at = np.flatnonzero(wanted.get_indexer(before.view(np.int64)) >= 0)
-            keys = combine(before[at], tokens[at])
-            order = order_of(keys)
-            starts = run_starts(keys[order])
-            at = at[order[starts]]
-            columns = [before[at].view(np.int64), tokens[at].view(np.int64), np.diff(starts, append=len(keys))]
-            yield pa.record_batch(columns, names=["state", "token", "count"])
+            tokens, _ = _tokens(chunk["text"])
+            yield from _tally(state=np.full_like(tokens, _ROOT), token=tokens).to_batches()
 
     partial = texts.mapInArrow(count, "state long, token long, count long")
     return partial.groupBy("state", "token").agg(F.sum("count").alias("count"))
 
 
-def _candidates(counts: DataFrame, min_count: int) -> pd.DataFrame:
+def _count_next_tokens(shards: Shards, candidates: DataFrame, depth: int) -> DataFrame:
+    """`state`, `parent`, `token` and `count` for the candidates of one depth. A shard asks which states those are."""
+
+    def steps(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        tokens, lengths = _tokens(shard["text"])
+        parents, states = itertools.islice(_contexts(tokens, lengths), depth - 1, depth + 1)
+        return states, parents, tokens
+
+    def ask(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return _asking_for(steps(shard)[0])
+
+    def count(shard: pa.Table, answers: np.ndarray) -> pa.Table:
+        states, parents, tokens = steps(shard)
+        at = np.flatnonzero(answers[dense_ranks(states)])
+        return _tally(state=states[at], parent=parents[at], token=tokens[at])
+
+    schema = "state long, parent long, token long, count long"
+    partial = shards.with_counts(ask, count, schema, known=shards.deliveries(candidates, _key_of))
+    return partial.groupBy("state", "parent", "token").agg(F.sum("count").alias("count"))
+
+
+def _candidates(counts: DataFrame, min_count: int) -> DataFrame:
     """The states of the next level: a state with a token that followed it often enough."""
     inside_a_text = (F.col("token") != int(_END)) | (F.col("state") == _ROOT)
-    frequent = counts.where((F.col("count") >= min_count) & inside_a_text).select("state", "parent", "token").toArrow()
-    states, parents, tokens = (column.to_numpy().view(np.uint64) for column in frequent.columns)
-    parents = np.where(states == _ROOT, states, combine(parents, tokens))
-    return pd.DataFrame({"state": combine(states, tokens).view(np.int64), "parent": parents.view(np.int64)})
+    return counts.where((F.col("count") >= min_count) & inside_a_text).select("state", "token", "count")
 
 
 def _left_out(strength: Column | float) -> Column:
@@ -208,7 +229,7 @@ def _left_out(strength: Column | float) -> Column:
     return F.col("count") - 1 + F.col("backoff") * strength
 
 
-def _test_divergence(counts: DataFrame) -> pd.DataFrame:
+def _test_divergence(counts: DataFrame) -> DataFrame:
     """Per state, the smoothing strength with the greatest leave-one-out divergence from its parent."""
     total = F.sum("count")
 
@@ -220,16 +241,15 @@ def _test_divergence(counts: DataFrame) -> pd.DataFrame:
     tested = counts.groupBy("state", "parent").agg(
         total.alias("total"), F.greatest(*map(trial, _STRENGTHS)).alias("best")
     )
-    return tested.select("state", "parent", "total", "best.*").toArrow().to_pandas()
+    return tested.select("state", "parent", "total", "best.*")
 
 
-def _prune(levels: list[pd.DataFrame], min_divergence: float) -> list[pd.DataFrame]:
-    retained, needed = [], []
+def _prune(levels: list[DataFrame], min_divergence: float) -> list[DataFrame]:
+    retained, passes = [], F.col("divergence") >= min_divergence
     for level in reversed(levels):
-        retained.insert(0, level[(level["divergence"] >= min_divergence) | level["state"].isin(needed)])
-        needed = retained[0]["parent"]
-    return [level for level in retained if len(level)]
-
-
-def _broadcast(spark: SparkSession, states: pd.DataFrame) -> DataFrame:
-    return F.broadcast(spark.createDataFrame(pa.Table.from_pandas(states, preserve_index=False)))
+        kept = level.where(passes)
+        if retained:
+            needed = retained[0].select(F.col("parent").alias("state")).distinct()
+            kept = kept.unionByName(level.where(~passes).join(needed, "state", "left_semi"))
+        retained.insert(0, stored(kept))
+    return [level for level in retained if not level.isEmpty()]

@@ -68,7 +68,7 @@ def test_states_and_scores_are_those_of_a_plain_tree(spark):
     plain, tree = PlainTree(training), train_suffix_tree(frame(spark, training), SETTINGS)
     assert ("top", "of", "the") in plain.retained
     assert len(plain.retained) < len(plain.strengths)
-    assert dict(enumerate(map(len, tree.levels), 1)) == Counter(map(len, plain.retained))
+    assert {depth: level.count() for depth, level in enumerate(tree.levels, 1)} == Counter(map(len, plain.retained))
 
     rows = score_texts(frame(spark, scored), tree).collect()
     assert len(rows) == len(scored)
@@ -93,6 +93,18 @@ def test_empty_tables(spark):
     assert tuple(score_texts(frame(spark, [Doc(1, "a b")]), tree).first()) == (1, 3, 0, 0.0, 0.0, 1.0)
 
 
-def test_settings_that_do_not_bound_the_tree_are_refused():
-    with pytest.raises(ValueError, match="min_share"):
-        TreeSettings(min_share=0)
+def test_rare_contexts_of_a_large_corpus_are_those_of_a_plain_tree(spark):
+    """A passage that occurs `min_count` times is learned even among 600,000 other tokens, and a rarer one is not."""
+    passage, rarer = "quick brown foxes jump over lazy dogs", "pack my box with five dozen jugs"
+    texts = [prose(n % 50, 1000, "ab") for n in range(600)]
+    texts += [passage] * SETTINGS.min_count + [rarer] * (SETTINGS.min_count - 1)
+    training = [Doc(n, text) for n, text in enumerate(texts)]
+    plain, tree = PlainTree(training), train_suffix_tree(frame(spark, training), SETTINGS)
+    assert tree.train_tokens > 600_000
+    assert ("quick",) in plain.retained and ("pack",) not in plain.retained
+
+    scored = [Doc(n, text) for n, text in enumerate([passage, rarer, texts[0], prose("held out", 200, "ab")])]
+    found = {row.doc_id: tuple(row)[1:5] for row in score_texts(frame(spark, scored), tree).collect()}
+    for doc in scored:
+        assert found[doc.doc_id] == pytest.approx(plain.scores(doc.text), rel=1e-9)
+    assert {depth: level.count() for depth, level in enumerate(tree.levels, 1)} == Counter(map(len, plain.retained))
