@@ -6,7 +6,7 @@ by Spark's logistic regression and applied with built-in functions, as a join of
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,7 +14,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsehouse.functions.arrays import bind, or_empty, pinned, struct_of
+from pulsehouse.functions.arrays import bind, count_below, or_empty, pinned, runs, struct_of
 from pulsehouse.llm.corpus import document_key, training_sample
 from pulsehouse.llm.license_texts import FUNCTION_WORDS, LOOKALIKES, TEMPLATES
 from pulsehouse.llm.scratch import Scratch
@@ -85,11 +85,14 @@ def classify_paragraphs(
     most 1 - `min_probability`. It is listed under its likeliest family, ties going to the one listed first, and
     confirmed if it has `min_coverage` of the n-grams of one of that family's templates. As a paragraph may name
     several licences, it is also listed under any other family of which it quotes a whole template.
+
+    By default paragraphs are lines. Since a notice may be wrapped, each line is then also read together with the
+    next, and so is each run of lines up to one without a word. What only such a passage confirms is listed under its
+    first line.
     """
     vocabulary = list(model.weights)
-    single_words = [gram for gram in vocabulary if " " not in gram]
-    featured = _paragraphs(docs, separator).where(F.exists("words", lambda word: word.isin(single_words)))
-    featured = featured.select("document", "paragraph", _grams(F.col("words"), vocabulary)).distinct()
+    featured = _passages(docs, separator, [gram for gram in vocabulary if " " not in gram])
+    featured = featured.select("document", "paragraph", "last", _grams(F.col("words"), vocabulary)).distinct()
     scored = _with_logits(featured, model)
     scored = scored.withColumn("chances", pinned(_chances(F.lit(model.temperature), F.lit(model.unknown_bias))))
     notices = scored.where(F.col("chances")[0] <= 1 - min_probability)
@@ -102,14 +105,16 @@ def classify_paragraphs(
     of_families = F.slice("chances", 2, len(model.templates))
     likeliest = F.col("number") == F.array_position(of_families, F.array_max(of_families))
     compared = notices.select("*", F.inline(F.array(*[compare(*pair) for pair in enumerate(model.templates, 1)])))
-    return compared.where(likeliest | (F.col("coverage") == 1)).select(
+    listed = compared.where(likeliest | (F.col("coverage") == 1)).select(
         "document",
         "paragraph",
+        "last",
         "family",
         F.round(F.col("chances")[F.col("number")], 4).alias("probability"),
         "coverage",
         (F.col("coverage") >= min_coverage).alias("confirmed"),
     )
+    return _once_each(listed.where(F.col("confirmed") | (F.col("paragraph") == F.col("last"))))
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, **options: float | str) -> DataFrame:
@@ -158,6 +163,57 @@ def _paragraphs(docs: DataFrame, separator: str) -> DataFrame:
     return parts.select("document", "paragraph", pinned(_words(F.col("part"))).alias("words"))
 
 
+def _passages(docs: DataFrame, separator: str, single_words: Sequence[str]) -> DataFrame:
+    """The `words` from a `paragraph` to a `last` one, of the passages that have any of `single_words`."""
+    parts, hits = F.col("parts"), F.col("hits")
+
+    def numbers_of(test: Callable[[Column], Column]) -> Column:
+        return F.array_compact(F.transform(parts, lambda words, at: F.when(test(words), at)))
+
+    def around_hits(before: int, after: int) -> Column:
+        return F.transform(hits, lambda at: struct_of(first=at - before, last=at + after))
+
+    def has_words(at: Column) -> Column:
+        return F.size(F.get(parts, at)) > 0
+
+    def passage(span: Column) -> Column:
+        words = F.flatten(F.slice(parts, span.first + 1, span.last - span.first + 1))
+        return struct_of(paragraph=span.first, last=span.last, words=words)
+
+    keyed = docs.select(document_key().alias("document"), "text")
+    rows = keyed.select("document", pinned(F.transform(F.split("text", separator), _words)).alias("parts"))
+    rows = rows.withColumn("hits", pinned(numbers_of(lambda words: F.exists(words, lambda w: w.isin(single_words)))))
+    spans = around_hits(0, 0)
+    if separator == "\n":
+        pairs = F.concat(around_hits(1, 0), around_hits(0, 1))
+        pairs = F.filter(pairs, lambda span: has_words(span.first) & has_words(span.last))
+        blocks = runs(numbers_of(lambda words: F.size(words) > 0), 1)
+        blocks = F.filter(blocks, lambda span: count_below(hits, span.first) < count_below(hits, span.last + 1))
+        spans = F.concat(spans, pairs, blocks)
+    return rows.where(F.size(hits) > 0).select("document", F.inline(F.transform(spans, passage)))
+
+
+def _once_each(notices: DataFrame) -> DataFrame:
+    """Drop passages that add nothing to a notice confirmed within them, and unconfirmed parts of a wrapped one."""
+
+    def within(inner: Column, outer: Column) -> Column:
+        shorter = inner.last - inner.paragraph < outer.last - outer.paragraph
+        return (inner.paragraph >= outer.paragraph) & (inner.last <= outer.last) & shorter
+
+    def repeats(notice: Column, other: Column) -> Column:
+        no_better = (notice.coverage < 1) & (notice.coverage <= other.coverage)
+        return within(other, notice) & other.confirmed & ((notice.family == other.family) | no_better)
+
+    def is_part(notice: Column, other: Column) -> Column:
+        return ~notice.confirmed & within(notice, other) & (notice.family == other.family)
+
+    def without(covered: Callable[[Column, Column], Column]) -> Column:
+        return F.filter("found", lambda notice: ~F.exists("found", lambda other: covered(notice, other)))
+
+    rows = notices.groupBy("document").agg(F.collect_list(F.struct(*notices.columns[1:])).alias("found"))
+    return rows.withColumn("found", without(repeats)).select("document", F.inline(without(is_part))).drop("last")
+
+
 def _grams(words: Column, vocabulary: Sequence[str]) -> Column:
     """The distinct words and word pairs that are in the vocabulary. Each such pair has a word that is in it too."""
     single_words = [gram for gram in vocabulary if " " not in gram]

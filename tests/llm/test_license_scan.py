@@ -51,6 +51,21 @@ def test_several_licences_and_wrapped_paragraphs(spark, model):
     }
 
 
+def test_wrapped_notices_are_confirmed_once_by_default(spark, model):
+    # The notices are made up for the test.
+    wrapped = {
+        "Released under the\nMIT License": [(0, "MIT")],
+        "Intro\n\nReleased\r\nunder\r\nthe\r\nMIT\r\nLicense": [(2, "MIT")],
+        f"All rights reserved.\n{prose(0, 20)}\n# Released under the\n# MIT License": [(0, "proprietary"), (2, "MIT")],
+        "Licensed under the\nGNU Lesser General\nPublic License": [(0, "LGPL")],
+        "Released under the\n\nMIT License": [],
+        "The MIT campus was\nreleased from lockdown.": [],
+    }
+    rows = scan_licenses(frame(spark, [Doc(at, text) for at, text in enumerate(wrapped)]), model).collect()
+    found = {row.doc_id: [(one.paragraph, one.family) for one in row.notices if one.confirmed] for row in rows}
+    assert found == dict(enumerate(wrapped.values()))
+
+
 def test_exactly_the_notices_of_the_sample_corpus_are_confirmed(spark, study, model):
     expected = {
         doc.doc_id: sorted({SAMPLE_NOTICES[line] for line in doc.text.split("\n") if line in SAMPLE_NOTICES})
