@@ -44,8 +44,8 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", margin=2.5, two_sided=True),
     Rule("symbols", "n_symbols", "n_words", margin=0.1),
     Rule("capitals", "n_capitals", "word_chars", margin=0.25),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", margin=0.5),
-    Rule("repeated_words", "n_repeat_words", "n_words", margin=0.3),
+    Rule("repeated_lines", "n_dup_lines", "n_lines", margin=0.2),
+    Rule("repeated_words", "n_repeat_words", "n_words", margin=0.1),
 )
 
 

@@ -61,6 +61,21 @@ def test_thresholds_follow_the_source_and_small_sources_follow_their_language(sp
     assert bag(kept, *Doc._fields) == Counter(usual)
 
 
+def test_repetition_that_clears_the_floor_fails_only_where_it_is_unusual(spark):
+    def repetitive(doc_id: int, source: str) -> list[Doc]:
+        lines = [prose((doc_id, at), 15) for at in range(5)] + ["more"] * 5
+        chorus = prose(doc_id, 10)
+        texts = ["\n".join(lines), f"{chorus} {prose(-doc_id, 80)} {chorus}"]
+        return [Doc(doc_id + at, text, source=source) for at, text in enumerate(texts)]
+
+    songs = [doc for n in range(200, 260, 2) for doc in repetitive(n, "songs")]
+    docs = [*(Doc(n, prose(n, 60)) for n in range(100)), *repetitive(100, "web"), *songs]
+    rows = judge_quality(frame(spark, docs)).collect()
+    assert not any(row.base_failed for row in rows)
+    failed = {row.doc_id: row.failed_rules for row in rows if not row.kept}
+    assert failed == {100: ["repeated_lines"], 101: ["repeated_words"]}
+
+
 def test_held_out_accuracy_of_the_classifier(spark, study):
     held_out = with_labels(quality_scores(spark, study), study).query("held_out")
     assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() > 0.9
