@@ -9,6 +9,7 @@ from functools import cache
 import numpy as np
 import regex
 
+from pulsehouse.llm import line_dedup
 from pulsehouse.llm.line_dedup import LineMatching, deduplicate_lines, drop_repeated_lines
 from pulsehouse.llm.queries import deduplicated_lines
 from tests.llm.corpora import Doc, bag, components, edited, frame, odd_docs, prose, sample_docs
@@ -131,3 +132,10 @@ def test_an_empty_table_stays_empty(spark):
     given = frame(spark, [])
     result = drop_repeated_lines(given)
     assert (result.columns, result.count()) == (given.columns, 0)
+
+
+def test_hashes_are_sorted_once_and_by_generated_code(spark):
+    lines = spark.range(3).selectExpr("id AS line", "repeat(string(id), 20) AS normalised")
+    plan = line_dedup._blocks(lines, LineMatching(), line_dedup._SCALES[0])._jdf.queryExecution().executedPlan()
+    (sorting,) = [step for step in plan.toString().splitlines() if "sort_array" in step]
+    assert sorting.lstrip(" +-").startswith("*")
