@@ -9,14 +9,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsehouse.functions.arrays import bind, or_empty, pinned, struct_of, summarise_groups, total
 from pulsehouse.functions.clock import MINUTE, add_seconds
 from pulsehouse.functions.numeric import clip
 from pulsehouse.session import materialize
 from pulsehouse.sources.payloads import by_type
-from pulsehouse.staging.activity import current_series, unpack_series
+from pulsehouse.staging.activity import current_series
 
 STATES = ("rest", "light", "exercise")
 
@@ -104,28 +105,23 @@ def label_activity_states(payloads: DataFrame) -> DataFrame:
 
 
 def day_chains(payloads: DataFrame) -> DataFrame:
-    """One row per subject and day with arrays over its sampled minutes: `gap`, the signals and the `samples`."""
-    key, value = ["subject_id", "record_date"], F.col("value")
-    # The series arrive partitioned by this key, so none of the three steps below shuffles a sample.
-    samples = unpack_series(current_series(payloads, ["steps", "heartrate"], valued_only=False))
-    covers = F.when(value.isNotNull(), F.col("covers"))
-    covered_minutes = F.coalesce(F.sum(by_type({"steps": covers})) / MINUTE, F.lit(1))
-    minutes = samples.groupBy(*key, F.floor(F.col("second") / MINUTE).alias("minute")).agg(
-        F.log1p(clip(F.sum(by_type({"steps": value})) / covered_minutes, 0, 200)).alias("movement"),
-        F.avg(by_type({"heartrate": value})).alias("pulse"),
-        F.collect_list(F.struct("record_type", "second", "value")).alias("samples"),
-    )
-    day = Window.partitionBy(*key)
-    effort = clip((F.col("pulse") - F.percentile("pulse", 0.1).over(day)) / 10, -1, 10)
-    since_last = F.col("minute") - F.lag("minute").over(day.orderBy("minute"))
-    gap = F.coalesce(*[F.when(since_last <= limit, index) for index, limit in enumerate(_GAP_MINUTES)], F.lit(_AFRESH))
-    fields = ["gap", *_SIGNALS, "samples"]
-    return (
-        minutes.withColumns({"effort": effort, "gap": gap})
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list(F.struct("minute", *fields))).alias("chain"))
-        .select(*key, *[f"chain.{name}" for name in fields])
-    )
+    """One row per subject and day with arrays over its sampled minutes, `gap` and the signals, and over its samples.
+
+    Those are `seconds` and `values`, of which the first `step_samples` are steps and the others heart rates. A day
+    stays packed in its row throughout, so no sample is shuffled, sorted or stored as a row of its own.
+    """
+    key, record_types = ["subject_id", "record_date"], ["steps", "heartrate"]
+    series = F.struct("seconds", "values", "covers")
+    side_by_side = [F.first(by_type({name: series}), ignorenulls=True).alias(name) for name in record_types]
+    days = current_series(payloads, record_types, valued_only=False).groupBy(*key).agg(*side_by_side)
+
+    def packed(field: str) -> Column:
+        return F.concat(*[or_empty(F.col(name)[field]) for name in record_types]).alias(field)
+
+    step_samples = F.size(or_empty(F.col("steps.seconds"))).alias("step_samples")
+    days = days.select(*key, packed("seconds"), packed("values"), step_samples, "steps.covers")
+    days = days.where(F.size("seconds") > 0).withColumn("chain", pinned(bind(_sampled_minutes(), _chain)))
+    return days.select(*key, "chain.*", "seconds", "values", "step_samples")
 
 
 def fit_states(days: DataFrame, max_passes: int = 200, tolerance: float = 1e-3) -> StateModel:
@@ -145,21 +141,62 @@ def label_samples(days: DataFrame, model: StateModel) -> DataFrame:
 
     @F.pandas_udf("state array<int>, probability array<double>")
     def most_probable(chains: pd.DataFrame) -> pd.DataFrame:
-        found = [(day.argmax(axis=1).astype(np.int32), day.max(axis=1)) for day in model.state_probabilities(chains)]
+        found = []
+        for day, seconds in zip(model.state_probabilities(chains), chains.seconds):
+            samples = day[np.unique(seconds // MINUTE, return_inverse=True)[1]]
+            found.append((samples.argmax(axis=1).astype(np.int32), samples.max(axis=1)))
         return pd.DataFrame(found, columns=["state", "probability"])
 
-    labelled = days.withColumn("labels", most_probable(F.struct("gap", *_SIGNALS))).select("*", "labels.*")
-    minutes = labelled.select("subject_id", "record_date", F.inline(F.arrays_zip("samples", "state", "probability")))
-    return minutes.select("*", F.inline("samples")).select(
+    labelled = days.withColumn("labels", most_probable(F.struct("gap", *_SIGNALS, "seconds"))).select("*", "labels.*")
+    samples = F.posexplode(F.arrays_zip("seconds", "values", "state", "probability")).alias("index", "sample")
+    return labelled.select("subject_id", "record_date", "step_samples", samples).select(
         "subject_id",
-        "record_type",
-        add_seconds(F.col("record_date"), F.col("second")).alias("sample_time"),
-        "value",
-        F.get(F.lit(list(STATES)), F.col("state")).alias("state"),
-        F.round("probability", 6).alias("probability"),
+        F.when(F.col("index") < F.col("step_samples"), "steps").otherwise("heartrate").alias("record_type"),
+        add_seconds(F.col("record_date"), F.col("sample.seconds")).alias("sample_time"),
+        F.col("sample.values").alias("value"),
+        F.get(F.lit(list(STATES)), F.col("sample.state")).alias("state"),
+        F.round("sample.probability", 6).alias("probability"),
     )
 
 
+def _sampled_minutes() -> Column:
+    """The `minute`, `movement` and mean `pulse` of each minute in which a packed day has a sample."""
+
+    def sample(second: Column, index: Column) -> Column:
+        is_steps, value = index < F.col("step_samples"), F.get("values", index)
+        return struct_of(second=second, steps=F.when(is_steps, value), pulse=F.when(~is_steps, value))
+
+    def summarise(minute: Column, samples: Column) -> Column:
+        covered_minutes = F.coalesce(F.size(F.array_compact(samples.steps)) * F.col("covers") / MINUTE, F.lit(1))
+        cadence = F.try_divide(total(samples.steps, "double"), covered_minutes)
+        pulse = F.try_divide(total(samples.pulse, "double"), F.size(F.array_compact(samples.pulse)))
+        return struct_of(minute=minute, movement=bind(cadence, lambda steps: F.log1p(clip(steps, 0, 200))), pulse=pulse)
+
+    return summarise_groups(F.transform("seconds", sample), lambda each: F.floor(each.second / MINUTE), summarise)
+
+
+def _chain(minutes: Column) -> Column:
+    """The arrays `gap`, `movement` and `effort` of a day's `_sampled_minutes`."""
+
+    def gap(current: Column, index: Column) -> Column:
+        since_last = current.minute - F.get(minutes, index - 1).minute
+        return F.coalesce(*[F.when(since_last <= limit, at) for at, limit in enumerate(_GAP_MINUTES)], F.lit(_AFRESH))
+
+    def efforts(resting: Column) -> Column:
+        return F.transform(minutes.pulse, lambda pulse: clip((pulse - resting) / 10, -1, 10))
+
+    resting = bind(F.sort_array(F.array_compact(minutes.pulse)), _first_decile)
+    return struct_of(gap=F.transform(minutes, gap), movement=minutes.movement, effort=bind(resting, efforts))
+
+
+def _first_decile(ascending: Column) -> Column:
+    """Interpolated as by `percentile`. Null for an empty array."""
+    position = (F.size(ascending) - 1) * 0.1
+    below, above = F.floor(position).cast("int"), F.ceil(position).cast("int")
+    low, high = F.get(ascending, below), F.get(ascending, above)
+    return F.when(low == high, low).otherwise((above - position) * low + (position - below) * high)
+
+
 def _total_expected_sums(days: DataFrame, model: StateModel) -> np.ndarray:
     def sum_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

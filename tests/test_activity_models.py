@@ -242,3 +242,15 @@ def test_smoothing_needs_no_more_memory_for_a_larger_batch():
     (few, small_peak), (many, large_peak) = sums_and_peak(1), sums_and_peak(8)
     assert np.allclose(many, 8 * few)
     assert large_peak < 1.2 * small_peak
+
+
+def test_a_chain_is_built_inside_its_day_and_keeps_the_samples_packed(spark):
+    steps = activity("steps", "03-01", [("10:00", 10), ("10:00:30", 30), ("10:05", None)], interval=5)
+    pulses = activity("heartrate", "03-01", [("10:00", 50), ("10:00:20", 70), ("10:01", 80), ("12:00", 200)])
+    days = day_chains(frame(spark, PAYLOADS, [steps, pulses, activity("steps", "03-02", [])]))
+    assert "Window" not in days._jdf.queryExecution().optimizedPlan().toString()
+    (chain,) = days.collect()
+    assert chain.gap == [3, 0, 1, 3]
+    assert chain.movement == [pytest.approx(np.log1p(4)), None, None, None]
+    assert chain.effort == [pytest.approx(-0.4), pytest.approx(1.6), None, 10]
+    assert (chain.step_samples, chain["values"]) == (3, [10, 30, None, 50, 70, 80, 200])
