@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsehouse.functions.arrays import struct_of
@@ -40,6 +40,7 @@ class LandingUnfinishedError(RuntimeError):
 class Batch:
     """What the keys of some payloads show, without a look at their bodies."""
 
+    keys: DataFrame
     days: list[date]
     files: int
     """Into how many files the fullest day and type is split."""
@@ -52,7 +53,15 @@ class Batch:
         sizes = keys.groupBy("record_date", "record_type").agg(F.count("*").alias("keys"), F.sum("count").alias("rows"))
         days, most, rows = sizes.agg(F.collect_set("record_date"), F.max("keys"), F.sum("rows")).first()
         floods = keys.where(F.col("count") > max(PAYLOADS_PER_FILE, (rows or 0) / MAX_FLOODS)).drop("count")
-        return cls(days, (most or 0) // PAYLOADS_PER_FILE + 1, floods)
+        return cls(keys.drop("count"), days, (most or 0) // PAYLOADS_PER_FILE + 1, floods)
+
+    def may_be_new(self, *stored: DataFrame) -> Column:
+        """A filter that drops what was loaded before the first payload that is in none of the `stored`."""
+        known = [table.select(*PAYLOAD_KEY, F.lit(True).alias("stored")) for table in stored]
+        keys = union_all([self.keys, *known]).groupBy(*PAYLOAD_KEY).agg(F.count("stored").alias("stored"))
+        loaded = F.col("load_timestamp")
+        (first,) = keys.where("stored = 0").agg(F.unix_micros(F.min(loaded))).first()
+        return loaded.isNull() | (loaded >= F.timestamp_micros(F.lit(first).cast("bigint")))
 
     def new_payloads(self, payloads: DataFrame, *stored: DataFrame) -> DataFrame:
         """One row per payload that is in none of the `stored`, with its `copies`, laid out for the landing table.
@@ -77,19 +86,21 @@ def land_payloads(
     With `strict`, any refused payload fails the load before anything is written. Landing only some
     `record_types` leaves the load unfinished, and no fact is extended until later calls cover its days.
     """
-    refused = check_payloads(payloads).dropna(subset="reason")
-    if strict and (reasons := _tally(refused).collect()):
+    if strict and (reasons := _tally(_refused(payloads)).collect()):
         raise RefusedPayloadError({row.reason: row.payloads for row in reasons}, reasons[0].example.asDict())
 
     batch, run = Batch.of(payloads), warehouse.journal.begin(_STARTED)
     _record_days(warehouse, batch.days, run)
     weeks = set(map(monday_of, batch.days))
+    landed = warehouse.landing.read_subpartitions(batch.days)
+    if landed.inputFiles():
+        # A restart is offered the stored payloads again. Their keys spare checking and shuffling their bodies.
+        payloads = payloads.where(batch.may_be_new(warehouse.quarantine.read_partitions(weeks), landed))
     if not strict:
         known = warehouse.quarantine.read_partitions(weeks).select(*PAYLOAD_KEY, F.lit(True).alias("stored"))
-        warehouse.quarantine.append(_merge_copies(union_all([refused, known])))
+        warehouse.quarantine.append(_merge_copies(union_all([_refused(payloads), known])))
     # Whatever is not in the quarantine by now is valid, so no body is parsed a second time.
-    stored = warehouse.quarantine.read_partitions(weeks), warehouse.landing.read_subpartitions(batch.days)
-    accepted = batch.new_payloads(of_types(payloads, record_types), *stored)
+    accepted = batch.new_payloads(of_types(payloads, record_types), warehouse.quarantine.read_partitions(weeks), landed)
     warehouse.landing.append(accepted.withColumn("landing_run", F.lit(run)), laid_out=True)
     if set(record_types) >= set(RECORD_TYPES):
         warehouse.journal.record(_FINISHED, run)
@@ -158,6 +169,10 @@ def _last_run_per_day(warehouse: Warehouse) -> dict[date, int]:
     return dict(sorted(landings))
 
 
+def _refused(payloads: DataFrame) -> DataFrame:
+    return check_payloads(payloads).dropna(subset="reason")
+
+
 def _tally(refused: DataFrame) -> DataFrame:
     distinct = refused.select("reason", F.struct(*PAYLOAD_KEY).alias("key")).distinct()
     return distinct.groupBy("reason").agg(F.count("*").alias("payloads"), F.min("key").alias("example"))

@@ -275,3 +275,13 @@ def test_an_export_is_ordered_and_replaces_only_the_last_export(spark, tmp_path)
         for hour, minutes in (("02", 1), ("10", 0))
     ]
     assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_restart_reads_no_body_from_before_its_first_new_payload(spark, warehouse):
+    days = ["03-01", "03-02", "03-03"]
+    first, missing, last = (activity("steps", on, [("10:00", 5)]) for on in days)
+    land_payloads(frame(spark, PAYLOADS, [first, last]), warehouse)
+    frame(spark, PAYLOADS, [first, missing, last]).write.parquet(f"{warehouse.root}-input")
+    guarded = F.when(F.col("record_date") > day("03-01"), F.col("load_json")).otherwise(F.raise_error("Read again"))
+    land_payloads(PAYLOADS.read(spark, f"{warehouse.root}-input").withColumn("load_json", guarded), warehouse)
+    assert rows_of(warehouse.landing.read(), "record_date", "copies") == [(day(on), 1) for on in days]
