@@ -47,7 +47,7 @@ def quality_report(payloads: DataFrame) -> DataFrame:
 
     def count_faults(samples: Column) -> Column:
         return struct_of(
-            bad_times=F.size(activity.dataset()) - F.size(samples),
+            bad_times=activity.dataset_size() - F.size(samples),
             null_values=F.size(samples) - F.size(F.array_compact(samples.value)),
             repeated_times=F.size(samples) - F.size(F.array_distinct(samples.second)),
         )

@@ -22,6 +22,7 @@ from pulsehouse.functions.json_text import has_bare_fraction, has_long_number, i
 from pulsehouse.functions.leaves import read_leaf
 from pulsehouse.functions.reuse import built_once
 from pulsehouse.settings import ACTIVITY_RESOURCES, RECORD_TYPES, SLEEP
+from pulsehouse.sources.plain_samples import cut_plain_samples
 
 DAY_KEY = ("subject_id", "record_type", "record_date")
 PAYLOAD_KEY = (*DAY_KEY, "load_timestamp")
@@ -128,11 +129,16 @@ def parse_bodies(
     `load_json` is replaced by the flags `valid` and `usable` and by the parsed members, whose leaves are
     still text: `header` and `header_date` for activities, `logs` and `sleep_totals` for sleep. The bulk of
     a body is skipped unless its type is among `in_depth`; then activities also get `intraday`, whose
-    samples lack their values with `times_only`, and logs get their `levels`.
+    samples lack their values with `times_only`, and logs get their `levels`. Where `plain` is not null, it
+    holds the samples instead; see `cut_plain_samples`.
     """
     if record_types is not None:
         payloads = of_types(payloads, record_types)
     record_types = tuple(record_types or RECORD_TYPES)
+    if sampled := [name for name in record_types if name in in_depth and name != SLEEP]:
+        text = F.when(F.col("record_type").isin(*sampled), F.col("load_json"))
+        payloads = payloads.withColumn("plain", cut_plain_samples(text, _sample_leaves(in_depth, times_only)))
+        payloads = payloads.withColumn("load_json", F.coalesce("plain.rest", "load_json"))
     body, members = _body_columns(record_types, tuple(in_depth), times_only)
     rows = payloads.withColumn("body", body).withColumns(members).drop("load_json", "body")
     return ParsedPayloads(rows, record_types)
@@ -141,8 +147,7 @@ def parse_bodies(
 def body_sql(record_types: Sequence[str], in_depth: Sequence[str], times_only: bool = False) -> str:
     """SQL for `load_json` parsed as in `parse_bodies`, with its members under their own names."""
     headers, intradays = _activity_members(record_types, in_depth)
-    values = ["value", "mets"] if "calories" in in_depth else ["value"]
-    element = record("time") if times_only else record("time", *values)
+    element = record("time", *_sample_leaves(in_depth, times_only))
     intraday = record("datasetInterval", "datasetType", dataset=ArrayType(element))
     members = dict.fromkeys(headers.values(), _HEADERS) | dict.fromkeys(intradays.values(), intraday)
     if SLEEP in record_types:
@@ -151,6 +156,13 @@ def body_sql(record_types: Sequence[str], in_depth: Sequence[str], times_only: b
     return parse_object_sql("load_json", record(**members), _LOSES_DIGITS if in_depth else None)
 
 
+def _sample_leaves(in_depth: Sequence[str], times_only: bool) -> list[str]:
+    """What is read of a sample besides its time."""
+    if times_only:
+        return []
+    return ["value", "mets"] if "calories" in in_depth else ["value"]
+
+
 def _activity_members(record_types: Sequence[str], in_depth: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
     """The names of the header and of the intraday member, by record type."""
     headers = {name: f"activities-{ACTIVITY_RESOURCES[name]}" for name in record_types if name != SLEEP}

@@ -1,0 +1,85 @@
+"""Cut the samples out of activity bodies as columns, an Arrow batch at a time.
+
+Samples are nearly all of a body, and `from_json` builds a row for each. A dataset is *plain* if each element has one
+readable time and otherwise only numbers or nulls, in any order, spacing and quoting. Such a dataset is well-formed
+and holds nothing to judge, so it is cut out here and Spark parses the small rest. Other bodies are left whole.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pulsehouse.functions.clock import HOUR, MINUTE
+
+_KEY = b'"dataset"'
+_NUMBER = r"-?(?:0|[1-9][0-9]{0,17})(?:\.[0-9]{1,20})?"
+_LEAF = rf'"(?:value|mets|level)" : (?:{_NUMBER}|"{_NUMBER}"|null)'
+_TIME = r'"time" : "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"'
+_ELEMENT = rf"\{{ (?:{_LEAF} , )*{_TIME} (?:, {_LEAF} )*\}}"
+_PLAIN = rf"\A : \[ {_ELEMENT} (?:, {_ELEMENT} )*\z".replace(" ", r"[ \t\r\n]*")
+
+# Each word has a letter that no other has, so `{"time": "00:15:00", "value": 3}` shrinks to `{i001500,a3`.
+_LETTERS = {"time": ord("i"), "value": ord("a"), "mets": ord("s"), "null": ord("n")}
+_FILLING = bytes(set(range(256)) - {*b"{,-.0123456789", *_LETTERS.values()})
+_DIGIT_SECONDS = (10 * HOUR, HOUR, 10 * MINUTE, MINUTE, 10, 1)
+
+_BODIES_AT_ONCE = 256
+
+
+def cut_plain_samples(body: Column, leaves: Sequence[str]) -> Column:
+    """A struct of arrays over a plain dataset: `second`, and the text of each of the `leaves`. Null for other bodies.
+
+    Its `rest` is the body with one empty element in place of the samples, and is well-formed only if the body is.
+    """
+
+    def cut(bodies: pa.Array) -> pa.Array:
+        starts = range(0, max(len(bodies), 1), _BODIES_AT_ONCE)
+        return pa.concat_arrays([_cut(bodies.slice(start, _BODIES_AT_ONCE), leaves) for start in starts])
+
+    fields = ["rest string", "second array<int>", *(f"{name} array<string>" for name in leaves)]
+    return F.arrow_udf(cut, ", ".join(fields))(body)
+
+
+def _cut(bodies: pa.Array, leaves: Sequence[str]) -> pa.StructArray:
+    parts = [_split(body) for body in bodies.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+    plain = pc.match_substring_regex(pa.array([dataset for dataset, _ in parts], pa.large_binary()), _PLAIN)
+    parts = [part if is_plain else (b"", b"") for part, is_plain in zip(parts, plain.to_pylist())]
+    shrunk = [dataset.translate(None, _FILLING) for dataset, _ in parts]
+    bounds = pa.array(np.cumsum([0, *(dataset.count(b"{") for dataset in shrunk)]), pa.int32())
+    columns = _columns(b"".join(dataset + b"," for dataset in shrunk if dataset), leaves)
+    rests = pa.array([rest for _, rest in parts], pa.binary()).view(pa.string())
+    arrays = [rests, *(pa.ListArray.from_arrays(bounds, column) for column in columns)]
+    return pa.StructArray.from_arrays(arrays, ["rest", "second", *leaves], mask=pc.invert(plain))
+
+
+def _split(body: bytes) -> tuple[bytes, bytes]:
+    """What follows the dataset's key up to a closing bracket, and the rest. Nothing if there may be a second key."""
+    head, _, after = body.partition(_KEY)
+    dataset, bracket, tail = after.partition(b"]")
+    rest = head + _KEY + b":[{}" + bracket + tail
+    return (b"", b"") if _KEY in tail or b"\\" in rest else (dataset, rest)
+
+
+def _columns(members: bytes, leaves: Sequence[str]) -> list[pa.Array]:
+    """The second and the `leaves` of each element, from shrunk members that each end in a comma."""
+    text = np.frombuffer(members, np.uint8)
+    ends = np.flatnonzero(text == ord(","))
+    starts = np.append(0, ends + 1)[:-1]
+    opens = text[starts] == ord("{")
+    elements, keys, starts = np.cumsum(opens) - 1, text[starts + opens], starts + opens + 1
+
+    times = starts[keys == _LETTERS["time"]]
+    seconds = sum((text[times + at] - ord("0")).astype(np.int32) * worth for at, worth in enumerate(_DIGIT_SECONDS))
+    edges = pa.py_buffer(np.append(0, np.column_stack([starts, ends])).astype(np.int32))
+    pieces = pa.StringArray.from_buffers(2 * len(ends), edges, pa.py_buffer(members))
+
+    def leaf(name: str) -> pa.Array:
+        found, last = np.flatnonzero(keys == _LETTERS[name]), np.full(len(times), -1)
+        np.maximum.at(last, elements[found], found)
+        return pieces.take(pa.array(2 * last + 1, mask=(last < 0) | (text[starts[last]] == _LETTERS["null"])))
+
+    return [pa.array(seconds), *map(leaf, leaves)]

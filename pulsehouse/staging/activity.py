@@ -58,15 +58,14 @@ def parse_samples(payloads: DataFrame, record_types: Sequence[str]) -> ParsedPay
     return parse_bodies(payloads, record_types, in_depth=record_types)
 
 
-def dataset(strict: bool = False) -> Column:
-    """The elements of a parsed payload's dataset; none without a readable header date."""
-    is_dated = read_leaf(F.col("header.dateTime"), "date", strict).isNotNull()
-    return or_empty(F.when(is_dated, F.col("intraday.dataset")))
+def dataset_size() -> Column:
+    """How many elements a parsed payload's dataset has; 0 without a readable header date."""
+    return F.when(_is_plain(), F.size("plain.second")).otherwise(F.size(_dataset()))
 
 
 def sample_seconds() -> Column:
     """The second of the day of each sample, for readers that need no values."""
-    return F.transform(_timed_elements().time, second_of_day)
+    return _sample_columns(("second",)).second
 
 
 def samples(record_types: Sequence[str], strict: bool = False, with_mets: bool = False) -> Column:
@@ -103,7 +102,7 @@ def measure_values(some_samples: Column, measures: Sequence[str]) -> dict[str, C
 def day_measure(name: str) -> Column:
     """A measure of the values of a parsed payload's whole day, for which no time has to be converted."""
     measure = MEASURES[name]
-    day = struct_of(value=read_numbers(_timed_elements().value, VALUE_TYPES[measure.record_type]))
+    day = struct_of(value=read_numbers(_sample_columns(("value",)).value, VALUE_TYPES[measure.record_type]))
     return by_type({measure.record_type: bind(day, measure.compute).try_cast(measure.sql_type)})
 
 
@@ -207,9 +206,26 @@ def samples_within(spans: DataFrame, series: DataFrame, start: str, end: str) ->
     return cut.select(*spans.columns, "record_type", F.explode(values).alias("value"))
 
 
+def _dataset(strict: bool = False) -> Column:
+    is_dated = read_leaf(F.col("header.dateTime"), "date", strict).isNotNull()
+    return or_empty(F.when(is_dated, F.col("intraday.dataset")))
+
+
+def _is_plain(strict: bool = False) -> Column:
+    """Whether `plain` holds the samples. The element left in their place shows that they were this type's."""
+    return F.col("plain").isNotNull() & (F.size(_dataset(strict)) > 0)
+
+
 @built_once
-def _timed_elements(strict: bool = False) -> Column:
-    return with_readable_time(dataset(strict), strict)
+def _sample_columns(names: tuple[str, ...], strict: bool = False) -> Column:
+    """A struct with an array over a parsed payload's samples for each name: `second`, or a leaf as text."""
+
+    def columns(elements: Column) -> Column:
+        seconds = F.transform(elements.time, second_of_day)
+        return struct_of(**{name: seconds if name == "second" else elements[name] for name in names})
+
+    plain = struct_of(**{name: F.col("plain")[name] for name in names})
+    return F.when(_is_plain(strict), plain).otherwise(bind(with_readable_time(_dataset(strict), strict), columns))
 
 
 @built_once
@@ -217,11 +233,11 @@ def _typed_samples(record_types: tuple[str, ...], strict: bool, with_mets: bool)
     def read(elements: Column) -> Column:
         as_type = {kind: read_numbers(elements.value, kind, strict) for kind in {VALUE_TYPES[t] for t in record_types}}
         fields = {
-            "second": F.transform(elements.time, second_of_day),
+            "second": elements.second,
             "value": by_type({name: as_type[VALUE_TYPES[name]] for name in record_types}),
         }
         if with_mets:
             fields["mets"] = by_type({"calories": read_numbers(elements.mets, "smallint", strict)})
         return F.arrays_zip(*[or_empty(values).alias(name) for name, values in fields.items()])
 
-    return bind(_timed_elements(strict), read)
+    return bind(_sample_columns(("second", "value", "mets") if with_mets else ("second", "value"), strict), read)

@@ -1,0 +1,47 @@
+"""Plain datasets are cut out as columns and read like any other. The damaged bodies are made up for these tests."""
+
+import json
+
+from pyspark.sql import functions as F
+
+from pulsehouse.sources.inputs import PAYLOADS
+from pulsehouse.staging.activity import dataset_size, parse_samples, samples
+from tests.builders import activity_body, frame, payload
+
+BODY = activity_body("calories", "03-01", [("23:59:58", "1.0005", 12), ("00:01", -3), ("00:01", None, 1.5)])
+TEXT = json.dumps(BODY)
+
+
+def parsed(spark, bodies):
+    rows = [payload("calories", "03-01", body, "03-01 23:59", subject) for subject, body in enumerate(bodies)]
+    return parse_samples(frame(spark, PAYLOADS, rows).coalesce(1), ["calories"]).rows.sortWithinPartitions("subject_id")
+
+
+def test_plain_samples_become_columns_in_any_spacing_and_order(spark):
+    bodies = [TEXT, json.dumps(BODY, indent=2), json.dumps(BODY, sort_keys=True, separators=",:")]
+    rows = parsed(spark, bodies).select(F.size("intraday.dataset"), "plain.second", "plain.value", "plain.mets")
+    assert rows.collect() == [(1, [86398, 60, 60], ["1.0005", "-3", None], ["12", None, "1.5"])] * len(bodies)
+
+
+def test_cutting_changes_no_sample_and_no_verdict(spark):
+    bodies = [
+        TEXT,
+        TEXT.replace('"value": -3', '"value": 7, "level": 0, "value": 8'),
+        TEXT.replace('"value": -3', '"value": 7, "value": null'),
+        *(TEXT.replace("-3", value) for value in ("03", "3.", "1e2", '"n/a"', "[3]", "3,", "-0.0", "99999999")),
+        TEXT.replace("23:59:58", "24:00:00"),
+        TEXT.replace("calories-intraday", "steps-intraday"),
+        TEXT.replace("2023-03-01", "never"),
+        TEXT.replace('"datasetType"', '"dataset": [{"time": "05:00:00", "value": 5}], "datasetType"'),
+        TEXT.replace('"datasetType"', '"dat\\u0061set": [{"time": "05:00:00", "value": 5}], "datasetType"'),
+        TEXT[: TEXT.rindex("]")],
+        TEXT[:-1],
+        TEXT + " x",
+    ]
+    # An escape anywhere keeps a body whole.
+    whole = ['{"note": "\\n", ' + body[1:] for body in bodies]
+    read = ["valid", "usable", dataset_size(), samples(["calories"], with_mets=True)]
+    rows = parsed(spark, [*bodies, *whole]).select(F.col("plain").isNotNull(), F.struct(*read)).collect()
+    was_cut, results = zip(*rows)
+    assert sum(was_cut[: len(bodies)]) == sum(was_cut) == 10
+    assert results[: len(bodies)] == results[len(bodies) :]
