@@ -126,10 +126,10 @@ def measured_buckets(measures: Sequence[str], width: int = HOUR, strict: bool =
 def intraday_samples(payloads: DataFrame, loads: Loads = Loads.EVERY) -> DataFrame:
     """One typed row per sample of all five activities, each in its own unit."""
     # Plain arrays cross the shuffle in far fewer bytes than an array of structs.
-    columnar = bind(
-        samples(ACTIVITY_TYPES, with_mets=True), lambda s: struct_of(second=s.second, value=s.value, mets=s.mets)
+    digest = bind(
+        samples(ACTIVITY_TYPES, with_mets=True),
+        lambda s: struct_of(second=s.second, value=s.value, mets=s.mets, header_date=F.col("header_date")),
     )
-    digest = columnar.withField("header_date", F.col("header_date"))
     days = parse_samples(payloads, ACTIVITY_TYPES).digest(digest, loads)
     key = ["subject_id", "record_type", "load_timestamp"]
     rows = days.select(*key, "header_date", F.inline(F.arrays_zip("second", "value", "mets")))
