@@ -59,21 +59,25 @@ def daily_steps(payloads: DataFrame) -> DataFrame:
     return days.where(F.col("num_steps").isNotNull()).select("subject_id", "record_date", "num_steps")
 
 
-def sample_totals() -> Column:
-    """The count, exact sum and latest time of the valued samples of a parsed additive payload."""
+def sample_totals(**further: Column) -> Column:
+    """The count, exact sum and latest time of the valued samples of a parsed additive payload, then `further`.
+
+    Adding a field by `withField` instead would read all samples again for each of the others.
+    """
     return bind(
         activity.valued_samples(ADDITIVE_TYPES),
         lambda samples: struct_of(
             samples=F.size(samples).cast("bigint"),
             total=exact_sum(samples.value).cast(activity.EXACT_TOTAL),
             last_sample_time=activity.sample_time(F.array_max(samples.second)),
+            **further,
         ),
     )
 
 
 def reconcile_day_totals(payloads: DataFrame) -> DataFrame:
     """The device's own day total against the sum of its samples. They agree within one percent of the former."""
-    digest = sample_totals().withField("device_total", read_leaf(F.col("header.value"), activity.EXACT))
+    digest = sample_totals(device_total=read_leaf(F.col("header.value"), activity.EXACT))
     days = activity.parse_samples(payloads, ADDITIVE_TYPES).digest(digest)
     # With fewer than 38 digits, the subtraction and the scaling below both keep all 18 places.
     difference = F.col("device_total") - F.col("total").cast("decimal(33,18)")

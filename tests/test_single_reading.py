@@ -1,5 +1,6 @@
 """Reading a payload's samples is most of a query's work, so a plan must hold it only once."""
 
+from pulsehouse.analytics import daily
 from pulsehouse.sources.inputs import PAYLOADS
 from pulsehouse.staging.activity import intraday_samples
 from tests.builders import activity, frame
@@ -14,3 +15,7 @@ def readings(rows) -> int:
 
 def test_flattening_reads_the_samples_once(spark):
     assert readings(intraday_samples(frame(spark, PAYLOADS, STEPS))) == 1
+
+
+def test_reconciling_reads_the_samples_once(spark):
+    assert readings(daily.reconcile_day_totals(frame(spark, PAYLOADS, STEPS))) == 1
