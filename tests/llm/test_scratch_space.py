@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from pulsehouse.llm import line_dedup, scratch
+from pulsehouse.llm.suffix_tree import TreeSettings, train_suffix_tree
 from tests.llm.corpora import Doc, frame, prose
 
 
@@ -29,3 +30,8 @@ def test_blocks_are_gone_before_lines_are_compared(spark, on_disk):
     assert [row.doc_id for row in line_dedup.drop_repeated_lines(frame(spark, docs)).collect()] == [0]
     with_blocks = [tables for tables in on_disk if ["line", "block"] in tables]
     assert with_blocks and all(["a", "b"] not in tables for tables in with_blocks)
+
+
+def test_counts_are_gone_once_they_have_their_backoff(spark, on_disk):
+    train_suffix_tree(frame(spark, [Doc(at, prose(0, 30)) for at in range(6)]), TreeSettings(max_depth=2))
+    assert max(tables.count(["state", "parent", "token", "count"]) for tables in on_disk) == 1
