@@ -22,6 +22,7 @@ from pulsehouse.functions.json_text import has_bare_fraction, has_long_number, i
 from pulsehouse.functions.leaves import read_leaf
 from pulsehouse.functions.reuse import built_once
 from pulsehouse.settings import ACTIVITY_RESOURCES, RECORD_TYPES, SLEEP
+from pulsehouse.sources.hour_texts import cut_out_hours, hours_of
 
 DAY_KEY = ("subject_id", "record_type", "record_date")
 PAYLOAD_KEY = (*DAY_KEY, "load_timestamp")
@@ -122,6 +123,7 @@ def parse_bodies(
     *,
     in_depth: Sequence[str] = (),
     times_only: bool = False,
+    by_hour: bool = False,
 ) -> ParsedPayloads:
     """Parse the payloads of `record_types`, or all rows, in one scan.
 
@@ -129,12 +131,21 @@ def parse_bodies(
     still text: `header` and `header_date` for activities, `logs` and `sleep_totals` for sleep. The bulk of
     a body is skipped unless its type is among `in_depth`; then activities also get `intraday`, whose
     samples lack their values with `times_only`, and logs get their `levels`.
+
+    With `by_hour`, the samples of a plain dataset are not in `intraday` but in `hour_texts`, which is otherwise null.
     """
     if record_types is not None:
         payloads = of_types(payloads, record_types)
     record_types = tuple(record_types or RECORD_TYPES)
     body, members = _body_columns(record_types, tuple(in_depth), times_only)
+    by_hour = by_hour and "intraday" in members
+    if by_hour:
+        cut = pinned(cut_out_hours("load_json"))
+        rest = F.when(F.col("record_type") == SLEEP, F.col("load_json")).otherwise(F.col("cut.rest"))
+        payloads = payloads.withColumn("cut", cut).withColumn("load_json", rest)
     rows = payloads.withColumn("body", body).withColumns(members).drop("load_json", "body")
+    if by_hour:
+        rows = rows.withColumn("hour_texts", hours_of(F.col("cut"), F.col("intraday.dataset"))).drop("cut")
     return ParsedPayloads(rows, record_types)
 
 

@@ -16,6 +16,7 @@ from pulsehouse.functions.leaves import read_leaf, read_numbers, second_of_day,
 from pulsehouse.functions.numeric import exact_sum, rounded_mean
 from pulsehouse.functions.reuse import built_once
 from pulsehouse.settings import ACTIVITY_TYPES
+from pulsehouse.sources.hour_texts import hour_of, numbers_in
 from pulsehouse.sources.payloads import Loads, ParsedPayloads, by_type, parse_bodies
 
 EXACT = "decimal(28,18)"
@@ -47,15 +48,24 @@ MEASURES = {
     "min_heartrate": Measure("heartrate", EXACT, lambda s: F.array_min(s.value)),
 }
 
+# The same measures where all values are whole, which spares decimal arithmetic on each sample.
+_OF_WHOLE_VALUES = {
+    "distance_in_meters": lambda s: total(s.value, "bigint") * 1000,
+    "minutes_sedentary": lambda s: total(s.value, "bigint"),
+    "avg_heartrate": lambda s: rounded_mean(s.value, "bigint"),
+}
+# Zeros add nothing to these, so they need not be read.
+_SUMS = {"num_steps", "distance_in_meters", "minutes_sedentary"}
+
 
 def types_of(measures: Sequence[str]) -> tuple[str, ...]:
     """The record types from which some measures come."""
     return tuple(dict.fromkeys(MEASURES[name].record_type for name in measures))
 
 
-def parse_samples(payloads: DataFrame, record_types: Sequence[str]) -> ParsedPayloads:
-    """Parse bodies deeply enough for `samples`."""
-    return parse_bodies(payloads, record_types, in_depth=record_types)
+def parse_samples(payloads: DataFrame, record_types: Sequence[str], by_hour: bool = False) -> ParsedPayloads:
+    """Parse bodies deeply enough for `samples`, or `by_hour` for `measured_hours`."""
+    return parse_bodies(payloads, record_types, in_depth=record_types, by_hour=by_hour)
 
 
 def dataset(strict: bool = False) -> Column:
@@ -124,6 +134,11 @@ def measured_buckets(measures: Sequence[str], width: int = HOUR, strict: bool =
     return per_bucket(all_samples, width, lambda bucket: measure_values(bucket, measures))
 
 
+def measured_hours(measures: Sequence[str]) -> Column:
+    """The hourly `measured_buckets` of a payload that was parsed `by_hour`."""
+    return _measured_hours(tuple(measures))
+
+
 def intraday_samples(payloads: DataFrame, loads: Loads = Loads.EVERY) -> DataFrame:
     """One typed row per sample of all five activities, each in its own unit."""
     # Plain arrays cross the shuffle in far fewer bytes than an array of structs.
@@ -140,7 +155,7 @@ def intraday_samples(payloads: DataFrame, loads: Loads = Loads.EVERY) -> DataFra
 def current_hours(payloads: DataFrame, measures: Sequence[str] = tuple(MEASURES)) -> DataFrame:
     """One row per subject and hour with the measures of current payloads side by side."""
     record_types = types_of(measures)
-    hours = parse_samples(payloads, record_types).unnest(measured_buckets(measures))
+    hours = parse_samples(payloads, record_types, by_hour=True).unnest(measured_hours(measures))
     key = ["subject_id", "recorded_time", "record_date"]
     if len(record_types) == 1:
         return hours.select(*key, *measures)
@@ -207,6 +222,30 @@ def samples_within(spans: DataFrame, series: DataFrame, start: str, end: str) ->
     return cut.select(*spans.columns, "record_type", F.explode(values).alias("value"))
 
 
+@built_once
+def _measured_hours(measures: tuple[str, ...]) -> Column:
+    def measured(text: Column, whole: bool) -> Column:
+        leaves = numbers_in(text, "value", zeros=not (whole and _SUMS.issuperset(measures)))
+        typed = {name: leaves.try_cast(f"array<{VALUE_TYPES[name]}>") for name in types_of(measures)}
+        fields = {"value": leaves.cast("array<int>") if whole else by_type(typed)}
+        if "avg_mets" in measures:
+            fields["mets"] = by_type({"calories": numbers_in(text, "mets").try_cast("array<smallint>")})
+
+        def value(name: str, hour: Column) -> Column:
+            measure = MEASURES[name]
+            compute = _OF_WHOLE_VALUES.get(name, measure.compute) if whole else measure.compute
+            return by_type({measure.record_type: compute(hour).try_cast(measure.sql_type)})
+
+        end = sample_time((hour_of(text) + 1) * HOUR)
+        return bind(struct_of(**fields), lambda s: struct_of(recorded_time=end, **{m: value(m, s) for m in measures}))
+
+    def hour(text: Column) -> Column:
+        return F.when(text.contains("."), measured(text, whole=False)).otherwise(measured(text, whole=True))
+
+    cut = F.when(F.col("header_date").isNotNull(), F.transform("hour_texts", hour))
+    return F.coalesce(cut, measured_buckets(measures))
+
+
 @built_once
 def _timed_elements(strict: bool = False) -> Column:
     return with_readable_time(dataset(strict), strict)

@@ -30,6 +30,11 @@ class FactRules:
     strict: bool = False
     """Fail on an unreadable value instead of reading it as null."""
 
+    @property
+    def by_hour(self) -> bool:
+        """Whether activities can be read an hour at a time rather than sample by sample."""
+        return self.bucket_seconds == HOUR and not self.strict
+
 
 DEFAULT_RULES = FactRules()
 
@@ -68,17 +73,23 @@ class Fact:
 
     def stage(self, payloads: DataFrame, rules: FactRules = DEFAULT_RULES) -> DataFrame:
         """The fact's rows, each led by the key of its payload."""
-        return _parse_for([self], payloads).unnest(_rows_of(self, rules), rules.loads)
+        return _parse_for([self], payloads, rules).unnest(_rows_of(self, rules), rules.loads)
 
 
 def _activity_fact(record_type: str, headline: str) -> Fact:
     measures = {name: m.sql_type for name, m in activity.MEASURES.items() if m.record_type == record_type}
+
+    def rows(rules: FactRules) -> Column:
+        if rules.by_hour:
+            return activity.measured_hours(list(measures))
+        return activity.measured_buckets(list(measures), rules.bucket_seconds, rules.strict)
+
     return Fact(
         name=record_type,
         record_type=record_type,
         column_types={"recorded_time": "timestamp_ntz", **measures},
         headline=headline,
-        rows=lambda rules: activity.measured_buckets(list(measures), rules.bucket_seconds, rules.strict),
+        rows=rows,
     )
 
 
@@ -116,7 +127,7 @@ def stage_together(payloads: DataFrame, facts: Sequence[Fact], rules: FactRules)
     A chosen payload without rows leaves one row that holds only its key.
     """
     digest = struct_of(**{fact.name: by_type({fact.record_type: _rows_of(fact, rules)}) for fact in facts})
-    digests = materialize(_parse_for(facts, payloads).digest(digest, rules.loads))
+    digests = materialize(_parse_for(facts, payloads, rules).digest(digest, rules.loads))
     return {
         fact: of_types(digests, [fact.record_type]).select(*PAYLOAD_KEY, F.inline_outer(fact.name)) for fact in facts
     }
@@ -136,9 +147,10 @@ def list_together(rows_by_fact: Mapping[Fact, DataFrame], extra: Sequence[str] =
     )
 
 
-def _parse_for(facts: Sequence[Fact], payloads: DataFrame) -> ParsedPayloads:
+def _parse_for(facts: Sequence[Fact], payloads: DataFrame, rules: FactRules) -> ParsedPayloads:
     record_types = list(dict.fromkeys(fact.record_type for fact in facts))
-    return parse_bodies(payloads, record_types, in_depth=[fact.record_type for fact in facts if fact.in_depth])
+    in_depth = [fact.record_type for fact in facts if fact.in_depth]
+    return parse_bodies(payloads, record_types, in_depth=in_depth, by_hour=rules.by_hour)
 
 
 @built_once
