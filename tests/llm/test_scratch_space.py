@@ -5,9 +5,10 @@ from urllib.parse import urlparse
 
 import pytest
 
-from pulsehouse.llm import line_dedup, scratch
-from pulsehouse.llm.suffix_tree import TreeSettings, train_suffix_tree
+from pulsehouse.llm import line_dedup, scratch, suffix_tree
+from pulsehouse.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
 from tests.llm.corpora import Doc, frame, prose
+from tests.llm.test_suffix_tree import PlainTree
 
 
 @pytest.fixture
@@ -35,3 +36,12 @@ def test_blocks_are_gone_before_lines_are_compared(spark, on_disk):
 def test_counts_are_gone_once_they_have_their_backoff(spark, on_disk):
     train_suffix_tree(frame(spark, [Doc(at, prose(0, 30)) for at in range(6)]), TreeSettings(max_depth=2))
     assert max(tables.count(["state", "parent", "token", "count"]) for tables in on_disk) == 1
+
+
+def test_a_tree_made_in_passes_scores_like_a_plain_one(spark, on_disk, monkeypatch):
+    docs = [Doc(at, f"{prose(at, 9, 'ab')} {prose(at % 3, 5)} {prose(-at, 2, 'ab')}") for at in range(60)]
+    monkeypatch.setattr(suffix_tree, "_MIN_PASS_BYTES", 0.6 * sum(len(doc.text) for doc in docs))
+    tree, plain = train_suffix_tree(frame(spark, docs)), PlainTree(docs)
+    assert sum("backoff" in columns for columns in on_disk[-1]) == 2 * TreeSettings().max_depth
+    found = sorted(row[:5] for row in score_texts(frame(spark, docs), tree).collect())
+    assert found == [pytest.approx((doc.doc_id, *plain.scores(doc.text)), rel=1e-9) for doc in docs]
