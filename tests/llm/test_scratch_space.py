@@ -1,5 +1,6 @@
 """Operators give up their large intermediate tables as soon as the next one is written."""
 
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -45,3 +46,23 @@ def test_a_tree_made_in_passes_scores_like_a_plain_one(spark, on_disk, monkeypat
     assert sum("backoff" in columns for columns in on_disk[-1]) == 2 * TreeSettings().max_depth
     found = sorted(row[:5] for row in score_texts(frame(spark, docs), tree).collect())
     assert found == [pytest.approx((doc.doc_id, *plain.scores(doc.text)), rel=1e-9) for doc in docs]
+
+
+def test_lines_are_searched_in_passes_that_lose_no_link(spark, on_disk, monkeypatch):
+    """Each line is similar only to the next shorter and longer one of its family, so its chain spans the passes."""
+    monkeypatch.setattr(line_dedup, "_MIN_PASS_BYTES", 20_000)
+    lengths = [int(230 * 1.11**step) for step in range(7)]
+    docs = [Doc(1000 * family + length, prose(family, 99)[:length]) for family in (1, 2) for length in lengths]
+    assert sorted(row.doc_id for row in line_dedup.drop_repeated_lines(frame(spark, docs)).collect()) == [1230, 2230]
+    candidates = [sum("symbols" in columns for columns in tables) for tables in on_disk]
+    assert max(candidates) == 1 and list(pairwise(candidates)).count((0, 1)) == 2
+
+
+def test_pairs_too_many_for_a_pass_are_all_compared_in_batches(spark, on_disk):
+    lines = spark.range(20).selectExpr("id AS line", "20 AS length", "repeat(string(id % 2), 20) AS normalised")
+    ends = [lines.selectExpr(f"struct(line) AS {end}") for end in "ab"]
+    pairs, candidates = ends[0].crossJoin(ends[1]).where("a < b"), lines.selectExpr("*", "normalised AS symbols")
+    with scratch.Scratch(spark) as tables:
+        found = line_dedup._confirmed(pairs, candidates, line_dedup.LineMatching(), 2000, tables).collect()
+    assert sorted(map(tuple, found)) == [(a, b) for a in range(20) for b in range(a + 2, 20, 2)]
+    assert len(on_disk) == 1 + 3
