@@ -139,3 +139,15 @@ def test_hashes_are_sorted_once_and_by_generated_code(spark):
     plan = line_dedup._blocks(lines, LineMatching(), line_dedup._SCALES[0])._jdf.queryExecution().executedPlan()
     (sorting,) = [step for step in plan.toString().splitlines() if "sort_array" in step]
     assert sorting.lstrip(" +-").startswith("*")
+
+
+def test_lines_that_share_many_crowded_blocks_are_paired_once(spark):
+    rng = random.Random(0)
+    blocks = [sorted(rng.sample(range(60), 20)) for _ in range(12)]
+    group = [0 if line < 30 else line - line % 2 for line in range(60)]
+    rows = [(block, line, 99, group[line]) for block, lines in enumerate(blocks) for line in lines]
+    with line_dedup.Scratch(spark) as scratch:
+        members = spark.createDataFrame(rows, "block long, line long, length int, group long")
+        pairs = line_dedup._pairs_in_crowds(line_dedup._mixed(members, scratch), scratch).collect()
+    expected = {(a, b) for lines in blocks for a, b in itertools.combinations(lines, 2) if group[a] != group[b]}
+    assert Counter(tuple(sorted((a.line, b.line))) for a, b in pairs) == Counter(expected)
