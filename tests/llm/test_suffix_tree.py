@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from pulsehouse.llm.queries import language_model_scores
-from pulsehouse.llm.suffix_tree import TreeSettings, score_texts, train_suffix_tree
+from pulsehouse.llm.suffix_tree import TreeSettings, _with_backoff, score_texts, train_suffix_tree
 from tests.llm.corpora import Doc, frame, odd_docs, prose, split_words
 
 END = " "
@@ -108,3 +108,12 @@ def test_rare_contexts_of_a_large_corpus_are_those_of_a_plain_tree(spark):
     for doc in scored:
         assert found[doc.doc_id] == pytest.approx(plain.scores(doc.text), rel=1e-9)
     assert {depth: level.count() for depth, level in enumerate(tree.levels, 1)} == Counter(map(len, plain.retained))
+
+
+def test_deep_counts_are_summed_and_meet_their_backoff_in_one_shuffle(spark):
+    partial = spark.range(8).selectExpr("id % 4 AS state", "id % 2 AS parent", "id % 2 + 7 AS token", "id AS count")
+    parents = spark.range(2).selectExpr("id AS state", "id + 7 AS token", "id / 2 AS left_out")
+    joined = _with_backoff(partial, parents.hint("merge"), depth=2)
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    found = sorted(joined.select("state", "count", "backoff").collect())
+    assert found == [(0, 4, 0), (1, 6, 0.5), (2, 8, 0), (3, 10, 0.5)]
