@@ -11,6 +11,8 @@ from pulsehouse.session import materialize, run_concurrently
 from pulsehouse.sources.tables import Table
 from pulsehouse.staging.facts import FACTS, HOURLY_FACTS, STEPS
 
+MAX_BROADCAST_ENROLMENTS = 1_000_000
+
 
 def purge_trial_data(warehouse: Warehouse, subjects: DataFrame, go_live: date) -> DataFrame:
     """Delete every row dated before the later of `go_live` and its subject's `enrolled_on`, and account for them.
@@ -20,13 +22,18 @@ def purge_trial_data(warehouse: Warehouse, subjects: DataFrame, go_live: date) -
     """
     tables = {name: dated for name, dated in _dated_tables(warehouse).items() if dated[0].exists()}
     enrolments = subjects.where(F.col("enrolled_on") > go_live).select("subject_id", "enrolled_on")
+    # Adaptive execution would broadcast few enrolments too, but only after it has shuffled every body to meet them.
+    few = enrolments.count() <= MAX_BROADCAST_ENROLMENTS
+
+    def with_enrolment(rows: DataFrame) -> DataFrame:
+        if few:
+            return rows.join(F.broadcast(enrolments), "subject_id", "left")
+        return look_up(rows, enrolments, ["subject_id"])
 
     def purge(name: str) -> DataFrame:
         table, day = tables[name][0], F.expr(tables[name][1])
-        rows = look_up(table.read(), enrolments, ["subject_id"])
         is_trial = (day < F.greatest("enrolled_on", F.lit(go_live))).eqNullSafe(True)
-        deleted = materialize(rows.groupBy("subject_id").agg(F.count_if(is_trial).alias("rows_deleted")))
-        table.delete(rows, is_trial)
+        deleted = table.delete(with_enrolment, is_trial, by="subject_id")
         kept = table.read().groupBy("subject_id").agg(F.count("*").alias("rows_kept"), F.min(day).alias("first_date"))
         return deleted.join(kept, "subject_id", "left").fillna(0, "rows_kept").select(
             F.lit(name).alias("table_name"), "*"
