@@ -15,7 +15,7 @@ from pulsehouse.operators.joins import union_all
 from pulsehouse.plans.warehouse import Warehouse
 from pulsehouse.plans.wearable import as_stored
 from pulsehouse.session import run_concurrently
-from pulsehouse.sources.payloads import Loads
+from pulsehouse.sources.payloads import Loads, ParsedPayloads
 from pulsehouse.sources.tables import distinct_values
 from pulsehouse.staging.facts import ACTIVITY_FACTS, HOURLY_FACTS, Fact, stage_together
 
@@ -47,11 +47,11 @@ def backfill_days(warehouse: Warehouse, first_day: date, last_day: date, payload
     run_concurrently(warehouse.spark, backfill, ACTIVITY_FACTS)
 
 
-def stale_days(warehouse: Warehouse, payloads: DataFrame | None = None) -> DataFrame:
+def stale_days(warehouse: Warehouse, payloads: DataFrame | ParsedPayloads | None = None) -> DataFrame:
     """The subjects' days in the activity facts that `backfill_days` would change.
 
     `problem` is 'missing' if no hour is stored, 'repeated' if the right hours are stored more than once,
-    and otherwise 'outdated'.
+    and otherwise 'outdated'. `payloads` may be what `read_together` gave for the activity facts.
     """
     staged = _stage_current(warehouse.landing.read() if payloads is None else payloads, warehouse, ACTIVITY_FACTS)
 
@@ -109,5 +109,7 @@ def read_current_fact(warehouse: Warehouse, fact: Fact) -> DataFrame:
     return warehouse.current_fact_table(fact).read().where(F.col(fact.cursor).isNotNull())
 
 
-def _stage_current(payloads: DataFrame, warehouse: Warehouse, facts: Sequence[Fact]) -> dict[Fact, DataFrame]:
+def _stage_current(
+    payloads: DataFrame | ParsedPayloads, warehouse: Warehouse, facts: Sequence[Fact]
+) -> dict[Fact, DataFrame]:
     return stage_together(payloads, facts, replace(warehouse.rules, loads=Loads.CURRENT))
