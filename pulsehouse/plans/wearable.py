@@ -27,7 +27,8 @@ def run_daily_load(
     """Load one day of the responses saved in `input_folder` and return that day; see `day_to_load`."""
     day = day_to_load(now, manual_date)
     payloads = PAYLOADS.read(warehouse.spark, input_folder, file_format)
-    load_payloads(payloads.where(F.col("record_date") == day), warehouse, strict=strict)
+    # Landing reads its payloads several times, and each time would search the whole archive for the day.
+    load_payloads(materialize(payloads.where(F.col("record_date") == day)), warehouse, strict=strict)
     return day
 
 
