@@ -52,8 +52,9 @@ def overlay(spans: Column, inserts: Column) -> Column:
         starts = F.concat(F.array(span.start_time), inside.end_time)
         ends = F.concat(inside.start_time, F.array(span.end_time))
         remains = F.zip_with(starts, ends, lambda start, end: interval(start, end, span.level))
-        kept = F.filter(remains, lambda piece: (F.size(inside) == 0) | (piece.start_time != piece.end_time))
-        return F.concat(kept, inside)
+        kept = F.filter(remains, lambda piece: piece.start_time != piece.end_time)
+        whole = F.array(interval(span.start_time, span.end_time, span.level))
+        return F.when(F.size(inside) == 0, whole).otherwise(F.concat(kept, inside))
 
     def cut_all(ordered: Column) -> Column:
         return F.transform(spans, lambda span: bind(contained_in(span, ordered), lambda inside: cut(span, inside)))
