@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from pulsehouse.llm import suffix_tree
 from pulsehouse.llm.queries import language_model_scores
 from pulsehouse.llm.suffix_tree import TreeSettings, _with_backoff, score_texts, train_suffix_tree
 from tests.llm.corpora import Doc, frame, odd_docs, prose, split_words
@@ -117,3 +118,23 @@ def test_deep_counts_are_summed_and_meet_their_backoff_in_one_shuffle(spark):
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     found = sorted(joined.select("state", "count", "backoff").collect())
     assert found == [(0, 4, 0), (1, 6, 0.5), (2, 8, 0), (3, 10, 0.5)]
+
+
+def test_rare_states_skip_the_joins_and_score_like_a_plain_tree(spark, monkeypatch):
+    """Subtrees begin at every depth here, and are grown and looked up in two passes."""
+    docs = [Doc(n, f"{prose(n % 9, 6)} one of the {prose(n % 7, 3)} the {prose(n, 4, 'ab')}") for n in range(90)]
+    joined = []
+
+    def watched(partial, parents, depth):
+        joined.extend(row.state for row in partial.select("state").collect())
+        return _with_backoff(partial, parents, depth)
+
+    monkeypatch.setattr(suffix_tree, "_with_backoff", watched)
+    monkeypatch.setattr(suffix_tree, "_COMMON_SHARE", 0.04, raising=False)
+    monkeypatch.setattr(suffix_tree, "_MIN_PASS_BYTES", 0.6 * sum(len(doc.text) for doc in docs))
+    plain, tree = PlainTree(docs), train_suffix_tree(frame(spark, docs))
+    common = [context for context, total in plain.totals.items() if context and total >= 0.04 * tree.train_tokens]
+    assert len(set(joined)) == len(common) < len(plain.retained) / 4
+    assert tree.counts.count() == sum(len(plain.counts[context]) for context in {(), *plain.retained})
+    found = sorted(row[:5] for row in score_texts(frame(spark, docs), tree).collect())
+    assert found == [pytest.approx((doc.doc_id, *plain.scores(doc.text)), rel=1e-9) for doc in docs]
