@@ -4,20 +4,25 @@ import itertools
 import random
 from collections import defaultdict
 
-import pyarrow as pa
+import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from pulsehouse.llm import line_dedup
-from pulsehouse.llm.line_bands import PLACE_BITS, parcels, shared_blocks
+from pulsehouse.llm.line_bands import PLACE_BITS, bands, crowd_blocks, pair_blocks, partnered
 from tests.llm.corpora import prose
 from tests.llm.test_line_dedup import edit_distance
 
+pytestmark = pytest.mark.usefixtures("spark")
+
 
 def united(lines: list[tuple[int, list[int]]]) -> set[tuple[int, int]]:
     """The pairs in a block, among lines that are a length and the places of the same three n-grams."""
     rings = [[gram << 16 | place for gram, place in enumerate(places)] for _, places in lines]
-    batch = pa.record_batch({"line": range(len(lines)), "length": [length for length, _ in lines], "ring": rings})
-    blocks = defaultdict(list)
-    for row in shared_blocks(pa.Table.from_batches(parcels([batch], 128, 1)), 0.85).to_pylist():
+    rows = [(line, length, ring, "a" * length) for line, ((length, _), ring) in enumerate(zip(lines, rings))]
+    rows = SparkSession.active().createDataFrame(rows, "line long, length int, ring array<long>, normalised string")
+    members, blocks = partnered(bands(rows, 128), 0.85), defaultdict(list)
+    for row in crowd_blocks(members).union(pair_blocks(members, rows, 0.85)).collect():
         blocks[row["block"]].append(row["line"])
     return {pair for block in blocks.values() for pair in itertools.combinations(sorted(block), 2)}
 
@@ -49,7 +54,12 @@ def test_a_gram_without_a_known_place_fits_anywhere():
     assert united([(100, [1, 2, PLACE_BITS]), (100, [1, 2, 90]), (100, [1, 2, 3])]) == {(0, 1), (0, 2)}
 
 
+def too_far(*cases: tuple[str, str, int]) -> list[bool]:
+    rows = SparkSession.active().createDataFrame(list(cases), "a string, b string, edits int")
+    return [verdict for (verdict,) in rows.select(line_dedup._too_far(*map(F.col, rows.columns))).collect()]
+
+
 def test_counting_grams_dismisses_only_texts_beyond_the_edits():
-    for a, b in itertools.combinations([prose(at, 3 + at % 4, "abé😀") for at in range(20)], 2):
-        assert not line_dedup._too_far(a, b, edit_distance(a, b))
-    assert line_dedup._too_far("the " * 500, "the " * 250 + "and " * 250, 300)
+    pairs = list(itertools.combinations([prose(at, 3 + at % 4, "abé😀") for at in range(20)], 2))
+    assert too_far(*[(a, b, int(edit_distance(a, b))) for a, b in pairs]) == [False] * len(pairs)
+    assert too_far(("the " * 500, "the " * 250 + "and " * 250, 300)) == [True]

@@ -10,6 +10,7 @@ import numpy as np
 import regex
 
 from pulsehouse.llm import line_dedup
+from pulsehouse.llm import scratch as scratch_tables
 from pulsehouse.llm.line_dedup import LineMatching, deduplicate_lines, drop_repeated_lines
 from pulsehouse.llm.queries import deduplicated_lines
 from tests.llm.corpora import Doc, bag, components, edited, frame, odd_docs, prose, sample_docs
@@ -151,3 +152,20 @@ def test_lines_that_share_many_crowded_blocks_are_paired_once(spark):
         pairs = line_dedup._pairs_in_crowds(line_dedup._mixed(members, scratch), scratch).collect()
     expected = {(a, b) for lines in blocks for a, b in itertools.combinations(lines, 2) if group[a] != group[b]}
     assert Counter(tuple(sorted((a.line, b.line))) for a, b in pairs) == Counter(expected)
+
+
+def test_a_crowd_with_a_common_passage_is_grouped_without_python(spark, monkeypatch):
+    """All lines share most of their bands, but each is similar only to its own mistyped copy."""
+    write, plans = scratch_tables.write_table, []
+
+    def watched(rows, path):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(rows, path)
+
+    monkeypatch.setattr(scratch_tables, "write_table", watched)
+    # The lines and their damaged copies are made up for the test.
+    lines = [f"{prose('passage', 30)[:120]} {prose(at, 20)[:60]}" for at in range(40)]
+    docs = [Doc(at, line) for at, line in enumerate(lines + [mistyped(line, 2) for line in lines])]
+    assert sorted(row.doc_id for row in drop_repeated_lines(frame(spark, docs)).collect()) == list(range(40))
+    assert not any(regex.search("Python|Pandas|Arrow", plan) for plan in plans)
+    assert any(regex.search("Join .*arrays_overlap.*levenshtein", plan) for plan in plans)
