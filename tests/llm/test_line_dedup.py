@@ -169,3 +169,16 @@ def test_a_crowd_with_a_common_passage_is_grouped_without_python(spark, monkeypa
     assert sorted(row.doc_id for row in drop_repeated_lines(frame(spark, docs)).collect()) == list(range(40))
     assert not any(regex.search("Python|Pandas|Arrow", plan) for plan in plans)
     assert any(regex.search("Join .*arrays_overlap.*levenshtein", plan) for plan in plans)
+
+
+def test_a_pair_that_shares_bands_without_being_similar_is_compared_once(spark, monkeypatch):
+    confirm, compared = line_dedup._confirmed, []
+
+    def watched(pairs, *rest):
+        compared.extend(pairs.collect())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_confirmed", watched)
+    docs = [Doc(at, f"{prose('passage', 200)[:600]} {prose(at, 200)[:400]}") for at in range(2)]
+    assert drop_repeated_lines(frame(spark, docs)).count() == 2
+    assert len(compared) == 1
